@@ -14,7 +14,7 @@ from ledgerloom.functions.labels import REGIONS
 from ledgerloom.functions.numbers import ratio
 from ledgerloom.operators.joins import label_rows, union_all
 from ledgerloom.plans.layers import Layers
-from ledgerloom.sources.storage import stage_and_count
+from ledgerloom.sources.storage import stage
 
 
 def _daily_sales(facts: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -54,11 +54,11 @@ def daily_sales_forecast(
     """
     first_day, origin, last_day = map(date.fromisoformat, (learn_from, forecast_from, forecast_to))
     is_past, transactions = F.col("day") < F.lit(origin), F.col("actual_transactions")
-    daily, selling_days = stage_and_count(
-        _daily_sales(Layers.open(spark, data_dir).sale_facts, first_day, last_day), is_past & (transactions > 0)
-    )
+    daily = stage(_daily_sales(Layers.open(spark, data_dir).sale_facts, first_day, last_day))
 
-    if selling_days:
+    if daily.where(is_past & (transactions > 0)).isEmpty():
+        forecast = daily.where(~is_past).withColumn("prediction", F.lit(0.0))
+    else:
         features = _calendar_features(origin)
         stages = [
             VectorAssembler(inputCols=list(features), outputCol="features"),
@@ -66,8 +66,6 @@ def daily_sales_forecast(
         ]
         days = daily.withColumns(features)
         forecast = Pipeline(stages=stages).fit(days.where(is_past)).transform(days.where(~is_past))
-    else:
-        forecast = daily.where(~is_past).withColumn("prediction", F.lit(0.0))
 
     typical_sales = (
         daily.where(is_past)

@@ -20,7 +20,7 @@ from ledgerloom.functions.text import trimmed
 from ledgerloom.operators.joins import look_up
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import SALE, customer_key
-from ledgerloom.sources.storage import stage_and_count, stage_and_measure
+from ledgerloom.sources.storage import stage, stage_and_measure
 
 FIELDS = ("name", "pan", "gst", "place")
 
@@ -86,23 +86,28 @@ def customer_match_model(spark: SparkSession, data_dir: str, min_probability: fl
     place agrees with any customer.
     """
     layers = Layers.open(spark, data_dir)
-    master, customers = stage_and_count(layers.valid_customers.select(customer_key(), *_evidence("city")))
+    master = stage(layers.valid_customers.select(customer_key(), *_evidence("city")))
     sales = (
         SALE.first_copies(layers.cleaned_sales)
         .where(F.col("invoice_no").isNotNull())
         .select("row_id", "transaction_id", customer_key(), *_evidence("branch_clean"))
     )
-    is_linked = F.col("own").isNotNull()
+    is_linked = F.col("is_linked")
     with_own = look_up(sales, master.select("customer_key", F.struct(*FIELDS).alias("own")), "customer_key")
+    compared = with_own.select(
+        *sales.columns,
+        F.col("own").isNotNull().alias("is_linked"),
+        *((F.col(field) == F.col("own")[field]).alias(f"{field}_agrees") for field in FIELDS),
+    )
     # Laplace's rule keeps each rate strictly between 0 and 1, and at one half without linked sales.
     rates = {
-        field: (F.count_if(F.col(field) == F.col("own")[field]) + 1)
-        / (F.count_if(is_linked & F.col(field).isNotNull()) + 2)
+        field: (F.count_if(f"{field}_agrees") + 1) / (F.count_if(is_linked & F.col(field).isNotNull()) + 2)
         for field in FIELDS
     }
-    unlinked, agreement = stage_and_measure(with_own, ~is_linked, **rates)
+    compared, agreement = stage_and_measure(compared, **rates)
 
-    matches = _best_matches(unlinked, master, customers, agreement).where(F.col("agreeing_fields") != "place")
+    unlinked = compared.where(~is_linked)
+    matches = _best_matches(unlinked, master, master.count(), agreement).where(F.col("agreeing_fields") != "place")
     problem = F.when(F.col("customer_key").isNull(), "missing_customer_id").otherwise("not_in_master")
     probability = F.col("match_probability")
     decision = F.when(probability >= min_probability, "match").when(probability > 0, "review").otherwise("no_match")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.aggregates import total_or_zero
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import customer_key
-from ledgerloom.sources.storage import stage_and_count
+from ledgerloom.sources.storage import stage
 
 
 def customer_segments(
@@ -20,7 +20,7 @@ def customer_segments(
     Segments are numbered from 1 by falling net sales at their centre.
     """
     start, end = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
-    buyers, count = stage_and_count(
+    buyers = stage(
         Layers.open(spark, data_dir)
         .sale_facts.where(F.col("txn_date").between(start, end))
         .groupBy(customer_key())
@@ -30,7 +30,7 @@ def customer_segments(
             total_or_zero("net_amount").alias("net_sales"),
         )
     )
-    if not count:
+    if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(1))
 
     logs = {f"log_{name}": F.log1p(name) for name in ("recency_days", "transactions", "net_sales")}

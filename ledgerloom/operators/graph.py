@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import look_up, union_all
-from ledgerloom.sources.storage import stage, stage_and_count
+from ledgerloom.sources.storage import stage, stage_and_measure
 
 # A component with at most this many memberships is searched inside one task.
 SMALL_COMPONENT = 100_000
@@ -43,8 +43,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         )
         merges.append(merged)
         contracted = _rename(_rename(stars, "node", merged), "other", merged)
-        edges, remaining = stage_and_count(contracted.where(F.col("node") != F.col("other")).distinct())
-        if not remaining:
+        edges = stage(contracted.where(F.col("node") != F.col("other")).distinct())
+        if edges.isEmpty():
             break
 
     components = merges.pop()
@@ -94,12 +94,14 @@ def nearest_sources(memberships: DataFrame, small_component: int = SMALL_COMPONE
     placed = stage(memberships.join(connected_components(memberships), "node"))
     sizes = placed.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("sources"))
     is_large = F.col("size") > small_component
-    reachable, large_rows = stage_and_count(
-        look_up(placed, sizes.where(F.col("sources") > 0), "component", how="inner"), is_large
+    reachable, rows = stage_and_measure(
+        look_up(placed, sizes.where(F.col("sources") > 0), "component", how="inner"),
+        small=F.count_if(~is_large),
+        large=F.count_if(is_large),
     )
-    buckets = max(reachable.count() // small_component, reachable.sparkSession.sparkContext.defaultParallelism)
+    buckets = max(rows["small"] // small_component, reachable.sparkSession.sparkContext.defaultParallelism)
     found = _search_within_tasks(reachable.where(~is_large), buckets)
-    return found.unionByName(_search_by_hops(reachable.where(is_large))) if large_rows else found
+    return found.unionByName(_search_by_hops(reachable.where(is_large))) if rows["large"] else found
 
 
 def _search_within_tasks(memberships: DataFrame, buckets: int) -> DataFrame:
@@ -129,7 +131,7 @@ def _search_by_hops(memberships: DataFrame) -> DataFrame:
         crossed = held.join(frontiers[-1], "node").groupBy("link").agg(F.min("source").alias("source"))
         neighbours = look_up(held, crossed, "link", how="inner").groupBy("node").agg(F.min("source").alias("source"))
         # Links work both ways, so a neighbour that is not new lies in one of the last two frontiers.
-        frontier, size = stage_and_count(neighbours.join(union_all(frontiers[-2:]), "node", "left_anti"))
-        if not size:
+        frontier = stage(neighbours.join(union_all(frontiers[-2:]), "node", "left_anti"))
+        if frontier.isEmpty():
             return union_all(nodes.withColumn("hops", F.lit(hops)) for hops, nodes in enumerate(frontiers))
         frontiers.append(frontier)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import look_up, union_all
-from ledgerloom.sources.storage import stage_and_count
+from ledgerloom.sources.storage import stage
 
 SMALL_BLOCK = 32
 
@@ -29,11 +29,12 @@ def similar_texts(
     entries = _by_length(left, True, growths).union(_by_length(left if right is None else right, False, growths))
     settled = []
     while True:
-        entries, crowded = stage_and_count(_mark_crowded(entries, max_distance, small_block), F.col("is_crowded"))
+        entries = stage(_mark_crowded(entries, max_distance, small_block))
         settled.append(entries.where(~F.col("is_crowded")))
-        if not crowded:
+        crowded = entries.where("is_crowded")
+        if crowded.isEmpty():
             break
-        entries = _split(_strip_shared_ends(entries.where("is_crowded")), max_distance)
+        entries = _split(_strip_shared_ends(crowded), max_distance)
 
     blocks = union_all(settled)
     candidates = look_up(

@@ -8,8 +8,7 @@ import threading
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -47,19 +46,10 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage_and_measure(
-    rows: DataFrame, keep: Column | None = None, /, **aggregates: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Stage the rows, or those to ``keep``, and compute aggregates over all of them in the same pass."""
-    seen = Observation()
-    measured = rows.observe(seen, *(value.alias(name) for name, value in aggregates.items()))
-    return stage(measured if keep is None else measured.where(keep)), seen.get
-
-
-def stage_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Stage the rows and, in the same pass, count them all or those that meet the condition."""
-    staged, seen = stage_and_measure(rows, count=F.count("*") if condition is None else F.count_if(condition))
-    return staged, seen["count"]
+def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Stage the rows, and return them with the values of some aggregates over them."""
+    staged = stage(rows)
+    return staged, staged.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
