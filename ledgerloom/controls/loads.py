@@ -9,11 +9,10 @@ from ledgerloom.functions.identifiers import has_tax_exception
 from ledgerloom.functions.numbers import ratio
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import SALE
-from ledgerloom.sources.sheets import SALES
 
 
 def _sales_with_load_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SALE.clean(Layers.open(spark, data_dir).raw(SALES), F.to_date("loaded_at").alias("load_date"))
+    return Layers.open(spark, data_dir).sales_with(F.to_date("loaded_at").alias("load_date"))
 
 
 def load_quality_drift(spark: SparkSession, data_dir: str, baseline_days: int = 28) -> DataFrame:

@@ -10,65 +10,69 @@ from ledgerloom.functions.identifiers import has_tax_exception
 from ledgerloom.functions.labels import REGIONS, standard_label
 from ledgerloom.functions.numbers import MONEY_TOTAL, looks_negative, ratio
 from ledgerloom.operators.joins import label_rows, look_up, union_all
+from ledgerloom.operators.reshaping import one_row_each
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import SALE, is_valid
 from ledgerloom.sources.sheets import CUSTOMERS, PRICING, SALES, TARGET_MONTHS, TARGET_PERIODS, TARGETS
 
+CHECKS = (
+    *("sales_rows", "customer_rows", "target_rows", "pricing_rows"),
+    *("fact_rows", "fact_net", "actuals_net", "target_months", "exception_rows"),
+)
 BRIDGE_LINES = ("total_net_sales", "undated", "outside_target_months", "rep_without_target", "matched", "counted_again")
 
+_Terms = dict[str, Column]
 
-def _measure(
-    table: DataFrame, upstream: dict[str, Column] | None = None, downstream: dict[str, Column] | None = None
-) -> DataFrame:
-    """What one pass over a table adds to the upstream and downstream sides of the named checks."""
-    figures = [
-        F.struct(F.lit(check).alias("check_name"), F.lit(side).alias("side"), value.cast(MONEY_TOTAL).alias("value"))
-        for side, checks in {"upstream": upstream or {}, "downstream": downstream or {}}.items()
-        for check, value in checks.items()
-    ]
-    return table.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+def _adds(table: DataFrame, upstream: _Terms | None = None, downstream: _Terms | None = None) -> DataFrame:
+    """What each row of a table adds to the named checks, in columns called ``<side>_<check>``."""
+    sides = {"upstream": upstream or {}, "downstream": downstream or {}}
+    return table.select([term.alias(f"{side}_{check}") for side in sides for check, term in sides[side].items()])
 
 
 def reconcile(layers: Layers) -> DataFrame:
     """Nine checks, each with its two sides measured on their own tables and whether they balance."""
-    rows, valid_rows, flagged_rows = F.count("*"), F.count_if(is_valid()), F.count_if(has_tax_exception())
-    valid_net = F.sum(F.when(is_valid(), F.col("net_amount_clean")))
-    dated_net = F.sum(F.when(F.col("txn_date").isNotNull(), F.col("net_amount")))
-    figures = [
-        _measure(layers.raw(SALES), upstream={"sales_rows": rows}),
-        _measure(layers.raw(CUSTOMERS), upstream={"customer_rows": rows}),
-        _measure(layers.raw(TARGETS), upstream={"target_rows": rows}),
-        _measure(layers.raw(PRICING), upstream={"pricing_rows": rows}),
-        _measure(
-            layers.silver_sales,
-            upstream={"fact_rows": valid_rows, "fact_net": valid_net, "exception_rows": flagged_rows},
-            downstream={"sales_rows": valid_rows},
-        ),
-        _measure(layers.silver_sales_rejects, downstream={"sales_rows": rows}),
-        _measure(
-            layers.silver_customers,
-            upstream={"exception_rows": flagged_rows},
-            downstream={"customer_rows": valid_rows},
-        ),
-        _measure(layers.silver_customer_rejects, downstream={"customer_rows": rows}),
-        _measure(
-            layers.silver_targets,
-            upstream={"target_months": rows * len(TARGET_MONTHS)},
-            downstream={"target_rows": rows},
-        ),
-        _measure(layers.silver_pricing, downstream={"pricing_rows": rows}),
-        _measure(
-            layers.gold_fact_sales,
-            upstream={"actuals_net": dated_net},
-            downstream={"fact_rows": rows, "fact_net": F.sum("net_amount")},
-        ),
-        _measure(layers.gold_actuals_by_month, downstream={"actuals_net": F.sum("actual_amount")}),
-        _measure(layers.gold_sales_vs_target, downstream={"target_months": rows}),
-        _measure(layers.gold_compliance_exceptions, downstream={"exception_rows": rows}),
-    ]
-    sides = (total_or_zero(F.when(F.col("side") == side, F.col("value"))).alias(side) for side in ("upstream", "downstream"))
-    checks = union_all(figures).groupBy("check_name").agg(*sides)
-    return checks.withColumn("is_balanced", F.col("upstream") == F.col("downstream"))
+    row, valid, flagged = F.lit(1), is_valid().cast("int"), has_tax_exception().cast("int")
+    terms = union_all(
+        [
+            _adds(layers.raw(SALES), upstream={"sales_rows": row}),
+            _adds(layers.raw(CUSTOMERS), upstream={"customer_rows": row}),
+            _adds(layers.raw(TARGETS), upstream={"target_rows": row}),
+            _adds(layers.raw(PRICING), upstream={"pricing_rows": row}),
+            _adds(
+                layers.silver_sales,
+                upstream={
+                    "fact_rows": valid,
+                    "fact_net": F.when(is_valid(), F.col("net_amount_clean")),
+                    "exception_rows": flagged,
+                },
+                downstream={"sales_rows": valid},
+            ),
+            _adds(layers.silver_sales_rejects, downstream={"sales_rows": row}),
+            _adds(layers.silver_customers, upstream={"exception_rows": flagged}, downstream={"customer_rows": valid}),
+            _adds(layers.silver_customer_rejects, downstream={"customer_rows": row}),
+            _adds(
+                layers.silver_targets,
+                upstream={"target_months": F.lit(len(TARGET_MONTHS))},
+                downstream={"target_rows": row},
+            ),
+            _adds(layers.silver_pricing, downstream={"pricing_rows": row}),
+            _adds(
+                layers.gold_fact_sales,
+                upstream={"actuals_net": F.when(F.col("txn_date").isNotNull(), F.col("net_amount"))},
+                downstream={"fact_rows": row, "fact_net": F.col("net_amount")},
+            ),
+            _adds(layers.gold_actuals_by_month, downstream={"actuals_net": F.col("actual_amount")}),
+            _adds(layers.gold_sales_vs_target, downstream={"target_months": row}),
+            _adds(layers.gold_compliance_exceptions, downstream={"exception_rows": row}),
+        ]
+    )
+    checks = {check: (f"upstream_{check}", f"downstream_{check}") for check in CHECKS}
+    return (
+        terms.agg(*(total_or_zero(name).alias(name) for name in terms.columns))
+        .select(one_row_each(("check_name", "upstream", "downstream"), **checks))
+        .withColumn("is_balanced", F.col("upstream") == F.col("downstream"))
+    )
 
 
 def require_balanced(layers: Layers) -> None:

@@ -1,11 +1,13 @@
 """The dashboard's period and status slicers."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import fiscal
+from ledgerloom.functions.labels import STATUSES
 
 
 @dataclass(frozen=True)
@@ -16,14 +18,19 @@ class Slicers:
     fiscal_quarter: str | None = None
     status: str | None = None
 
+    def __post_init__(self) -> None:
+        shapes = {"fiscal_year": "FY[0-9]{4}", "fiscal_quarter": "FQ[1-4]", "status": "|".join(STATUSES)}
+        for slicer, shape in shapes.items():
+            choice = getattr(self, slicer)
+            if choice is not None and not re.fullmatch(shape, choice):
+                raise ValueError(f"{choice!r} is not a {slicer}; it must fit {shape}")
+
     def apply(self, facts: DataFrame) -> DataFrame:
         """The facts that pass. One without a date or status fails a slicer that is set."""
-        choices = (
-            (fiscal.fiscal_year("txn_date"), self.fiscal_year),
-            (fiscal.fiscal_quarter("txn_date"), self.fiscal_quarter),
-            (F.col("status"), self.status),
-        )
-        for attribute, choice in choices:
-            if choice is not None:
-                facts = facts.where(attribute == choice)
+        if self.fiscal_year:
+            facts = facts.where(fiscal.in_fiscal_year("txn_date", self.fiscal_year))
+        if self.fiscal_quarter:
+            facts = facts.where(fiscal.fiscal_quarter("txn_date") == self.fiscal_quarter)
+        if self.status:
+            facts = facts.where(F.col("status") == self.status)
         return facts

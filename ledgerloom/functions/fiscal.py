@@ -14,6 +14,12 @@ def fiscal_year(day: Column | str) -> Column:
     return F.concat(F.lit("FY"), F.year(_as_calendar_year(day)).cast("string"))
 
 
+def in_fiscal_year(day: str, label: str) -> Column:
+    """Whether the day lies in a year such as 'FY2025', as a range of dates that a Parquet scan can apply."""
+    year = int(label.removeprefix("FY"))
+    return F.col(day).between(F.lit(f"{year - 1:04}-04-01").cast("date"), F.lit(f"{year:04}-03-31").cast("date"))
+
+
 def fiscal_quarter(day: Column | str) -> Column:
     """'FQ1' for April to June, through 'FQ4' for January to March."""
     return F.concat(F.lit("FQ"), F.quarter(_as_calendar_year(day)).cast("string"))

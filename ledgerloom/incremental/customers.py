@@ -11,7 +11,7 @@ from ledgerloom.plans.gold import CUSTOMER_DETAILS, fact_sales
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import CUSTOMER, customer_key
 from ledgerloom.session import run_together
-from ledgerloom.sources.loads import Load, calendar_loads
+from ledgerloom.sources.loads import arrived_before, pending_loads
 from ledgerloom.sources.merge_table import UPDATE, MergeTable, as_changes, update_if
 from ledgerloom.sources.sheets import CUSTOMERS, read_sheet
 from ledgerloom.sources.storage import stage
@@ -35,8 +35,8 @@ class CurrentCustomers:
         """Merge a load of new raw rows once. Loads may come in any order."""
         cleaned = CUSTOMER.clean(raw, "loaded_at")
         unusable = cleaned.where(~CUSTOMER.is_complete()).withColumn("reasons", CUSTOMER.missing_fields())
-        upsert = partial(self.table.merge, label, partial(_upserts, cleaned.where(CUSTOMER.is_complete())))
-        run_together(raw.sparkSession, [upsert, partial(self.quarantine.append, label, unusable)])
+        self.table.merge(label, partial(_upserts, cleaned.where(CUSTOMER.is_complete())))
+        self.quarantine.append(label, unusable)
 
 
 def _upserts(usable: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -68,20 +68,20 @@ def customer_master_upsert(spark: SparkSession, data_dir: str, warehouse_dir: st
     The last load is offered twice, as a scheduler's retry would, and the second time changes nothing.
     """
     raw, customers = read_sheet(spark, data_dir, CUSTOMERS), CurrentCustomers(Warehouse(spark, warehouse_dir))
-    loads = calendar_loads(raw, "year")
+    loads = pending_loads(raw, customers.table.labels(), "year")
     for load in [*loads, loads[-1]]:
         customers.apply(load.label, load.rows_of(raw))
     return customers.table.read()
 
 
 def backfill_customer_details(facts: MergeTable, label: str, master: DataFrame, late: DataFrame) -> None:
-    """Correct the stored facts of the customers in ``late``, the newly arrived part of the raw ``master``.
+    """Correct the stored facts of the customers in ``late``, the newly arrived part of the cleaned ``master``.
 
     Only facts whose details really change are written, with ``was_backfilled`` set. A late record
     can also take details away: it may be a customer's first, and incomplete.
     """
     touched = late.select(CUSTOMER.key().alias("customer_key")).distinct()
-    valid = CUSTOMER.valid(CUSTOMER.clean(master)).select(customer_key(), *CUSTOMER_DETAILS)
+    valid = CUSTOMER.valid(master).select(customer_key(), *CUSTOMER_DETAILS)
 
     def corrections(stored: DataFrame) -> DataFrame:
         details = touched.join(valid, "customer_key", "left")
@@ -105,9 +105,9 @@ def fact_late_customer_backfill(
 ) -> DataFrame:
     """Store the facts with the master as it stood before ``late_from``, then merge the later records into them."""
     layers = Layers.open(spark, data_dir)
-    master, early, late = layers.raw(CUSTOMERS), Load(end=late_from), Load(start=late_from)
+    master, is_early = layers.customers_with("loaded_at"), arrived_before(late_from)
     facts = MergeTable(Warehouse(spark, warehouse_dir), "backfilled_facts", ["transaction_id"])
-    first_facts = fact_sales(layers.valid_sales, CUSTOMER.valid(CUSTOMER.clean(early.rows_of(master))))
-    facts.append(early.label, first_facts.withColumn("was_backfilled", F.lit(False)))
-    backfill_customer_details(facts, late.label, master, late.rows_of(master))
+    first_facts = fact_sales(layers.valid_sales, CUSTOMER.valid(master.where(is_early)))
+    facts.append("first_facts", first_facts.withColumn("was_backfilled", F.lit(False)))
+    backfill_customer_details(facts, f"master_from_{late_from}", master, master.where(~is_early))
     return facts.read()

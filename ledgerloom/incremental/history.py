@@ -8,20 +8,19 @@ from ledgerloom.operators.joins import look_up, union_all
 from ledgerloom.operators.ordered import SlicedGroups
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import CUSTOMER, customer_key
-from ledgerloom.sources.sheets import CUSTOMERS
 from ledgerloom.sources.warehouse import Warehouse
 
 TRACKED = ("risk_rating", "kyc_status_clean", "credit_limit")
 
 
-def risk_versions(raw_customers: DataFrame) -> DataFrame:
+def risk_versions(layers: Layers) -> DataFrame:
     """One row per customer and spell of unchanged risk rating, KYC status and credit limit.
 
     A version holds from ``valid_from`` up to, but not at, ``valid_to``, which is null on the last.
     Of records that landed at the same moment, the last in the sheet counts.
     """
     usable = (
-        CUSTOMER.clean(raw_customers, "loaded_at")
+        layers.customers_with("loaded_at")
         .where(CUSTOMER.is_complete())
         .select(customer_key(), "loaded_at", "row_id", F.struct(*TRACKED).alias("tracked"))
     )
@@ -44,7 +43,7 @@ def risk_versions(raw_customers: DataFrame) -> DataFrame:
 
 def customer_risk_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write the dated history of each customer's risk rating, KYC status and credit limit."""
-    versions = risk_versions(Layers.open(spark, data_dir).raw(CUSTOMERS))
+    versions = risk_versions(Layers.open(spark, data_dir))
     return Warehouse(spark, warehouse_dir).write("customer_risk_history", versions)
 
 
@@ -56,7 +55,7 @@ def sales_risk_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     along it, and the sales find their day by equality.
     """
     layers = Layers.open(spark, data_dir)
-    changes = risk_versions(layers.raw(CUSTOMERS)).select(
+    changes = risk_versions(layers).select(
         "customer_key",
         F.to_date("valid_from").alias("txn_date"),
         F.struct("version_no", "risk_rating", "kyc_status_clean").alias("version"),

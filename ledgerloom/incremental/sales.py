@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.duplicates import number_copies
 from ledgerloom.operators.joins import look_up, union_all
 from ledgerloom.plans.silver import SALE
-from ledgerloom.sources.loads import calendar_loads
+from ledgerloom.sources.loads import pending_loads
 from ledgerloom.sources.merge_table import INSERT, UPDATE, MergeTable, as_changes
 from ledgerloom.sources.sheets import SALES, read_sheet
 from ledgerloom.sources.storage import stage, stage_and_measure
@@ -19,11 +19,11 @@ _MAX_BROADCAST_RANKS = 2_000_000
 
 
 class MergedSales:
-    """The tables ``merged_sales`` and ``merged_sales_rejects``: silver over all loads applied so far."""
+    """The tables ``<name>`` and ``<name>_rejects``: silver over all loads applied so far."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.clean = MergeTable(warehouse, "merged_sales", ["row_id"])
-        self.rejects = MergeTable(warehouse, "merged_sales_rejects", ["row_id"])
+    def __init__(self, warehouse: Warehouse, name: str = "merged_sales") -> None:
+        self.clean = MergeTable(warehouse, name, ["row_id"])
+        self.rejects = MergeTable(warehouse, f"{name}_rejects", ["row_id"])
 
     def apply(self, label: str, raw: DataFrame) -> DataFrame:
         """Merge a load of new raw rows once, and return what it changed in the clean table.
@@ -78,7 +78,7 @@ def silver_sales_incremental(
     twice, as a scheduler's retry would, and the second time changes nothing.
     """
     raw, tables = read_sheet(spark, data_dir, SALES), MergedSales(Warehouse(spark, warehouse_dir))
-    loads = calendar_loads(raw, "quarter", history_until)
+    loads = pending_loads(raw, tables.clean.labels(), "quarter", history_until)
     for load in [*loads, loads[-1]]:
         tables.apply(load.label, load.rows_of(raw))
     return tables.clean.read()

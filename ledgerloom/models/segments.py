@@ -11,6 +11,8 @@ from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import customer_key
 from ledgerloom.sources.storage import stage
 
+_TRAITS = ("recency_days", "transactions", "net_sales")
+
 
 def customer_segments(
     spark: SparkSession, data_dir: str, first_day: str = "2023-04-01", last_day: str = "2025-03-31", segments: int = 5
@@ -33,7 +35,8 @@ def customer_segments(
     if buyers.isEmpty():
         return buyers.withColumn("segment", F.lit(1))
 
-    logs = {f"log_{name}": F.log1p(name) for name in ("recency_days", "transactions", "net_sales")}
+    # Net sales can be negative in a warehouse that keeps signs.
+    logs = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in _TRAITS}
     points = buyers.withColumns(logs)
     stages = [
         VectorAssembler(inputCols=list(logs), outputCol="logs"),

@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import look_up, union_all
 from ledgerloom.operators.ordered import SlicedGroups
 from ledgerloom.session import run_together
-from ledgerloom.sources.exports import field_count, read_exports, split_fields, split_records
+from ledgerloom.sources.csv_text import field_count, split_fields
+from ledgerloom.sources.exports import Exports, read_exports
 from ledgerloom.sources.sheets import CUSTOMERS, SALES, SHEETS, Sheet
 from ledgerloom.sources.warehouse import Warehouse
 
 QUARANTINE = "bronze_quarantine"
 FILES = "bronze_files"
 
-# The records of a file are dealt out in runs of this length, so a large file is parsed by many tasks.
-_RECORDS_PER_RUN = 1024
-# A file's text is one value of under 2 GiB, so its record numbers fit into this many bits.
-_RECORD_BITS = 32
+_QUARANTINE_COLUMNS = ("file_id", "sheet", "record_no", "record_text", "fields_found", "fields_expected")
+
+# A row id has this many bits for the position in the file: 68 billion records in each of 134 million files.
+_RECORD_BITS = 36
 
 
 def bronze_table(sheet: Sheet) -> str:
@@ -32,49 +33,49 @@ def bronze_table(sheet: Sheet) -> str:
     return f"bronze_{sheet.name}"
 
 
+def with_field_counts(records: DataFrame) -> DataFrame:
+    """Add ``fields_found``, null on a fragment, and ``fields_expected``, null for an unknown sheet."""
+    widths = F.create_map(*(F.lit(part) for sheet in SHEETS for part in (sheet.name, len(sheet.fields))))
+    found = F.when(~F.col("is_fragment"), field_count("record_text"))
+    return records.withColumns({"fields_found": found, "fields_expected": F.try_element_at(widths, "sheet")})
+
+
 @contextmanager
-def bronze_rows(exports: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> Iterator[dict[str, DataFrame]]:
+def bronze_rows(records: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> Iterator[dict[str, DataFrame]]:
     """The rows for each sheet's bronze table and for the quarantine, by table name.
 
     The files are cut into records once, and these stay cached until the block ends.
     """
-    widths = F.create_map(*(F.lit(part) for sheet in sheets for part in (sheet.name, len(sheet.fields))))
-    records = (
-        split_records(exports)
-        .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
-        .withColumns({"fields_found": field_count("record_text"), "fields_expected": F.try_element_at(widths, "sheet")})
-        .persist()
-    )
-    fits = F.col("fields_found").eqNullSafe(F.col("fields_expected"))
-    tables = {QUARANTINE: records.where(~fits)}
+    counted = with_field_counts(records.where(F.col("record_no") > 0)).select(*_QUARANTINE_COLUMNS).persist()
+    fits = F.col("fields_found") == F.col("fields_expected")
+    tables = {QUARANTINE: counted.where(~fits.eqNullSafe(True))}
     for sheet in sheets:
-        landed = records.where(fits & (F.col("sheet") == sheet.name))
-        tables[bronze_table(sheet)] = split_fields(landed, sheet, keep=("file_id", "record_no"))
+        landed = counted.where(fits & (F.col("sheet") == sheet.name))
+        tables[bronze_table(sheet)] = split_fields(landed, sheet.text_schema, keep=("file_id", "record_no"))
     try:
         yield tables
     finally:
-        records.unpersist()
+        counted.unpersist()
 
 
-def land_workbook(exports: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+def land_workbook(exports: Exports, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the four bronze tables, the quarantine and the register of files; return them by name."""
-    with bronze_rows(exports) as tables:
+    with bronze_rows(exports.records) as tables:
         writes = [partial(warehouse.write, table, rows) for table, rows in tables.items()]
-        written = run_together(warehouse.spark, [*writes, partial(_register_files, exports, warehouse)])
+        written = run_together(warehouse.spark, [*writes, partial(_register_files, exports.files, warehouse)])
     return dict(zip([*tables, FILES], written))
 
 
-def land_sheet(exports: DataFrame, sheet: Sheet, warehouse: Warehouse) -> DataFrame:
+def land_sheet(export_dir: str, sheet: Sheet, warehouse: Warehouse) -> DataFrame:
     """Replace one sheet's bronze table and return it. Its malformed records go to a quarantine of its own."""
     table = bronze_table(sheet)
-    with bronze_rows(exports.where(F.col("sheet") == sheet.name), [sheet]) as tables:
+    with bronze_rows(read_exports(warehouse.spark, export_dir, sheet.name).records, [sheet]) as tables:
         write_landed = partial(warehouse.write, table, tables[table])
         write_quarantine = partial(warehouse.write, f"{table}_quarantine", tables[QUARANTINE])
         return run_together(warehouse.spark, [write_landed, write_quarantine])[0]
 
 
-def _register_files(exports: DataFrame, warehouse: Warehouse) -> DataFrame:
-    files = exports.drop("csv_text")
+def _register_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     numbered = SlicedGroups.of(files, [], ["file_id"]).with_running_sums(file_no=F.lit(1)).rows
     return warehouse.write(FILES, numbered.select(*files.columns, "file_no"))
 
@@ -107,9 +108,9 @@ def bronze_workbook_load(spark: SparkSession, export_dir: str, warehouse_dir: st
 
 def bronze_sales_load(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the exports of the sales sheet as a table of 20 text columns."""
-    return land_sheet(read_exports(spark, export_dir), SALES, Warehouse(spark, warehouse_dir))
+    return land_sheet(export_dir, SALES, Warehouse(spark, warehouse_dir))
 
 
 def bronze_customers_load(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the exports of the customer master, multi-line addresses and all, as a table of 16 text columns."""
-    return land_sheet(read_exports(spark, export_dir), CUSTOMERS, Warehouse(spark, warehouse_dir))
+    return land_sheet(export_dir, CUSTOMERS, Warehouse(spark, warehouse_dir))

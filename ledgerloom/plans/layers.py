@@ -13,7 +13,7 @@ from ledgerloom.operators.duplicates import first_copies
 from ledgerloom.plans import gold, silver
 from ledgerloom.plans.bronze import read_bronze_sheet
 from ledgerloom.plans.reps import resolve_rep_names
-from ledgerloom.plans.silver import CUSTOMER, SALE
+from ledgerloom.plans.silver import CUSTOMER, SALE, STANDARD_CLEANING, Cleaning
 from ledgerloom.sources.sheets import CUSTOMERS, PRICING, SALES, TARGETS, Sheet, read_sheet
 from ledgerloom.sources.warehouse import IncompleteTableError, Warehouse
 
@@ -37,9 +37,10 @@ class Layers:
     warehouse the same report reads the stored tables and cleans nothing.
     """
 
-    def __init__(self, read_raw: Callable[[Sheet], DataFrame], stored: dict[str, DataFrame] | None = None) -> None:
+    def __init__(self, read_raw: Callable[[Sheet], DataFrame], cleaning: Cleaning = STANDARD_CLEANING) -> None:
         self.raw = cache(read_raw)
-        self.stored = dict(stored or {})
+        self.sale_rules, self.customer_rules = SALE.under(cleaning), CUSTOMER.under(cleaning)
+        self.stored: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Layers:
@@ -52,7 +53,9 @@ class Layers:
             raise IncompleteTableError(f"The latest refresh of {data_dir} has not finished")
         source_dir = log.get("source_dir")
         read_raw = partial(read_sheet, spark, source_dir) if source_dir else partial(read_bronze_sheet, warehouse)
-        return cls(read_raw, {table: warehouse.read(table) for table in log["tables"]})
+        layers = cls(read_raw, Cleaning(**log["cleaning"]))
+        layers.stored = {table: warehouse.read(table) for table in log["tables"]}
+        return layers
 
     def store(self, table: str, warehouse: Warehouse, **details: Any) -> DataFrame:
         """Derive a table afresh and write it. Tables that depend on it read the written rows from now on."""
@@ -60,10 +63,18 @@ class Layers:
         self.stored[table] = warehouse.write(table, getattr(self, table), **details)
         return self.stored[table]
 
+    def sales_with(self, *raw_columns: Column | str) -> DataFrame:
+        """The sales, cleaned afresh so that they can carry raw columns that silver doesn't keep."""
+        return self.sale_rules.clean(self.raw(SALES), *raw_columns)
+
+    def customers_with(self, *raw_columns: Column | str) -> DataFrame:
+        """The customer records, cleaned afresh so that they can carry raw columns that silver doesn't keep."""
+        return self.customer_rules.clean(self.raw(CUSTOMERS), *raw_columns)
+
     @_table
     def silver_sales(self) -> DataFrame:
         """Every sale, cleaned and marked valid or rejected."""
-        return SALE.silver(self.raw(SALES))
+        return self.sale_rules.silver(self.raw(SALES))
 
     @_table
     def silver_sales_rejects(self) -> DataFrame:
@@ -73,7 +84,7 @@ class Layers:
     @_table
     def silver_customers(self) -> DataFrame:
         """Every customer record, cleaned and marked valid or rejected."""
-        return CUSTOMER.silver(self.raw(CUSTOMERS))
+        return self.customer_rules.silver(self.raw(CUSTOMERS))
 
     @_table
     def silver_customer_rejects(self) -> DataFrame:
@@ -123,12 +134,12 @@ class Layers:
     @property
     def cleaned_sales(self) -> DataFrame:
         """All silver sales, for work that needs neither rank nor status, and so no shuffle."""
-        return self.silver_sales if "silver_sales" in self.stored else SALE.clean(self.raw(SALES))
+        return self.silver_sales if "silver_sales" in self.stored else self.sales_with()
 
     @property
     def cleaned_customers(self) -> DataFrame:
         """All silver customer records, for work that needs neither rank nor status."""
-        return self.silver_customers if "silver_customers" in self.stored else CUSTOMER.clean(self.raw(CUSTOMERS))
+        return self.silver_customers if "silver_customers" in self.stored else self.customers_with()
 
     @property
     def valid_sales(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import partial
 from typing import Any
 
@@ -18,10 +19,11 @@ from ledgerloom.functions.numbers import MONEY_TOTAL
 from ledgerloom.operators.joins import union_all
 from ledgerloom.plans.bronze import land_workbook, read_bronze_sheet
 from ledgerloom.plans.layers import Layers
+from ledgerloom.plans.silver import STANDARD_CLEANING, Cleaning
 from ledgerloom.session import run_together
 from ledgerloom.sources.exports import read_exports
 from ledgerloom.sources.sheets import SHEETS, check_columns, read_sheet
-from ledgerloom.sources.storage import fingerprint
+from ledgerloom.sources.storage import fingerprint, full_path
 from ledgerloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -68,22 +70,25 @@ class Refresh:
         warehouse.write_log(self.log)
 
     @classmethod
-    def from_sheets(cls, data_dir: str, warehouse: Warehouse, resume: bool = False) -> Refresh:
-        """Start from landed sheets. ``resume`` continues an unfinished rebuild, if its inputs are unchanged."""
+    def from_sheets(
+        cls, data_dir: str, warehouse: Warehouse, cleaning: Cleaning = STANDARD_CLEANING, resume: bool = False
+    ) -> Refresh:
+        """Start from landed sheets. ``resume`` continues an unfinished rebuild with the same inputs and options."""
         spark = warehouse.spark
         run_together(spark, [partial(check_columns, spark, data_dir, sheet) for sheet in SHEETS])
-        inputs = {sheet.path_in(data_dir): fingerprint(spark, sheet.path_in(data_dir)) for sheet in SHEETS}
-        log = {"source_dir": str(data_dir), "inputs": inputs}
+        inputs = {sheet.table: fingerprint(spark, sheet.path_in(data_dir)) for sheet in SHEETS}
+        log = {"source_dir": full_path(spark, data_dir), "inputs": inputs, "cleaning": asdict(cleaning)}
         earlier = warehouse.read_log()
-        if resume and "published" not in earlier and earlier.get("inputs") == inputs:
+        if resume and "published" not in earlier and all(earlier.get(entry) == log[entry] for entry in log):
             log |= {"refresh_id": earlier["refresh_id"], "run": earlier["run"] + 1}
-        return cls(Layers(partial(read_sheet, spark, data_dir)), warehouse, log)
+        return cls(Layers(partial(read_sheet, spark, data_dir), cleaning), warehouse, log)
 
     @classmethod
-    def from_exports(cls, export_dir: str, warehouse: Warehouse) -> Refresh:
+    def from_exports(cls, export_dir: str, warehouse: Warehouse, cleaning: Cleaning = STANDARD_CLEANING) -> Refresh:
         """Start from CSV exports, and land them as the warehouse's bronze tables."""
         exports = read_exports(warehouse.spark, export_dir)
-        refresh = cls(Layers(partial(read_bronze_sheet, warehouse)), warehouse, {"export_dir": str(export_dir)})
+        log = {"export_dir": str(export_dir), "cleaning": asdict(cleaning)}
+        refresh = cls(Layers(partial(read_bronze_sheet, warehouse), cleaning), warehouse, log)
         land_workbook(exports, warehouse)
         return refresh
 
@@ -92,10 +97,11 @@ class Refresh:
         for step in steps:
             run_together(self.warehouse.spark, [partial(self._build_table, table) for table in step])
 
-    def publish(self) -> None:
+    def publish(self, database: str | None = None) -> None:
         """Reconcile the stored layers and, only if they balance, release them for reporting.
 
-        The log then names the reporting tables and their locations, and the session has a view of each.
+        The log then names the reporting tables and their locations, and the session has a view of
+        each. With ``database``, lasting views in that catalog database offer them to BI tools.
         """
         require_balanced(self.layers)
         stored = self.layers.stored
@@ -103,6 +109,8 @@ class Refresh:
         self.warehouse.write_log({**self.log, "tables": sorted(stored), "published": published})
         for table in published:
             stored[table].createOrReplaceTempView(table)
+            if database:
+                self.warehouse.register(table, database)
 
     def summary(self) -> DataFrame:
         """Row count, control total and completing run of each silver and gold table, as stored."""
@@ -125,34 +133,51 @@ class Refresh:
             self.layers.store(table, self.warehouse, refresh_id=self.log["refresh_id"], run=self.log["run"])
 
 
-def refresh_warehouse(data_dir: str, warehouse: Warehouse, resume: bool = False) -> Refresh:
-    """Rebuild, reconcile and publish all silver and gold tables from the landed sheets."""
-    refresh = Refresh.from_sheets(data_dir, warehouse, resume)
-    refresh.build(*SILVER_STEPS, *GOLD_STEPS)
-    refresh.publish()
-    return refresh
-
-
 def warehouse_full_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, resume: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    database: str | None = None,
+    resume: bool = False,
+    keep_sign: bool = False,
+    case_sensitive: bool = False,
 ) -> DataFrame:
     """Rebuild and publish the eleven silver and gold tables; return each one's row count and control total.
 
-    With ``resume``, a rebuild that stopped midway keeps the tables it has finished.
+    With ``database``, the reporting tables also become views in that catalog database. With
+    ``resume``, a rebuild that stopped midway keeps the tables it has finished. ``keep_sign`` leaves
+    refunds negative, and ``case_sensitive`` counts tax ids in lower case as malformed.
     """
-    return refresh_warehouse(data_dir, Warehouse(spark, warehouse_dir), resume).summary().drop("built_in_run")
+    cleaning = Cleaning(keep_sign, case_sensitive)
+    refresh = Refresh.from_sheets(data_dir, Warehouse(spark, warehouse_dir), cleaning, resume)
+    refresh.build(*SILVER_STEPS, *GOLD_STEPS)
+    refresh.publish(database)
+    return refresh.summary().drop("built_in_run")
 
 
 def warehouse_refresh_restart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refresh in two runs, stopping after silver and resuming from storage alone; show which run built what."""
     warehouse = Warehouse(spark, warehouse_dir)
     Refresh.from_sheets(data_dir, warehouse).build(*SILVER_STEPS)
-    return refresh_warehouse(data_dir, warehouse, resume=True).summary()
-
+    resumed = Refresh.from_sheets(data_dir, warehouse, resume=True)
+    resumed.build(*SILVER_STEPS, *GOLD_STEPS)
+    resumed.publish()
+    return resumed.summary()
+
+
+def workbook_to_dashboard(
+    spark: SparkSession,
+    export_dir: str,
+    warehouse_dir: str | None = None,
+    database: str | None = None,
+    keep_sign: bool = False,
+    case_sensitive: bool = False,
+) -> DataFrame:
+    """Take the workbook's CSV exports through bronze, silver and gold; return the dashboard's measures.
 
-def workbook_to_dashboard(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Take the workbook's CSV exports through bronze, silver and gold; return the dashboard's measures."""
-    refresh = Refresh.from_exports(export_dir, Warehouse(spark, warehouse_dir))
+    The options are those of ``warehouse_full_refresh``.
+    """
+    refresh = Refresh.from_exports(export_dir, Warehouse(spark, warehouse_dir), Cleaning(keep_sign, case_sensitive))
     refresh.build(*SILVER_STEPS, *GOLD_STEPS, ["dim_date"])
-    refresh.publish()
+    refresh.publish(database)
     return dashboard_measures(refresh.layers)

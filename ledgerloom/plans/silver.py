@@ -5,9 +5,11 @@ earlier row's id. A malformed tax id, phone or PIN code only sets a flag: it is
 paperwork, and the sale happened all the same.
 """
 
+from __future__ import annotations
+
 import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,14 @@ from pyspark.sql import functions as F
 from ledgerloom.functions import labels
 from ledgerloom.functions.dates import parse_onboarding_date, parse_sale_date
 from ledgerloom.functions.identifiers import GST_SHAPE, PAN_SHAPE, PHONE_SHAPE, PIN_CODE_SHAPE, format_flag
-from ledgerloom.functions.numbers import PERCENT, loose_decimal, loose_integer, plain_decimal, plain_integer
+from ledgerloom.functions.numbers import (
+    PERCENT,
+    loose_decimal,
+    loose_integer,
+    plain_decimal,
+    plain_integer,
+    signed_decimal,
+)
 from ledgerloom.functions.text import digits_only, match_key, trimmed
 from ledgerloom.operators.duplicates import first_copies, number_copies
 from ledgerloom.sources.sheets import TARGET_MONTHS
@@ -25,19 +34,38 @@ VALID = "VALID"
 REJECT = "REJECT"
 
 
-def _named(**rules: Column) -> tuple[Column, ...]:
-    return tuple(rule.alias(name) for name, rule in rules.items())
+@dataclass(frozen=True)
+class Cleaning:
+    """Optional departures from the standard rules.
+
+    With ``keep_sign``, amounts typed as '-5' or '(5)' stay negative. With ``case_sensitive``, a tax
+    id in lower case counts as malformed.
+    """
+
+    keep_sign: bool = False
+    case_sensitive: bool = False
 
+    def money(self, text: str) -> Column:
+        """The amount in a hand-typed cell."""
+        return signed_decimal(text) if self.keep_sign else loose_decimal(text)
 
-def _tax_flags() -> dict[str, Column]:
-    return {
-        "is_valid_pan": format_flag(F.trim("pan"), PAN_SHAPE),
-        "is_valid_gst": format_flag(F.trim("gst_no"), GST_SHAPE),
-    }
+    def tax_flags(self) -> dict[str, Column]:
+        """The format flags of a raw row's PAN and GST number."""
+        return {
+            "is_valid_pan": format_flag(F.trim("pan"), PAN_SHAPE, self.case_sensitive),
+            "is_valid_gst": format_flag(F.trim("gst_no"), GST_SHAPE, self.case_sensitive),
+        }
+
+
+STANDARD_CLEANING = Cleaning()
+
+
+def _named(**rules: Column) -> tuple[Column, ...]:
+    return tuple(rule.alias(name) for name, rule in rules.items())
 
 
 @cache
-def _sale_columns() -> tuple[Column, ...]:
+def _sale_columns(cleaning: Cleaning) -> tuple[Column, ...]:
     return _named(
         transaction_id=trimmed("transaction_id"),
         txn_date=parse_sale_date("sale_date"),
@@ -48,22 +76,22 @@ def _sale_columns() -> tuple[Column, ...]:
         product_category_clean=labels.standard_category("product_category"),
         product_name=trimmed("product_name"),
         qty_clean=loose_integer("qty"),
-        unit_price_clean=loose_decimal("unit_price"),
-        total_amount_clean=loose_decimal("total_amount"),
+        unit_price_clean=cleaning.money("unit_price"),
+        total_amount_clean=cleaning.money("total_amount"),
         discount_pct_clean=loose_decimal("discount_pct", PERCENT),
-        net_amount_clean=loose_decimal("net_amount"),
+        net_amount_clean=cleaning.money("net_amount"),
         payment_mode_clean=match_key("payment_mode"),
         sales_rep=trimmed("sales_rep"),
         status_clean=labels.standard_status("status"),
         invoice_no=trimmed("invoice_no"),
         gst_no_raw=trimmed("gst_no"),
         pan_raw=trimmed("pan"),
-        **_tax_flags(),
+        **cleaning.tax_flags(),
     )
 
 
 @cache
-def _customer_columns() -> tuple[Column, ...]:
+def _customer_columns(cleaning: Cleaning) -> tuple[Column, ...]:
     return _named(
         customer_id=trimmed("customer_id"),
         customer_name=trimmed("customer_name"),
@@ -76,12 +104,12 @@ def _customer_columns() -> tuple[Column, ...]:
         pin_code_clean=digits_only("pin_code"),
         gst_no_raw=trimmed("gst_no"),
         pan_raw=trimmed("pan"),
-        credit_limit=loose_decimal("credit_limit"),
-        outstanding=loose_decimal("outstanding"),
+        credit_limit=cleaning.money("credit_limit"),
+        outstanding=cleaning.money("outstanding"),
         risk_rating=match_key("risk_rating"),
         onboarding_date_clean=parse_onboarding_date("onboarding_date"),
         kyc_status_clean=labels.standard_kyc_status("kyc_status"),
-        **_tax_flags(),
+        **cleaning.tax_flags(),
         is_valid_phone=format_flag(digits_only("phone"), PHONE_SHAPE),
         is_valid_pin=format_flag(digits_only("pin_code"), PIN_CODE_SHAPE),
     )
@@ -95,10 +123,15 @@ class RecordRules:
     """
 
     source_type: str
-    columns: Callable[[], Sequence[Column]]
+    columns: Callable[[Cleaning], Sequence[Column]]
     id_column: str
     also_required: tuple[str, ...]
     duplicate_flag: str
+    cleaning: Cleaning = STANDARD_CLEANING
+
+    def under(self, cleaning: Cleaning) -> RecordRules:
+        """The same rules with other cleaning options."""
+        return replace(self, cleaning=cleaning)
 
     def key(self) -> Column:
         """What copies of a record share, on raw and cleaned rows alike. Rows without an id share ''."""
@@ -124,7 +157,7 @@ class RecordRules:
 
     def clean(self, raw: DataFrame, *extra: Column | str) -> DataFrame:
         """Apply the rules that need one row only, carrying along ``extra`` raw columns. Works on streams too."""
-        return raw.select("row_id", *self.columns(), *extra)
+        return raw.select("row_id", *self.columns(self.cleaning), *extra)
 
     def rank(self, rows: DataFrame) -> DataFrame:
         """Add ``dup_rank``, which numbers the copies of each id in sheet order."""
@@ -150,7 +183,9 @@ class RecordRules:
 
     def valid(self, cleaned: DataFrame) -> DataFrame:
         """The valid rows among cleaned ones. Cheaper than :meth:`silver`, as later copies need no number."""
-        return self.first_copies(cleaned).where(self.has_required_fields())
+        # Tested before the shuffle, the required fields need not travel for a report that doesn't use them.
+        tested = cleaned.withColumn("_is_complete", self.has_required_fields())
+        return self.first_copies(tested).where("_is_complete").drop("_is_complete")
 
 
 SALE = RecordRules(

@@ -8,7 +8,6 @@ from ledgerloom.functions.text import trimmed
 from ledgerloom.operators.joins import union_all
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import CUSTOMER, SALE
-from ledgerloom.sources.sheets import CUSTOMERS, SALES
 
 
 def sales_dates_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +17,7 @@ def sales_dates_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(trimmed("sale_date").isNull(), "blank")
         .otherwise("unreadable")
     )
-    sales = SALE.clean(Layers.open(spark, data_dir).raw(SALES), "sale_date")
+    sales = Layers.open(spark, data_dir).sales_with("sale_date")
     return sales.select("row_id", "sale_date", "txn_date", outcome.alias("outcome"))
 
 
@@ -48,7 +47,7 @@ def tax_id_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onboarding_dates_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each customer's raw onboarding date beside the date read from it, marking day-month guesses."""
-    customers = CUSTOMER.clean(Layers.open(spark, data_dir).raw(CUSTOMERS), "onboarding_date")
+    customers = Layers.open(spark, data_dir).customers_with("onboarding_date")
     return customers.select(
         "row_id", "onboarding_date", "onboarding_date_clean", is_ambiguous_date("onboarding_date").alias("is_ambiguous")
     )

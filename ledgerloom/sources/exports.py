@@ -1,17 +1,14 @@
-"""CSV exports of the workbook: finding the files, and cutting them into records and fields.
+"""CSV exports of the workbook, delivered as loose files or as an archive table with one row per file."""
 
-Spark's multi-line CSV reader cannot number the records of a file, fixes one line ending per file
-and rewrites line breaks inside quotes. Bronze must keep position and content exactly, so records
-are cut by a pattern and only their fields are left to ``from_csv``.
-"""
-
-from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.sheets import Sheet
+from ledgerloom.operators.joins import look_up
+from ledgerloom.sources.csv_files import join_lines
+from ledgerloom.sources.csv_text import records_in
 from ledgerloom.sources.storage import find_paths
 
 ARCHIVE = "sheet_exports.parquet"
@@ -23,89 +20,90 @@ _CSV_FILES = "*.[cC][sS][vV]"
 # The word in a file's name that tells its sheet. The first that occurs wins: 'sales_targets' is targets.
 _SHEET_WORDS = {"target": "targets", "pricing": "pricing", "customer": "customers", "sales": "sales"}
 
-# RFC 4180. A quote opens only at the start of a field, so a stray one cannot swallow later records.
-# All repeats are possessive, which keeps time linear and the stack flat on long fields.
-_QUOTED = '"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+# The records of an archived file are dealt out in runs of this length, so that many tasks parse a large one.
+_RECORDS_PER_RUN = 1024
+
+
+class Exports(NamedTuple):
+    """Delivered files and their content.
+
+    ``files`` has ``file_id``, ``sheet``, ``file_name`` and ``loaded_at``. ``records`` has ``file_id``,
+    ``sheet``, ``record_no`` (0 for the header), ``record_text`` and ``is_fragment``.
+    """
+
+    files: DataFrame
+    records: DataFrame
+
 
-# from_csv takes U+FFFF for the end of a record and U+0000 for the end of its input, so these travel
-# through it in an escaped form. The first entry escapes the escape character itself.
-_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"), ("\x00", "\ufffe2"))
+def find_archive(spark: SparkSession, export_dir: str) -> str | None:
+    """The path of the folder's archive table, if it has one."""
+    return next(iter(find_paths(spark, f"{export_dir}/{ARCHIVE}")), None)
 
 
-def read_exports(spark: SparkSession, export_dir: str) -> DataFrame:
-    """One row per delivered file, with the columns of ``EXPORT_SCHEMA``.
+def read_exports(spark: SparkSession, export_dir: str, sheet: str | None = None) -> Exports:
+    """The exports in a folder, of all sheets or of one.
 
     The folder holds either the archive table ``sheet_exports.parquet`` or the CSV files themselves.
     Loose files are numbered in the order of their names, and their name tells their sheet.
     """
-    archive = f"{export_dir}/{ARCHIVE}"
-    if find_paths(spark, archive):
-        return spark.read.schema(EXPORT_SCHEMA).parquet(archive)
-    files = spark.read.format("binaryFile").load(str(export_dir), pathGlobFilter=_CSV_FILES)
-    # A scan skips files of no bytes, but Spark's listing of the folder names them.
-    names = sorted(unquote(path.rsplit("/", 1)[1]) for path in files.inputFiles())
-    listed = spark.createDataFrame(list(enumerate(names, start=1)), "file_id bigint, file_name string")
-    return _as_exports(listed.join(files.withColumn("file_name", _file_name()), "file_name", "left"))
-
+    is_wanted = F.col("sheet") == sheet if sheet else F.lit(True)
+    if archive := find_archive(spark, export_dir):
+        exports = spark.read.schema(EXPORT_SCHEMA).parquet(archive).where(is_wanted)
+        return Exports(exports.drop("csv_text"), split_records(exports))
 
-def stream_export_folder(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The CSV files that arrive in a folder or below it, as a stream. A file's id is the hash of its path."""
-    files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    arriving = files.load(str(export_dir), pathGlobFilter=_CSV_FILES, recursiveFileLookup=True)
-    return _as_exports(arriving.withColumns({"file_id": F.xxhash64("path"), "file_name": _file_name()}))
+    scan = spark.read.text(str(export_dir), lineSep="\n", pathGlobFilter=_CSV_FILES)
+    files = _list_files(scan, export_dir).where(is_wanted)
+    records = join_lines(scan.withColumn("sheet", _sheet_of("_metadata.file_name")).where(is_wanted))
+    named = files.select("file_id", "sheet", F.col("listed_as").alias("file_name"))
+    return Exports(files.drop("listed_as"), look_up(records, named, "file_name").drop("file_name"))
 
 
 def split_records(exports: DataFrame) -> DataFrame:
-    """One row per data record: ``file_id``, ``sheet``, ``record_no`` from 1, and ``record_text``.
-
-    A byte-order mark, the header and empty lines are not records.
-    """
-    text = F.regexp_replace("csv_text", r"\A\ufeff", "")
-    records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("record_no", "record_text")
+    """The ``records`` of :class:`Exports`, from rows that each hold a whole file."""
     return (
-        exports.select("file_id", "sheet", records)
-        .where(F.col("record_no") > 0)
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        exports.select("file_id", "sheet", F.posexplode(records_in("csv_text")).alias("record_no", "record_text"))
+        .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
+        .withColumns({"record_no": F.col("record_no").cast("bigint"), "is_fragment": F.lit(False)})
     )
 
 
-def field_count(record: Column | str) -> Column:
-    """The number of fields in a record."""
-    return F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
-
+def stream_export_folder(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The CSV files that arrive in a folder or below it, as a stream of archive rows.
 
-def split_fields(records: DataFrame, sheet: Sheet, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and the sheet's fields, read from ``record_text``. Empty fields are null."""
-    escaped = F.col("record_text")
-    for character, escape in _ESCAPES:
-        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
-    parsed = records.select(
-        *keep,
-        F.from_csv(escaped, sheet.text_schema.toDDL(), {"escape": '"'}).alias("fields"),
-        (escaped != F.col("record_text")).alias("was_escaped"),
+    A file's id is the hash of its path. Each file is one value, so it must be smaller than 2 GiB.
+    """
+    files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    name = F.substring_index("path", "/", -1)
+    return files.load(str(export_dir), pathGlobFilter=_CSV_FILES, recursiveFileLookup=True).select(
+        F.xxhash64("path").alias("file_id"),
+        _sheet_of(name).alias("sheet"),
+        name.alias("file_name"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+        _arrival_time(),
     )
-    return parsed.select(*keep, *(_unescaped(F.col("fields")[name]).alias(name) for name in sheet.fields))
 
 
-def _unescaped(field: Column) -> Column:
-    restored = field
-    for character, escape in reversed(_ESCAPES):
-        restored = F.replace(restored, F.lit(escape), F.lit(character))
-    return F.when(F.col("was_escaped"), restored).otherwise(field)
+def _list_files(scan: DataFrame, export_dir: str) -> DataFrame:
+    """The scanned files, from Spark's listing of the folder, which also names files of no bytes."""
+    spark = scan.sparkSession
+    names = sorted((path.rsplit("/", 1)[1] for path in scan.inputFiles()), key=unquote)
+    if not names:
+        raise FileNotFoundError(f"{export_dir} holds neither {ARCHIVE} nor CSV files")
+    listed = spark.createDataFrame(
+        [(number, unquote(name), name) for number, name in enumerate(names, start=1)],
+        "file_id bigint, file_name string, listed_as string",
+    )
+    details = spark.read.format("binaryFile").load(str(export_dir), pathGlobFilter=_CSV_FILES)
+    arrivals = details.select(F.col("_metadata.file_name").alias("listed_as"), _arrival_time())
+    return listed.join(arrivals, "listed_as", "left").select(
+        "file_id", _sheet_of("listed_as").alias("sheet"), "file_name", "loaded_at", "listed_as"
+    )
 
 
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1)
+def _sheet_of(file_name: Column | str) -> Column:
+    named = [F.when(F.lower(file_name).contains(word), sheet) for word, sheet in _SHEET_WORDS.items()]
+    return F.coalesce(*named, F.lit("unknown"))
 
 
-def _as_exports(files: DataFrame) -> DataFrame:
-    named = [F.when(F.lower("file_name").contains(word), sheet) for word, sheet in _SHEET_WORDS.items()]
-    return files.select(
-        "file_id",
-        F.coalesce(*named, F.lit("unknown")).alias("sheet"),
-        "file_name",
-        F.coalesce(F.make_valid_utf8(F.col("content").cast("string")), F.lit("")).alias("csv_text"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"),
-    )
+def _arrival_time() -> Column:
+    return F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at")

@@ -2,57 +2,71 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import union_all
 
-_MONTHS_PER_PERIOD = {"month": 1, "quarter": 3, "year": 12}
+_LABEL_FORMAT = "until_%Y-%m-%dT%H%M%S.%f"
+
+
+def _moment(text: str) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def arrived_before(day: str) -> Column:
+    """Whether a landed row arrived before the given day began."""
+    return F.col("loaded_at") < _moment(day)
 
 
 @dataclass(frozen=True)
 class Load:
-    """The rows that arrived from day ``start`` up to, but not on, day ``end``. None leaves a side open."""
+    """The rows that arrived later than ``after`` and no later than ``until``. None leaves a side open."""
 
-    start: str | None = None
-    end: str | None = None
+    after: datetime | None = None
+    until: datetime | None = None
 
     @property
     def label(self) -> str:
         """The name under which tables record this load as applied."""
-        return f"{self.start or 'start'}_to_{self.end or 'end'}"
+        return "until_" + (self.until or datetime.max).isoformat(timespec="microseconds").replace(":", "")
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        """The load's rows. The bounds reach the Parquet scan, which skips the files of other loads."""
-        if self.start:
-            table = table.where(F.col("loaded_at") >= F.lit(self.start).cast("timestamp_ntz"))
-        if self.end:
-            table = table.where(F.col("loaded_at") < F.lit(self.end).cast("timestamp_ntz"))
+        """The load's rows. The bounds reach the Parquet scan, which skips the row groups of other loads."""
+        if self.after:
+            table = table.where(F.col("loaded_at") > _moment(self.after.isoformat()))
+        if self.until:
+            table = table.where(F.col("loaded_at") <= _moment(self.until.isoformat()))
         return table
 
 
-def calendar_loads(table: DataFrame, period: str, history_until: str | None = None) -> list[Load]:
-    """One load per 'month', 'quarter' or 'year' that has rows, in time order, and never none at all.
+def pending_loads(
+    table: DataFrame, applied: Sequence[str], period: str, history_until: str | None = None
+) -> list[Load]:
+    """The loads that bring a stored table up to date, given the labels it has applied; never none at all.
 
-    With ``history_until``, everything that arrived before that day is the first load.
+    The last applied load comes first, since a run may have stopped halfway through it. Then follows
+    one load per 'month', 'quarter' or 'year' with new rows; all rows from before ``history_until``
+    are one load. A load ends with its last row, so a period that is still open continues next time.
     """
+    ends = [datetime.strptime(label, _LABEL_FORMAT) for label in applied]
     first_day = F.trunc(F.to_date("loaded_at"), period)
-    periods = Load(start=history_until).rows_of(table).select(first_day.alias("day")).distinct()
-    bounds = periods.orderBy("day").select(
-        F.greatest("day", F.lit(history_until).cast("date")).cast("string"),
-        F.add_months("day", _MONTHS_PER_PERIOD[period]).cast("string"),
-    )
-    history = [Load(end=history_until)] if history_until else []
-    return history + [Load(start, end) for start, end in bounds.collect()] or [Load()]
+    if history_until:
+        first_day = F.when(~arrived_before(history_until), first_day)
+    periods = Load(after=max(ends, default=None)).rows_of(table).groupBy(first_day).agg(F.max("loaded_at"))
+    ends += sorted(last_arrival for _, last_arrival in periods.collect())
+    loads = [Load(after, until) for after, until in pairwise([None, *(ends or [datetime.min])])]
+    return loads[max(len(applied) - 1, 0) :]
 
 
 def even_loads(tables: Sequence[DataFrame], count: int) -> list[Load]:
-    """Up to ``count`` loads of similar size that together cover all rows of the tables."""
-    if count < 2:
+    """Up to ``count`` loads of equal duration that together cover all rows of the tables."""
+    if not tables:
         return [Load()]
-    days = union_all(table.select(F.to_date("loaded_at").alias("day")) for table in tables)
-    quantiles = F.percentile_approx("day", [part / count for part in range(1, count)], 100)
-    cuts = days.select(quantiles.cast("array<string>")).first()[0] or []
-    return [Load(start, end) for start, end in pairwise([None, *dict.fromkeys(cuts), None])]
+    arrivals = union_all(table.select("loaded_at") for table in tables)
+    first, last = arrivals.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    cuts = {first + (last - first) * part / count for part in range(1, count)} if first != last else ()
+    return [Load(after, until) for after, until in pairwise([None, *sorted(cuts), None])]

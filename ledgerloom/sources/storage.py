@@ -53,7 +53,7 @@ def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -63,6 +63,24 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all its parents, so that it means the same from anywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes stored at a path and below it."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """The number, size and modification time of what lies at a path, to notice that it has changed."""
     file_system, location = _locate(spark, path)

@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.storage import read_note, work_folder, write_note
+from ledgerloom.sources.storage import full_path, read_note, work_folder, write_note
 
 
 class IncompleteTableError(RuntimeError):
@@ -44,6 +44,13 @@ class Warehouse:
             raise IncompleteTableError(f"{self.location(table)} is not a complete table")
         return self.spark.read.schema(StructType.fromJson(record["schema"])).parquet(self.location(table))
 
+    def register(self, table: str, database: str) -> None:
+        """Offer a table to SQL clients as a view in a catalog database. Dropping a view never deletes data."""
+        folder = full_path(self.spark, self.location(table)).replace("`", "``")
+        view = ".".join(f"`{part.replace('`', '``')}`" for part in (*database.split("."), table))
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+
     def read_log(self) -> dict[str, Any]:
         """The state of the latest refresh; empty if there has been none."""
         return read_note(self.spark, f"{self.path}/_refresh.json") or {}

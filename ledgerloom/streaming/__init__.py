@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 Each ``start_...`` function runs a job on live feeds and returns the running query. Each
-``stream_...`` function replays landed tables through that job and returns the stored result.
+``stream_...`` function lets that job catch up with landed tables and returns the stored result.
 
 A copy of a sale may arrive months late, so no job uses a watermark, which would drop it. State that
 grows with the data lives in stored tables instead of the state store. These record the batches they

@@ -15,7 +15,7 @@ from ledgerloom.sources.merge_table import CHANGE, DELETE, UPDATE, MergeTable, a
 from ledgerloom.sources.sheets import SALES
 from ledgerloom.sources.storage import stage
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.feeds import replay, start_merging, stream_writer
+from ledgerloom.streaming.feeds import catch_up, landed, start_merging, stream_writer
 
 
 def live_facts(warehouse: Warehouse) -> MergeTable:
@@ -30,7 +30,7 @@ def start_fact_sales(
 
     A copy that arrives late with a lower ``row_id`` makes the stored copy a duplicate, whose fact is withdrawn.
     """
-    silver, facts = MergedSales(warehouse), live_facts(warehouse)
+    silver, facts = MergedSales(warehouse, "live_sales"), live_facts(warehouse)
 
     def apply(label: str, batch: DataFrame) -> None:
         changes = silver.apply(label, batch)
@@ -42,8 +42,8 @@ def start_fact_sales(
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replay the sales through the fact job, and return the stored fact table."""
+    """Clean, de-duplicate and enrich sales as they arrive, and return the fact table that is kept current."""
     layers, warehouse = Layers.open(spark, data_dir), Warehouse(spark, warehouse_dir)
     customers = stage(layers.valid_customers.select("customer_id", *CUSTOMER_DETAILS))
-    replay([layers.raw(SALES)], partial(start_fact_sales, valid_customers=customers, warehouse=warehouse))
+    catch_up("fact_sales", partial(start_fact_sales, valid_customers=customers), landed(data_dir, SALES), warehouse)
     return live_facts(warehouse).read().drop("row_id")

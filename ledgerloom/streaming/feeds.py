@@ -1,6 +1,6 @@
-"""Reading feeds, starting queries, and replaying landed tables as feeds."""
+"""Reading landed tables as feeds, and starting queries on them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +8,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerloom.session import run_together
-from ledgerloom.sources.loads import even_loads
-from ledgerloom.sources.storage import work_folder
+from ledgerloom.sources.loads import Load, even_loads
+from ledgerloom.sources.sheets import Sheet
+from ledgerloom.sources.storage import is_folder, size_of
 from ledgerloom.sources.warehouse import Warehouse
 
-REPLAY_BATCHES = 3
+# A backlog is worked off in this many batches, or more if they would be too large, so a failure repeats little.
+BACKLOG_BATCHES = 3
+MAX_BATCH_BYTES = 256 * 2**30
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).parquet(str(folder))
+def read_feed(
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder or below it, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
 def stream_writer(feed: DataFrame, warehouse: Warehouse, job: str, interval: str | None) -> DataStreamWriter:
@@ -34,14 +40,35 @@ def start_merging(writer: DataStreamWriter, apply: Callable[[str, DataFrame], ob
     return writer.foreachBatch(lambda batch, number: apply(f"batch_{number}", batch)).start()
 
 
-def replay(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], batches: int = REPLAY_BATCHES) -> None:
-    """Send landed tables, unchanged and in order of arrival, through a job that takes one feed per table.
+def landed(data_dir: str, *sheets: Sheet) -> dict[str, StructType]:
+    """The paths of landed sheets with their schemas, as :func:`catch_up` takes them."""
+    return {sheet.path_in(data_dir): sheet.schema for sheet in sheets}
 
-    The job stops after each batch and resumes from its checkpoint for the next, as under a scheduler.
+
+def catch_up(
+    job: str, start: Callable[..., StreamingQuery], tables: Mapping[str, StructType | str], warehouse: Warehouse
+) -> None:
+    """Run a job that takes one feed per landed table until it has seen every row. A rerun takes only new rows.
+
+    A table that is a folder is followed where it lies. A table that is a single file would make a
+    single batch, so it is delivered unchanged, load by load, to a feed folder in the warehouse. The
+    job stops after each delivery and resumes from its checkpoint, as it would under a scheduler.
     """
-    spark = tables[0].sparkSession
-    feeds = {work_folder(spark, "feed"): table for table in tables}
-    for load in even_loads(tables, batches):
-        deliveries = [partial(load.rows_of(table).write.parquet, folder, "append") for folder, table in feeds.items()]
-        run_together(spark, deliveries)
-        start(*(read_feed(spark, folder, table.schema) for folder, table in feeds.items())).awaitTermination()
+    spark = warehouse.spark
+    files = {
+        path: spark.read.schema(schema).parquet(path) for path, schema in tables.items() if not is_folder(spark, path)
+    }
+    inboxes = {path: Warehouse(spark, warehouse.location(f"feeds/{job}/{path.rsplit('/', 1)[-1]}")) for path in files}
+
+    def deliver(path: str, load: Load) -> None:
+        if not inboxes[path].record(load.label):
+            inboxes[path].write(load.label, load.rows_of(files[path]))
+
+    def feed(path: str) -> DataFrame:
+        if path in inboxes:
+            return read_feed(spark, inboxes[path].path, tables[path])
+        return read_feed(spark, path, tables[path], min(size_of(spark, path) // BACKLOG_BATCHES + 1, MAX_BATCH_BYTES))
+
+    for load in even_loads(list(files.values()), BACKLOG_BATCHES):
+        run_together(spark, [partial(deliver, path, load) for path in files])
+        start(*map(feed, tables), warehouse=warehouse).awaitTermination()

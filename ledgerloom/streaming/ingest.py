@@ -10,11 +10,11 @@ from ledgerloom.functions.aggregates import or_zero
 from ledgerloom.operators.joins import look_up
 from ledgerloom.plans.bronze import QUARANTINE, bronze_rows, bronze_table, records_per_file
 from ledgerloom.session import run_together
-from ledgerloom.sources.exports import read_exports
+from ledgerloom.sources.exports import EXPORT_SCHEMA, find_archive, split_records, stream_export_folder
 from ledgerloom.sources.merge_table import INSERT, MergeTable, as_changes
 from ledgerloom.sources.sheets import SHEETS
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.feeds import replay, start_merging, stream_writer
+from ledgerloom.streaming.feeds import catch_up, start_merging, stream_writer
 
 _SAME_FILE = ("sheet", "file_name", "sha256")
 
@@ -35,7 +35,7 @@ class LiveBronze:
     def apply(self, label: str, exports: DataFrame) -> None:
         """Log a batch of deliveries, then land the files that the log shows to be new."""
         logged = self.deliveries.merge(label, partial(_log_entries, exports))
-        with bronze_rows(exports.join(logged.where("is_new"), "file_id", "left_semi")) as rows:
+        with bronze_rows(split_records(exports.join(logged.where("is_new"), "file_id", "left_semi"))) as rows:
             appends = [partial(table.append, label, rows[name]) for name, table in self.tables.items()]
             run_together(exports.sparkSession, appends)
 
@@ -70,7 +70,10 @@ def start_export_ingest(exports: DataFrame, warehouse: Warehouse, interval: str
 
 
 def stream_export_ingest(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replay the delivered exports through the ingest job, and account for deliveries, files and records."""
+    """Land the CSV exports that have arrived, each file once, and account for deliveries, files and records."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay([read_exports(spark, export_dir)], partial(start_export_ingest, warehouse=warehouse))
+    if archive := find_archive(spark, export_dir):
+        catch_up("export_ingest", start_export_ingest, {archive: EXPORT_SCHEMA}, warehouse)
+    else:
+        start_export_ingest(stream_export_folder(spark, export_dir), warehouse).awaitTermination()
     return LiveBronze(warehouse).summary()

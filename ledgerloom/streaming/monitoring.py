@@ -16,7 +16,7 @@ from ledgerloom.session import setting
 from ledgerloom.sources.merge_table import DELETE, INSERT, UPDATE, MergeTable, as_changes, update_if
 from ledgerloom.sources.sheets import CUSTOMERS, SALES
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.feeds import replay, start_merging, stream_writer
+from ledgerloom.streaming.feeds import catch_up, landed, start_merging, stream_writer
 
 LIVE_EXCEPTIONS = "live_compliance_exceptions"
 WINDOW_DAYS = 7
@@ -37,9 +37,9 @@ def start_compliance_exceptions(
 
 
 def stream_compliance_exceptions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replay sales and customers through the exception job, and return the stored exceptions."""
+    """Report bad tax ids on sales and customer records as they arrive, and return the stored exceptions."""
     layers, warehouse = Layers.open(spark, data_dir), Warehouse(spark, warehouse_dir)
-    replay([layers.raw(SALES), layers.raw(CUSTOMERS)], partial(start_compliance_exceptions, warehouse=warehouse))
+    catch_up("compliance_exceptions", start_compliance_exceptions, landed(data_dir, SALES, CUSTOMERS), warehouse)
     return spark.read.schema(layers.gold_compliance_exceptions.schema).parquet(warehouse.location(LIVE_EXCEPTIONS))
 
 
@@ -76,9 +76,9 @@ def start_load_quality(sales: DataFrame, warehouse: Warehouse, interval: str | N
 
 
 def stream_load_quality(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replay the sales through the feed monitor, and return the stored window counts."""
+    """Monitor the sales feed's volume and faults per region over a moving week, and return the stored counts."""
     warehouse = Warehouse(spark, warehouse_dir)
-    replay([Layers.open(spark, data_dir).raw(SALES)], partial(start_load_quality, warehouse=warehouse))
+    catch_up("load_quality", start_load_quality, landed(data_dir, SALES), warehouse)
     return live_load_quality(warehouse).read()
 
 
@@ -134,7 +134,7 @@ def start_unmastered_sales(
 
 
 def stream_unmastered_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replay sales and customers through the matching job, and return the stored alerts."""
-    layers, warehouse = Layers.open(spark, data_dir), Warehouse(spark, warehouse_dir)
-    replay([layers.raw(SALES), layers.raw(CUSTOMERS)], partial(start_unmastered_sales, warehouse=warehouse))
+    """Match the sales feed with the customer feed, and return the sales still without a master record after a week."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    catch_up("unmastered_sales", start_unmastered_sales, landed(data_dir, SALES, CUSTOMERS), warehouse)
     return live_unmastered_sales(warehouse).read()

@@ -15,7 +15,7 @@ from ledgerloom.plans.silver import SALE
 from ledgerloom.sources.merge_table import INSERT, UPDATE, MergeTable, as_changes, update_if
 from ledgerloom.sources.sheets import SALES
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.feeds import replay, start_merging, stream_writer
+from ledgerloom.streaming.feeds import catch_up, landed, start_merging, stream_writer
 
 
 def live_sales_vs_target(warehouse: Warehouse) -> MergeTable:
@@ -71,7 +71,8 @@ def start_sales_vs_target(
 
 
 def stream_sales_vs_target(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replay the sales through the target job, and return the stored comparison."""
+    """Keep each rep's monthly actual and variance current as sales arrive, and return the stored comparison."""
     layers, warehouse = Layers.open(spark, data_dir), Warehouse(spark, warehouse_dir)
-    replay([layers.raw(SALES)], partial(start_sales_vs_target, targets=layers.silver_targets, warehouse=warehouse))
+    start = partial(start_sales_vs_target, targets=layers.silver_targets)
+    catch_up("sales_vs_target", start, landed(data_dir, SALES), warehouse)
     return live_sales_vs_target(warehouse).read()
