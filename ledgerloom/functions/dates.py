@@ -31,8 +31,9 @@ def _read_as(text: Column | str, layout: str) -> Column:
 
 def serial_date(text: Column | str) -> Column:
     """The day that a spreadsheet serial number stands for: '45000' is 15 March 2023."""
-    days = F.when(matches_whole(text, "[0-9]+"), F.trim(text).try_cast("int"))
-    return F.when(days <= LAST_SERIAL, F.date_add(F.lit(SERIAL_EPOCH.isoformat()), days))
+    days = F.trim(text).try_cast("int")
+    is_serial = matches_whole(text, "[0-9]+") & (days <= LAST_SERIAL)
+    return F.when(is_serial, F.date_add(F.lit(SERIAL_EPOCH.isoformat()), days))
 
 
 def parse_sale_date(text: Column | str) -> Column:

@@ -29,8 +29,8 @@ BRANCH_TYPOS = {
 def standard_label(text: Column | str, labels: Iterable[str], variants: Mapping[str, str] | None = None) -> Column:
     """The label that the text spells, ignoring case and outer spaces; null if it spells none."""
     spellings = {label: label for label in labels} | dict(variants or {})
-    entries = [F.lit(part) for spelling, label in spellings.items() for part in (spelling.upper(), label)]
-    return F.try_element_at(F.create_map(*entries), F.upper(F.trim(text)))
+    place = F.find_in_set(F.upper(F.trim(text)), F.lit(",".join(spellings).upper()))
+    return F.get(F.lit(list(spellings.values())), place - 1)
 
 
 def standard_region(text: Column | str) -> Column:

@@ -23,7 +23,10 @@ def loose_decimal(text: Column | str, data_type: str = MONEY) -> Column:
 
     'INR 1,23,456.50' is 123456.50. Several dots, no digit or an overflow give null.
     """
-    return F.regexp_replace(text, "[^0-9.]+", "").try_cast(data_type)
+    number = F.regexp_replace(text, "[^0-9.]+", "")
+    # try_cast would give null for these too, but by way of an exception, which costs as much as many rows.
+    is_readable = (number != "") & (F.substring_index(number, ".", 2) == number)
+    return F.when(is_readable, number.try_cast(data_type))
 
 
 def looks_negative(text: Column | str) -> Column:

@@ -1,6 +1,8 @@
 """Finding the first copy of each key, and numbering all copies."""
 
-from pyspark.ml.feature import QuantileDiscretizer
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def number_copies(
     window, so whole rows are shuffled once. The sample steers only the balance, never the result.
     """
     keyed = rows.withColumn("_key", key)
-    sliced = _slice_crowded_keys(keyed, position, min_slice_rows)
+    sliced = slice_crowded_keys(keyed, position, min_slice_rows)
     if sliced is None:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(position)).cast("bigint"))
 
@@ -50,7 +52,7 @@ def number_copies(
     )
 
 
-def _slice_crowded_keys(keyed: DataFrame, position: str, min_slice_rows: int) -> DataFrame | None:
+def slice_crowded_keys(keyed: DataFrame, position: str, min_slice_rows: int) -> DataFrame | None:
     """Add ``_slice``, rising with the position on crowded keys and -1 on others. None if no key is crowded."""
     row_count = keyed.count()
     partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -58,16 +60,24 @@ def _slice_crowded_keys(keyed: DataFrame, position: str, min_slice_rows: int) ->
     if row_count <= slice_rows:
         return None
 
-    # A crowded key fills at least one slice, so there are at most about two per shuffle partition.
-    fraction = min(1.0, _SAMPLED_PER_SLICE / slice_rows)
-    sample = keyed.select("_key", position).sample(fraction, seed=0)
-    sizes = sample.groupBy(F.xxhash64("_key").alias("key_hash")).count()
-    crowded = dict(sizes.where(F.col("count") > slice_rows * fraction).collect())
+    # The sample, the crowded keys and the cuts are all bounded by the number of partitions, not of rows.
+    slices = 2 * row_count // slice_rows
+    key_hash = F.xxhash64("_key")
+    crowded, cuts = (
+        keyed.select(key_hash.alias("key_hash"), position)
+        .sample(min(1.0, _SAMPLED_PER_SLICE / slice_rows), seed=0)
+        .withColumn("copies", F.count("*").over(Window.partitionBy("key_hash")))
+        .where(F.col("copies") > min(slice_rows, _SAMPLED_PER_SLICE))
+        .agg(F.collect_set("key_hash"), F.percentile_approx(position, _even_shares(slices), 10 * slices))
+        .first()
+    )
     if not crowded:
         return None
 
-    is_crowded = F.xxhash64("_key").isin(list(crowded))
-    slices = 2 * int(sum(crowded.values()) / (slice_rows * fraction))
-    cuts = QuantileDiscretizer(numBuckets=slices, relativeError=0.1 / slices, inputCol=position, outputCol="_slice")
-    placed = cuts.fit(sample.where(is_crowded)).transform(keyed)
-    return placed.withColumn("_slice", F.when(is_crowded, F.col("_slice").cast("int")).otherwise(-1))
+    splits = sorted({-math.inf, *map(float, cuts), math.inf})
+    placed = Bucketizer(splits=splits, inputCol=position, outputCol="_slice").transform(keyed)
+    return placed.withColumn("_slice", F.when(key_hash.isin(crowded), F.col("_slice").cast("int")).otherwise(-1))
+
+
+def _even_shares(parts: int) -> list[float]:
+    return [part / parts for part in range(1, parts)]

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from functools import cache, partial, wraps
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.duplicates import first_copies
@@ -41,6 +41,8 @@ class Layers:
         self.raw = cache(read_raw)
         self.sale_rules, self.customer_rules = SALE.under(cleaning), CUSTOMER.under(cleaning)
         self.stored: dict[str, DataFrame] = {}
+        # Planning a silver table samples its keys, so each is planned once.
+        self._silver = cache(lambda rules, sheet: rules.silver(self.raw(sheet)))
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Layers:
@@ -74,7 +76,7 @@ class Layers:
     @_table
     def silver_sales(self) -> DataFrame:
         """Every sale, cleaned and marked valid or rejected."""
-        return self.sale_rules.silver(self.raw(SALES))
+        return self._silver(self.sale_rules, SALES)
 
     @_table
     def silver_sales_rejects(self) -> DataFrame:
@@ -84,7 +86,7 @@ class Layers:
     @_table
     def silver_customers(self) -> DataFrame:
         """Every customer record, cleaned and marked valid or rejected."""
-        return self.customer_rules.silver(self.raw(CUSTOMERS))
+        return self._silver(self.customer_rules, CUSTOMERS)
 
     @_table
     def silver_customer_rejects(self) -> DataFrame:

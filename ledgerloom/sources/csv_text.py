@@ -22,12 +22,12 @@ _UNFINISHED_RECORD = rf'(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}'
 
 # from_csv takes U+FFFF for the end of a record and U+0000 for the end of its input, so these travel
 # through it in an escaped form. The first entry escapes the escape character itself.
-_ESCAPES = (("￾", "￾0"), ("￿", "￾1"), ("\x00", "￾2"))
+_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"), ("\x00", "\ufffe2"))
 
 
 def records_in(text: Column | str) -> Column:
     """The records of a whole file as an array, the header first. A byte-order mark and empty lines are skipped."""
-    return F.regexp_extract_all(F.regexp_replace(text, r"\A﻿", ""), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(F.regexp_replace(text, r"\A\uFEFF", ""), F.lit(_RECORD), 0)
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import look_up
 from ledgerloom.sources.csv_files import join_lines
 from ledgerloom.sources.csv_text import records_in
-from ledgerloom.sources.storage import find_paths
+from ledgerloom.sources.storage import exists
 
 ARCHIVE = "sheet_exports.parquet"
 EXPORT_SCHEMA = "file_id bigint, sheet string, file_name string, csv_text string, loaded_at timestamp_ntz"
@@ -37,7 +37,8 @@ class Exports(NamedTuple):
 
 def find_archive(spark: SparkSession, export_dir: str) -> str | None:
     """The path of the folder's archive table, if it has one."""
-    return next(iter(find_paths(spark, f"{export_dir}/{ARCHIVE}")), None)
+    path = f"{export_dir}/{ARCHIVE}"
+    return path if exists(spark, path) else None
 
 
 def read_exports(spark: SparkSession, export_dir: str, sheet: str | None = None) -> Exports:

@@ -44,6 +44,7 @@ class MergeTable:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str], snapshot_every: int = 100) -> None:
+        self.warehouse, self.name = warehouse, name
         self.spark = warehouse.spark
         self.path = warehouse.location(name)
         self.key = list(key)
@@ -96,6 +97,7 @@ class MergeTable:
         return [commit for commit in commits if commit.number >= start]
 
     def _commit(self, commits: list[_Commit], label: str, changes: DataFrame) -> _Commit:
+        self.warehouse.claim(self.name)
         commit = _Commit(len(commits) + 1, label)
         folder = f"{self.path}/commit={commit.number}"
         changes.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(CHANGE).parquet(folder)

@@ -69,6 +69,12 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is a folder."""
     file_system, location = _locate(spark, path)

@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.storage import full_path, read_note, work_folder, write_note
+from ledgerloom.sources.storage import exists, full_path, read_note, work_folder, write_note
 
 
 class IncompleteTableError(RuntimeError):
@@ -27,8 +27,17 @@ class Warehouse:
         """The table's folder."""
         return f"{self.path}/{table}"
 
+    def claim(self, table: str) -> None:
+        """Note that a folder is one of this warehouse's tables. Refuse one that something else has put there."""
+        claim = f"{self.path}/_tables/{table}.json"
+        if not exists(self.spark, claim):
+            if exists(self.spark, self.location(table)):
+                raise FileExistsError(f"{self.location(table)} is not a table of this warehouse, so it is left alone")
+            write_note(self.spark, claim, {})
+
     def write(self, table: str, rows: DataFrame, **details: Any) -> DataFrame:
         """Replace the table, record it as complete with the given details, and return what is stored."""
+        self.claim(table)
         rows.write.mode("overwrite").parquet(self.location(table))
         write_note(self.spark, self._record_path(table), {**details, "schema": rows.schema.jsonValue()})
         return self.spark.read.schema(rows.schema).parquet(self.location(table))

@@ -1,5 +1,7 @@
-"""Comparing Spark results with DuckDB's and with each other."""
+"""Expected results from DuckDB and from Python's CSV reader, and comparing Spark's with them."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -8,7 +10,8 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from ledgerloom.cross_check import cross_check_sql
-from ledgerloom.sources.sheets import SHEETS
+from ledgerloom.sources.exports import ARCHIVE
+from ledgerloom.sources.sheets import SHEETS, Sheet
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
 
@@ -25,6 +28,28 @@ def run_sql(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def data_records(text: str) -> list[tuple[int, list[str]]]:
+    """The numbered records of a CSV file after its header."""
+    records = csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
+    return list(enumerate(fields for fields in records if fields))[1:]
+
+
+def landed_rows(files: Iterable[tuple[int, str, str]], sheet: Sheet) -> list[tuple]:
+    """The rows of a sheet's bronze table, given each file's id, sheet and text."""
+    return [
+        (file_id, number, *(field or None for field in fields))
+        for file_id, sheet_name, text in files
+        if sheet_name == sheet.name
+        for number, fields in data_records(text)
+        if len(fields) == len(sheet.fields)
+    ]
+
+
+def archived_files(data_dir: str) -> list[tuple[int, str, str]]:
+    """The id, sheet and text of each file in a folder's archive of exports."""
+    return duckdb.sql(f"SELECT file_id, sheet, csv_text FROM '{data_dir}/{ARCHIVE}' ORDER BY file_id").fetchall()
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [repr(cell) for cell in row if not isinstance(cell, float)])
 

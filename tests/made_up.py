@@ -93,6 +93,14 @@ def write_exports(folder: Path, files: Sequence[tuple[str, str, str]], name: str
     return str(folder)
 
 
+def write_loose_files(folder: Path, files: Sequence[tuple[str, str, str]]) -> str:
+    """Write deliveries, each a sheet, a file name and a text, as the CSV files themselves."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for _, name, text in files:
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def hostile_records(seed: int = 0, sales: int = 900) -> dict[str, list[Record]]:
     """Sheets drawn from few and awkward values, so that ties, copies, blanks and overflows all occur.
 
