@@ -29,7 +29,8 @@ def first_digit_test(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("branch")
         .agg(F.count("*").alias("amounts"), F.array(*tallies).alias("tallies"))
         .select("branch", "amounts", F.inline("tallies"))
-        .withColumns({"observed_share": ratio("observed", "amounts"), "expected_share": F.log10(1 + 1 / F.col("digit"))})
+        .withColumn("observed_share", ratio("observed", "amounts"))
+        .withColumn("expected_share", F.log10(1 + 1 / F.col("digit")))
     )
     deviation = F.avg(F.abs(F.col("observed_share") - F.col("expected_share"))).over(Window.partitionBy("branch"))
     return shares.withColumn("mean_abs_deviation", deviation).drop("amounts")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.aggregates import total_or_zero
-from ledgerloom.functions.numbers import ONE_PERCENT
+from ledgerloom.functions.fiscal import month_start
+from ledgerloom.functions.numbers import less_discount
 from ledgerloom.operators.ordered import SlicedGroups
 from ledgerloom.operators.reshaping import one_row_each
 from ledgerloom.plans.layers import Layers
@@ -20,11 +21,10 @@ _MAX_NUMBER_DIGITS = 18
 def amount_arithmetic_check(spark: SparkSession, data_dir: str, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
     """List valid sales whose total isn't quantity times price, or whose net isn't the total less discount."""
     gross = F.col("qty").cast("decimal(19,0)") * F.col("unit_price")
-    discounted = F.round(F.col("total_amount") * (100 - F.col("discount_pct")) * ONE_PERCENT, 2)
     tests = one_row_each(
         ("test_name", "expected", "reported"),
         total=(gross.cast(_WIDE_MONEY), "total_amount"),
-        net=(discounted.cast(_WIDE_MONEY), "net_amount"),
+        net=(less_discount("total_amount", "discount_pct").cast(_WIDE_MONEY), "net_amount"),
     )
     return (
         Layers.open(spark, data_dir)
@@ -50,22 +50,23 @@ def invoice_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_series_and_number(sales: DataFrame) -> DataFrame:
+    """The sales whose invoice ends in a run of digits, which is its ``number``. The text before is its ``series``."""
+    invoice, digits = F.upper("invoice_no"), F.col("digits")
+    return (
+        sales.withColumn("series", F.rtrim(invoice, F.lit("0123456789")))
+        .withColumn("digits", F.substr(invoice, F.length("series") + 1))
+        .where(F.length(digits).between(1, _MAX_NUMBER_DIGITS))
+        .withColumn("number", digits.try_cast("bigint"))
+    )
+
+
 def invoice_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the completeness of sales: list the runs of numbers that are missing within each invoice series.
 
-    An invoice's number is the run of digits at its end and its series is the text before. Rejected
-    sales count, since their invoices were issued too.
+    Rejected sales count, since their invoices were issued too.
     """
-    invoice, digits = F.col("invoice"), F.col("digits")
-    numbers = (
-        Layers.open(spark, data_dir)
-        .cleaned_sales.select(F.upper("invoice_no").alias("invoice"))
-        .withColumn("series", F.rtrim(invoice, F.lit("0123456789")))
-        .withColumn("digits", F.substr(invoice, F.length("series") + 1))
-        .where(F.length(digits).between(1, _MAX_NUMBER_DIGITS))
-        .select("series", digits.try_cast("bigint").alias("number"))
-        .distinct()
-    )
+    numbers = _with_series_and_number(Layers.open(spark, data_dir).cleaned_sales).select("series", "number").distinct()
     neighbours = SlicedGroups.of(numbers, ["series"], ["number"]).with_previous("previous", "number").rows
     number, previous = F.col("number"), F.col("previous.number")
     return neighbours.where(number - previous > 1).select(
@@ -76,6 +77,25 @@ def invoice_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def period_cutoff_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find valid sales probably booked in the wrong month: the invoices before and after both lie in another.
+
+    Invoices are issued in order, so a back-dated sale or a mistyped year stands out from its series.
+    """
+    dated = Layers.open(spark, data_dir).sale_facts.where(F.col("txn_date").isNotNull())
+    invoices = _with_series_and_number(dated).select(
+        "series", "number", "row_id", "transaction_id", "txn_date", "net_amount"
+    )
+    in_order = SlicedGroups.of(invoices, ["series"], ["number", "row_id"])
+    expected = month_start("previous.txn_date")
+    return (
+        in_order.with_previous("previous", "txn_date")
+        .with_next("next", "txn_date")
+        .rows.where((month_start("next.txn_date") == expected) & (month_start("txn_date") != expected))
+        .select("transaction_id", "series", "number", "txn_date", expected.alias("expected_month"), "net_amount")
+    )
+
+
 def suspected_double_bookings(spark: SparkSession, data_dir: str, max_days_apart: int = 3) -> DataFrame:
     """Find sales probably entered twice under different ids: same customer, product and amount within days.
 

@@ -7,9 +7,14 @@ from ledgerloom.functions.aggregates import or_zero, total_or_zero
 from ledgerloom.functions.identifiers import has_tax_exception, well_formed
 from ledgerloom.functions.numbers import ratio
 from ledgerloom.operators.joins import look_up
+from ledgerloom.operators.reshaping import one_row_each
+from ledgerloom.plans.gold import as_facts
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import CUSTOMER, SALE, RecordRules, customer_key
 
+# The fields of a sale whose correction would move a figure on the dashboard.
+_CORRECTABLE = ("txn_date", "customer_id", "region", "branch", "product_category", "net_amount", "sales_rep", "status")
+
 
 def _count_by_reasons(silver: DataFrame, rules: RecordRules) -> DataFrame:
     reasons = F.array_join(rules.reject_reasons(), "+")
@@ -31,12 +36,14 @@ def record_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _repeated_keys(cleaned: DataFrame, rules: RecordRules) -> DataFrame:
     not_content = {"row_id", rules.id_column, "dup_rank", rules.duplicate_flag, "record_status"}
     content = [name for name in cleaned.columns if name not in not_content]
+    # Contents are shuffled and compared as SHA-256 digests, a fraction of the width of a row.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*content)), 256))
     versions = (
         cleaned.where(F.col(rules.id_column).isNotNull())
-        .groupBy(F.upper(rules.id_column).alias("record_key"), *content)
+        .groupBy(F.upper(rules.id_column).alias("record_key"), digest, rules.has_required_fields().alias("is_complete"))
         .agg(F.count("*").alias("copies"), F.min("row_id").alias("first"), F.max("row_id").alias("last"))
     )
-    first_complete = F.min(F.when(rules.has_required_fields(), F.col("first")))
+    first_complete = F.min(F.when(F.col("is_complete"), F.col("first")))
     return (
         versions.groupBy(F.lit(rules.source_type).alias("source_type"), "record_key")
         .agg(
@@ -59,6 +66,35 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _repeated_keys(layers.cleaned_sales, SALE).union(_repeated_keys(layers.cleaned_customers, CUSTOMER))
 
 
+def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fields in which the last copy of a valid sale differs from the first, which the report uses.
+
+    A resend is often a correction, and silver rejects it as a duplicate all the same. Case doesn't count.
+    """
+    fields = F.struct(*(F.col(name).cast("string").alias(name) for name in _CORRECTABLE))
+    ends = (
+        as_facts(Layers.open(spark, data_dir).cleaned_sales)
+        .where(F.col("transaction_id").isNotNull())
+        .groupBy(F.upper("transaction_id").alias("transaction_key"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min_by(SALE.has_required_fields(), "row_id").alias("is_valid"),
+            F.min_by(fields, "row_id").alias("first"),
+            F.max_by(fields, "row_id").alias("last"),
+            F.max("row_id").alias("last_row_id"),
+        )
+    )
+    versions = one_row_each(
+        ("column_name", "reported_value", "corrected_value"),
+        **{name: (f"first.{name}", f"last.{name}") for name in _CORRECTABLE},
+    )
+    return (
+        ends.where(F.col("is_valid") & (F.col("copies") > 1))
+        .select("transaction_key", "last_row_id", versions)
+        .where(~F.upper("reported_value").eqNullSafe(F.upper("corrected_value")))
+    )
+
+
 def _master_coverage(cleaned_customers: DataFrame) -> DataFrame:
     """Per customer in the master: the number of records, and whether the first of them is valid."""
     return (

@@ -8,14 +8,17 @@ divides the exceptions of all sales, rejected ones too, by the valid sales, and
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.aggregates import or_unknown, total
+from ledgerloom.functions.aggregates import or_unknown, or_zero, total
 from ledgerloom.functions.fiscal import calendar_labels, month_start
 from ledgerloom.functions.identifiers import has_tax_exception
 from ledgerloom.functions.numbers import ratio
 from ledgerloom.operators.joins import union_all
 from ledgerloom.operators.reshaping import roll_up
+from ledgerloom.plans import gold
 from ledgerloom.plans.layers import Layers
+from ledgerloom.plans.reps import resolve_rep_names
 from ledgerloom.plans.silver import SALE
+from ledgerloom.sources.storage import stage
 
 PERIOD_LEVELS = ("fiscal_year", "fiscal_quarter", "month_year")
 
@@ -29,18 +32,42 @@ def _flagged_facts() -> Column:
     return F.count_if(has_tax_exception()).alias("flagged_facts")
 
 
+def _summed_again() -> dict[str, Column]:
+    """The measures of facts, as aggregates over rows that hold them for a finer group."""
+    return {
+        "total_net_sales": total("total_net_sales"),
+        "total_transactions": or_zero(F.sum("total_transactions")),
+        "flagged_facts": or_zero(F.sum("flagged_facts")),
+    }
+
+
 def _is_sales_exception() -> Column:
     return F.col("source_type") == SALE.source_type
 
 
+def _sales_and_comparison(layers: Layers) -> tuple[DataFrame, DataFrame]:
+    """The facts summed per rep and month, and the sales-versus-target table.
+
+    Where that table is not stored, it is derived from these sums, so the sales are de-duplicated only once.
+    """
+    sums = layers.sale_facts.groupBy("sales_rep", month_start("txn_date").alias("txn_date")).agg(
+        *sales_measures(), _flagged_facts()
+    )
+    if "gold_sales_vs_target" in layers.stored:
+        return sums, layers.gold_sales_vs_target
+    sums = stage(sums)
+    rep_names = resolve_rep_names(sums, layers.silver_targets)
+    actuals = gold.actuals_by_month(sums.withColumnRenamed("total_net_sales", "net_amount"), rep_names)
+    return sums, gold.with_actuals(layers.gold_targets_long, actuals)
+
+
 def dashboard_measures(layers: Layers) -> DataFrame:
     """All measures as one row. The three reporting tables are summed apart, so none multiplies another."""
+    sums, comparison = _sales_and_comparison(layers)
     parts = union_all(
         [
-            layers.sale_facts.agg(*sales_measures(), _flagged_facts()),
-            layers.gold_sales_vs_target.agg(
-                total("target_amount").alias("total_target"), total("actual_amount").alias("total_actual")
-            ),
+            sums.agg(*(measure.alias(name) for name, measure in _summed_again().items())),
+            comparison.agg(total("target_amount").alias("total_target"), total("actual_amount").alias("total_actual")),
             layers.gold_compliance_exceptions.agg(
                 F.count_if(_is_sales_exception()).alias("sales_exceptions"), F.count("*").alias("total_exceptions")
             ),
@@ -78,13 +105,7 @@ def kpis_by_slicer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     slicers = (*PERIOD_LEVELS, "status")
     periods = [PERIOD_LEVELS[:depth] for depth in range(len(PERIOD_LEVELS) + 1)]
-    settings = roll_up(
-        monthly,
-        [*periods, *((*period, "status") for period in periods)],
-        total_net_sales=total("total_net_sales"),
-        total_transactions=F.sum("total_transactions"),
-        flagged_facts=F.sum("flagged_facts"),
-    )
+    settings = roll_up(monthly, [*periods, *((*period, "status") for period in periods)], **_summed_again())
     total_target = layers.gold_targets_long.agg(total("target_amount")).scalar()
     sales_exceptions = layers.gold_compliance_exceptions.where(_is_sales_exception()).agg(F.count("*")).scalar()
     return settings.where(F.col("fiscal_year").isNotNull()).select(

@@ -52,6 +52,11 @@ def plain_integer(text: Column | str) -> Column:
     return F.when(matches_whole(cell, "[0-9]+"), cell.try_cast("bigint"))
 
 
+def less_discount(amount: str, discount_pct: str) -> Column:
+    """What is left of an amount after a percentage discount, rounded to whole paise."""
+    return F.round(F.col(amount) * (100 - F.col(discount_pct)) * ONE_PERCENT, 2)
+
+
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """The unrounded fraction as a double, null if ``whole`` is 0."""
     part, whole = (F.col(side) if isinstance(side, str) else side for side in (part, whole))

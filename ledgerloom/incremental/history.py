@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.aggregates import total_or_zero
+from ledgerloom.functions.fiscal import month_start
 from ledgerloom.operators.duplicates import first_copies
 from ledgerloom.operators.joins import look_up, union_all
 from ledgerloom.operators.ordered import SlicedGroups
@@ -47,14 +49,13 @@ def customer_risk_history(spark: SparkSession, data_dir: str, warehouse_dir: str
     return Warehouse(spark, warehouse_dir).write("customer_risk_history", versions)
 
 
-def sales_risk_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each valid sale the risk rating and KYC status on record at the end of the day of the sale.
+def facts_with_risk_as_of(layers: Layers) -> DataFrame:
+    """Each valid sale with the risk rating and KYC status on record at the end of the day of the sale.
 
     A range join would pair each sale with all versions of its customer. Instead, versions and days
     with sales form one timeline per customer, with one row per day. The version in force is carried
     along it, and the sales find their day by equality.
     """
-    layers = Layers.open(spark, data_dir)
     changes = risk_versions(layers).select(
         "customer_key",
         F.to_date("valid_from").alias("txn_date"),
@@ -68,5 +69,24 @@ def sales_risk_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("version").alias("version"))
         .withColumn("version", in_force)
     )
-    sales = layers.valid_sales.select("transaction_id", "txn_date", customer_key())
+    sales = layers.sale_facts.select("transaction_id", "txn_date", customer_key(), "net_amount")
     return look_up(sales, timeline, "customer_key", "txn_date").select(*sales.columns, "version.*")
+
+
+def sales_risk_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach to each valid sale the risk rating and KYC status that were on record on the day of the sale."""
+    return facts_with_risk_as_of(Layers.open(spark, data_dir)).drop("net_amount")
+
+
+def sales_without_kyc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure by month and risk rating how much was sold while the buyer's identity check was not completed.
+
+    Rating and check are those of the day of the sale, so a check that was made up for later hides nothing.
+    """
+    facts = facts_with_risk_as_of(Layers.open(spark, data_dir)).where(F.col("txn_date").isNotNull())
+    is_unchecked = ~F.col("kyc_status_clean").eqNullSafe("Completed")
+    return facts.groupBy(month_start("txn_date").alias("month_start"), "risk_rating").agg(
+        F.count("*").alias("transactions"),
+        F.count_if(is_unchecked).alias("unchecked_transactions"),
+        total_or_zero(F.when(is_unchecked, F.col("net_amount"))).alias("unchecked_net_sales"),
+    )

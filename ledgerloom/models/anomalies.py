@@ -96,5 +96,6 @@ def sale_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
         score.alias("anomaly_score"),
         F.when(score > 0, largest["signal"]).alias("main_signal"),
     )
-    ordered = SlicedGroups.of(scored.withColumn("usualness", -F.col("anomaly_score")), [], ["usualness", "transaction_id"])
+    most_unusual_first = scored.withColumn("usualness", -F.col("anomaly_score"))
+    ordered = SlicedGroups.of(most_unusual_first, [], ["usualness", "transaction_id"])
     return ordered.with_running_sums(review_rank=F.lit(1)).rows.select(*scored.columns, "review_rank")

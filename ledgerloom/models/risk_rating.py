@@ -44,7 +44,8 @@ def risk_rating_model(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
     classes = [known for known in RISK_RATINGS if trained_on[known]]
     scored = classify(customers, split == "train", "risk_rating", classes, ["kyc_status_clean"], list(numbers))
-    likeliest = F.array_max(F.transform(F.map_entries("probabilities"), lambda e: F.struct(e.value.alias("p"), e.key.alias("rating"))))
+    entries = F.map_entries("probabilities")
+    likeliest = F.array_max(F.transform(entries, lambda e: F.struct(e.value.alias("p"), e.key.alias("rating"))))
     predictions = scored.select(
         "customer_key", rating, split, likeliest["rating"].alias("predicted_rating"), likeliest["p"].alias("confidence")
     )

@@ -53,6 +53,20 @@ def onboarding_dates_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_fields_standardised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each customer record's phone, PIN code, risk rating and KYC status as typed and as cleaned."""
+    typed_rating = F.col("risk_rating").alias("typed_rating")
+    customers = Layers.open(spark, data_dir).customers_with("phone", "pin_code", typed_rating, "kyc_status")
+    return customers.select(
+        "row_id",
+        *("phone", "phone_clean", "is_valid_phone"),
+        *("pin_code", "pin_code_clean", "is_valid_pin"),
+        F.col("typed_rating").alias("risk_rating"),
+        F.col("risk_rating").alias("risk_rating_clean"),
+        *("kyc_status", "kyc_status_clean"),
+    )
+
+
 def rep_names_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every spelling of a rep's name on the sales to the rep in the targets sheet, by surname."""
     return Layers.open(spark, data_dir).rep_names

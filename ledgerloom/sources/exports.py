@@ -74,8 +74,20 @@ def stream_export_folder(spark: SparkSession, export_dir: str) -> DataFrame:
     A file's id is the hash of its path. Each file is one value, so it must be smaller than 2 GiB.
     """
     files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    return _as_archive_rows(files.load(str(export_dir), pathGlobFilter=_CSV_FILES, recursiveFileLookup=True))
+
+
+def empty_exports(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The CSV files of no bytes in a folder or below it, as archive rows. Spark lists them but never scans them."""
+    scan = spark.read.format("binaryFile").load(str(export_dir), pathGlobFilter=_CSV_FILES, recursiveFileLookup=True)
+    paths = (unquote(path).replace(":///", ":/", 1) for path in scan.inputFiles())
+    listed = spark.createDataFrame([(path, None, 0, b"") for path in paths], _FILE_SCHEMA)
+    return _as_archive_rows(listed.join(scan, "path", "left_anti"))
+
+
+def _as_archive_rows(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
-    return files.load(str(export_dir), pathGlobFilter=_CSV_FILES, recursiveFileLookup=True).select(
+    return files.select(
         F.xxhash64("path").alias("file_id"),
         _sheet_of(name).alias("sheet"),
         name.alias("file_name"),

@@ -10,7 +10,7 @@ from ledgerloom.functions.aggregates import or_zero
 from ledgerloom.operators.joins import look_up
 from ledgerloom.plans.bronze import QUARANTINE, bronze_rows, bronze_table, records_per_file
 from ledgerloom.session import run_together
-from ledgerloom.sources.exports import EXPORT_SCHEMA, find_archive, split_records, stream_export_folder
+from ledgerloom.sources.exports import EXPORT_SCHEMA, empty_exports, find_archive, split_records, stream_export_folder
 from ledgerloom.sources.merge_table import INSERT, MergeTable, as_changes
 from ledgerloom.sources.sheets import SHEETS
 from ledgerloom.sources.warehouse import Warehouse
@@ -39,6 +39,13 @@ class LiveBronze:
             appends = [partial(table.append, label, rows[name]) for name, table in self.tables.items()]
             run_together(exports.sparkSession, appends)
 
+    def log_empty(self, exports: DataFrame) -> None:
+        """Log those of some deliveries without content that are not in the log yet."""
+        batches = len(self.deliveries.labels())
+        unlogged = exports.join(self.deliveries.read(), "file_id", "left_anti") if batches else exports
+        if not batches or not unlogged.isEmpty():
+            self.apply(f"empty_files_{batches}", unlogged)
+
     def summary(self) -> DataFrame:
         """Per sheet and file name: deliveries, different files, and their records as found in the tables."""
         records = records_per_file({name: table.read() for name, table in self.tables.items()})
@@ -76,4 +83,5 @@ def stream_export_ingest(spark: SparkSession, export_dir: str, warehouse_dir: st
         catch_up("export_ingest", start_export_ingest, {archive: EXPORT_SCHEMA}, warehouse)
     else:
         start_export_ingest(stream_export_folder(spark, export_dir), warehouse).awaitTermination()
+        LiveBronze(warehouse).log_empty(empty_exports(spark, export_dir))
     return LiveBronze(warehouse).summary()

@@ -22,7 +22,8 @@ def run_sql(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple
         for sheet in SHEETS:
             path = Path(sheet.path_in(data_dir))
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {sheet.table} AS FROM read_parquet('{files}')")
+            if path.exists():
+                database.execute(f"CREATE VIEW {sheet.table} AS FROM read_parquet('{files}')")
         result = database.sql(cross_check_sql(name))
         types = [_SPARK_TYPES.get(str(found), str(found).lower()) for found in result.types]
         return list(zip(result.columns, types)), result.fetchall()

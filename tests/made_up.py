@@ -61,7 +61,10 @@ def write_rows(path: Path, sheet: Sheet, records: Iterable[Record]) -> None:
     schema = pa.schema([(name, types.get(name, pa.string())) for name in sheet.schema.names])
     rows = [{"row_id": number, "loaded_at": LOADED_AT} | record for number, record in enumerate(records, start=1)]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    # A running stream must never see half a file.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist(rows, schema), hidden)
+    hidden.replace(path)
 
 
 def write_sheets(folder: Path, **records: Iterable[Record]) -> str:
@@ -150,6 +153,7 @@ def hostile_records(seed: int = 0, sales: int = 900) -> dict[str, list[Record]]:
     products = ("Home Loan", "Gold Card", "Term Plan")
     names = ("Alpha Mills", "Alpha Mill", "Alpha Hills", "Álpha Mills", "Beta Works", "Bet Work", "A", "Gamma " * 50)
     numbers = ("100", " 250.005 ", "0", "-40", "+.5", "TBD", "1,000", "1" * 20)
+    odd_invoices = ("TBA", "7", "9" * 18, "9" * 19)
     return {
         SALES.name: landed(
             [
@@ -170,7 +174,7 @@ def hostile_records(seed: int = 0, sales: int = 900) -> dict[str, list[Record]]:
                     "payment_mode": typed("UPI", "Cheque"),
                     "sales_rep": typed(*reps, "A. Rao", "Rao, Asha", "Marisolo", "Web Desk"),
                     "status": typed("Completed", "Completed", "In Process", "Failed", "Cancelled", "Done"),
-                    "invoice_no": typed(*[f"B{rng.randrange(2)}/{rng.randrange(400):05}"] * 9, "TBA", "7", "9" * 18, "9" * 19),
+                    "invoice_no": typed(*[f"B{rng.randrange(2)}/{rng.randrange(400):05}"] * 9, *odd_invoices),
                     "remarks": pick('said "no",\nthen yes', "x" * 3000),
                     **tax_ids(),
                 }
@@ -211,8 +215,8 @@ def hostile_records(seed: int = 0, sales: int = 900) -> dict[str, list[Record]]:
         ),
         PRICING.name: landed(
             [
-                {"product_category": typed("Loans"), "product_name": typed(*products), "min_qty": pick("2", " 3", "few")}
-                | {"base_price": pick(*numbers)}
+                {"product_category": typed("Loans"), "product_name": typed(*products)}
+                | {"min_qty": pick("2", " 3", "few"), "base_price": pick(*numbers)}
                 | {rate: pick("10", "1.255", "-1", "18%", "1000") for rate in PRICING.fields if rate.endswith("_pct")}
                 for _ in range(12)
             ]

@@ -18,7 +18,7 @@ HEADER = ",".join(PRICING.fields)
 
 def awkward_files() -> list[tuple[str, str, str]]:
     rng = random.Random(0)
-    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\n\n", " ", "\t", "\\", "#", "₹", "\0", "￿", "￾1", "null"]
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\n\n", " ", "\t", "\\", "#", "₹", "\0", "\uffff", "\ufffe1", "null"]
     cells = [
         {field: "".join(rng.choices(pieces, k=rng.randrange(5))) for field in PRICING.fields} for _ in range(400)
     ]
@@ -26,8 +26,8 @@ def awkward_files() -> list[tuple[str, str, str]]:
         as_csv(PRICING, [*cells, {"product_name": "long\n" * 3000}]),
         "",
         HEADER,
-        f'﻿"a\nb",{HEADER}\r\n\r\n,,,,,,\r\n"",x,"", ,007,\\,"a""b"\nshort\n1,2,3,4,5,6,7,8\n \n1,2,3,4,5,6,7',
-        f"﻿\n\n{HEADER}\n#1,2,3,4,5,6,\n",
+        f'\ufeff"a\nb",{HEADER}\r\n\r\n,,,,,,\r\n"",x,"", ,007,\\,"a""b"\nshort\n1,2,3,4,5,6,7,8\n \n1,2,3,4,5,6,7',
+        f"\ufeff\n\n{HEADER}\n#1,2,3,4,5,6,\n",
         f'{HEADER}\n5" disk,2,3,4,5,6,7\nnext,2,3,4,5,6,7\n',
     ]
     files = [("pricing", f"{number} pricing.csv", text) for number, text in enumerate(texts)]
@@ -74,14 +74,17 @@ def test_loose_files_land_alike_wherever_tasks_split_them(spark, tmp_path, block
         assert_landed(spark, export_dir, tmp_path / "out", numbered(files))
 
 
-@pytest.mark.parametrize(("job", "sheet"), [(bronze.bronze_sales_load, SALES), (bronze.bronze_customers_load, CUSTOMERS)])
+@pytest.mark.parametrize(
+    ("job", "sheet"), [(bronze.bronze_sales_load, SALES), (bronze.bronze_customers_load, CUSTOMERS)]
+)
 def test_single_sheet_load_replaces_an_earlier_table(spark, sample_dir, tmp_path, job, sheet):
     earlier = write_exports(tmp_path / "in", [(sheet.name, "old.csv", as_csv(sheet, [{}]) + "too,short\n")])
     job(spark, earlier, str(tmp_path / "out"))
     quarantine = Warehouse(spark, tmp_path / "out").read(f"{bronze.bronze_table(sheet)}_quarantine")
     assert quarantine.select("record_no", "record_text", "fields_found").collect() == [(2, "too,short", 2)]
 
-    assert_same_rows(job(spark, sample_dir, str(tmp_path / "out")).collect(), landed_rows(archived_files(sample_dir), sheet))
+    landed = job(spark, sample_dir, str(tmp_path / "out"))
+    assert_same_rows(landed.collect(), landed_rows(archived_files(sample_dir), sheet))
 
 
 def test_unclosed_quote_never_stops_the_load(spark, tmp_path):
