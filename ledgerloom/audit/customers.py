@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.aggregates import total_or_zero
 from ledgerloom.functions.identifiers import well_formed
-from ledgerloom.operators.graph import connected_components, nearest_sources
+from ledgerloom.operators.graph import nearest_sources, with_components
 from ledgerloom.operators.joins import look_up
 from ledgerloom.operators.similarity import similar_texts
 from ledgerloom.plans.layers import Layers
@@ -75,9 +75,7 @@ def _customer_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 def related_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group customers linked by a shared PAN, phone or email, directly or through others, and total their debt."""
     customers, memberships = _customer_graph(spark, data_dir)
-    members = customers.join(connected_components(memberships), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
+    members = with_components(customers, memberships)
     groups = members.groupBy("component").agg(
         F.min("customer_key").alias("group_key"),
         F.count("*").alias("group_size"),

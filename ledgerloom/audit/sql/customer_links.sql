@@ -1,6 +1,7 @@
 WITH held AS (
     SELECT customer_key,
-        unnest([if(is_valid_pan = 1, 'pan ' || upper(pan_raw), NULL), if(is_valid_phone = 1, 'phone ' || phone_clean, NULL),
+        unnest([if(is_valid_pan = 1, 'pan ' || upper(pan_raw), NULL),
+            if(is_valid_phone = 1, 'phone ' || phone_clean, NULL),
             if(email_clean LIKE '%@%', 'email ' || upper(email_clean), NULL)]) AS identifier
     FROM valid_customers
 )

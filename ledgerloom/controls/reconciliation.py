@@ -21,55 +21,55 @@ CHECKS = (
 )
 BRIDGE_LINES = ("total_net_sales", "undated", "outside_target_months", "rep_without_target", "matched", "counted_again")
 
-_Terms = dict[str, Column]
+_Measures = dict[str, Column]
 
 
-def _adds(table: DataFrame, upstream: _Terms | None = None, downstream: _Terms | None = None) -> DataFrame:
-    """What each row of a table adds to the named checks, in columns called ``<side>_<check>``."""
+def _measure(table: DataFrame, upstream: _Measures | None = None, downstream: _Measures | None = None) -> DataFrame:
+    """One row with what a table contributes to the named checks, in columns called ``<side>_<check>``."""
     sides = {"upstream": upstream or {}, "downstream": downstream or {}}
-    return table.select([term.alias(f"{side}_{check}") for side in sides for check, term in sides[side].items()])
+    return table.agg(*(value.alias(f"{side}_{check}") for side in sides for check, value in sides[side].items()))
 
 
 def reconcile(layers: Layers) -> DataFrame:
     """Nine checks, each with its two sides measured on their own tables and whether they balance."""
-    row, valid, flagged = F.lit(1), is_valid().cast("int"), has_tax_exception().cast("int")
-    terms = union_all(
+    rows, valid, flagged = F.count("*"), F.count_if(is_valid()), F.count_if(has_tax_exception())
+    valid_net = F.sum(F.when(is_valid(), F.col("net_amount_clean")))
+    dated_net = F.sum(F.when(F.col("txn_date").isNotNull(), F.col("net_amount")))
+    measured = union_all(
         [
-            _adds(layers.raw(SALES), upstream={"sales_rows": row}),
-            _adds(layers.raw(CUSTOMERS), upstream={"customer_rows": row}),
-            _adds(layers.raw(TARGETS), upstream={"target_rows": row}),
-            _adds(layers.raw(PRICING), upstream={"pricing_rows": row}),
-            _adds(
+            _measure(layers.raw(SALES), upstream={"sales_rows": rows}),
+            _measure(layers.raw(CUSTOMERS), upstream={"customer_rows": rows}),
+            _measure(layers.raw(TARGETS), upstream={"target_rows": rows}),
+            _measure(layers.raw(PRICING), upstream={"pricing_rows": rows}),
+            _measure(
                 layers.silver_sales,
-                upstream={
-                    "fact_rows": valid,
-                    "fact_net": F.when(is_valid(), F.col("net_amount_clean")),
-                    "exception_rows": flagged,
-                },
+                upstream={"fact_rows": valid, "fact_net": valid_net, "exception_rows": flagged},
                 downstream={"sales_rows": valid},
             ),
-            _adds(layers.silver_sales_rejects, downstream={"sales_rows": row}),
-            _adds(layers.silver_customers, upstream={"exception_rows": flagged}, downstream={"customer_rows": valid}),
-            _adds(layers.silver_customer_rejects, downstream={"customer_rows": row}),
-            _adds(
+            _measure(layers.silver_sales_rejects, downstream={"sales_rows": rows}),
+            _measure(
+                layers.silver_customers, upstream={"exception_rows": flagged}, downstream={"customer_rows": valid}
+            ),
+            _measure(layers.silver_customer_rejects, downstream={"customer_rows": rows}),
+            _measure(
                 layers.silver_targets,
-                upstream={"target_months": F.lit(len(TARGET_MONTHS))},
-                downstream={"target_rows": row},
+                upstream={"target_months": rows * len(TARGET_MONTHS)},
+                downstream={"target_rows": rows},
             ),
-            _adds(layers.silver_pricing, downstream={"pricing_rows": row}),
-            _adds(
+            _measure(layers.silver_pricing, downstream={"pricing_rows": rows}),
+            _measure(
                 layers.gold_fact_sales,
-                upstream={"actuals_net": F.when(F.col("txn_date").isNotNull(), F.col("net_amount"))},
-                downstream={"fact_rows": row, "fact_net": F.col("net_amount")},
+                upstream={"actuals_net": dated_net},
+                downstream={"fact_rows": rows, "fact_net": F.sum("net_amount")},
             ),
-            _adds(layers.gold_actuals_by_month, downstream={"actuals_net": F.col("actual_amount")}),
-            _adds(layers.gold_sales_vs_target, downstream={"target_months": row}),
-            _adds(layers.gold_compliance_exceptions, downstream={"exception_rows": row}),
+            _measure(layers.gold_actuals_by_month, downstream={"actuals_net": F.sum("actual_amount")}),
+            _measure(layers.gold_sales_vs_target, downstream={"target_months": rows}),
+            _measure(layers.gold_compliance_exceptions, downstream={"exception_rows": rows}),
         ]
     )
     checks = {check: (f"upstream_{check}", f"downstream_{check}") for check in CHECKS}
     return (
-        terms.agg(*(total_or_zero(name).alias(name) for name in terms.columns))
+        measured.agg(*(total_or_zero(name).alias(name) for name in measured.columns))
         .select(one_row_each(("check_name", "upstream", "downstream"), **checks))
         .withColumn("is_balanced", F.col("upstream") == F.col("downstream"))
     )

@@ -9,7 +9,8 @@ WITH sorted AS (
     FROM gold_fact_sales LEFT JOIN rep_names_resolved USING (sales_rep)
 ),
 relisted AS (
-    SELECT upper(sales_rep) AS name FROM silver_targets QUALIFY row_id > min(row_id) OVER (PARTITION BY upper(sales_rep))
+    SELECT upper(sales_rep) AS name FROM silver_targets
+    QUALIFY row_id > min(row_id) OVER (PARTITION BY upper(sales_rep))
 ),
 entries AS (
     SELECT line_name, transaction_id, net_amount FROM sorted

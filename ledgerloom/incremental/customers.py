@@ -13,7 +13,7 @@ from ledgerloom.plans.silver import CUSTOMER, customer_key
 from ledgerloom.session import run_together
 from ledgerloom.sources.loads import arrived_before, pending_loads
 from ledgerloom.sources.merge_table import UPDATE, MergeTable, as_changes, update_if
-from ledgerloom.sources.sheets import CUSTOMERS, read_sheet
+from ledgerloom.sources.sheets import CUSTOMERS
 from ledgerloom.sources.storage import stage
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -67,7 +67,7 @@ def customer_master_upsert(spark: SparkSession, data_dir: str, warehouse_dir: st
 
     The last load is offered twice, as a scheduler's retry would, and the second time changes nothing.
     """
-    raw, customers = read_sheet(spark, data_dir, CUSTOMERS), CurrentCustomers(Warehouse(spark, warehouse_dir))
+    raw, customers = Layers.open(spark, data_dir).raw(CUSTOMERS), CurrentCustomers(Warehouse(spark, warehouse_dir))
     loads = pending_loads(raw, customers.table.labels(), "year")
     for load in [*loads, loads[-1]]:
         customers.apply(load.label, load.rows_of(raw))

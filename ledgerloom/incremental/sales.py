@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.duplicates import number_copies
 from ledgerloom.operators.joins import look_up, union_all
+from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import SALE
 from ledgerloom.sources.loads import pending_loads
 from ledgerloom.sources.merge_table import INSERT, UPDATE, MergeTable, as_changes
-from ledgerloom.sources.sheets import SALES, read_sheet
+from ledgerloom.sources.sheets import SALES
 from ledgerloom.sources.storage import stage, stage_and_measure
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -77,7 +78,7 @@ def silver_sales_incremental(
     The tables record their loads, so a rerun continues with the next one. The last load is offered
     twice, as a scheduler's retry would, and the second time changes nothing.
     """
-    raw, tables = read_sheet(spark, data_dir, SALES), MergedSales(Warehouse(spark, warehouse_dir))
+    raw, tables = Layers.open(spark, data_dir).raw(SALES), MergedSales(Warehouse(spark, warehouse_dir))
     loads = pending_loads(raw, tables.clean.labels(), "quarter", history_until)
     for load in [*loads, loads[-1]]:
         tables.apply(load.label, load.rows_of(raw))

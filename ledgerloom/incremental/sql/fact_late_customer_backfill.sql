@@ -7,4 +7,5 @@ SELECT fact.*,
     [fact.customer_name, fact.city, fact.state, fact.risk_rating]
         IS DISTINCT FROM [early.customer_name, early.city, early.state, early.risk_rating] AS was_backfilled
 FROM gold_fact_sales AS fact
-LEFT JOIN early_firsts AS early ON upper(fact.customer_id) = upper(early.customer_id) AND early.customer_name IS NOT NULL
+LEFT JOIN early_firsts AS early
+    ON upper(fact.customer_id) = upper(early.customer_id) AND early.customer_name IS NOT NULL

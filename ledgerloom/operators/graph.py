@@ -1,7 +1,8 @@
 """Connected components and shortest distances among nodes that are linked by shared values.
 
-A graph is given as ``memberships``: rows of a bigint ``node`` and a ``link`` it holds. All holders
-of a link are neighbours, but their pairs are never listed, so a link may have any number of them.
+A graph is given as ``memberships``: rows of a bigint ``node`` and one of the few ``link`` values it
+holds. All holders of a link are neighbours, but their pairs are never listed, so a link may have
+any number of them.
 """
 
 from collections import defaultdict
@@ -10,7 +11,7 @@ from itertools import count, islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import look_up, union_all
@@ -20,6 +21,8 @@ from ledgerloom.sources.storage import stage, stage_and_measure
 SMALL_COMPONENT = 100_000
 # Arrow batches of edges that a task holds in memory at a time.
 _BATCHES_PER_CHUNK = 100
+# Finding components costs about as much as this many hops.
+_HOPS_BETWEEN_SORTINGS = 4
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -53,6 +56,12 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return components
 
 
+def with_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Add ``component`` to rows that have a ``node``. A node without neighbours is a component of its own."""
+    placed = nodes.join(connected_components(memberships), "node", "left")
+    return placed.withColumn("component", F.coalesce("component", "node"))
+
+
 def _priority(node: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), node)
 
@@ -89,19 +98,43 @@ def nearest_sources(memberships: DataFrame, small_component: int = SMALL_COMPONE
 
     ``memberships`` also has the text column ``source``: a name on the rows of source nodes, else
     null. Of equally near sources the smallest name wins. Small components are searched inside
-    tasks, all hops at once; large ones are searched by Spark, one hop per pass.
+    tasks, all hops at once. Large ones are searched by Spark, one hop per pass. Once the search has
+    passed their hubs they fall apart, so what is left is sorted into small and large again.
     """
-    placed = stage(memberships.join(connected_components(memberships), "node"))
-    sizes = placed.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("sources"))
-    is_large = F.col("size") > small_component
-    reachable, rows = stage_and_measure(
-        look_up(placed, sizes.where(F.col("sources") > 0), "component", how="inner"),
-        small=F.count_if(~is_large),
-        large=F.count_if(is_large),
+    found, hops = [], 0
+    while True:
+        reachable, rows = _sort_by_size(memberships, small_component)
+        buckets = max(rows["small"] // small_component, reachable.sparkSession.sparkContext.defaultParallelism)
+        within_tasks = _search_within_tasks(reachable.where(~F.col("is_large")), buckets)
+        found.append(within_tasks.withColumn("hops", F.col("hops") + hops))
+        if not rows["large"]:
+            return union_all(found)
+
+        memberships = reachable.where("is_large").select("node", "link", "source")
+        for _ in range(_HOPS_BETWEEN_SORTINGS):
+            frontier = memberships.where(F.col("source").isNotNull())
+            found.append(frontier.select("node", F.lit(hops).alias("hops"), "source").distinct())
+            memberships, hops = stage(_advance(memberships)), hops + 1
+
+
+def _sort_by_size(memberships: DataFrame, small_component: int) -> tuple[DataFrame, dict[str, int]]:
+    """The memberships of components that have a source, with ``is_large``, and how many are small and large."""
+    placed = stage(with_components(memberships, memberships))
+    sizes = (
+        placed.groupBy("component")
+        .agg((F.count("*") > small_component).alias("is_large"), F.count("source").alias("sources"))
+        .where(F.col("sources") > 0)
     )
-    buckets = max(rows["small"] // small_component, reachable.sparkSession.sparkContext.defaultParallelism)
-    found = _search_within_tasks(reachable.where(~is_large), buckets)
-    return found.unionByName(_search_by_hops(reachable.where(is_large))) if rows["large"] else found
+    reachable = look_up(placed, sizes, "component", how="inner")
+    return stage_and_measure(reachable, small=F.count_if(~F.col("is_large")), large=F.count_if("is_large"))
+
+
+def _advance(memberships: DataFrame) -> DataFrame:
+    """One hop: the nodes that have a ``source`` leave the graph, and their neighbours inherit it."""
+    is_reached = F.col("source").isNotNull()
+    crossed = memberships.where(is_reached).groupBy("link").agg(F.min("source").alias("source"))
+    offered = look_up(memberships.where(~is_reached).drop("source"), crossed, "link")
+    return offered.withColumn("source", F.min("source").over(Window.partitionBy("node")))
 
 
 def _search_within_tasks(memberships: DataFrame, buckets: int) -> DataFrame:
@@ -122,16 +155,3 @@ def _search_within_tasks(memberships: DataFrame, buckets: int) -> DataFrame:
 
     bucketed = memberships.select("node", "link", "source", F.pmod(F.xxhash64("component"), buckets).alias("bucket"))
     return bucketed.groupBy("bucket").applyInPandas(search, "node bigint, hops int, source string")
-
-
-def _search_by_hops(memberships: DataFrame) -> DataFrame:
-    held = memberships.select("node", "link")
-    frontiers = [stage(memberships.where(F.col("source").isNotNull()).select("node", "source").distinct())]
-    while True:
-        crossed = held.join(frontiers[-1], "node").groupBy("link").agg(F.min("source").alias("source"))
-        neighbours = look_up(held, crossed, "link", how="inner").groupBy("node").agg(F.min("source").alias("source"))
-        # Links work both ways, so a neighbour that is not new lies in one of the last two frontiers.
-        frontier = stage(neighbours.join(union_all(frontiers[-2:]), "node", "left_anti"))
-        if frontier.isEmpty():
-            return union_all(nodes.withColumn("hops", F.lit(hops)) for hops, nodes in enumerate(frontiers))
-        frontiers.append(frontier)

@@ -17,6 +17,10 @@ from ledgerloom.plans.silver import CUSTOMER, SALE, STANDARD_CLEANING, Cleaning
 from ledgerloom.sources.sheets import CUSTOMERS, PRICING, SALES, TARGETS, Sheet, read_sheet
 from ledgerloom.sources.warehouse import IncompleteTableError, Warehouse
 
+# How large tables are stored, so that a reader of valid rows, of rejects or of one period skips the others.
+_PARTITIONED_BY = {"silver_sales": "record_status"}
+_SORTED_BY = {"gold_fact_sales": "txn_date"}
+
 
 def _table(derive: Callable[[Layers], DataFrame]) -> property:
     """A layer table: the stored rows if there are any, else a lazy plan that derives them."""
@@ -62,7 +66,10 @@ class Layers:
     def store(self, table: str, warehouse: Warehouse, **details: Any) -> DataFrame:
         """Derive a table afresh and write it. Tables that depend on it read the written rows from now on."""
         self.stored.pop(table, None)
-        self.stored[table] = warehouse.write(table, getattr(self, table), **details)
+        rows = getattr(self, table)
+        if table in _SORTED_BY:
+            rows = rows.sortWithinPartitions(_SORTED_BY[table])
+        self.stored[table] = warehouse.write(table, rows, _PARTITIONED_BY.get(table), **details)
         return self.stored[table]
 
     def sales_with(self, *raw_columns: Column | str) -> DataFrame:

@@ -35,10 +35,11 @@ class Warehouse:
                 raise FileExistsError(f"{self.location(table)} is not a table of this warehouse, so it is left alone")
             write_note(self.spark, claim, {})
 
-    def write(self, table: str, rows: DataFrame, **details: Any) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, partition_by: str | None = None, **details: Any) -> DataFrame:
         """Replace the table, record it as complete with the given details, and return what is stored."""
         self.claim(table)
-        rows.write.mode("overwrite").parquet(self.location(table))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self.location(table), partitionBy=partition_by)
         write_note(self.spark, self._record_path(table), {**details, "schema": rows.schema.jsonValue()})
         return self.spark.read.schema(rows.schema).parquet(self.location(table))
 

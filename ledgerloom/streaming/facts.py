@@ -38,7 +38,7 @@ def start_fact_sales(
         withdrawn = as_changes(changes.where(F.col(CHANGE) == UPDATE).select("row_id"), DELETE)
         facts.merge(label, lambda _: union_all([added, withdrawn]))
 
-    return start_merging(stream_writer(sales, warehouse, "fact_sales", interval), apply)
+    return start_merging(stream_writer(sales.drop("remarks"), warehouse, "fact_sales", interval), apply)
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -36,7 +36,10 @@ def stream_writer(feed: DataFrame, warehouse: Warehouse, job: str, interval: str
 
 
 def start_merging(writer: DataStreamWriter, apply: Callable[[str, DataFrame], object]) -> StreamingQuery:
-    """Start a query that hands each batch to ``apply``, with a label that is the same when the batch is retried."""
+    """Start a query that hands each batch to ``apply``, with a label that is the same when the batch is retried.
+
+    Spark cannot prune the columns of a batch, so the stream should carry only those that ``apply`` uses.
+    """
     return writer.foreachBatch(lambda batch, number: apply(f"batch_{number}", batch)).start()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.numbers import MONEY_TOTAL
+from ledgerloom.operators.duplicates import first_copies
 from ledgerloom.operators.reshaping import one_row_each
 from ledgerloom.plans import gold
 from ledgerloom.plans.layers import Layers
@@ -23,10 +24,16 @@ def live_sales_vs_target(warehouse: Warehouse) -> MergeTable:
     return MergeTable(warehouse, "live_sales_vs_target", ["row_id", "period"])
 
 
-def _deciding_copies(batch: DataFrame, held: DataFrame | None) -> DataFrame:
-    """The copies in a batch that now decide their transaction, with what each books and what it reverses."""
+def _bookings(sales: DataFrame) -> DataFrame:
+    """What each raw sale books if it is the first copy of its ``key``; null if it is incomplete."""
     booking = F.when(SALE.has_required_fields(), F.struct("sales_rep", "txn_date", "net_amount_clean"))
-    firsts = SALE.first_copies(SALE.clean(batch)).select(SALE.key().alias("key"), "row_id", booking.alias("booked"))
+    identified = SALE.clean(sales).where(F.col("transaction_id").isNotNull())
+    return identified.select(SALE.key().alias("key"), "row_id", booking.alias("booked"))
+
+
+def _deciding_copies(bookings: DataFrame, held: DataFrame | None) -> DataFrame:
+    """The copies in a batch that now decide their transaction, with what each books and what it reverses."""
+    firsts = first_copies(bookings, "key", "row_id")
     before = (firsts.limit(0) if held is None else held).select(*firsts.columns).toDF("key", "held_id", "reversed")
     is_held = F.col("held_id").isNotNull()
     deciding = firsts.join(before, "key", "left").where(~is_held | (F.col("row_id") < F.col("held_id")))
@@ -67,7 +74,7 @@ def start_sales_vs_target(
         deciding = copies.merge(label, partial(_deciding_copies, batch))
         comparison.merge(label, partial(_comparison_changes, deciding, targets))
 
-    return start_merging(stream_writer(sales, warehouse, "sales_vs_target", interval), apply)
+    return start_merging(stream_writer(_bookings(sales), warehouse, "sales_vs_target", interval), apply)
 
 
 def stream_sales_vs_target(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import csv
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -18,9 +19,10 @@ def data_dir(tmp_path_factory):
     return write_sheets(tmp_path_factory.mktemp("sheets"), sales=sales)
 
 
-def test_help_lists_every_job():
-    text = build_parser().format_help()
-    assert all(name in text for name in JOBS)
+def test_help_and_readme_list_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    for text in (build_parser().format_help(), readme):
+        assert [name for name in JOBS if name not in text] == []
 
 
 def test_options_take_the_types_of_the_jobs_parameters():

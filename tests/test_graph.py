@@ -43,15 +43,14 @@ def test_components_follow_chains_of_any_length(spark):
     assert all(len(distances_from(node, memberships)) == 1 for node in alone)
 
 
-@pytest.mark.parametrize(("chain", "small_component"), [(400, 100_000), (6, 50)])
+@pytest.mark.parametrize(("chain", "small_component"), [(400, 100_000), (400, 300), (6, 50)])
 def test_nearest_source_is_found_inside_tasks_and_across_them(spark, chain, small_component):
     memberships = made_up_graph(chain)
     nodes = sorted({node for node, _ in memberships})
     sources = {node: f"S{node % 1000:03}/{node}" for node in random.Random(0).sample(nodes, 40)}
     expected = {}
     for source, name in sources.items():
-        distances = distances_from(source, memberships)
-        for node, hops in distances.items() if len(distances) > 1 else ():
+        for node, hops in distances_from(source, memberships).items():
             expected[node] = min(expected.get(node, (hops, name)), (hops, name))
 
     rows = [(node, link, sources.get(node)) for node, link in memberships]

@@ -1,5 +1,6 @@
 """Rebuilding, resuming and publishing the warehouse, and reporting from it."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from ledgerloom.catalog import JOBS
 from ledgerloom.controls.checks import ControlFailure
 from ledgerloom.controls.reconciliation import layer_reconciliation
 from ledgerloom.dashboard.kpis import dashboard_kpis
+from ledgerloom.dashboard.slicers import Slicers
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.refresh import (
     CONTROL_COLUMNS,
@@ -45,7 +47,7 @@ def refreshed(spark, sample_dir, hostile_dir, tmp_path_factory):
 
 
 def data_files(warehouse, table):
-    return sorted(Path(warehouse.location(table)).glob("*.parquet"))
+    return sorted(Path(warehouse.location(table)).rglob("*.parquet"))
 
 
 @pytest.mark.parametrize("table", CONTROL_COLUMNS)
@@ -72,6 +74,13 @@ def test_report_on_the_warehouse_reads_no_raw_sheet(spark, refreshed):
     assert all(refreshed.path in file for file in dashboard_kpis(spark, refreshed.path).inputFiles())
 
 
+def test_sliced_view_skips_rejects_and_pushes_its_slicers_into_the_scan(spark, refreshed, capsys):
+    Slicers("FY2025", status="Completed").apply(Layers.open(spark, refreshed.path).sale_facts).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*record_status#\d+ = VALID", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(txn_date,2024-04-01\).*EqualTo\(status_clean", plan)
+
+
 def test_resume_keeps_finished_tables_and_rebuilds_a_half_written_one(spark, small_dir, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "out")
     Refresh.from_sheets(small_dir, warehouse).build(*SILVER_STEPS)
