@@ -10,7 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.storage import write_note
+from ledgerloom.operators.joins import look_up
+from ledgerloom.sources.storage import stage, write_note
 from ledgerloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -19,6 +20,11 @@ logger = logging.getLogger(__name__)
 _CATEGORY_SLOTS = 2048
 
 
+def banded(number: Column, width: float) -> Column:
+    """The number of the band of this width that holds the number."""
+    return F.floor(number / width)
+
+
 def classify(
     rows: DataFrame,
     is_training: Column,
@@ -31,6 +37,9 @@ def classify(
 
     ``classes`` are the labels that occur in training; with none, the map is null. A missing number
     is a feature of its own, and a missing or unseen category adds nothing, so every row is scored.
+
+    Rows with the same features are counted first. The model learns from these weighted combinations
+    and scores each once, so with numbers in bands its work does not grow with the rows.
     """
     names = F.lit(list(classes)).cast(f"array<{rows.schema[label].dataType.simpleString()}>")
     if len(classes) < 2:
@@ -39,14 +48,19 @@ def classify(
 
     filled = {f"_{name}_value": F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in numbers}
     missing = {f"_{name}_missing": F.col(name).isNull().cast("double") for name in numbers}
-    prepared = rows.withColumns({**filled, **missing, "_class": F.array_position(names, F.col(label)) - 1})
+    features = [*categories, *numbers]
+    taught_class = F.when(is_training, F.array_position(names, F.col(label)) - 1).alias("_class")
+    counted = stage(rows.groupBy(*features, taught_class).count())
     stages = [
         FeatureHasher(inputCols=list(categories), outputCol="_hashed", numFeatures=_CATEGORY_SLOTS),
-        VectorAssembler(inputCols=[*filled, *missing, "_hashed"], outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="_class", regParam=0.001, maxIter=30, tol=1e-4),
+        VectorAssembler(inputCols=[*filled, *missing, "_hashed"], outputCol="features"),
+        LogisticRegression(labelCol="_class", weightCol="count", regParam=0.001, maxIter=30, tol=1e-4),
     ]
-    scored = Pipeline(stages=stages).fit(prepared.where(is_training)).transform(prepared)
-    return scored.select(*rows.columns, F.map_from_arrays(names, vector_to_array("probability")).alias("probabilities"))
+    model = Pipeline(stages=stages).fit(counted.where(F.col("_class").isNotNull()).withColumns(filled | missing))
+    scores = model.transform(counted.select(features).distinct().withColumns(filled | missing)).select(
+        *features, F.map_from_arrays(names, vector_to_array("probability")).alias("probabilities")
+    )
+    return look_up(rows, stage(scores), *features)
 
 
 def report_quality(warehouse: Warehouse, model: str, **figures: float | None) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.labels import RISK_RATINGS
 from ledgerloom.functions.numbers import ratio
-from ledgerloom.models.classifier import classify, report_quality
+from ledgerloom.models.classifier import banded, classify, report_quality
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import customer_key
 from ledgerloom.sources.storage import stage_and_measure
@@ -25,8 +25,8 @@ def risk_rating_model(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     rating, split = F.col("risk_rating"), F.col("data_split")
     credit_use = ratio("outstanding", "credit_limit")
     numbers = {
-        "credit_use": F.when(credit_use > _MAX_CREDIT_USE, _MAX_CREDIT_USE).otherwise(credit_use),
-        "log_limit": F.log1p("credit_limit"),
+        "credit_use": banded(F.when(credit_use > _MAX_CREDIT_USE, _MAX_CREDIT_USE).otherwise(credit_use), 0.05),
+        "log_limit": banded(F.log1p("credit_limit"), 1),
         "onboarding_year": F.year("onboarding_date_clean") - 2020,
         **{flag: F.col(flag) for flag in ("is_valid_pan", "is_valid_gst", "is_valid_phone", "is_valid_pin")},
     }

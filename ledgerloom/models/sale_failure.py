@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.models.classifier import classify, report_quality
+from ledgerloom.models.classifier import banded, classify, report_quality
 from ledgerloom.plans.layers import Layers
 from ledgerloom.sources.storage import stage_and_measure
 from ledgerloom.sources.warehouse import Warehouse
@@ -38,9 +38,9 @@ def sale_failure_model(
         .otherwise("test")
     )
     numbers = {
-        "discount": F.when(F.col("discount_pct") <= 100, F.col("discount_pct")),
-        "log_qty": F.log1p("qty"),
-        "log_amount": F.log1p("net_amount"),
+        "discount": banded(F.when(F.col("discount_pct") <= 100, F.col("discount_pct")), 5),
+        "log_qty": banded(F.log1p("qty"), 1),
+        "log_amount": banded(F.log1p("net_amount"), 1),
     }
     facts, seen = stage_and_measure(
         Layers.open(spark, data_dir).gold_fact_sales.select(

@@ -4,8 +4,7 @@ A record with its sheet's number of fields is landed. Any other record, and ever
 unknown sheet, goes to the quarantine with its text. Both keep the file and the position in it.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from ledgerloom.session import run_together
 from ledgerloom.sources.csv_text import field_count, split_fields
 from ledgerloom.sources.exports import Exports, read_exports
 from ledgerloom.sources.sheets import CUSTOMERS, SALES, SHEETS, Sheet
+from ledgerloom.sources.storage import stage
 from ledgerloom.sources.warehouse import Warehouse
 
 QUARANTINE = "bronze_quarantine"
@@ -40,39 +40,36 @@ def with_field_counts(records: DataFrame) -> DataFrame:
     return records.withColumns({"fields_found": found, "fields_expected": F.try_element_at(widths, "sheet")})
 
 
-@contextmanager
-def bronze_rows(records: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> Iterator[dict[str, DataFrame]]:
+def bronze_rows(records: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> dict[str, DataFrame]:
     """The rows for each sheet's bronze table and for the quarantine, by table name.
 
-    The files are cut into records once, and these stay cached until the block ends.
+    The files are cut into records once. These are staged by destination, so each table reads only its own.
     """
-    counted = with_field_counts(records.where(F.col("record_no") > 0)).select(*_QUARANTINE_COLUMNS).persist()
+    counted = with_field_counts(records.where(F.col("record_no") > 0)).select(*_QUARANTINE_COLUMNS)
     fits = F.col("fields_found") == F.col("fields_expected")
-    tables = {QUARANTINE: counted.where(~fits.eqNullSafe(True))}
+    routed = stage(counted.withColumn("to", F.when(fits, F.col("sheet")).otherwise(QUARANTINE)), partition_by="to")
+    tables = {QUARANTINE: routed.where(F.col("to") == QUARANTINE).drop("to")}
     for sheet in sheets:
-        landed = counted.where(fits & (F.col("sheet") == sheet.name))
+        landed = routed.where(F.col("to") == sheet.name)
         tables[bronze_table(sheet)] = split_fields(landed, sheet.text_schema, keep=("file_id", "record_no"))
-    try:
-        yield tables
-    finally:
-        counted.unpersist()
+    return tables
 
 
 def land_workbook(exports: Exports, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the four bronze tables, the quarantine and the register of files; return them by name."""
-    with bronze_rows(exports.records) as tables:
-        writes = [partial(warehouse.write, table, rows) for table, rows in tables.items()]
-        written = run_together(warehouse.spark, [*writes, partial(_register_files, exports.files, warehouse)])
-    return dict(zip([*tables, FILES], written))
+    preparations = [partial(bronze_rows, exports.records), partial(_register_files, exports.files, warehouse)]
+    tables, files = run_together(warehouse.spark, preparations)
+    written = run_together(warehouse.spark, [partial(warehouse.write, table, rows) for table, rows in tables.items()])
+    return dict(zip(tables, written)) | {FILES: files}
 
 
 def land_sheet(export_dir: str, sheet: Sheet, warehouse: Warehouse) -> DataFrame:
     """Replace one sheet's bronze table and return it. Its malformed records go to a quarantine of its own."""
     table = bronze_table(sheet)
-    with bronze_rows(read_exports(warehouse.spark, export_dir, sheet.name).records, [sheet]) as tables:
-        write_landed = partial(warehouse.write, table, tables[table])
-        write_quarantine = partial(warehouse.write, f"{table}_quarantine", tables[QUARANTINE])
-        return run_together(warehouse.spark, [write_landed, write_quarantine])[0]
+    tables = bronze_rows(read_exports(warehouse.spark, export_dir, sheet.name).records, [sheet])
+    write_landed = partial(warehouse.write, table, tables[table])
+    write_quarantine = partial(warehouse.write, f"{table}_quarantine", tables[QUARANTINE])
+    return run_together(warehouse.spark, [write_landed, write_quarantine])[0]
 
 
 def _register_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -5,7 +5,9 @@ and rewrites line breaks inside quotes. Bronze must keep position and content ex
 are cut by a pattern and only their fields are left to ``from_csv``.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from ledgerloom.functions.text import matches_whole
 _OPEN_QUOTE = '"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_QUOTE}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_QUOTED_PART = '"(?<![^,]")(?:[^"]++|"")*+"'
 _UNFINISHED_RECORD = rf'(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}'
 
 # from_csv takes U+FFFF for the end of a record and U+0000 for the end of its input, so these travel
@@ -37,19 +40,17 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
 
 def field_count(record: Column | str) -> Column:
     """The number of fields in a record."""
-    return F.regexp_count(F.concat(F.lit(","), record), F.lit(f",{_FIELD}"))
+    return F.size(F.split(F.regexp_replace(record, _QUOTED_PART, ""), ","))
 
 
 def split_fields(records: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and the schema's text fields, read from ``record_text``. Empty fields are null."""
-    escaped = F.col("record_text")
+    record = escaped = F.col("record_text")
     for character, escape in _ESCAPES:
         escaped = F.replace(escaped, F.lit(character), F.lit(escape))
-    parsed = records.select(
-        *keep,
-        F.from_csv(escaped, schema.toDDL(), {"escape": '"'}).alias("fields"),
-        (escaped != F.col("record_text")).alias("was_escaped"),
-    )
+    needs_escapes = reduce(operator.or_, (record.contains(character) for character, _ in _ESCAPES))
+    fields = F.from_csv(F.when(F.col("was_escaped"), escaped).otherwise(record), schema.toDDL(), {"escape": '"'})
+    parsed = records.withColumn("was_escaped", needs_escapes).withColumn("fields", fields)
     return parsed.select(*keep, *(_unescaped(F.col("fields")[name]).alias(name) for name in schema.names))
 
 

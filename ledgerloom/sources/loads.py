@@ -1,6 +1,6 @@
 """Cutting a landed table into loads by time of arrival."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
@@ -52,21 +52,26 @@ def pending_loads(
     one load per 'month', 'quarter' or 'year' with new rows; all rows from before ``history_until``
     are one load. A load ends with its last row, so a period that is still open continues next time.
     """
-    ends = [datetime.strptime(label, _LABEL_FORMAT) for label in applied]
+    ends = _ends_of(applied)
     first_day = F.trunc(F.to_date("loaded_at"), period)
     if history_until:
         first_day = F.when(~arrived_before(history_until), first_day)
     periods = Load(after=max(ends, default=None)).rows_of(table).groupBy(first_day).agg(F.max("loaded_at"))
-    ends += sorted(last_arrival for _, last_arrival in periods.collect())
-    loads = [Load(after, until) for after, until in pairwise([None, *(ends or [datetime.min])])]
-    return loads[max(len(applied) - 1, 0) :]
+    return _loads_from_last(ends, [last_arrival for _, last_arrival in periods.collect()])
 
 
-def even_loads(tables: Sequence[DataFrame], count: int) -> list[Load]:
-    """Up to ``count`` loads of equal duration that together cover all rows of the tables."""
-    if not tables:
-        return [Load()]
-    arrivals = union_all(table.select("loaded_at") for table in tables)
+def even_loads(tables: Iterable[DataFrame], applied: Iterable[str], count: int) -> list[Load]:
+    """Like :func:`pending_loads`, but the new rows of all tables fall into up to ``count`` loads of equal duration."""
+    ends = _ends_of(applied)
+    arrivals = Load(after=max(ends, default=None)).rows_of(union_all(table.select("loaded_at") for table in tables))
     first, last = arrivals.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    cuts = {first + (last - first) * part / count for part in range(1, count)} if first != last else ()
-    return [Load(after, until) for after, until in pairwise([None, *sorted(cuts), None])]
+    return _loads_from_last(ends, {last - (last - first) * part / count for part in range(count)} if last else ())
+
+
+def _ends_of(labels: Iterable[str]) -> list[datetime]:
+    return sorted({datetime.strptime(label, _LABEL_FORMAT) for label in labels})
+
+
+def _loads_from_last(applied_ends: list[datetime], new_ends: Iterable[datetime]) -> list[Load]:
+    ends = [*applied_ends, *sorted(new_ends)] or [datetime.min]
+    return [Load(after, until) for after, until in pairwise([None, *ends])][max(len(applied_ends) - 1, 0) :]

@@ -5,6 +5,7 @@ as one numbered commit, and readers hide the rows that a later commit has supers
 what it changes, not what the table holds.
 """
 
+import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.storage import find_paths, read_note, write_note
+from ledgerloom.sources.storage import find_paths, read_note, size_of, write_note
 from ledgerloom.sources.warehouse import IncompleteTableError, Warehouse
 
 CHANGE = "change"
@@ -32,6 +33,9 @@ def update_if(is_stored: Column) -> Column:
 
 
 class _Commit(NamedTuple):
+    """What a marker's name says: the snapshot that the commit builds on (0 for none), its number and its label."""
+
+    snapshot: int
     number: int
     label: str
 
@@ -39,8 +43,9 @@ class _Commit(NamedTuple):
 class MergeTable:
     """A table of a warehouse, maintained by one writer at a time.
 
-    A commit counts once its marker exists, which is written after its rows. After
-    ``snapshot_every`` commits the current rows are written as one, so that reads stay cheap.
+    A commit counts once its marker exists, which is written after its rows. Every
+    ``snapshot_every`` commits the table is compacted if it has doubled since it last was, so this
+    costs about what the merges did. A table that grows slowly is better compacted on a schedule.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: Sequence[str], snapshot_every: int = 100) -> None:
@@ -54,61 +59,81 @@ class MergeTable:
         """The labels of the merges so far, in order."""
         return [commit.label for commit in self._commits() if commit.label != _SNAPSHOT]
 
+    def has_merged(self, label: str) -> bool:
+        """Whether this label was merged before."""
+        return bool(self._commits(label=label))
+
     def merge(self, label: str, changes: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
         """Commit ``changes(current rows)`` unless this label was merged before; return the label's changes.
 
         The current rows are None for the first merge.
         """
-        commits = self._commits()
-        number = next((commit.number for commit in commits if commit.label == label), None)
-        if number is None:
-            if len(self._since_snapshot(commits)) >= self.snapshot_every:
-                commits.append(self._commit(commits, _SNAPSHOT, as_changes(self.read(), INSERT)))
-            number = self._commit(commits, label, changes(self.read() if commits else None)).number
-        return self._scan(_Commit(number, label), self._folders([number])).drop("commit")
+        if label == _SNAPSHOT or not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"{label!r} cannot label a merge")
+        commit = next(iter(self._commits(label=label)), None)
+        if commit is None:
+            live = self._live_commits()
+            if self._is_snapshot_due(live):
+                self.compact()
+            commit = self._commit(label, changes(self.read() if live else None))
+        return self._scan(commit, self._change_folders([commit])).drop("commit")
 
     def append(self, label: str, rows: DataFrame) -> DataFrame:
         """Insert rows with new keys, unless this label was merged before."""
         return self.merge(label, lambda _: as_changes(rows, INSERT))
 
+    def compact(self) -> None:
+        """Write the current rows as one commit, from which later reads start."""
+        self._commit(_SNAPSHOT, as_changes(self.read(), INSERT))
+
     def read(self) -> DataFrame:
         """The current rows."""
-        commits = self._since_snapshot(self._commits())
-        if not commits:
+        live = self._live_commits()
+        if not live:
             raise IncompleteTableError(f"Nothing has been merged into {self.path}")
-        folders = self._folders([commit.number for commit in commits])
-        rows = self._scan(commits[-1], [folder for folder in folders if not folder.endswith(DELETE)])
+        folders = self._change_folders(live)
+        rows = self._scan(live[-1], [folder for folder in folders if not folder.endswith(DELETE)])
         # Listed apart, the superseding rows have a size of their own, and Spark broadcasts them while few.
         superseding = [folder for folder in folders if not folder.endswith(INSERT)]
         if superseding:
-            later = self._scan(commits[-1], superseding)
+            later = self._scan(live[-1], superseding)
             same_key = [rows[name].eqNullSafe(later[name]) for name in self.key]
             rows = rows.join(later, [*same_key, later["commit"] > rows["commit"]], "left_anti")
         return rows.drop("commit", CHANGE)
 
-    def _commits(self) -> list[_Commit]:
-        names = (path.rsplit("/", 1)[1] for path in find_paths(self.spark, f"{self.path}/_commits/*.json"))
-        parts = (name.removesuffix(".json").split("_", 1) for name in names)
-        return sorted(_Commit(int(number), label) for number, label in parts)
+    def _commits(self, snapshot: int | str = "*", label: str = "*") -> list[_Commit]:
+        markers = find_paths(self.spark, f"{self.path}/_commits/{snapshot}~*~{label}.json")
+        names = (path.rsplit("/", 1)[1].removesuffix(".json").split("~") for path in markers)
+        return sorted(_Commit(int(parts[0]), int(parts[1]), parts[2]) for parts in names)
 
-    @staticmethod
-    def _since_snapshot(commits: list[_Commit]) -> list[_Commit]:
-        start = max((commit.number for commit in commits if commit.label == _SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.number >= start]
+    def _live_commits(self) -> list[_Commit]:
+        """The latest snapshot and the commits since."""
+        return self._commits(max((commit.number for commit in self._commits(label=_SNAPSHOT)), default=0))
 
-    def _commit(self, commits: list[_Commit], label: str, changes: DataFrame) -> _Commit:
+    def _is_snapshot_due(self, live: list[_Commit]) -> bool:
+        if not live or len(live) % self.snapshot_every:
+            return False
+        first, *later = (size_of(self.spark, self._folder(commit)) for commit in live)
+        return sum(later) >= first
+
+    def _commit(self, label: str, changes: DataFrame) -> _Commit:
         self.warehouse.claim(self.name)
-        commit = _Commit(len(commits) + 1, label)
-        folder = f"{self.path}/commit={commit.number}"
+        last = max(self._live_commits(), default=_Commit(0, 0, ""))
+        commit = _Commit(last.number + 1 if label == _SNAPSHOT else last.snapshot, last.number + 1, label)
+        folder = self._folder(commit)
         changes.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(CHANGE).parquet(folder)
         write_note(self.spark, f"{folder}/_schema.json", changes.drop(CHANGE).schema.jsonValue())
-        write_note(self.spark, f"{self.path}/_commits/{commit.number}_{label}.json", {})
+        write_note(self.spark, f"{self.path}/_commits/{commit.snapshot}~{commit.number}~{label}.json", {})
         return commit
 
-    def _folders(self, numbers: list[int]) -> list[str]:
-        return find_paths(self.spark, f"{self.path}/commit={{{','.join(map(str, numbers))}}}/{CHANGE}=*")
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/commit={commit.number}"
+
+    def _change_folders(self, commits: list[_Commit]) -> list[str]:
+        numbers = ",".join(str(commit.number) for commit in commits)
+        return find_paths(self.spark, f"{self.path}/commit={{{numbers}}}/{CHANGE}=*")
 
     def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
-        columns = StructType.fromJson(read_note(self.spark, f"{self.path}/commit={commit.number}/_schema.json"))
+        columns = StructType.fromJson(read_note(self.spark, f"{self._folder(commit)}/_schema.json"))
         reader = self.spark.read.schema(columns.add("commit", "integer").add(CHANGE, "string"))
         return reader.option("basePath", self.path).parquet(*folders)

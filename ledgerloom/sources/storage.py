@@ -35,14 +35,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/ledgerloom-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write an intermediate result to the shared folder and continue from the written table.
 
     This cuts the lineage in a way that survives the loss of executors. It also gives the planner
     the result's true size, and lets each later reader prune columns.
     """
     path = work_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

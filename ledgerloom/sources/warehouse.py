@@ -5,7 +5,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerloom.sources.storage import exists, full_path, read_note, work_folder, write_note
+from ledgerloom.sources.storage import exists, find_paths, full_path, read_note, work_folder, write_note
 
 
 class IncompleteTableError(RuntimeError):
@@ -35,6 +35,11 @@ class Warehouse:
                 raise FileExistsError(f"{self.location(table)} is not a table of this warehouse, so it is left alone")
             write_note(self.spark, claim, {})
 
+    def tables(self) -> list[str]:
+        """The names of the tables that were ever begun here, complete or not."""
+        claims = find_paths(self.spark, f"{self.path}/_tables/*.json")
+        return [path.rsplit("/", 1)[1].removesuffix(".json") for path in claims]
+
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None, **details: Any) -> DataFrame:
         """Replace the table, record it as complete with the given details, and return what is stored."""
         self.claim(table)

@@ -72,6 +72,7 @@ def catch_up(
             return read_feed(spark, inboxes[path].path, tables[path])
         return read_feed(spark, path, tables[path], min(size_of(spark, path) // BACKLOG_BATCHES + 1, MAX_BATCH_BYTES))
 
-    for load in even_loads(list(files.values()), BACKLOG_BATCHES):
+    delivered = [label for inbox in inboxes.values() for label in inbox.tables()]
+    for load in even_loads(files.values(), delivered, BACKLOG_BATCHES) if files else [Load()]:
         run_together(spark, [partial(deliver, path, load) for path in files])
         start(*map(feed, tables), warehouse=warehouse).awaitTermination()

@@ -35,9 +35,9 @@ class LiveBronze:
     def apply(self, label: str, exports: DataFrame) -> None:
         """Log a batch of deliveries, then land the files that the log shows to be new."""
         logged = self.deliveries.merge(label, partial(_log_entries, exports))
-        with bronze_rows(split_records(exports.join(logged.where("is_new"), "file_id", "left_semi"))) as rows:
-            appends = [partial(table.append, label, rows[name]) for name, table in self.tables.items()]
-            run_together(exports.sparkSession, appends)
+        rows = bronze_rows(split_records(exports.join(logged.where("is_new"), "file_id", "left_semi")))
+        appends = [partial(table.append, label, rows[name]) for name, table in self.tables.items()]
+        run_together(exports.sparkSession, appends)
 
     def log_empty(self, exports: DataFrame) -> None:
         """Log those of some deliveries without content that are not in the log yet."""

@@ -66,7 +66,7 @@ def start_load_quality(sales: DataFrame, warehouse: Warehouse, interval: str | N
     table = live_load_quality(warehouse)
 
     def apply(label: str, changed: DataFrame) -> None:
-        if label in table.labels():
+        if table.has_merged(label):
             # A retried batch must still be consumed, or its state would not be committed.
             changed.write.format("noop").mode("append").save()
         table.merge(label, lambda _: as_changes(changed, UPDATE))

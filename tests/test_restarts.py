@@ -124,6 +124,14 @@ def test_stream_ignores_arrival_order_and_survives_a_crash(spark, warehouse, tmp
         assert_matches_sql(JOBS[job](spark, data_dir, warehouse.path), job, data_dir)
 
 
+def test_stream_on_single_files_takes_only_the_rows_added_since(spark, warehouse, tmp_path):
+    job = "stream_compliance_exceptions"
+    for moment in (datetime(2020, 1, 1), datetime(2024, 10, 1), datetime.max, datetime.max):
+        records = {sheet.name: arrived_by(moment, sheet) for sheet in (SALES, CUSTOMERS)}
+        data_dir = write_sheets(tmp_path / "in", **records)
+        assert_matches_sql(JOBS[job](spark, data_dir, warehouse.path), job, data_dir)
+
+
 def test_late_first_copy_replaces_or_withdraws_a_fact(spark, warehouse, tmp_path):
     data_dir = str(tmp_path / "in")
     deliver(data_dir, CUSTOMERS, "all", [customer("C1")])

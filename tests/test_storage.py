@@ -69,6 +69,19 @@ def test_merges_insert_update_and_delete(spark, warehouse, snapshot_every):
     table.merge("four", changes(spark, ("b", 4, "insert"), ("a", 4, "update"), ("c", 4, "update")))
     assert table.read().sort("key").collect() == [(None, 2), ("a", 4), ("b", 4), ("c", 4)]
     assert table.labels() == ["one", "two", "three", "four"]
+    assert any("commit=1/" in file for file in table.read().inputFiles()) == (snapshot_every == 100)
+
+
+def test_small_merges_never_rewrite_a_large_table(spark, warehouse):
+    table = MergeTable(warehouse, "merged", ["id"], snapshot_every=2)
+    bulk = set(table.append("bulk", spark.range(100_000)).inputFiles())
+    for number in (1, 2):
+        table.append(f"small{number}", spark.range(-number, 1 - number))
+    assert bulk < set(table.read().inputFiles())
+
+    table.compact()
+    assert bulk.isdisjoint(table.read().inputFiles())
+    assert table.read().count() == 100_002
 
 
 def test_label_is_merged_once_and_its_changes_stay_available(spark, warehouse):
