@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from ledgerloom import __version__
 from ledgerloom.catalog import JOBS, Job
 from ledgerloom.controls.checks import ControlFailure
 from ledgerloom.session import build_session
+from ledgerloom.sources.storage import exists
 from ledgerloom.sources.warehouse import IncompleteTableError
 
 logger = logging.getLogger(__name__)
@@ -21,7 +23,7 @@ logger = logging.getLogger(__name__)
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Faults of the input or the request, which need a message but no traceback.
-_REFUSALS = (ControlFailure, IncompleteTableError, FileExistsError, FileNotFoundError, ValueError)
+_REFUSALS = (ControlFailure, IncompleteTableError, FileExistsError, FileNotFoundError, ValueError, AnalysisException)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -94,22 +96,27 @@ def write_result(result: DataFrame, folder: str, file_format: str) -> None:
         result.write.format(file_format).save(folder)
 
 
+def _run(arguments: argparse.Namespace) -> None:
+    spark, job = build_session(arguments.master, dict(arguments.conf)), JOBS[arguments.job]
+    if arguments.output and exists(spark, arguments.output):
+        raise FileExistsError(f"{arguments.output} exists already")
+    result = job(spark, **{parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)})
+    if arguments.explain:
+        result.explain("formatted")
+    if arguments.output:
+        write_result(result, arguments.output, arguments.format)
+    else:
+        result.show(arguments.show, truncate=False)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, and return the exit status: 1 if it refused its input or one of its controls failed."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
-    spark, job = build_session(arguments.master, dict(arguments.conf)), JOBS[arguments.job]
     try:
-        result = job(spark, **{parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)})
+        _run(arguments)
     except _REFUSALS as refusal:
         logger.error("%s stopped: %s", arguments.job, refusal)
         return 1
-
-    if arguments.explain:
-        result.explain("formatted")
-    if arguments.output:
-        write_result(result, arguments.output, arguments.format)
-    else:
-        result.show(arguments.show, truncate=False)
     return 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.controls.checks import require_equal
-from ledgerloom.operators.joins import look_up
+from ledgerloom.operators.joins import KeyFilter, look_up
 from ledgerloom.plans.gold import CUSTOMER_DETAILS, fact_sales
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import CUSTOMER, customer_key
@@ -35,13 +35,14 @@ class CurrentCustomers:
         """Merge a load of new raw rows once. Loads may come in any order."""
         cleaned = CUSTOMER.clean(raw, "loaded_at")
         unusable = cleaned.where(~CUSTOMER.is_complete()).withColumn("reasons", CUSTOMER.missing_fields())
-        self.table.merge(label, partial(_upserts, cleaned.where(CUSTOMER.is_complete())))
+        usable = cleaned.where(CUSTOMER.is_complete()).withColumn("customer_key", customer_key())
+        self.table.merge(label, partial(_upserts, usable), KeyFilter(usable, "customer_key"))
         self.quarantine.append(label, unusable)
 
 
 def _upserts(usable: DataFrame, stored: DataFrame | None) -> DataFrame:
     records = usable.select(
-        customer_key(),
+        "customer_key",
         "row_id",
         "loaded_at",
         *_REVIEWED,

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.aggregates import or_zero
 from ledgerloom.operators.duplicates import number_copies
-from ledgerloom.operators.joins import look_up, union_all
+from ledgerloom.operators.joins import MAX_BROADCAST_KEYS, KeyFilter, look_up, union_all
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import SALE
 from ledgerloom.sources.loads import pending_loads
@@ -15,9 +16,6 @@ from ledgerloom.sources.sheets import SALES
 from ledgerloom.sources.storage import stage, stage_and_measure
 from ledgerloom.sources.warehouse import Warehouse
 
-# Up to this many pairs of row id and rank, 16 bytes each, are broadcast; more are joined by a shuffle.
-_MAX_BROADCAST_RANKS = 2_000_000
-
 
 class MergedSales:
     """The tables ``<name>`` and ``<name>_rejects``: silver over all loads applied so far."""
@@ -31,27 +29,36 @@ class MergedSales:
 
         Ranks only ever rise, so an updated row is always a reject and no reject is ever withdrawn.
         """
-        changes = self.clean.merge(label, partial(_changes, raw))
+        changes = self.clean.merge(label, partial(_changes, raw), KeyFilter(raw, SALE.key()))
         self.rejects.merge(label, lambda _: SALE.rejects(changes))
         return changes
 
 
-def _changes(raw: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The load's rows, cleaned, and the stored copies that they push down the ranking.
+def _new_ranks(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """``row_id``, ``dup_rank`` and ``was_stored`` for the load's rows and the stored copies that they push down.
 
-    Ranking works on ids and row ids alone, and only for the ids in the load. Whole stored rows are
-    read only where their rank moves.
+    Stored copies that lie ahead of all arriving ones keep their ranks, so they are only counted.
     """
+    arriving, known = (rows.select(SALE.key().alias("key"), "row_id") for rows in (raw, stored))
+    first_arrivals = arriving.groupBy("key").agg(F.min("row_id").alias("first_arrival"))
+    if_behind = F.when(F.col("row_id") > F.col("first_arrival"), F.col("row_id")).alias("row_id")
+    counted = look_up(known, first_arrivals, "key", how="inner").groupBy("key", if_behind).count()
+    copies, is_ahead = stage(union_all([counted, arriving])), F.col("row_id").isNull()
+
+    numbered = number_copies(copies.where(~is_ahead), F.col("key"), "row_id", "place")
+    return look_up(numbered, copies.where(is_ahead).select("key", F.col("count").alias("ahead")), "key").select(
+        "row_id", (F.col("place") + or_zero("ahead")).alias("dup_rank"), F.col("count").isNotNull().alias("was_stored")
+    )
+
+
+def _changes(raw: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The load's rows, cleaned, and the stored rows whose rank moves. Only those are read whole."""
     if stored is None:
         return as_changes(SALE.silver(raw), INSERT)
 
-    arriving = raw.select(SALE.key().alias("key"), "row_id")
-    known = stored.select(SALE.key().alias("key"), "row_id", F.col("dup_rank").alias("stored_rank"))
-    copies = stage(union_all([look_up(known, arriving.select("key").distinct(), "key", how="left_semi"), arriving]))
-    ranked = number_copies(copies, F.col("key"), "row_id", "dup_rank")
-    was_stored = F.col("stored_rank").isNotNull()
+    was_stored = F.col("was_stored")
     ranks, moved = stage_and_measure(
-        ranked.where(F.col("dup_rank") != F.coalesce("stored_rank", F.lit(1))),
+        _new_ranks(raw, stored).where(F.col("dup_rank") > 1),
         count=F.count_if(was_stored),
         lowest=F.min(F.when(was_stored, F.col("row_id"))),
     )
@@ -65,7 +72,7 @@ def _changes(raw: DataFrame, stored: DataFrame | None) -> DataFrame:
     moved_rows = (
         stored.where(F.col("row_id") >= moved["lowest"])
         .select(*cleaned.columns)
-        .join(F.broadcast(new_ranks) if moved["count"] <= _MAX_BROADCAST_RANKS else new_ranks, "row_id")
+        .join(F.broadcast(new_ranks) if moved["count"] <= MAX_BROADCAST_KEYS else new_ranks, "row_id")
     )
     return changes.unionByName(as_changes(SALE.mark(moved_rows), UPDATE))
 

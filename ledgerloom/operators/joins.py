@@ -1,11 +1,14 @@
 """Joins and unions."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Up to this many rows of one or two numbers are broadcast; more are joined by a shuffle.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join rows that may crowd on one key to a table with about one row per key. Null matches null.
@@ -21,6 +24,27 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+class KeyFilter:
+    """Thins a large table to about the rows whose key occurs in a batch, so that only these are shuffled.
+
+    The hashes of the batch's keys are broadcast. If the batch is too large for that, all rows pass.
+    Either way no matching row is lost, and the join that follows decides exactly.
+    """
+
+    def __init__(self, batch: DataFrame, key: Column | str, max_keys: int = MAX_BROADCAST_KEYS) -> None:
+        self.batch, self.key_hash, self.max_keys = batch, F.xxhash64(key), max_keys
+
+    @cached_property
+    def _is_small(self) -> bool:
+        return self.batch.count() <= self.max_keys
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        if not self._is_small:
+            return table
+        hashes = F.broadcast(self.batch.select(self.key_hash.alias("_key_hash")))
+        return table.join(hashes, self.key_hash == F.col("_key_hash"), "left_semi")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

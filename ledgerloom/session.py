@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # The JVM never compiles a longer method, and the code for cleaning a whole row comes close to it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A micro-batch generates more classes than Spark keeps by default, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.aggregates import or_zero
 from ledgerloom.operators.joins import look_up, union_all
 from ledgerloom.sources.csv_text import ends_inside_quotes
+from ledgerloom.sources.storage import stage
 
 # A longer record is taken for a quote that was never closed. It stays in its lines, marked as fragments.
 MAX_RECORD_BYTES = 64 * 2**20
@@ -24,7 +25,7 @@ def join_lines(text_scan: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -
 
     The header is record 0, and empty lines are not records. ``is_fragment`` marks the lines of an overlong record.
     """
-    lines = _numbered_lines(text_scan)
+    lines = stage(_numbered_lines(text_scan), partition_by="is_part")
     record = ["file_name", "record_no"]
     parts = lines.where("is_part")
     overlong = parts.groupBy(record).agg(F.sum(F.octet_length("line") + 1).alias("bytes"))

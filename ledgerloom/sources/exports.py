@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.joins import look_up
 from ledgerloom.sources.csv_files import join_lines
 from ledgerloom.sources.csv_text import records_in
-from ledgerloom.sources.storage import exists
+from ledgerloom.sources.storage import exists, stage
 
 ARCHIVE = "sheet_exports.parquet"
 EXPORT_SCHEMA = "file_id bigint, sheet string, file_name string, csv_text string, loaded_at timestamp_ntz"
@@ -20,9 +20,12 @@ _CSV_FILES = "*.[cC][sS][vV]"
 # The word in a file's name that tells its sheet. The first that occurs wins: 'sales_targets' is targets.
 _SHEET_WORDS = {"target": "targets", "pricing": "pricing", "customer": "customers", "sales": "sales"}
 
-# The records of an archived file are dealt out in runs of this length, so that many tasks parse a large one.
+# The records of a whole file are dealt out in runs of this length, so that many tasks parse a large one.
 _RECORDS_PER_RUN = 1024
 
+# A loose file up to this size is read by one task. A larger one is read in blocks, which takes more passes.
+WHOLE_FILE_BYTES = 32 * 2**20
+
 
 class Exports(NamedTuple):
     """Delivered files and their content.
@@ -52,11 +55,19 @@ def read_exports(spark: SparkSession, export_dir: str, sheet: str | None = None)
         exports = spark.read.schema(EXPORT_SCHEMA).parquet(archive).where(is_wanted)
         return Exports(exports.drop("csv_text"), split_records(exports))
 
-    scan = spark.read.text(str(export_dir), lineSep="\n", pathGlobFilter=_CSV_FILES)
-    files = _list_files(scan, export_dir).where(is_wanted)
-    records = join_lines(scan.withColumn("sheet", _sheet_of("_metadata.file_name")).where(is_wanted))
+    files = _list_files(spark, export_dir).where(is_wanted)
     named = files.select("file_id", "sheet", F.col("listed_as").alias("file_name"))
-    return Exports(files.drop("listed_as"), look_up(records, named, "file_name").drop("file_name"))
+    is_whole = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+
+    def wanted(scan: DataFrame) -> DataFrame:
+        return scan.where(_sheet_of("_metadata.file_name") == sheet) if sheet else scan
+
+    texts = wanted(_scan_files(spark, export_dir)).where(is_whole).select("_metadata.file_name", _text_of_file())
+    records = split_records(look_up(texts, named, "file_name"))
+    lines = wanted(spark.read.text(str(export_dir), lineSep="\n", pathGlobFilter=_CSV_FILES)).where(~is_whole)
+    if not lines.isEmpty():
+        records = records.unionByName(look_up(join_lines(lines), named, "file_name").drop("file_name"))
+    return Exports(files.drop("listed_as"), records)
 
 
 def split_records(exports: DataFrame) -> DataFrame:
@@ -79,7 +90,7 @@ def stream_export_folder(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def empty_exports(spark: SparkSession, export_dir: str) -> DataFrame:
     """The CSV files of no bytes in a folder or below it, as archive rows. Spark lists them but never scans them."""
-    scan = spark.read.format("binaryFile").load(str(export_dir), pathGlobFilter=_CSV_FILES, recursiveFileLookup=True)
+    scan = _scan_files(spark, export_dir, recursive=True)
     paths = (unquote(path).replace(":///", ":/", 1) for path in scan.inputFiles())
     listed = spark.createDataFrame([(path, None, 0, b"") for path in paths], _FILE_SCHEMA)
     return _as_archive_rows(listed.join(scan, "path", "left_anti"))
@@ -91,14 +102,19 @@ def _as_archive_rows(files: DataFrame) -> DataFrame:
         F.xxhash64("path").alias("file_id"),
         _sheet_of(name).alias("sheet"),
         name.alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+        _text_of_file(),
         _arrival_time(),
     )
 
 
-def _list_files(scan: DataFrame, export_dir: str) -> DataFrame:
-    """The scanned files, from Spark's listing of the folder, which also names files of no bytes."""
-    spark = scan.sparkSession
+def _scan_files(spark: SparkSession, export_dir: str, recursive: bool = False) -> DataFrame:
+    reader = spark.read.format("binaryFile")
+    return reader.load(str(export_dir), pathGlobFilter=_CSV_FILES, recursiveFileLookup=recursive)
+
+
+def _list_files(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The folder's files, from Spark's listing of it, which also names files of no bytes."""
+    scan = _scan_files(spark, export_dir)
     names = sorted((path.rsplit("/", 1)[1] for path in scan.inputFiles()), key=unquote)
     if not names:
         raise FileNotFoundError(f"{export_dir} holds neither {ARCHIVE} nor CSV files")
@@ -106,11 +122,9 @@ def _list_files(scan: DataFrame, export_dir: str) -> DataFrame:
         [(number, unquote(name), name) for number, name in enumerate(names, start=1)],
         "file_id bigint, file_name string, listed_as string",
     )
-    details = spark.read.format("binaryFile").load(str(export_dir), pathGlobFilter=_CSV_FILES)
-    arrivals = details.select(F.col("_metadata.file_name").alias("listed_as"), _arrival_time())
-    return listed.join(arrivals, "listed_as", "left").select(
-        "file_id", _sheet_of("listed_as").alias("sheet"), "file_name", "loaded_at", "listed_as"
-    )
+    arrivals = scan.select(F.col("_metadata.file_name").alias("listed_as"), _arrival_time())
+    files = listed.join(arrivals, "listed_as", "left").withColumn("sheet", _sheet_of("listed_as"))
+    return stage(files.select("file_id", "sheet", "file_name", "loaded_at", "listed_as"))
 
 
 def _sheet_of(file_name: Column | str) -> Column:
@@ -118,5 +132,9 @@ def _sheet_of(file_name: Column | str) -> Column:
     return F.coalesce(*named, F.lit("unknown"))
 
 
+def _text_of_file() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text")
+
+
 def _arrival_time() -> Column:
     return F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at")

@@ -1,7 +1,7 @@
 """Keyed Parquet tables that take each load or micro-batch exactly once, without rewriting old rows.
 
 Parquet files cannot be updated. A merge therefore appends its inserted, updated and deleted rows
-as one numbered commit, and readers hide the rows that a later commit has superseded. A merge costs
+as one numbered commit, and readers hide the rows that a later commit has superseded. A merge writes
 what it changes, not what the table holds.
 """
 
@@ -13,12 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerloom.operators.joins import KeyFilter
 from ledgerloom.sources.storage import find_paths, read_note, size_of, write_note
 from ledgerloom.sources.warehouse import IncompleteTableError, Warehouse
 
 CHANGE = "change"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
+# A smaller table is shuffled in less time than it takes to prepare a filter for it.
+MIN_FILTERED_BYTES = 128 * 2**20
+
 _SNAPSHOT = "snapshot"
 
 
@@ -63,10 +67,12 @@ class MergeTable:
         """Whether this label was merged before."""
         return bool(self._commits(label=label))
 
-    def merge(self, label: str, changes: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    def merge(
+        self, label: str, changes: Callable[[DataFrame | None], DataFrame], among: KeyFilter | None = None
+    ) -> DataFrame:
         """Commit ``changes(current rows)`` unless this label was merged before; return the label's changes.
 
-        The current rows are None for the first merge.
+        The current rows are those of ``read(among)``, or None for the first merge.
         """
         if label == _SNAPSHOT or not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"{label!r} cannot label a merge")
@@ -75,7 +81,7 @@ class MergeTable:
             live = self._live_commits()
             if self._is_snapshot_due(live):
                 self.compact()
-            commit = self._commit(label, changes(self.read() if live else None))
+            commit = self._commit(label, changes(self.read(among) if live else None))
         return self._scan(commit, self._change_folders([commit])).drop("commit")
 
     def append(self, label: str, rows: DataFrame) -> DataFrame:
@@ -86,17 +92,19 @@ class MergeTable:
         """Write the current rows as one commit, from which later reads start."""
         self._commit(_SNAPSHOT, as_changes(self.read(), INSERT))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, among: KeyFilter | None = None) -> DataFrame:
+        """The current rows. ``among`` lets a large table leave out others, by a key that a row never changes."""
         live = self._live_commits()
         if not live:
             raise IncompleteTableError(f"Nothing has been merged into {self.path}")
+        if among and size_of(self.spark, self.path) < MIN_FILTERED_BYTES:
+            among = None
         folders = self._change_folders(live)
-        rows = self._scan(live[-1], [folder for folder in folders if not folder.endswith(DELETE)])
+        rows = self._scan(live[-1], [folder for folder in folders if not folder.endswith(DELETE)], among)
         # Listed apart, the superseding rows have a size of their own, and Spark broadcasts them while few.
         superseding = [folder for folder in folders if not folder.endswith(INSERT)]
         if superseding:
-            later = self._scan(live[-1], superseding)
+            later = self._scan(live[-1], superseding, among)
             same_key = [rows[name].eqNullSafe(later[name]) for name in self.key]
             rows = rows.join(later, [*same_key, later["commit"] > rows["commit"]], "left_anti")
         return rows.drop("commit", CHANGE)
@@ -133,7 +141,8 @@ class MergeTable:
         numbers = ",".join(str(commit.number) for commit in commits)
         return find_paths(self.spark, f"{self.path}/commit={{{numbers}}}/{CHANGE}=*")
 
-    def _scan(self, commit: _Commit, folders: list[str]) -> DataFrame:
+    def _scan(self, commit: _Commit, folders: list[str], among: KeyFilter | None = None) -> DataFrame:
         columns = StructType.fromJson(read_note(self.spark, f"{self._folder(commit)}/_schema.json"))
         reader = self.spark.read.schema(columns.add("commit", "integer").add(CHANGE, "string"))
-        return reader.option("basePath", self.path).parquet(*folders)
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        return among(rows) if among else rows

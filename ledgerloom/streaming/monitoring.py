@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.identifiers import has_tax_exception
 from ledgerloom.functions.text import match_key
-from ledgerloom.operators.joins import look_up, union_all
+from ledgerloom.operators.joins import KeyFilter, look_up, union_all
 from ledgerloom.plans.gold import compliance_exceptions
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import CUSTOMER, SALE
@@ -126,9 +126,9 @@ def start_unmastered_sales(
     mastered, alerts = MergeTable(warehouse, "live_mastered_at", ["customer_key"]), live_unmastered_sales(warehouse)
 
     def apply(label: str, batch: DataFrame) -> None:
-        is_sale = F.col("feed") == SALES.name
-        newly_known = mastered.merge(label, partial(_earlier_records, batch.where(~is_sale)))
-        alerts.merge(label, partial(_alert_changes, batch.where(is_sale), mastered.read(), newly_known))
+        is_sale, mentioned = F.col("feed") == SALES.name, KeyFilter(batch, "customer_key")
+        newly_known = mastered.merge(label, partial(_earlier_records, batch.where(~is_sale)), mentioned)
+        alerts.merge(label, partial(_alert_changes, batch.where(is_sale), mastered.read(mentioned), newly_known))
 
     return start_merging(stream_writer(arrivals, warehouse, "unmastered_sales", interval), apply)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.numbers import MONEY_TOTAL
 from ledgerloom.operators.duplicates import first_copies
+from ledgerloom.operators.joins import KeyFilter
 from ledgerloom.operators.reshaping import one_row_each
 from ledgerloom.plans import gold
 from ledgerloom.plans.layers import Layers
@@ -71,7 +72,7 @@ def start_sales_vs_target(
     copies, comparison = MergeTable(warehouse, "live_deciding_copies", ["key"]), live_sales_vs_target(warehouse)
 
     def apply(label: str, batch: DataFrame) -> None:
-        deciding = copies.merge(label, partial(_deciding_copies, batch))
+        deciding = copies.merge(label, partial(_deciding_copies, batch), KeyFilter(batch, "key"))
         comparison.merge(label, partial(_comparison_changes, deciding, targets))
 
     return start_merging(stream_writer(_bookings(sales), warehouse, "sales_vs_target", interval), apply)

@@ -66,8 +66,9 @@ def test_empty_archive_gives_empty_tables(spark, empty_dir, tmp_path):
     assert_landed(spark, empty_dir, tmp_path, [])
 
 
-@pytest.mark.parametrize("block_bytes", [1500, 2**27])
-def test_loose_files_land_alike_wherever_tasks_split_them(spark, tmp_path, block_bytes):
+@pytest.mark.parametrize(("whole_bytes", "block_bytes"), [(0, 1500), (100, 2**27), (2**25, 2**27)])
+def test_loose_files_land_alike_wherever_tasks_split_them(spark, tmp_path, monkeypatch, whole_bytes, block_bytes):
+    monkeypatch.setattr("ledgerloom.sources.exports.WHOLE_FILE_BYTES", whole_bytes)
     files = awkward_files()
     export_dir = write_loose_files(tmp_path / "in", files)
     with setting(spark, "spark.sql.files.maxPartitionBytes", block_bytes):

@@ -54,3 +54,10 @@ def test_csv_output_reads_back_with_a_standard_reader(data_dir, tmp_path):
 def test_impossible_choice_is_refused_with_a_message(data_dir, caplog, option, value):
     assert main(["sales_breakdown_sliced", data_dir, option, value]) == 1
     assert repr(value) in caplog.text
+
+
+def test_missing_input_and_existing_output_are_refused_with_a_message(data_dir, tmp_path, caplog):
+    assert main(["sales_trend", str(tmp_path / "nowhere")]) == 1
+    assert "nowhere" in caplog.text
+    assert main(["sales_trend", data_dir, "--output", str(tmp_path)]) == 1
+    assert "exists already" in caplog.text

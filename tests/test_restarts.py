@@ -30,6 +30,8 @@ from tests.made_up import (
     write_sheets,
 )
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 RECORDS = hostile_records(seed=1, sales=450)
 
 
@@ -43,8 +45,8 @@ def crash_after_merging_into(table):
     """Expect the job to die once it has merged into this table, before its other tables and its checkpoint."""
     merge = MergeTable.merge
 
-    def merge_and_crash(self, label, changes):
-        merged = merge(self, label, changes)
+    def merge_and_crash(self, *arguments):
+        merged = merge(self, *arguments)
         if self.name == table:
             raise OSError("made-up crash")
         return merged

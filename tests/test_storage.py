@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.merge_table import MergeTable
+from ledgerloom.operators.joins import KeyFilter
+from ledgerloom.sources.merge_table import UPDATE, MergeTable, as_changes
 from ledgerloom.sources.storage import CHECKPOINT_SETTING, read_note, stage
 from ledgerloom.sources.warehouse import IncompleteTableError, Warehouse
 
@@ -84,6 +85,21 @@ def test_small_merges_never_rewrite_a_large_table(spark, warehouse):
     assert table.read().count() == 100_002
 
 
+@pytest.mark.usefixtures("spread_out", "as_if_large")
+def test_small_batch_thins_the_table_before_any_shuffle(spark, warehouse, capsys):
+    table = MergeTable(warehouse, "merged", ["id"])
+    table.append("bulk", spark.range(1000).withColumn("value", F.lit(1)))
+    table.merge("fix", lambda rows: as_changes(rows.where("id < 500").withColumn("value", F.lit(2)), UPDATE))
+
+    batch = spark.range(499, 501)
+    touched = table.read(KeyFilter(batch, "id"))
+    touched.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.index(") BroadcastHashJoin") < plan.index(") Exchange")
+    assert sorted(touched.collect()) == [(499, 2), (500, 1)]
+    assert table.read(KeyFilter(batch, "id", max_keys=1)).count() == 1000
+
+
 def test_label_is_merged_once_and_its_changes_stay_available(spark, warehouse):
     table = MergeTable(warehouse, "merged", ["key"])
     table.merge("one", changes(spark, ("a", 1, "insert")))
