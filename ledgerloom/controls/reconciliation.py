@@ -12,6 +12,7 @@ from ledgerloom.functions.numbers import MONEY_TOTAL, looks_negative, ratio
 from ledgerloom.operators.joins import label_rows, look_up, union_all
 from ledgerloom.operators.reshaping import one_row_each
 from ledgerloom.plans.layers import Layers
+from ledgerloom.plans.reps import listings_per_rep
 from ledgerloom.plans.silver import SALE, is_valid
 from ledgerloom.sources.sheets import CUSTOMERS, PRICING, SALES, TARGET_MONTHS, TARGET_PERIODS, TARGETS
 
@@ -99,11 +100,6 @@ def net_sales_to_actuals_bridge(spark: SparkSession, data_dir: str) -> DataFrame
         F.count("*").alias("transactions"), F.sum("net_amount").alias("amount")
     )
     resolved = layers.rep_names.where("is_matched").select("sales_rep", F.upper("sales_rep_clean").alias("rep_key"))
-    listings = (
-        layers.silver_targets.where(F.col("sales_rep").isNotNull())
-        .groupBy(F.upper("sales_rep").alias("rep_key"))
-        .agg(F.count("*").alias("listings"))
-    )
     outcome = (
         F.when(F.col("month").isNull(), "undated")
         .when(~month_label("month").isin(*TARGET_PERIODS), "outside_target_months")
@@ -116,7 +112,7 @@ def net_sales_to_actuals_bridge(spark: SparkSession, data_dir: str) -> DataFrame
         *(F.lit("counted_again"), F.when(F.col("outcome") == "matched", F.col("listings") - 1)),
     )
     lines = (
-        look_up(monthly, look_up(resolved, listings, "rep_key"), "sales_rep")
+        look_up(monthly, look_up(resolved, listings_per_rep(layers.silver_targets), "rep_key"), "sales_rep")
         .withColumn("outcome", outcome)
         .select("transactions", "amount", F.explode(times_per_line).alias("line_name", "times"))
     )

@@ -9,16 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.aggregates import or_unknown, or_zero, total
-from ledgerloom.functions.fiscal import calendar_labels, month_start
+from ledgerloom.functions.fiscal import calendar_labels, month_label, month_start
 from ledgerloom.functions.identifiers import has_tax_exception
 from ledgerloom.functions.numbers import ratio
-from ledgerloom.operators.joins import union_all
+from ledgerloom.operators.joins import look_up, union_all
 from ledgerloom.operators.reshaping import roll_up
-from ledgerloom.plans import gold
 from ledgerloom.plans.layers import Layers
-from ledgerloom.plans.reps import resolve_rep_names
+from ledgerloom.plans.reps import listings_per_rep, with_roster_names
 from ledgerloom.plans.silver import SALE
-from ledgerloom.sources.storage import stage
+from ledgerloom.sources.sheets import TARGET_PERIODS
 
 PERIOD_LEVELS = ("fiscal_year", "fiscal_quarter", "month_year")
 
@@ -45,35 +44,41 @@ def _is_sales_exception() -> Column:
     return F.col("source_type") == SALE.source_type
 
 
-def _sales_and_comparison(layers: Layers) -> tuple[DataFrame, DataFrame]:
-    """The facts summed per rep and month, and the sales-versus-target table.
+def _side_by_side(*single_rows: DataFrame) -> DataFrame:
+    stacked = union_all(single_rows)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
-    Where that table is not stored, it is derived from these sums, so the sales are de-duplicated only once.
-    """
-    sums = layers.sale_facts.groupBy("sales_rep", month_start("txn_date").alias("txn_date")).agg(
-        *sales_measures(), _flagged_facts()
+
+def _totals_from_comparison(layers: Layers) -> DataFrame:
+    """The totals of sales and of targets, as one row, where the sales-versus-target table is stored."""
+    compared = (total("target_amount").alias("total_target"), total("actual_amount").alias("total_actual"))
+    sold = layers.sale_facts.agg(*sales_measures(), _flagged_facts())
+    return _side_by_side(sold, layers.gold_sales_vs_target.agg(*compared))
+
+
+def _totals_in_one_pass(layers: Layers) -> DataFrame:
+    """The same totals without that table, whose derivation would de-duplicate the sales a second time."""
+    in_target_months = F.when(month_label("txn_date").isin(*TARGET_PERIODS), F.col("net_amount"))
+    spellings = layers.sale_facts.groupBy("sales_rep").agg(
+        *sales_measures(), _flagged_facts(), total(in_target_months).alias("actual")
+    )
+    reps = with_roster_names(spellings, layers.silver_targets).withColumn("rep_key", F.upper("sales_rep_clean"))
+    sold = look_up(reps, listings_per_rep(layers.silver_targets), "rep_key").agg(
+        *(measure.alias(name) for name, measure in _summed_again().items()),
+        total(F.col("actual") * F.col("listings")).alias("credited"),
     )
-    if "gold_sales_vs_target" in layers.stored:
-        return sums, layers.gold_sales_vs_target
-    sums = stage(sums)
-    rep_names = resolve_rep_names(sums, layers.silver_targets)
-    actuals = gold.actuals_by_month(sums.withColumnRenamed("total_net_sales", "net_amount"), rep_names)
-    return sums, gold.with_actuals(layers.gold_targets_long, actuals)
+    planned = layers.gold_targets_long.agg(total("target_amount").alias("total_target"), F.count("*").alias("months"))
+    total_actual = F.when(F.col("months") > 0, or_zero("credited"))
+    return _side_by_side(sold, planned).withColumn("total_actual", total_actual)
 
 
 def dashboard_measures(layers: Layers) -> DataFrame:
     """All measures as one row. The three reporting tables are summed apart, so none multiplies another."""
-    sums, comparison = _sales_and_comparison(layers)
-    parts = union_all(
-        [
-            sums.agg(*(measure.alias(name) for name, measure in _summed_again().items())),
-            comparison.agg(total("target_amount").alias("total_target"), total("actual_amount").alias("total_actual")),
-            layers.gold_compliance_exceptions.agg(
-                F.count_if(_is_sales_exception()).alias("sales_exceptions"), F.count("*").alias("total_exceptions")
-            ),
-        ]
+    exceptions = layers.gold_compliance_exceptions.agg(
+        F.count_if(_is_sales_exception()).alias("sales_exceptions"), F.count("*").alias("total_exceptions")
     )
-    return parts.agg(*(F.max(name).alias(name) for name in parts.columns)).select(
+    totals = _totals_from_comparison if "gold_sales_vs_target" in layers.stored else _totals_in_one_pass
+    return _side_by_side(totals(layers), exceptions).select(
         "total_net_sales",
         "total_transactions",
         "total_target",

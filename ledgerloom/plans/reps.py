@@ -14,7 +14,19 @@ def _last_word(name: str) -> Column:
 
 
 def resolve_rep_names(sales: DataFrame, targets: DataFrame) -> DataFrame:
-    """One row per spelling in ``sales``: ``sales_rep``, ``sales_rep_clean``, ``is_matched``, ``sale_rows``.
+    """One row per spelling in ``sales``: ``sales_rep``, ``sales_rep_clean``, ``is_matched``, ``sale_rows``."""
+    spellings = sales.where(F.col("sales_rep").isNotNull()).groupBy("sales_rep").agg(F.count("*").alias("sale_rows"))
+    return with_roster_names(spellings, targets)
+
+
+def listings_per_rep(targets: DataFrame) -> DataFrame:
+    """Per ``rep_key``, the upper-cased name: the number of ``listings``, each of which is credited the rep's sales."""
+    named = targets.where(F.col("sales_rep").isNotNull())
+    return named.groupBy(F.upper("sales_rep").alias("rep_key")).agg(F.count("*").alias("listings"))
+
+
+def with_roster_names(spellings: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add ``sales_rep_clean`` and ``is_matched`` to rows that each have another ``sales_rep``.
 
     A spelling belongs to the first listed rep whose surname it ends with, ignoring case, and else
     stands for itself. Instead of trying every surname on every spelling, the few endings of a
@@ -26,7 +38,6 @@ def resolve_rep_names(sales: DataFrame, targets: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("row_id", "sales_rep")).alias("listing"))
         .withColumn("ending", F.right("surname", F.lit(_ENDING_LENGTH)))
     )
-    spellings = sales.where(F.col("sales_rep").isNotNull()).groupBy("sales_rep").agg(F.count("*").alias("sale_rows"))
     endings = (
         spellings.withColumn("word", _last_word("sales_rep"))
         .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.length("word"), F.lit(_ENDING_LENGTH)))))
@@ -34,12 +45,12 @@ def resolve_rep_names(sales: DataFrame, targets: DataFrame) -> DataFrame:
     )
     return (
         look_up(endings, roster, "ending")
-        .groupBy("sales_rep", "sale_rows")
+        .groupBy(spellings.columns)
         .agg(F.min(F.when(F.endswith("word", "surname"), F.col("listing"))).alias("listing"))
         .select(
             "sales_rep",
             F.coalesce("listing.sales_rep", "sales_rep").alias("sales_rep_clean"),
             F.col("listing").isNotNull().alias("is_matched"),
-            "sale_rows",
+            *spellings.drop("sales_rep").columns,
         )
     )
