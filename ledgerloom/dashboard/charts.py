@@ -62,7 +62,7 @@ def sales_breakdown_sliced(
     facts = layers.gold_fact_sales if dimension in CUSTOMER_DETAILS else layers.sale_facts
     members = stage(breakdown(Slicers(fiscal_year, fiscal_quarter, status).apply(facts), dimension).drop("dimension"))
     share = ratio("total_net_sales", members.agg(F.sum("total_net_sales")).scalar())
-    return rank_descending(members.withColumn("share", share), [], "total_net_sales", "sales_rank")
+    return rank_descending(members.withColumn("share", share), [], "total_net_sales", "sales_rank").sort("sales_rank")
 
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,10 @@ def test_empty_value_clears_a_slicer(spark, data_dir, tmp_path):
     assert view.collect() == [("South", 300, 1, 0.75, 1), ("North", 100, 1, 0.25, 2)]
 
 
-def test_result_is_printed_without_an_output_folder(data_dir, capsys):
-    assert main(["sales_trend", data_dir]) == 0
-    assert "May-24" in capsys.readouterr().out
+def test_view_is_printed_in_rank_order_without_an_output_folder(data_dir, capsys):
+    assert main(["sales_breakdown_sliced", data_dir, "--dimension", "region", "--status", ""]) == 0
+    printed = capsys.readouterr().out
+    assert printed.index("South") < printed.index("North")
 
 
 def test_csv_output_reads_back_with_a_standard_reader(data_dir, tmp_path):

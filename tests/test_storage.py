@@ -1,6 +1,7 @@
 """Work folders, replaced tables and merged tables."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import KeyFilter
 from ledgerloom.sources.merge_table import UPDATE, MergeTable, as_changes
-from ledgerloom.sources.storage import CHECKPOINT_SETTING, read_note, stage
+from ledgerloom.sources.storage import CHECKPOINT_SETTING, read_note, stage, work_folder
 from ledgerloom.sources.warehouse import IncompleteTableError, Warehouse
 
 
@@ -31,6 +32,12 @@ def test_staged_rows_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        work_folder(SimpleNamespace(sparkContext=context, conf={}), "stage")
+
+
 def test_note_cut_short_counts_as_absent(spark, tmp_path):
     (tmp_path / "note.json").write_text('{"run": ')
     assert read_note(spark, str(tmp_path / "note.json")) is None
