@@ -65,7 +65,7 @@ def slice_crowded_keys(keyed: DataFrame, position: str, min_slice_rows: int) ->
     key_hash = F.xxhash64("_key")
     crowded, cuts = (
         keyed.select(key_hash.alias("key_hash"), position)
-        .sample(min(1.0, _SAMPLED_PER_SLICE / slice_rows), seed=0)
+        .sample(fraction=min(1.0, _SAMPLED_PER_SLICE / slice_rows), seed=0)
         .withColumn("copies", F.count("*").over(Window.partitionBy("key_hash")))
         .where(F.col("copies") > min(slice_rows, _SAMPLED_PER_SLICE))
         .agg(F.collect_set("key_hash"), F.percentile_approx(position, _even_shares(slices), 10 * slices))

@@ -12,7 +12,6 @@ from ledgerloom.operators.joins import KeyFilter, look_up, union_all
 from ledgerloom.plans.gold import compliance_exceptions
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import CUSTOMER, SALE
-from ledgerloom.session import setting
 from ledgerloom.sources.merge_table import DELETE, INSERT, UPDATE, MergeTable, as_changes, update_if
 from ledgerloom.sources.sheets import CUSTOMERS, SALES
 from ledgerloom.sources.warehouse import Warehouse
@@ -23,9 +22,6 @@ WINDOW_DAYS = 7
 LATE_AFTER_DAYS = 7
 GRACE_DAYS = 7
 
-# The window counts are one row per day and region, summed within each task before the shuffle.
-_WINDOW_STATE_PARTITIONS = 2
-
 
 def start_compliance_exceptions(
     sales: DataFrame, customers: DataFrame, warehouse: Warehouse, interval: str | None = None
@@ -49,7 +45,10 @@ def live_load_quality(warehouse: Warehouse) -> MergeTable:
 
 
 def start_load_quality(sales: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Count rows and faults per region in week-long windows of arrival time, one starting every midnight."""
+    """Count rows and faults per region in week-long windows of arrival time, one starting every midnight.
+
+    The state is one row per day and region, so this query is best run in a session with few shuffle partitions.
+    """
     counts = (
         SALE.clean(sales, "loaded_at")
         .groupBy(F.window("loaded_at", f"{WINDOW_DAYS} days", "1 day"), F.col("region_clean").alias("region"))
@@ -69,10 +68,9 @@ def start_load_quality(sales: DataFrame, warehouse: Warehouse, interval: str | N
         if table.has_merged(label):
             # A retried batch must still be consumed, or its state would not be committed.
             changed.write.format("noop").mode("append").save()
-        table.merge(label, lambda _: as_changes(changed, UPDATE))
+        table.merge(label, lambda _: as_changes(changed.repartition(1), UPDATE))
 
-    with setting(sales.sparkSession, "spark.sql.shuffle.partitions", _WINDOW_STATE_PARTITIONS):
-        return start_merging(writer, apply)
+    return start_merging(writer, apply)
 
 
 def stream_load_quality(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

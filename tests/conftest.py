@@ -7,8 +7,9 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerloom.session import build_session, setting
+from ledgerloom.session import build_session
 from tests.made_up import hostile_records, write_exports, write_sheets
+from tests.settings import setting
 
 # Under these settings a few hundred rows are planned the way a cluster plans terabytes.
 CLUSTER_LIKE = {

@@ -5,12 +5,12 @@ import random
 import pytest
 
 from ledgerloom.plans import bronze
-from ledgerloom.session import setting
 from ledgerloom.sources.csv_files import join_lines
 from ledgerloom.sources.sheets import CUSTOMERS, PRICING, SALES, SHEETS
 from ledgerloom.sources.warehouse import Warehouse
 from tests.comparing import archived_files, assert_same_rows, data_records, landed_rows
 from tests.made_up import as_csv, write_exports, write_loose_files
+from tests.settings import setting
 
 WIDTHS = {sheet.name: len(sheet.fields) for sheet in SHEETS}
 HEADER = ",".join(PRICING.fields)

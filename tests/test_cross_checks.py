@@ -21,9 +21,10 @@ def comparisons(request, spark, sample_dir, hostile_dir, empty_dir) -> Iterator[
         assert_matches_sql(JOBS[job](spark, folders[data]), job, folders[data])
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=6)
+    settings, pool = spark.conf.getAll, ThreadPoolExecutor(max_workers=6)
     yield {(case["job"], case["data"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
+    assert spark.conf.getAll == settings, "a job has changed the settings of its caller's session"
 
 
 @pytest.mark.parametrize("job", STATED_JOBS)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import dates, fiscal, labels, numbers, text
 from ledgerloom.functions.identifiers import GST_SHAPE, PAN_SHAPE, format_flag
-from ledgerloom.session import setting
 from tests.made_up import NO_BREAK_SPACE
+from tests.settings import setting
 
 RULES = {
     "trimmed": (text.trimmed, {" a b ": "a b", "  ": None, "\ta": "\ta", f"a{NO_BREAK_SPACE} ": f"a{NO_BREAK_SPACE}"}),

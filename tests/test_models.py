@@ -119,7 +119,7 @@ def test_sales_whose_customer_id_is_hidden_find_their_customer_again(spark, samp
     linked = layers.valid_sales.select("row_id", customer_key()).join(
         layers.valid_customers.select(customer_key()), "customer_key", "left_semi"
     )
-    hidden = dict(linked.select("row_id", "customer_key").sample(0.2, seed=0).collect())
+    hidden = dict(linked.select("row_id", "customer_key").sample(fraction=0.2, seed=0).collect())
     blanked = [record | {"customer_id": None} if record["row_id"] in hidden else record for record in sales]
 
     results = customer_match_model(spark, write_sheets(tmp_path, sales=blanked, customers=customers)).collect()

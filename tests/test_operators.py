@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.duplicates import first_copies, number_copies, slice_crowded_keys
 from ledgerloom.operators.joins import look_up
 from ledgerloom.operators.ordered import SlicedGroups, exact_median, rank_descending
-from ledgerloom.session import setting
+from tests.settings import setting
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -33,7 +33,9 @@ def groups():
 def rows(spark, groups):
     records = [(key, *member) for key, members in groups.items() for member in members]
     random.Random(1).shuffle(records)
-    return spark.createDataFrame(records, "key string, position bigint, amount decimal(18,2)").checkpoint()
+    # What a seeded sample draws depends on the partitions, so their number must not follow the machine's cores.
+    in_parts = spark.sparkContext.parallelize(records, 8)
+    return spark.createDataFrame(in_parts, "key string, position bigint, amount decimal(18,2)").checkpoint()
 
 
 def filled_key():
