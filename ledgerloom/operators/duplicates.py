@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.aggregates import or_zero
+from ledgerloom.session import shuffle_partitions
 
 # A key with fewer copies than this is never worth splitting.
 MIN_SLICE_ROWS = 10_000
@@ -55,8 +56,7 @@ def number_copies(
 def slice_crowded_keys(keyed: DataFrame, position: str, min_slice_rows: int) -> DataFrame | None:
     """Add ``_slice``, rising with the position on crowded keys and -1 on others. None if no key is crowded."""
     row_count = keyed.count()
-    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = max(min_slice_rows, row_count // (2 * partitions))
+    slice_rows = max(min_slice_rows, row_count // (2 * shuffle_partitions(keyed.sparkSession)))
     if row_count <= slice_rows:
         return None
 

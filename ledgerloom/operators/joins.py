@@ -3,12 +3,17 @@
 from collections.abc import Iterable, Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.session import shuffle_partitions
+
 # Up to this many rows of one or two numbers are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_KEYS = 4_000_000
 
+_MIN_CROWDED_SHARE = 0.001
+_SALTS_PER_PARTITION = 4
+
 
 def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join rows that may crowd on one key to a table with about one row per key. Null matches null.
@@ -24,25 +29,43 @@ def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def crowded_keys(rows: DataFrame, key: Column | str) -> list[int]:
+    """The hashes of at most 1,000 keys, among them all that fill a shuffle partition and hold 0.1% of the rows."""
+    share = max(1 / shuffle_partitions(rows.sparkSession), _MIN_CROWDED_SHARE)
+    return rows.select(F.xxhash64(key).alias("key_hash")).freqItems(["key_hash"], share).first()[0]
+
+
+def salted_look_up(rows: DataFrame, table: DataFrame, key: str, crowded: Sequence[int], spread_by: str) -> DataFrame:
+    """Like :func:`look_up`, but the rows of :func:`crowded_keys` are spread over all tasks by another column."""
+    salts = F.when(F.xxhash64(key).isin(crowded), _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts.otherwise(1)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts.otherwise(1) - 1)))
+    return look_up(salted, copies, key, "_salt").drop("_salt")
+
+
 class KeyFilter:
     """Thins a large table to about the rows whose key occurs in a batch, so that only these are shuffled.
 
-    The hashes of the batch's keys are broadcast. If the batch is too large for that, all rows pass.
+    The hashes of the batch's keys are broadcast, unless the batch is too large for that. If the key
+    is a column's name, its range also reaches the scan, which skips the row groups outside it.
     Either way no matching row is lost, and the join that follows decides exactly.
     """
 
     def __init__(self, batch: DataFrame, key: Column | str, max_keys: int = MAX_BROADCAST_KEYS) -> None:
-        self.batch, self.key_hash, self.max_keys = batch, F.xxhash64(key), max_keys
+        self.batch, self.key, self.max_keys = batch, key, max_keys
 
     @cached_property
-    def _is_small(self) -> bool:
-        return self.batch.count() <= self.max_keys
+    def _extent(self) -> Row:
+        return self.batch.agg(F.count("*"), F.count(self.key), F.min(self.key), F.max(self.key)).first()
 
     def __call__(self, table: DataFrame) -> DataFrame:
-        if not self._is_small:
+        rows, keyed_rows, lowest, highest = self._extent
+        if isinstance(self.key, str) and keyed_rows == rows:
+            table = table.where(F.col(self.key).between(lowest, highest))
+        if rows > self.max_keys:
             return table
-        hashes = F.broadcast(self.batch.select(self.key_hash.alias("_key_hash")))
-        return table.join(hashes, self.key_hash == F.col("_key_hash"), "left_semi")
+        hashes = F.broadcast(self.batch.select(F.xxhash64(self.key).alias("_key_hash")))
+        return table.join(hashes, F.xxhash64(self.key) == F.col("_key_hash"), "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

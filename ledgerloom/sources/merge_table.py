@@ -89,8 +89,8 @@ class MergeTable:
         return self.merge(label, lambda _: as_changes(rows, INSERT))
 
     def compact(self) -> None:
-        """Write the current rows as one commit, from which later reads start."""
-        self._commit(_SNAPSHOT, as_changes(self.read(), INSERT))
+        """Write the current rows as one commit, from which later reads start. Each file gets a range of keys."""
+        self._commit(_SNAPSHOT, as_changes(self.read().repartitionByRange(*self.key), INSERT))
 
     def read(self, among: KeyFilter | None = None) -> DataFrame:
         """The current rows. ``among`` lets a large table leave out others, by a key that a row never changes."""
@@ -129,7 +129,8 @@ class MergeTable:
         last = max(self._live_commits(), default=_Commit(0, 0, ""))
         commit = _Commit(last.number + 1 if label == _SNAPSHOT else last.snapshot, last.number + 1, label)
         folder = self._folder(commit)
-        changes.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(CHANGE).parquet(folder)
+        writer = changes.sortWithinPartitions(CHANGE, *self.key).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").partitionBy(CHANGE).parquet(folder)
         write_note(self.spark, f"{folder}/_schema.json", changes.drop(CHANGE).schema.jsonValue())
         write_note(self.spark, f"{self.path}/_commits/{commit.snapshot}~{commit.number}~{label}.json", {})
         return commit

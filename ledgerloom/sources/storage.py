@@ -6,6 +6,10 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_staged_folders: ContextVar[list[str] | None] = ContextVar("staged_folders", default=None)
+
+
+@cache
+def _temporary_folder() -> str:
+    own = tempfile.mkdtemp(prefix="ledgerloom-")
+    atexit.register(shutil.rmtree, own, ignore_errors=True)
+    return f"file:{own}"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -22,12 +34,9 @@ def _shared_folder(spark: SparkSession) -> str:
         named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if named:
             return named.rstrip("/")
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        own = tempfile.mkdtemp(prefix="ledgerloom-")
-        atexit.register(shutil.rmtree, own, ignore_errors=True)
-        context.setCheckpointDir(own)
-        return context.getCheckpointDir()
+        return _temporary_folder()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -42,6 +51,8 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     the result's true size, and lets each later reader prune columns.
     """
     path = work_folder(rows.sparkSession, "stage")
+    if (folders := _staged_folders.get()) is not None:
+        folders.append(path)
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -52,6 +63,28 @@ def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return staged, staged.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete what is staged within the block when it ends, so that a job of many batches needs bounded space."""
+    folders: list[str] = []
+    outer = _staged_folders.set(folders)
+    try:
+        yield
+    finally:
+        _staged_folders.reset(outer)
+        for folder in folders:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan, empty ones too. The list stays in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -90,6 +123,8 @@ def size_of(spark: SparkSession, path: str) -> int:
 def fingerprint(spark: SparkSession, path: str) -> str:
     """The number, size and modification time of what lies at a path, to notice that it has changed."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
     content = file_system.getContentSummary(location)
     modified = file_system.getFileStatus(location).getModificationTime()
     return f"{content.getFileCount()}:{content.getLength()}:{modified}"

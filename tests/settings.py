@@ -14,4 +14,7 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -104,7 +104,8 @@ def test_small_batch_thins_the_table_before_any_shuffle(spark, warehouse, capsys
     plan = capsys.readouterr().out
     assert plan.index(") BroadcastHashJoin") < plan.index(") Exchange")
     assert sorted(touched.collect()) == [(499, 2), (500, 1)]
-    assert table.read(KeyFilter(batch, "id", max_keys=1)).count() == 1000
+    assert table.read(KeyFilter(batch, F.col("id"), max_keys=1)).count() == 1000
+    assert table.read(KeyFilter(spark.range(10, 21, 5), "id", max_keys=1)).count() == 11
 
 
 def test_label_is_merged_once_and_its_changes_stay_available(spark, warehouse):
