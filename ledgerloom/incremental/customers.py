@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.controls.checks import require_equal
-from ledgerloom.operators.joins import KeyFilter, look_up
+from ledgerloom.operators.joins import KeyFilter, look_up, union_all
 from ledgerloom.plans.gold import CUSTOMER_DETAILS, fact_sales
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import CUSTOMER, customer_key
 from ledgerloom.session import run_together
-from ledgerloom.sources.loads import arrived_before, pending_loads
-from ledgerloom.sources.merge_table import UPDATE, MergeTable, as_changes, update_if
-from ledgerloom.sources.sheets import CUSTOMERS
+from ledgerloom.sources.loads import LoadRegister, arrived_before, content_label
+from ledgerloom.sources.merge_table import DELETE, INSERT, UPDATE, MergeTable, as_changes, update_if
+from ledgerloom.sources.sheets import CUSTOMERS, SALES
 from ledgerloom.sources.storage import stage
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -66,20 +66,22 @@ def _upserts(usable: DataFrame, stored: DataFrame | None) -> DataFrame:
 def customer_master_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the customer master year by year into a table of each customer's latest record.
 
-    The last load is offered twice, as a scheduler's retry would, and the second time changes nothing.
+    A rerun takes just the rows that the table lacks, whenever those arrived. The last load is
+    offered twice, as a scheduler's retry would, and the second time changes nothing.
     """
-    raw, customers = Layers.open(spark, data_dir).raw(CUSTOMERS), CurrentCustomers(Warehouse(spark, warehouse_dir))
-    loads = pending_loads(raw, customers.table.labels(), "year")
+    raw, warehouse = Layers.open(spark, data_dir).raw(CUSTOMERS), Warehouse(spark, warehouse_dir)
+    customers = CurrentCustomers(warehouse)
+    loads = LoadRegister(warehouse, customers.table.name).pending(raw, customers.quarantine.labels(), "year")
     for load in [*loads, loads[-1]]:
-        customers.apply(load.label, load.rows_of(raw))
+        customers.apply(*load)
     return customers.table.read()
 
 
 def backfill_customer_details(facts: MergeTable, label: str, master: DataFrame, late: DataFrame) -> None:
     """Correct the stored facts of the customers in ``late``, the newly arrived part of the cleaned ``master``.
 
-    Only facts whose details really change are written, with ``was_backfilled`` set. A late record
-    can also take details away: it may be a customer's first, and incomplete.
+    Only facts whose details really change are written. A late record can also take details away:
+    it may be a customer's first, and incomplete.
     """
     touched = late.select(CUSTOMER.key().alias("customer_key")).distinct()
     valid = CUSTOMER.valid(master).select(customer_key(), *CUSTOMER_DETAILS)
@@ -91,7 +93,6 @@ def backfill_customer_details(facts: MergeTable, label: str, master: DataFrame,
             look_up(stored.withColumn("customer_key", customer_key()), current, "customer_key", how="inner")
             .where(F.struct(*CUSTOMER_DETAILS) != F.col("current"))
             .withColumns({name: F.col("current")[name] for name in CUSTOMER_DETAILS})
-            .withColumn("was_backfilled", F.lit(True))
         )
         return as_changes(corrected.select(*stored.columns), UPDATE)
 
@@ -101,14 +102,29 @@ def backfill_customer_details(facts: MergeTable, label: str, master: DataFrame,
     require_equal("fact rows before and after the backfill", *counts)
 
 
+def _fact_changes(first_facts: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The facts that are new, or differ from what was first stored; and the end of those no longer valid."""
+    if stored is None:
+        return as_changes(first_facts, INSERT)
+    as_first_stored = stored.withColumns({name: F.col("first_details")[name] for name in CUSTOMER_DETAILS})
+    withdrawn = stored.select("transaction_id").join(first_facts, "transaction_id", "left_anti")
+    return union_all([as_changes(first_facts.subtract(as_first_stored), UPDATE), as_changes(withdrawn, DELETE)])
+
+
 def fact_late_customer_backfill(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, late_from: str = "2024-10-01"
 ) -> DataFrame:
-    """Store the facts with the master as it stood before ``late_from``, then merge the later records into them."""
-    layers = Layers.open(spark, data_dir)
-    master, is_early = layers.customers_with("loaded_at"), arrived_before(late_from)
+    """Store the facts with the master as it stood before ``late_from``, then merge the later records into them.
+
+    Both steps are labelled by the rows they rest on, so a rerun repeats a step only if rows were added.
+    """
+    layers, details = Layers.open(spark, data_dir), F.struct(*CUSTOMER_DETAILS)
+    master = layers.customers_with("loaded_at")
+    early, late = master.where(arrived_before(late_from)), master.where(~arrived_before(late_from))
+    labels = run_together(spark, [partial(content_label, rows) for rows in (layers.raw(SALES), early, late)])
+
     facts = MergeTable(Warehouse(spark, warehouse_dir), "backfilled_facts", ["transaction_id"])
-    first_facts = fact_sales(layers.valid_sales, CUSTOMER.valid(master.where(is_early)))
-    facts.append("first_facts", first_facts.withColumn("was_backfilled", F.lit(False)))
-    backfill_customer_details(facts, f"master_from_{late_from}", master, master.where(~is_early))
-    return facts.read()
+    first_facts = fact_sales(layers.valid_sales, CUSTOMER.valid(early)).withColumn("first_details", details)
+    facts.merge("_".join(["facts", *labels[:2]]), partial(_fact_changes, first_facts))
+    backfill_customer_details(facts, "_".join(["details", *labels]), master, late)
+    return facts.read().withColumn("was_backfilled", details != F.col("first_details")).drop("first_details")

@@ -10,10 +10,10 @@ from ledgerloom.operators.duplicates import number_copies
 from ledgerloom.operators.joins import MAX_BROADCAST_KEYS, KeyFilter, look_up, union_all
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import SALE
-from ledgerloom.sources.loads import pending_loads
+from ledgerloom.sources.loads import LoadRegister
 from ledgerloom.sources.merge_table import INSERT, UPDATE, MergeTable, as_changes
 from ledgerloom.sources.sheets import SALES
-from ledgerloom.sources.storage import stage, stage_and_measure
+from ledgerloom.sources.storage import stage, stage_and_measure, temporary_stages
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -82,11 +82,13 @@ def silver_sales_incremental(
 ) -> DataFrame:
     """Merge the sales into the stored clean and reject tables: the history first, then quarter by quarter.
 
-    The tables record their loads, so a rerun continues with the next one. The last load is offered
-    twice, as a scheduler's retry would, and the second time changes nothing.
+    The tables record their loads, so a rerun takes just the rows that they lack, whenever those
+    arrived. The last load is offered twice, as a scheduler's retry would, and then changes nothing.
     """
-    raw, tables = Layers.open(spark, data_dir).raw(SALES), MergedSales(Warehouse(spark, warehouse_dir))
-    loads = pending_loads(raw, tables.clean.labels(), "quarter", history_until)
+    raw, warehouse = Layers.open(spark, data_dir).raw(SALES), Warehouse(spark, warehouse_dir)
+    tables = MergedSales(warehouse)
+    loads = LoadRegister(warehouse, tables.clean.name).pending(raw, tables.rejects.labels(), "quarter", history_until)
     for load in [*loads, loads[-1]]:
-        tables.apply(load.label, load.rows_of(raw))
+        with temporary_stages(spark):
+            tables.apply(*load)
     return tables.clean.read()

@@ -24,9 +24,6 @@ FILES = "bronze_files"
 
 _QUARANTINE_COLUMNS = ("file_id", "sheet", "record_no", "record_text", "fields_found", "fields_expected")
 
-# A row id has this many bits for the position in the file: 68 billion records in each of 134 million files.
-_RECORD_BITS = 36
-
 
 def bronze_table(sheet: Sheet) -> str:
     """The name of a sheet's bronze table."""
@@ -34,9 +31,9 @@ def bronze_table(sheet: Sheet) -> str:
 
 
 def with_field_counts(records: DataFrame) -> DataFrame:
-    """Add ``fields_found``, null on a fragment, and ``fields_expected``, null for an unknown sheet."""
+    """Add ``fields_found``, and ``fields_expected``, null for an unknown sheet."""
     widths = F.create_map(*(F.lit(part) for sheet in SHEETS for part in (sheet.name, len(sheet.fields))))
-    found = F.when(~F.col("is_fragment"), field_count("record_text"))
+    found = field_count("record_text")
     return records.withColumns({"fields_found": found, "fields_expected": F.try_element_at(widths, "sheet")})
 
 
@@ -57,10 +54,10 @@ def bronze_rows(records: DataFrame, sheets: Sequence[Sheet] = SHEETS) -> dict[st
 
 def land_workbook(exports: Exports, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the four bronze tables, the quarantine and the register of files; return them by name."""
-    preparations = [partial(bronze_rows, exports.records), partial(_register_files, exports.files, warehouse)]
-    tables, files = run_together(warehouse.spark, preparations)
+    tables = bronze_rows(exports.records)
     written = run_together(warehouse.spark, [partial(warehouse.write, table, rows) for table, rows in tables.items()])
-    return dict(zip(tables, written)) | {FILES: files}
+    stored = dict(zip(tables, written))
+    return stored | {FILES: warehouse.write(FILES, _file_register(exports.files, stored))}
 
 
 def land_sheet(export_dir: str, sheet: Sheet, warehouse: Warehouse) -> DataFrame:
@@ -72,18 +69,19 @@ def land_sheet(export_dir: str, sheet: Sheet, warehouse: Warehouse) -> DataFrame
     return run_together(warehouse.spark, [write_landed, write_quarantine])[0]
 
 
-def _register_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    numbered = SlicedGroups.of(files, [], ["file_id"]).with_running_sums(file_no=F.lit(1)).rows
-    return warehouse.write(FILES, numbered.select(*files.columns, "file_no"))
+def _file_register(files: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Each file with its ``records``, as ``landed`` and ``quarantined``, and the ``earlier_records`` of lower ids."""
+    counted = files.join(records_per_file(tables), "file_id", "left").fillna(0, ["landed", "quarantined"])
+    counted = counted.withColumn("records", F.col("landed") + F.col("quarantined"))
+    summed = SlicedGroups.of(counted, [], ["file_id"]).with_running_sums(up_to=F.col("records")).rows
+    return summed.select(*counted.columns, (F.col("up_to") - F.col("records")).alias("earlier_records"))
 
 
 def read_bronze_sheet(warehouse: Warehouse, sheet: Sheet) -> DataFrame:
-    """A bronze table in the form of a landed sheet: ``row_id`` follows the file id, then the position in the file."""
-    files = warehouse.read(FILES).select("file_id", "file_no", "loaded_at")
+    """A bronze table in the form of a landed sheet: ``row_id`` counts all records by file id, then position."""
+    files = warehouse.read(FILES).select("file_id", "earlier_records", "loaded_at")
     rows = look_up(warehouse.read(bronze_table(sheet)), files, "file_id")
-    return rows.withColumn("row_id", F.shiftleft("file_no", _RECORD_BITS) + F.col("record_no")).select(
-        *sheet.schema.names
-    )
+    return rows.withColumn("row_id", F.col("earlier_records") + F.col("record_no")).select(*sheet.schema.names)
 
 
 def records_per_file(tables: dict[str, DataFrame]) -> DataFrame:
@@ -98,9 +96,7 @@ def records_per_file(tables: dict[str, DataFrame]) -> DataFrame:
 def bronze_workbook_load(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the exports of all four sheets, and account for every record of every file."""
     tables = land_workbook(read_exports(spark, export_dir), Warehouse(spark, warehouse_dir))
-    counted = tables[FILES].join(records_per_file(tables), "file_id", "left").fillna(0, ["landed", "quarantined"])
-    records = F.col("landed") + F.col("quarantined")
-    return counted.select("file_id", "sheet", records.alias("records"), "landed", "quarantined")
+    return tables[FILES].select("file_id", "sheet", "records", "landed", "quarantined")
 
 
 def bronze_sales_load(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:

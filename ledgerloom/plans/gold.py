@@ -8,6 +8,7 @@ from ledgerloom.functions.fiscal import calendar_labels, month_label, month_star
 from ledgerloom.functions.identifiers import exception_reason, has_tax_exception
 from ledgerloom.functions.numbers import rounded_percentage
 from ledgerloom.operators.joins import look_up
+from ledgerloom.plans.reps import with_roster_names
 from ledgerloom.plans.silver import CUSTOMER, SALE, RecordRules, customer_key
 from ledgerloom.sources.sheets import TARGET_MONTHS, TARGET_PERIODS
 
@@ -40,7 +41,7 @@ def fact_sales(valid_sales: DataFrame, valid_customers: DataFrame, *extra: str)
     return with_customer_details(as_facts(valid_sales), valid_customers).select(*FACT_COLUMNS, *extra)
 
 
-def actuals_by_month(facts: DataFrame, rep_names: DataFrame) -> DataFrame:
+def actuals_by_month(facts: DataFrame, targets: DataFrame) -> DataFrame:
     """Net sales per resolved rep and month. Sales are summed per spelling first, so few rows are resolved."""
     per_spelling = (
         facts.where(F.col("txn_date").isNotNull())
@@ -48,7 +49,7 @@ def actuals_by_month(facts: DataFrame, rep_names: DataFrame) -> DataFrame:
         .agg(F.sum("net_amount").alias("net_amount"))
     )
     return (
-        look_up(per_spelling, rep_names.select("sales_rep", "sales_rep_clean"), "sales_rep")
+        with_roster_names(per_spelling, targets)
         .groupBy(F.upper("sales_rep_clean").alias("rep_key"), month_label("month").alias("period"))
         .agg(F.min("sales_rep_clean").alias("sales_rep_clean"), total("net_amount").alias("actual_amount"))
         .select("sales_rep_clean", "period", "actual_amount")

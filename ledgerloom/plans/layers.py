@@ -14,7 +14,9 @@ from ledgerloom.plans import gold, silver
 from ledgerloom.plans.bronze import read_bronze_sheet
 from ledgerloom.plans.reps import resolve_rep_names
 from ledgerloom.plans.silver import CUSTOMER, SALE, STANDARD_CLEANING, Cleaning
+from ledgerloom.sources.loads import arrived_before
 from ledgerloom.sources.sheets import CUSTOMERS, PRICING, SALES, TARGETS, Sheet, read_sheet
+from ledgerloom.sources.storage import fingerprint, stage
 from ledgerloom.sources.warehouse import IncompleteTableError, Warehouse
 
 # How large tables are stored, so that a reader of valid rows, of rejects or of one period skips the others.
@@ -22,6 +24,21 @@ _PARTITIONED_BY = {"silver_sales": "record_status"}
 _SORTED_BY = {"gold_fact_sales": "txn_date"}
 
 
+class SourceChangedError(ValueError):
+    """A landed sheet is no longer the one that a warehouse was built from."""
+
+
+def _read_source(edition: Warehouse, log: dict[str, Any], sheet: Sheet) -> DataFrame:
+    """A raw sheet as the logged refresh saw it. One that has changed since would contradict the stored tables."""
+    spark, source_dir = edition.spark, log.get("source_dir")
+    if not source_dir:
+        return read_bronze_sheet(edition, sheet)
+    if sheet.table in log["inputs"] and log["inputs"][sheet.table] != fingerprint(spark, sheet.path_in(source_dir)):
+        raise SourceChangedError(f"{sheet.path_in(source_dir)} has changed since the refresh; refresh again")
+    rows, moment = read_sheet(spark, source_dir, sheet), log.get("loaded_before")
+    return rows.where(arrived_before(moment)) if moment and sheet.has_arrival_time else rows
+
+
 def _table(derive: Callable[[Layers], DataFrame]) -> property:
     """A layer table: the stored rows if there are any, else a lazy plan that derives them."""
 
@@ -50,19 +67,29 @@ class Layers:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Layers:
-        """Open a folder of landed sheets, or a warehouse whose latest refresh has been published."""
+        """Open a folder of landed sheets, a warehouse as it was last published, or one edition of a warehouse."""
         warehouse = Warehouse(spark, data_dir)
-        log = warehouse.read_log()
-        if not log:
+        if not warehouse.has_log():
             return cls(partial(read_sheet, spark, data_dir))
+        edition = warehouse.published() or warehouse
+        log = edition.read_log()
         if "published" not in log:
-            raise IncompleteTableError(f"The latest refresh of {data_dir} has not finished")
-        source_dir = log.get("source_dir")
-        read_raw = partial(read_sheet, spark, source_dir) if source_dir else partial(read_bronze_sheet, warehouse)
-        layers = cls(read_raw, Cleaning(**log["cleaning"]))
-        layers.stored = {table: warehouse.read(table) for table in log["tables"]}
+            raise IncompleteTableError(f"No refresh of {data_dir} has finished")
+        layers = cls.of_refresh(edition, log)
+        layers.stored = {table: edition.read(table) for table in log["tables"]}
         return layers
 
+    @classmethod
+    def of_refresh(cls, edition: Warehouse, log: dict[str, Any]) -> Layers:
+        """The layers over the inputs and with the options that a refresh has logged."""
+        return cls(partial(_read_source, edition, log), Cleaning(**log["cleaning"]))
+
+    def stage_columns(self, table: str, *columns: str) -> None:
+        """Derive some columns of a table once, for a job that reads it often and needs no others. Those become null."""
+        if table not in self.stored:
+            rows = getattr(self, table)
+            self.stored[table] = stage(rows.select(*columns)).to(rows.schema.toNullable())
+
     def store(self, table: str, warehouse: Warehouse, **details: Any) -> DataFrame:
         """Derive a table afresh and write it. Tables that depend on it read the written rows from now on."""
         self.stored.pop(table, None)
@@ -118,7 +145,7 @@ class Layers:
     @_table
     def gold_actuals_by_month(self) -> DataFrame:
         """Net sales per rep and month."""
-        return gold.actuals_by_month(self.sale_facts, self.rep_names)
+        return gold.actuals_by_month(self.sale_facts, self.silver_targets)
 
     @_table
     def gold_targets_long(self) -> DataFrame:

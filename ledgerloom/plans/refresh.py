@@ -17,12 +17,12 @@ from ledgerloom.dashboard.kpis import dashboard_measures
 from ledgerloom.functions.aggregates import total_or_zero
 from ledgerloom.functions.numbers import MONEY_TOTAL
 from ledgerloom.operators.joins import union_all
-from ledgerloom.plans.bronze import land_workbook, read_bronze_sheet
+from ledgerloom.plans.bronze import land_workbook
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import STANDARD_CLEANING, Cleaning
 from ledgerloom.session import run_together
 from ledgerloom.sources.exports import read_exports
-from ledgerloom.sources.sheets import SHEETS, check_columns, read_sheet
+from ledgerloom.sources.sheets import SHEETS
 from ledgerloom.sources.storage import fingerprint, full_path
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -58,38 +58,54 @@ CONTROL_COLUMNS = {
 class Refresh:
     """One run of a full rebuild.
 
-    A rebuild has an id, and each table it completes is recorded with that id and the number of the
-    run. A later run of the same rebuild keeps exactly those tables, so neither a half-written table
-    nor one left from an older rebuild can pass as done.
+    A rebuild has an id and writes an edition of the warehouse under it, which no reader sees until it
+    is published. Each table is recorded with the number of the run that completed it. A later run
+    of the same rebuild keeps exactly those tables, so a half-written one cannot pass as done.
     """
 
-    def __init__(self, layers: Layers, warehouse: Warehouse, log: dict[str, Any]) -> None:
-        self.layers = layers
+    def __init__(self, warehouse: Warehouse, log: dict[str, Any]) -> None:
         self.warehouse = warehouse
         self.log = {"refresh_id": uuid.uuid4().hex, "run": 1, **log}
-        warehouse.write_log(self.log)
+        self.edition = warehouse.edition(self.log["refresh_id"])
+        self.layers = Layers.of_refresh(self.edition, self.log)
 
     @classmethod
     def from_sheets(
-        cls, data_dir: str, warehouse: Warehouse, cleaning: Cleaning = STANDARD_CLEANING, resume: bool = False
+        cls,
+        data_dir: str,
+        warehouse: Warehouse,
+        cleaning: Cleaning = STANDARD_CLEANING,
+        resume: bool = False,
+        loaded_before: str | None = None,
     ) -> Refresh:
-        """Start from landed sheets. ``resume`` continues an unfinished rebuild with the same inputs and options."""
+        """Start from landed sheets, or from those of their rows that were ``loaded_before`` a moment.
+
+        ``resume`` continues an unfinished rebuild with the same inputs and options.
+        """
         spark = warehouse.spark
-        run_together(spark, [partial(check_columns, spark, data_dir, sheet) for sheet in SHEETS])
-        inputs = {sheet.table: fingerprint(spark, sheet.path_in(data_dir)) for sheet in SHEETS}
-        log = {"source_dir": full_path(spark, data_dir), "inputs": inputs, "cleaning": asdict(cleaning)}
+        log = {
+            "source_dir": full_path(spark, data_dir),
+            "inputs": {sheet.table: fingerprint(spark, sheet.path_in(data_dir)) for sheet in SHEETS},
+            "cleaning": asdict(cleaning),
+            "loaded_before": loaded_before,
+        }
         earlier = warehouse.read_log()
-        if resume and "published" not in earlier and all(earlier.get(entry) == log[entry] for entry in log):
-            log |= {"refresh_id": earlier["refresh_id"], "run": earlier["run"] + 1}
-        return cls(Layers(partial(read_sheet, spark, data_dir), cleaning), warehouse, log)
+        if resume and all(earlier.get(entry) == log[entry] for entry in log):
+            if not warehouse.edition(earlier["refresh_id"]).has_log():
+                log |= {"refresh_id": earlier["refresh_id"], "run": earlier["run"] + 1}
+        refresh = cls(warehouse, log)
+        # Opening a sheet checks its columns, which is done before anything is written.
+        run_together(spark, [partial(refresh.layers.raw, sheet) for sheet in SHEETS])
+        warehouse.write_log(refresh.log)
+        return refresh
 
     @classmethod
     def from_exports(cls, export_dir: str, warehouse: Warehouse, cleaning: Cleaning = STANDARD_CLEANING) -> Refresh:
-        """Start from CSV exports, and land them as the warehouse's bronze tables."""
+        """Start from CSV exports, and land them as the edition's bronze tables."""
         exports = read_exports(warehouse.spark, export_dir)
-        log = {"export_dir": str(export_dir), "cleaning": asdict(cleaning)}
-        refresh = cls(Layers(partial(read_bronze_sheet, warehouse), cleaning), warehouse, log)
-        land_workbook(exports, warehouse)
+        refresh = cls(warehouse, {"export_dir": str(export_dir), "cleaning": asdict(cleaning)})
+        warehouse.write_log(refresh.log)
+        land_workbook(exports, refresh.edition)
         return refresh
 
     def build(self, *steps: Sequence[str]) -> None:
@@ -100,17 +116,18 @@ class Refresh:
     def publish(self, database: str | None = None) -> None:
         """Reconcile the stored layers and, only if they balance, release them for reporting.
 
-        The log then names the reporting tables and their locations, and the session has a view of
-        each. With ``database``, lasting views in that catalog database offer them to BI tools.
+        The edition's log then names the reporting tables and their locations, and the session has a
+        view of each. With ``database``, lasting views in that catalog database offer them to BI tools.
         """
         require_balanced(self.layers)
         stored = self.layers.stored
-        published = {table: self.warehouse.location(table) for table in REPORTING_TABLES if table in stored}
-        self.warehouse.write_log({**self.log, "tables": sorted(stored), "published": published})
+        published = {table: self.edition.location(table) for table in REPORTING_TABLES if table in stored}
+        self.edition.write_log({**self.log, "tables": sorted(stored), "published": published})
+        self.warehouse.publish(self.log["refresh_id"])
         for table in published:
             stored[table].createOrReplaceTempView(table)
             if database:
-                self.warehouse.register(table, database)
+                self.edition.register(table, database)
 
     def summary(self) -> DataFrame:
         """Row count, control total and completing run of each silver and gold table, as stored."""
@@ -119,18 +136,18 @@ class Refresh:
                 F.lit(table).alias("table_name"),
                 F.count("*").alias("row_count"),
                 (total_or_zero(column) if column else F.lit(None).cast(MONEY_TOTAL)).alias("control_total"),
-                F.lit(self.warehouse.record(table)["run"]).alias("built_in_run"),
+                F.lit(self.edition.record(table)["run"]).alias("built_in_run"),
             )
             for table, column in CONTROL_COLUMNS.items()
         )
 
     def _build_table(self, table: str) -> None:
-        if self.warehouse.record(table).get("refresh_id") == self.log["refresh_id"]:
+        if self.edition.record(table):
             logger.info("Keeping %s from an earlier run", table)
-            self.layers.stored[table] = self.warehouse.read(table)
+            self.layers.stored[table] = self.edition.read(table)
         else:
             logger.info("Writing %s", table)
-            self.layers.store(table, self.warehouse, refresh_id=self.log["refresh_id"], run=self.log["run"])
+            self.layers.store(table, self.edition, run=self.log["run"])
 
 
 def warehouse_full_refresh(
@@ -141,16 +158,18 @@ def warehouse_full_refresh(
     resume: bool = False,
     keep_sign: bool = False,
     case_sensitive: bool = False,
+    with_calendar: bool = False,
 ) -> DataFrame:
     """Rebuild and publish the eleven silver and gold tables; return each one's row count and control total.
 
     With ``database``, the reporting tables also become views in that catalog database. With
     ``resume``, a rebuild that stopped midway keeps the tables it has finished. ``keep_sign`` leaves
     refunds negative, and ``case_sensitive`` counts tax ids in lower case as malformed.
+    ``with_calendar`` publishes ``dim_date`` beside the facts.
     """
     cleaning = Cleaning(keep_sign, case_sensitive)
     refresh = Refresh.from_sheets(data_dir, Warehouse(spark, warehouse_dir), cleaning, resume)
-    refresh.build(*SILVER_STEPS, *GOLD_STEPS)
+    refresh.build(*SILVER_STEPS, *GOLD_STEPS, ["dim_date"] if with_calendar else [])
     refresh.publish(database)
     return refresh.summary().drop("built_in_run")
 

@@ -9,74 +9,68 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.aggregates import or_zero
-from ledgerloom.operators.joins import look_up, union_all
-from ledgerloom.sources.csv_text import ends_inside_quotes
+from ledgerloom.sources.csv_text import can_close_quotes, ends_inside_quotes
 from ledgerloom.sources.storage import stage
 
-# A longer record is taken for a quote that was never closed. It stays in its lines, marked as fragments.
-MAX_RECORD_BYTES = 64 * 2**20
-
 # The two states of a reader. They also index arrays that hold one outcome per state.
 _STATES = _OUTSIDE, _INSIDE = 0, 1
 
 
-def join_lines(text_scan: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """Turn a scan of text files, split at LF only, into ``file_name``, ``record_no`` and ``record_text``.
+def join_lines(scanned: DataFrame) -> DataFrame:
+    """Turn each file's ``path``, ``block`` and ``line``, as scanned, into ``path``, ``record_no`` and ``record_text``.
 
-    The header is record 0, and empty lines are not records. ``is_fragment`` marks the lines of an overlong record.
+    Lines are split at LF only. The header is record 0, and empty lines are not records.
     """
-    lines = stage(_numbered_lines(text_scan), partition_by="is_part")
-    record = ["file_name", "record_no"]
-    parts = lines.where("is_part")
-    overlong = parts.groupBy(record).agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
-    sized = look_up(parts, overlong.where(F.col("bytes") > max_record_bytes), *record)
+    lines, record = stage(_numbered_lines(scanned), partition_by="is_part"), ["path", "record_no"]
     in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"]
-    joined = sized.where(F.col("bytes").isNull()).groupBy(record).agg(F.array_join(in_order, "\n").alias("line"))
-    return union_all([lines.where(~F.col("is_part")), joined, sized.where(F.col("bytes").isNotNull())]).select(
-        *record,
-        F.regexp_replace("line", r"\r\z", "").alias("record_text"),
-        F.col("bytes").isNotNull().alias("is_fragment"),
-    )
+    joined = lines.where("is_part").groupBy(record).agg(F.array_join(in_order, "\n").alias("line"))
+    records = lines.where(~F.col("is_part")).select(*joined.columns).union(joined)
+    return records.select(*record, F.regexp_replace("line", r"\r\z", "").alias("record_text"))
 
 
-def _numbered_lines(text_scan: DataFrame) -> DataFrame:
+def _numbered_lines(scanned: DataFrame) -> DataFrame:
     """Each line with its ``record_no``, and ``is_part`` if that record has several lines."""
-    block = ["file_name", "block"]
+    block = ["path", "block"]
     along_block = Window.partitionBy(block).orderBy("position")
-    along_file = Window.partitionBy("file_name").orderBy("block")
-    line, is_empty = F.col("line"), F.col("is_empty")
-    lines = text_scan.select(
-        "_metadata.file_name",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.make_valid_utf8("value").alias("line"),
-    ).withColumns(
+    along_file = Window.partitionBy("path").orderBy("block")
+    line, is_empty, position = F.col("line"), F.col("is_empty"), F.col("position")
+    closer = F.when(can_close_quotes(line), position).otherwise(-1)
+    lines = scanned.select(*block, F.monotonically_increasing_id().alias("position"), "line").withColumns(
         {
             "is_empty": line.isin("", "\r"),
             "step": F.array([ends_inside_quotes(line, state == _INSIDE).cast("int") for state in _STATES]),
+            "last_closer": F.max(closer).over(Window.partitionBy(block)),
         }
     )
     traced = _trace(lines, along_block)
 
+    # Past the last line of a file that could close quotes, none are open: one that never closes is no opening.
+    def starts(is_past: Column) -> Column:
+        return F.array([F.count_if(((F.col("before")[state] == _OUTSIDE) | is_past) & ~is_empty) for state in _STATES])
+
+    last_closer, is_final, entry = F.col("last_closer"), F.col("is_final"), F.col("before")[_OUTSIDE]
     blocks = traced.groupBy(block).agg(
         F.array([F.max_by(F.col("step")[F.col("before")[state]], "position") for state in _STATES]).alias("step"),
-        F.array([F.count_if((F.col("before")[state] == _OUTSIDE) & ~is_empty) for state in _STATES]).alias("starts"),
+        starts(F.lit(False)).alias("starts"),
+        starts(position > last_closer).alias("final_starts"),
+        F.when(F.max(last_closer) >= 0, F.col("block")).otherwise(-1).alias("closing_block"),
+    )
+    records = F.when(is_final, F.col("final_starts")).otherwise(F.col("starts"))[entry]
+    earlier_records = or_zero(F.sum(records).over(_preceding(along_file)))
+    settled = (
+        _trace(blocks, along_file)
+        .withColumn("is_final", F.col("block") >= F.max("closing_block").over(Window.partitionBy("path")))
+        .select(*block, "is_final", entry.alias("entry"), earlier_records.alias("earlier_records"))
     )
-    entry = F.col("before")[_OUTSIDE]
-    earlier_records = or_zero(F.sum(F.col("starts")[entry]).over(_preceding(along_file)))
-    settled = _trace(blocks, along_file).select(*block, entry.alias("entry"), earlier_records.alias("earlier_records"))
 
     state = F.col("before")[F.col("entry")]
+    starts_inside = (state == _INSIDE) & ~(is_final & (position > last_closer))
+    ends_inside = (F.col("step")[state] == _INSIDE) & ~(is_final & (position >= last_closer))
+    record_no = F.col("earlier_records") + F.count_if(~starts_inside).over(along_block) - 1
     return (
         traced.join(settled, block)
-        .where((state == _INSIDE) | ~is_empty)
-        .select(
-            *block,
-            "position",
-            "line",
-            (F.col("earlier_records") + F.count_if(state == _OUTSIDE).over(along_block) - 1).alias("record_no"),
-            ((state == _INSIDE) | (F.col("step")[state] == _INSIDE)).alias("is_part"),
-        )
+        .where(starts_inside | ~is_empty)
+        .select(*block, position, line, record_no.alias("record_no"), (starts_inside | ends_inside).alias("is_part"))
     )
 
 

@@ -3,6 +3,9 @@
 Spark's multi-line CSV reader cannot number the records of a file, fixes one line ending per file
 and rewrites line breaks inside quotes. Bronze must keep position and content exactly, so records
 are cut by a pattern and only their fields are left to ``from_csv``.
+
+Broken quoting follows one rule wherever a file comes from: a quote opens a field only at the field's
+start, and only if a later quote in the file closes it. Any other quote is an ordinary character.
 """
 
 import operator
@@ -15,11 +18,10 @@ from pyspark.sql.types import StructType
 
 from ledgerloom.functions.text import matches_whole
 
-# A quote opens only at the start of a field, so a stray one cannot swallow later records.
 # All repeats are possessive, which keeps time linear and the stack flat on long fields.
 _OPEN_QUOTE = '"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_QUOTE}")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf'(?:{_OPEN_QUOTE}")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_PART = '"(?<![^,]")(?:[^"]++|"")*+"'
 _UNFINISHED_RECORD = rf'(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}'
 
@@ -38,6 +40,11 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     return matches_whole(F.concat(F.lit('"'), line) if starts_inside else line, _UNFINISHED_RECORD)
 
 
+def can_close_quotes(line: Column) -> Column:
+    """Whether a line has a quote that is not doubled, which would close a field that is open before it."""
+    return F.replace(line, F.lit('""'), F.lit("")).contains('"')
+
+
 def field_count(record: Column | str) -> Column:
     """The number of fields in a record."""
     return F.size(F.split(F.regexp_replace(record, _QUOTED_PART, ""), ","))

@@ -1,21 +1,21 @@
 """CSV exports of the workbook, delivered as loose files or as an archive table with one row per file."""
 
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerloom.operators.joins import look_up
+from ledgerloom.operators.ordered import SlicedGroups
 from ledgerloom.sources.csv_files import join_lines
 from ledgerloom.sources.csv_text import records_in
-from ledgerloom.sources.storage import exists, stage
+from ledgerloom.sources.storage import exists, listed_files, stage
 
 ARCHIVE = "sheet_exports.parquet"
 EXPORT_SCHEMA = "file_id bigint, sheet string, file_name string, csv_text string, loaded_at timestamp_ntz"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_CSV_FILES = "*.[cC][sS][vV]"
+_CSV_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
 
 # The word in a file's name that tells its sheet. The first that occurs wins: 'sales_targets' is targets.
 _SHEET_WORDS = {"target": "targets", "pricing": "pricing", "customer": "customers", "sales": "sales"}
@@ -23,15 +23,12 @@ _SHEET_WORDS = {"target": "targets", "pricing": "pricing", "customer": "customer
 # The records of a whole file are dealt out in runs of this length, so that many tasks parse a large one.
 _RECORDS_PER_RUN = 1024
 
-# A loose file up to this size is read by one task. A larger one is read in blocks, which takes more passes.
-WHOLE_FILE_BYTES = 32 * 2**20
-
 
 class Exports(NamedTuple):
     """Delivered files and their content.
 
     ``files`` has ``file_id``, ``sheet``, ``file_name`` and ``loaded_at``. ``records`` has ``file_id``,
-    ``sheet``, ``record_no`` (0 for the header), ``record_text`` and ``is_fragment``.
+    ``sheet``, ``record_no`` (0 for the header) and ``record_text``.
     """
 
     files: DataFrame
@@ -47,27 +44,24 @@ def find_archive(spark: SparkSession, export_dir: str) -> str | None:
 def read_exports(spark: SparkSession, export_dir: str, sheet: str | None = None) -> Exports:
     """The exports in a folder, of all sheets or of one.
 
-    The folder holds either the archive table ``sheet_exports.parquet`` or the CSV files themselves.
-    Loose files are numbered in the order of their names, and their name tells their sheet.
+    The folder holds either the archive table ``sheet_exports.parquet`` or, at any depth, the CSV files
+    themselves. Loose files are numbered in the order of their ``path``, and their name tells their sheet.
     """
     is_wanted = F.col("sheet") == sheet if sheet else F.lit(True)
     if archive := find_archive(spark, export_dir):
         exports = spark.read.schema(EXPORT_SCHEMA).parquet(archive).where(is_wanted)
         return Exports(exports.drop("csv_text"), split_records(exports))
 
-    files = _list_files(spark, export_dir).where(is_wanted)
-    named = files.select("file_id", "sheet", F.col("listed_as").alias("file_name"))
-    is_whole = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-
-    def wanted(scan: DataFrame) -> DataFrame:
-        return scan.where(_sheet_of("_metadata.file_name") == sheet) if sheet else scan
-
-    texts = wanted(_scan_files(spark, export_dir)).where(is_whole).select("_metadata.file_name", _text_of_file())
-    records = split_records(look_up(texts, named, "file_name"))
-    lines = wanted(spark.read.text(str(export_dir), lineSep="\n", pathGlobFilter=_CSV_FILES)).where(~is_whole)
-    if not lines.isEmpty():
-        records = records.unionByName(look_up(join_lines(lines), named, "file_name").drop("file_name"))
-    return Exports(files.drop("listed_as"), records)
+    listed = list_exports(spark, export_dir)
+    numbered = stage(SlicedGroups.of(listed, [], ["path"]).with_running_sums(number=F.lit(1)).rows)
+    if numbered.isEmpty():
+        raise FileNotFoundError(f"{export_dir} holds neither {ARCHIVE} nor CSV files")
+    files = numbered.where(is_wanted).withColumn("file_id", F.col("number"))
+    records = join_lines(export_lines(spark.read, export_dir).where(is_wanted))
+    return Exports(
+        files.select("file_id", "sheet", "file_name", "path", "loaded_at"),
+        look_up(records, files.select("path", "file_id", "sheet"), "path").drop("path"),
+    )
 
 
 def split_records(exports: DataFrame) -> DataFrame:
@@ -75,66 +69,41 @@ def split_records(exports: DataFrame) -> DataFrame:
     return (
         exports.select("file_id", "sheet", F.posexplode(records_in("csv_text")).alias("record_no", "record_text"))
         .repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_RUN))
-        .withColumns({"record_no": F.col("record_no").cast("bigint"), "is_fragment": F.lit(False)})
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
     )
 
 
-def stream_export_folder(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The CSV files that arrive in a folder or below it, as a stream of archive rows.
-
-    A file's id is the hash of its path. Each file is one value, so it must be smaller than 2 GiB.
-    """
-    files = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return _as_archive_rows(files.load(str(export_dir), pathGlobFilter=_CSV_FILES, recursiveFileLookup=True))
+def export_lines(reader: DataFrameReader | DataStreamReader, export_dir: str) -> DataFrame:
+    """Each ``line`` of the CSV files in a folder or below it, with its ``block`` and the columns of its file."""
+    scan = reader.text(str(export_dir), lineSep="\n", **_CSV_FILES)
+    line, block = F.make_valid_utf8("value").alias("line"), F.col("_metadata.file_block_start").alias("block")
+    return with_file_columns(scan.select(*_scanned_file(), block, line))
 
 
-def empty_exports(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The CSV files of no bytes in a folder or below it, as archive rows. Spark lists them but never scans them."""
-    scan = _scan_files(spark, export_dir, recursive=True)
-    paths = (unquote(path).replace(":///", ":/", 1) for path in scan.inputFiles())
-    listed = spark.createDataFrame([(path, None, 0, b"") for path in paths], _FILE_SCHEMA)
-    return _as_archive_rows(listed.join(scan, "path", "left_anti"))
+def list_exports(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The CSV files in a folder or below it. Spark never scans one of no ``bytes``, so these have no ``loaded_at``."""
+    scan = spark.read.format("binaryFile").load(str(export_dir), **_CSV_FILES)
+    listed = listed_files(scan).select(_plain_path("uri"))
+    return with_file_columns(listed.join(scan.select(*_scanned_file()), "path", "left").fillna(0, ["bytes"]))
 
 
-def _as_archive_rows(files: DataFrame) -> DataFrame:
+def with_file_columns(rows: DataFrame) -> DataFrame:
+    """Add what a loose file's ``path`` tells: its ``file_name``, its ``sheet``, and its hash as ``file_id``."""
     name = F.substring_index("path", "/", -1)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        _sheet_of(name).alias("sheet"),
-        name.alias("file_name"),
-        _text_of_file(),
-        _arrival_time(),
-    )
+    named = [F.when(F.lower(name).contains(word), sheet) for word, sheet in _SHEET_WORDS.items()]
+    sheet = F.coalesce(*named, F.lit("unknown"))
+    return rows.withColumns({"file_id": F.xxhash64("path"), "sheet": sheet, "file_name": name})
 
 
-def _scan_files(spark: SparkSession, export_dir: str, recursive: bool = False) -> DataFrame:
-    reader = spark.read.format("binaryFile")
-    return reader.load(str(export_dir), pathGlobFilter=_CSV_FILES, recursiveFileLookup=recursive)
-
-
-def _list_files(spark: SparkSession, export_dir: str) -> DataFrame:
-    """The folder's files, from Spark's listing of it, which also names files of no bytes."""
-    scan = _scan_files(spark, export_dir)
-    names = sorted((path.rsplit("/", 1)[1] for path in scan.inputFiles()), key=unquote)
-    if not names:
-        raise FileNotFoundError(f"{export_dir} holds neither {ARCHIVE} nor CSV files")
-    listed = spark.createDataFrame(
-        [(number, unquote(name), name) for number, name in enumerate(names, start=1)],
-        "file_id bigint, file_name string, listed_as string",
+def _scanned_file() -> tuple[Column, ...]:
+    return (
+        _plain_path("_metadata.file_path"),
+        F.col("_metadata.file_size").alias("bytes"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("loaded_at"),
     )
-    arrivals = scan.select(F.col("_metadata.file_name").alias("listed_as"), _arrival_time())
-    files = listed.join(arrivals, "listed_as", "left").withColumn("sheet", _sheet_of("listed_as"))
-    return stage(files.select("file_id", "sheet", "file_name", "loaded_at", "listed_as"))
-
-
-def _sheet_of(file_name: Column | str) -> Column:
-    named = [F.when(F.lower(file_name).contains(word), sheet) for word, sheet in _SHEET_WORDS.items()]
-    return F.coalesce(*named, F.lit("unknown"))
-
-
-def _text_of_file() -> Column:
-    return F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text")
 
 
-def _arrival_time() -> Column:
-    return F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at")
+def _plain_path(uri: str) -> Column:
+    """A file's address in one spelling, without escapes. A plus sign in it is not a space."""
+    one_slash = F.replace(uri, F.lit(":///"), F.lit(":/"))
+    return F.url_decode(F.replace(one_slash, F.lit("+"), F.lit("%2B"))).alias("path")

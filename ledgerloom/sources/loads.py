@@ -1,77 +1,127 @@
-"""Cutting a landed table into loads by time of arrival."""
+"""Cutting a landed table into loads, and telling its new rows by their ids.
 
+Time of arrival only decides which load a new row joins. It cannot tell what is new: many rows share
+one moment, and a row may turn up with an earlier one than rows that were applied long ago.
+"""
+
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import union_all
+from ledgerloom.sources.warehouse import Warehouse
 
-_LABEL_FORMAT = "until_%Y-%m-%dT%H%M%S.%f"
+_HISTORY = "0000-00"
 
 
 def _moment(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def arrived_before(day: str) -> Column:
-    """Whether a landed row arrived before the given day began."""
-    return F.col("loaded_at") < _moment(day)
+def _month(day: Column | str = "loaded_at") -> Column:
+    return F.date_format(F.to_date(day), "yyyy-MM")
 
 
-@dataclass(frozen=True)
-class Load:
-    """The rows that arrived later than ``after`` and no later than ``until``. None leaves a side open."""
+def _tally() -> tuple[Column, Column]:
+    """The number of rows and a checksum of their ids. Tallies of disjoint rows combine by sum and exclusive or."""
+    return F.count("*").alias("rows"), F.bit_xor(F.xxhash64("row_id")).alias("checksum")
 
-    after: datetime | None = None
-    until: datetime | None = None
 
-    @property
-    def label(self) -> str:
-        """The name under which tables record this load as applied."""
-        return "until_" + (self.until or datetime.max).isoformat(timespec="microseconds").replace(":", "")
+def arrived_before(moment: str) -> Column:
+    """Whether a landed row arrived before the given moment, or before the given day began."""
+    return F.col("loaded_at") < _moment(moment)
 
-    def rows_of(self, table: DataFrame) -> DataFrame:
-        """The load's rows. The bounds reach the Parquet scan, which skips the row groups of other loads."""
-        if self.after:
-            table = table.where(F.col("loaded_at") > _moment(self.after.isoformat()))
-        if self.until:
-            table = table.where(F.col("loaded_at") <= _moment(self.until.isoformat()))
-        return table
 
+def content_label(rows: DataFrame) -> str:
+    """A label that names a set of landed rows, and changes when one is added."""
+    count, checksum = rows.agg(*_tally()).first()
+    return f"{count}.{(checksum or 0) % 2**64:x}"
 
-def pending_loads(
-    table: DataFrame, applied: Sequence[str], period: str, history_until: str | None = None
-) -> list[Load]:
-    """The loads that bring a stored table up to date, given the labels it has applied; never none at all.
 
-    The last applied load comes first, since a run may have stopped halfway through it. Then follows
-    one load per 'month', 'quarter' or 'year' with new rows; all rows from before ``history_until``
-    are one load. A load ends with its last row, so a period that is still open continues next time.
-    """
-    ends = _ends_of(applied)
-    first_day = F.trunc(F.to_date("loaded_at"), period)
-    if history_until:
-        first_day = F.when(~arrived_before(history_until), first_day)
-    periods = Load(after=max(ends, default=None)).rows_of(table).groupBy(first_day).agg(F.max("loaded_at"))
-    return _loads_from_last(ends, [last_arrival for _, last_arrival in periods.collect()])
-
-
-def even_loads(tables: Iterable[DataFrame], applied: Iterable[str], count: int) -> list[Load]:
-    """Like :func:`pending_loads`, but the new rows of all tables fall into up to ``count`` loads of equal duration."""
-    ends = _ends_of(applied)
-    arrivals = Load(after=max(ends, default=None)).rows_of(union_all(table.select("loaded_at") for table in tables))
+def even_spans(tables: Iterable[DataFrame], count: int) -> list[Column]:
+    """Conditions that cut the time over which all rows arrived into up to ``count`` equal spans; none without rows."""
+    arrivals = union_all(table.select("loaded_at") for table in tables)
     first, last = arrivals.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    return _loads_from_last(ends, {last - (last - first) * part / count for part in range(count)} if last else ())
+    if last is None:
+        return []
+    cuts: set[datetime] = {first + (last - first) * part / count for part in range(1, count)} - {first}
+    is_before = [F.lit(False), *(arrived_before(cut.isoformat()) for cut in sorted(cuts)), F.lit(True)]
+    return [~start & end for start, end in pairwise(is_before)]
+
 
+class Load(NamedTuple):
+    """Some rows of a landed table, and the name under which stored tables record them as applied."""
 
-def _ends_of(labels: Iterable[str]) -> list[datetime]:
-    return sorted({datetime.strptime(label, _LABEL_FORMAT) for label in labels})
+    label: str
+    rows: DataFrame
 
 
-def _loads_from_last(applied_ends: list[datetime], new_ends: Iterable[datetime]) -> list[Load]:
-    ends = [*applied_ends, *sorted(new_ends)] or [datetime.min]
-    return [Load(after, until) for after, until in pairwise([None, *ends])][max(len(applied_ends) - 1, 0) :]
+class LoadRegister:
+    """A lasting record of the load to which each row of a landed table belongs.
+
+    A load is registered before it is applied, so after a crash its label still means the same rows.
+    Each month's tally is recorded too, and only the ids of months whose tally has changed are compared.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self.runs = Warehouse(warehouse.spark, warehouse.location(f"loads/{name}"))
+
+    def pending(
+        self, table: DataFrame, applied: Sequence[str], period: str, history_until: str | None = None
+    ) -> list[Load]:
+        """Register the table's new rows, and return the loads that are not ``applied``; at least the last load.
+
+        New rows form one load per 'month', 'quarter' or 'year' of arrival, in time order. All those
+        from before ``history_until`` are one load.
+        """
+        load_of_row = _month(F.trunc(F.to_date("loaded_at"), period))
+        if history_until:
+            load_of_row = F.when(arrived_before(history_until), _HISTORY).otherwise(load_of_row)
+        earlier = self.runs.records()
+        self._register(table, load_of_row, earlier)
+
+        loads = [(run, *load) for run, record in self.runs.records().items() for load in record["loads"]]
+        due = [load for load in loads if f"{load[0]}_{load[1]}" not in applied] or loads[-1:]
+        taken = [(first, last) for record in earlier.values() for _, first, last in record["loads"]]
+
+        def rows_of(run: str, name: str, first: str, last: str) -> DataFrame:
+            """The bounds reach the Parquet scan. They suffice for a new load that shares its time with no other."""
+            rows = table.where(F.col("loaded_at").between(_moment(first), _moment(last)))
+            if all(end < first or last < start for start, end in taken):
+                return rows
+            return rows.join(self.runs.read(run).where(F.col("load") == name), "row_id", "left_semi")
+
+        return [Load(f"{run}_{name}", rows_of(run, name, *bounds)) for run, name, *bounds in due]
+
+    def _register(self, table: DataFrame, load_of_row: Column, earlier: dict[str, dict]) -> None:
+        new = table.select("row_id", "loaded_at", _month().alias("month"), load_of_row.alias("load"))
+        if earlier:
+            if not (changed := _changed_months(new, earlier.values())):
+                return
+            is_changed = F.col("month").isin(changed)
+            known = union_all(self.runs.read(run).where(is_changed) for run in earlier)
+            new = new.where(is_changed).join(known, "row_id", "left_anti")
+
+        parts = sorted(new.groupBy("load", "month").agg(*_tally(), F.min("loaded_at"), F.max("loaded_at")).collect())
+        if earlier and not parts:
+            return
+        moments = defaultdict(list)
+        for load, *_, first, last in parts or [(_HISTORY, datetime.min, datetime.min)]:
+            moments[load] += [first.isoformat(timespec="microseconds"), last.isoformat(timespec="microseconds")]
+        loads = [(load, min(times), max(times)) for load, times in moments.items()]
+        tallies = [(part.month, part.rows, part.checksum) for part in parts]
+        self.runs.write(f"run{len(earlier) + 1:06}", new.drop("loaded_at"), "load", loads=loads, tallies=tallies)
+
+
+def _changed_months(rows: DataFrame, records: Iterable[dict]) -> list[str]:
+    counts, checksums = defaultdict(int), defaultdict(int)
+    found = ((month, -count, checksum) for month, count, checksum in rows.groupBy("month").agg(*_tally()).collect())
+    for month, count, checksum in (*found, *(tally for record in records for tally in record["tallies"])):
+        counts[month] += count
+        checksums[month] ^= checksum
+    return [month for month in counts if counts[month] or checksums[month]]

@@ -1,12 +1,13 @@
-"""The four sheets of the sales workbook, and how their landed tables are read.
+"""The four sheets of the sales workbook and the two registers beside it, and how their landed tables are read.
 
 A landed sheet is the Parquet table ``<data_dir>/<table>.parquet``. Its cells are all text, as
 received. The loader adds ``row_id``, the unique position in the sheet that decides which copy of
-a record is the first, and on the two large sheets ``loaded_at``, the time of arrival.
+a record is the first, and on the large sheets ``loaded_at``, the time of arrival.
 """
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -77,15 +78,31 @@ PRICING = Sheet(
 )
 SHEETS = (SALES, CUSTOMERS, TARGETS, PRICING)
 
-
-def read_sheet(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
-    """Read a landed sheet with its declared schema."""
-    return spark.read.schema(sheet.schema).parquet(sheet.path_in(data_dir))
+PAYMENTS = Sheet(
+    name="payments",
+    table="payments_received",
+    fields=("payment_id", "customer_id", "invoice_no", "payment_date", "amount"),
+    has_arrival_time=True,
+)
+REFUND_REFERENCES = Sheet(
+    name="refund_references",
+    table="refund_references",
+    fields=("transaction_id", "original_transaction_id"),
+    has_arrival_time=True,
+)
+REGISTERS = (PAYMENTS, REFUND_REFERENCES)
 
 
-def check_columns(spark: SparkSession, data_dir: str, sheet: Sheet) -> None:
-    """Refuse a landed sheet that lacks a declared column, which would otherwise read as all null."""
-    found = {field.name.lower(): field.dataType for field in spark.read.parquet(sheet.path_in(data_dir)).schema}
+def read_sheet(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
+    """Read the declared columns of a landed sheet. Refuse one that lacks any, which would read as all null."""
+    try:
+        rows = spark.read.parquet(sheet.path_in(data_dir))
+    except AnalysisException as failure:
+        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(sheet.schema).parquet(sheet.path_in(data_dir))
+    found = {field.name.lower(): field.dataType for field in rows.schema}
     wrong = [field.simpleString() for field in sheet.schema if found.get(field.name) != field.dataType]
     if wrong:
         raise SheetSchemaError(f"{sheet.table} lacks the declared columns {', '.join(wrong)}")
+    return rows if rows.columns == sheet.schema.names else rows.select(sheet.schema.names)

@@ -1,5 +1,7 @@
 """A folder of Parquet tables, each of which is replaced whole and marked when complete."""
 
+from __future__ import annotations
+
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +37,11 @@ class Warehouse:
                 raise FileExistsError(f"{self.location(table)} is not a table of this warehouse, so it is left alone")
             write_note(self.spark, claim, {})
 
-    def tables(self) -> list[str]:
-        """The names of the tables that were ever begun here, complete or not."""
+    def records(self) -> dict[str, dict[str, Any]]:
+        """The records of all complete tables, in the order of their names."""
         claims = find_paths(self.spark, f"{self.path}/_tables/*.json")
-        return [path.rsplit("/", 1)[1].removesuffix(".json") for path in claims]
+        names = sorted(path.rsplit("/", 1)[1].removesuffix(".json") for path in claims)
+        return {name: record for name in names if (record := self.record(name))}
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None, **details: Any) -> DataFrame:
         """Replace the table, record it as complete with the given details, and return what is stored."""
@@ -66,6 +69,10 @@ class Warehouse:
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
 
+    def has_log(self) -> bool:
+        """Whether a refresh has ever begun here."""
+        return exists(self.spark, f"{self.path}/_refresh.json")
+
     def read_log(self) -> dict[str, Any]:
         """The state of the latest refresh; empty if there has been none."""
         return read_note(self.spark, f"{self.path}/_refresh.json") or {}
@@ -74,5 +81,22 @@ class Warehouse:
         """Record the state of the current refresh."""
         write_note(self.spark, f"{self.path}/_refresh.json", log)
 
+    def edition(self, refresh_id: str) -> Warehouse:
+        """The tables of one refresh. Each refresh has a folder of its own, so it disturbs no reader of another."""
+        return Warehouse(self.spark, self.location(f"refreshes/{refresh_id}"))
+
+    def publish(self, refresh_id: str) -> None:
+        """Make an edition the one that reports read. The note is a new one, so a crash cannot damage the last."""
+        number = len(self._publications()) + 1
+        write_note(self.spark, f"{self.path}/_published/{number:09}.json", {"refresh_id": refresh_id})
+
+    def published(self) -> Warehouse | None:
+        """The edition that was published last, if any was."""
+        notes = (read_note(self.spark, path) for path in reversed(self._publications()))
+        return next((self.edition(note["refresh_id"]) for note in notes if note), None)
+
+    def _publications(self) -> list[str]:
+        return sorted(find_paths(self.spark, f"{self.path}/_published/*.json"))
+
     def _record_path(self, table: str) -> str:
         return f"{self.location(table)}/_complete.json"

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.incremental.customers import backfill_customer_details
 from ledgerloom.incremental.sales import MergedSales
-from ledgerloom.operators.joins import union_all
+from ledgerloom.operators.joins import KeyFilter, union_all
 from ledgerloom.plans.gold import CUSTOMER_DETAILS, fact_sales
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import is_valid
+from ledgerloom.sources.loads import content_label
 from ledgerloom.sources.merge_table import CHANGE, DELETE, UPDATE, MergeTable, as_changes
 from ledgerloom.sources.sheets import SALES
-from ledgerloom.sources.storage import stage
+from ledgerloom.sources.storage import read_note, stage, write_note
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.feeds import catch_up, landed, start_merging, stream_writer
 
@@ -34,16 +36,31 @@ def start_fact_sales(
 
     def apply(label: str, batch: DataFrame) -> None:
         changes = silver.apply(label, batch)
-        added = fact_sales(changes.where(is_valid()), valid_customers, "row_id", CHANGE)
+        valid = changes.where(is_valid())
+        added = fact_sales(valid, KeyFilter(valid, F.upper("customer_id"))(valid_customers), "row_id", CHANGE)
         withdrawn = as_changes(changes.where(F.col(CHANGE) == UPDATE).select("row_id"), DELETE)
         facts.merge(label, lambda _: union_all([added, withdrawn]))
 
     return start_merging(stream_writer(sales.drop("remarks"), warehouse, "fact_sales", interval), apply)
 
 
+def _follow_master(facts: MergeTable, master: DataFrame) -> None:
+    """Correct the stored facts if the cleaned master is no longer the one that enriched them."""
+    path, current = f"{facts.warehouse.path}/_{facts.name}_master.json", {"label": f"master_{content_label(master)}"}
+    if read_note(facts.spark, path) != current:
+        if facts.labels():
+            backfill_customer_details(facts, current["label"], master, master)
+        write_note(facts.spark, path, current)
+
+
 def stream_fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Clean, de-duplicate and enrich sales as they arrive, and return the fact table that is kept current."""
+    """Clean, de-duplicate and enrich sales as they arrive, and return the fact table that is kept current.
+
+    The master is fixed during a run. Records that it has gained since the last run reach the stored facts first.
+    """
     layers, warehouse = Layers.open(spark, data_dir), Warehouse(spark, warehouse_dir)
+    _follow_master(live_facts(warehouse), layers.cleaned_customers)
     customers = stage(layers.valid_customers.select("customer_id", *CUSTOMER_DETAILS))
-    catch_up("fact_sales", partial(start_fact_sales, valid_customers=customers), landed(data_dir, SALES), warehouse)
+    start = partial(start_fact_sales, valid_customers=customers)
+    catch_up("fact_sales", start, landed(spark, data_dir, SALES), warehouse)
     return live_facts(warehouse).read().drop("row_id")

@@ -4,13 +4,14 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerloom.session import run_together
-from ledgerloom.sources.loads import Load, even_loads
-from ledgerloom.sources.sheets import Sheet
-from ledgerloom.sources.storage import is_folder, size_of
+from ledgerloom.sources.loads import even_spans
+from ledgerloom.sources.sheets import Sheet, read_sheet
+from ledgerloom.sources.storage import is_folder, size_of, temporary_stages
 from ledgerloom.sources.warehouse import Warehouse
 
 # A backlog is worked off in this many batches, or more if they would be too large, so a failure repeats little.
@@ -18,12 +19,16 @@ BACKLOG_BATCHES = 3
 MAX_BATCH_BYTES = 256 * 2**30
 
 
+def file_stream(spark: SparkSession, batch_bytes: int = MAX_BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes files of any age. By default Spark skips those a week older than the newest it has seen."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="3650000d")
+
+
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder or below it, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(str(folder), recursiveFileLookup=True)
+    return file_stream(spark, batch_bytes).schema(schema).parquet(str(folder), recursiveFileLookup=True)
 
 
 def stream_writer(feed: DataFrame, warehouse: Warehouse, job: str, interval: str | None) -> DataStreamWriter:
@@ -39,13 +44,19 @@ def start_merging(writer: DataStreamWriter, apply: Callable[[str, DataFrame], ob
     """Start a query that hands each batch to ``apply``, with a label that is the same when the batch is retried.
 
     Spark cannot prune the columns of a batch, so the stream should carry only those that ``apply`` uses.
+    What a batch stages is deleted when it ends.
     """
-    return writer.foreachBatch(lambda batch, number: apply(f"batch_{number}", batch)).start()
 
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        with temporary_stages(batch.sparkSession):
+            apply(f"batch_{number}", batch)
+
+    return writer.foreachBatch(apply_batch).start()
 
-def landed(data_dir: str, *sheets: Sheet) -> dict[str, StructType]:
-    """The paths of landed sheets with their schemas, as :func:`catch_up` takes them."""
-    return {sheet.path_in(data_dir): sheet.schema for sheet in sheets}
+
+def landed(spark: SparkSession, data_dir: str, *sheets: Sheet) -> dict[str, StructType]:
+    """The paths of landed sheets with their checked schemas, as :func:`catch_up` takes them."""
+    return {sheet.path_in(data_dir): read_sheet(spark, data_dir, sheet).schema for sheet in sheets}
 
 
 def catch_up(
@@ -54,25 +65,36 @@ def catch_up(
     """Run a job that takes one feed per landed table until it has seen every row. A rerun takes only new rows.
 
     A table that is a folder is followed where it lies. A table that is a single file would make a
-    single batch, so it is delivered unchanged, load by load, to a feed folder in the warehouse. The
-    job stops after each delivery and resumes from its checkpoint, as it would under a scheduler.
+    single batch, so it is delivered unchanged, load by load, to a feed folder in the warehouse. A row
+    is new if that folder lacks its id, which is the table's first column. The job stops after each
+    delivery and resumes from its checkpoint, as it would under a scheduler.
     """
     spark = warehouse.spark
-    files = {
-        path: spark.read.schema(schema).parquet(path) for path, schema in tables.items() if not is_folder(spark, path)
+    inboxes = {
+        path: Warehouse(spark, warehouse.location(f"feeds/{job}/{path.rsplit('/', 1)[-1]}"))
+        for path in tables
+        if not is_folder(spark, path)
     }
-    inboxes = {path: Warehouse(spark, warehouse.location(f"feeds/{job}/{path.rsplit('/', 1)[-1]}")) for path in files}
 
-    def deliver(path: str, load: Load) -> None:
-        if not inboxes[path].record(load.label):
-            inboxes[path].write(load.label, load.rows_of(files[path]))
+    def undelivered(path: str) -> DataFrame:
+        reader, inbox = spark.read.schema(tables[path]), inboxes[path]
+        rows, deliveries = reader.parquet(path), [inbox.location(name) for name in inbox.records()]
+        return rows.join(reader.parquet(*deliveries), rows.columns[0], "left_anti") if deliveries else rows
+
+    def deliver(inbox: Warehouse, rows: DataFrame) -> None:
+        """A delivery that was cut short has no record, so the next one replaces it before the job can read it."""
+        inbox.write(f"delivery{len(inbox.records()) + 1:06}", rows)
 
     def feed(path: str) -> DataFrame:
         if path in inboxes:
             return read_feed(spark, inboxes[path].path, tables[path])
         return read_feed(spark, path, tables[path], min(size_of(spark, path) // BACKLOG_BATCHES + 1, MAX_BATCH_BYTES))
 
-    delivered = [label for inbox in inboxes.values() for label in inbox.tables()]
-    for load in even_loads(files.values(), delivered, BACKLOG_BATCHES) if files else [Load()]:
-        run_together(spark, [partial(deliver, path, load) for path in files])
+    new = {inbox: undelivered(path) for path, inbox in inboxes.items()}
+    spans = even_spans(new.values(), BACKLOG_BATCHES) if new else []
+    if not spans:
+        # A stream needs its folder, so a table that has had no rows yet gets an empty delivery.
+        new, spans = {inbox: rows for inbox, rows in new.items() if not inbox.records()}, [F.lit(False)]
+    for span in spans:
+        run_together(spark, [partial(deliver, inbox, rows.where(span)) for inbox, rows in new.items()])
         start(*map(feed, tables), warehouse=warehouse).awaitTermination()

@@ -1,5 +1,6 @@
 """Landing CSV exports as they arrive."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,22 +8,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.aggregates import or_zero
-from ledgerloom.operators.joins import look_up
+from ledgerloom.operators.joins import KeyFilter, look_up
 from ledgerloom.plans.bronze import QUARANTINE, bronze_rows, bronze_table, records_per_file
 from ledgerloom.session import run_together
-from ledgerloom.sources.exports import EXPORT_SCHEMA, empty_exports, find_archive, split_records, stream_export_folder
+from ledgerloom.sources.csv_files import join_lines
+from ledgerloom.sources.exports import (
+    EXPORT_SCHEMA,
+    export_lines,
+    find_archive,
+    list_exports,
+    split_records,
+    with_file_columns,
+)
 from ledgerloom.sources.merge_table import INSERT, MergeTable, as_changes
 from ledgerloom.sources.sheets import SHEETS
+from ledgerloom.sources.storage import stage
 from ledgerloom.sources.warehouse import Warehouse
-from ledgerloom.streaming.feeds import catch_up, start_merging, stream_writer
+from ledgerloom.streaming.feeds import catch_up, file_stream, start_merging, stream_writer
 
-_SAME_FILE = ("sheet", "file_name", "sha256")
+_SAME_FILE = ("sheet", "file_name", "checksum")
+_LOOSE_FILE = ("file_id", "sheet", "file_name", "loaded_at", "bytes")
 
 
 class LiveBronze:
     """The bronze tables and the quarantine under the prefix ``live_``, and the log ``live_deliveries``.
 
-    Deliveries with the same sheet, name and text are one file, of which only the first is landed.
+    Deliveries with the same sheet, name and text are one file, of which only the first is landed. A
+    loose file may be too large to hash in one piece, so its text is known by its size and its records.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -32,19 +44,37 @@ class LiveBronze:
             for name in (*map(bronze_table, SHEETS), QUARANTINE)
         }
 
-    def apply(self, label: str, exports: DataFrame) -> None:
-        """Log a batch of deliveries, then land the files that the log shows to be new."""
-        logged = self.deliveries.merge(label, partial(_log_entries, exports))
-        rows = bronze_rows(split_records(exports.join(logged.where("is_new"), "file_id", "left_semi")))
+    def apply_archived(self, label: str, exports: DataFrame) -> None:
+        """Take a batch of deliveries that each hold a whole file."""
+        arrived = exports.withColumn("checksum", F.sha2("csv_text", 256)).drop("csv_text")
+        self._apply(label, arrived, lambda new: split_records(exports.join(new, "file_id", "left_semi")))
+
+    def apply_loose(self, label: str, lines: DataFrame) -> None:
+        """Take the lines of a batch of loose files."""
+        self._apply_records(label, lines.select(*_LOOSE_FILE).distinct(), lines)
+
+    def log_empty(self, export_dir: str) -> None:
+        """Log the folder's files of no bytes that are not in the log yet. They have no line to arrive by."""
+        spark, batches = self.deliveries.spark, len(self.deliveries.labels())
+        empty = stage(list_exports(spark, export_dir).where(F.col("bytes") == 0).select(*_LOOSE_FILE))
+        if batches:
+            empty = empty.join(self.deliveries.read(KeyFilter(empty, "file_id")), "file_id", "left_anti")
+        if not batches or not empty.isEmpty():
+            self._apply_records(f"empty_files_{batches}", empty, export_lines(spark.read, export_dir).limit(0))
+
+    def _apply_records(self, label: str, files: DataFrame, lines: DataFrame) -> None:
+        records = with_file_columns(join_lines(lines))
+        halves = (F.bit_xor(F.xxhash64(F.lit(seed), "record_no", "record_text")) for seed in (0, 1))
+        content = records.groupBy("file_id").agg(F.concat_ws(":", *halves).alias("content"))
+        arrived = files.join(content, "file_id", "left").withColumn("checksum", F.concat_ws(":", "bytes", "content"))
+        self._apply(label, arrived.drop("bytes", "content"), lambda new: look_up(records, new, "file_id", how="semi"))
+
+    def _apply(self, label: str, arrived: DataFrame, records_of: Callable[[DataFrame], DataFrame]) -> None:
+        """Log the deliveries, then land the records of those that the log shows to be new files."""
+        logged = self.deliveries.merge(label, partial(_log_entries, arrived), KeyFilter(arrived, "checksum"))
+        rows = bronze_rows(records_of(logged.where("is_new").select("file_id")))
         appends = [partial(table.append, label, rows[name]) for name, table in self.tables.items()]
-        run_together(exports.sparkSession, appends)
-
-    def log_empty(self, exports: DataFrame) -> None:
-        """Log those of some deliveries without content that are not in the log yet."""
-        batches = len(self.deliveries.labels())
-        unlogged = exports.join(self.deliveries.read(), "file_id", "left_anti") if batches else exports
-        if not batches or not unlogged.isEmpty():
-            self.apply(f"empty_files_{batches}", unlogged)
+        run_together(arrived.sparkSession, appends)
 
     def summary(self) -> DataFrame:
         """Per sheet and file name: deliveries, different files, and their records as found in the tables."""
@@ -62,8 +92,7 @@ class LiveBronze:
         )
 
 
-def _log_entries(exports: DataFrame, logged: DataFrame | None) -> DataFrame:
-    arrived = exports.withColumn("sha256", F.sha2("csv_text", 256)).drop("csv_text")
+def _log_entries(arrived: DataFrame, logged: DataFrame | None) -> DataFrame:
     unseen = arrived.groupBy(*_SAME_FILE).agg(F.min("file_id").alias("first_id"))
     if logged is not None:
         unseen = unseen.join(logged.where("is_new"), list(_SAME_FILE), "left_anti")
@@ -72,8 +101,15 @@ def _log_entries(exports: DataFrame, logged: DataFrame | None) -> DataFrame:
 
 
 def start_export_ingest(exports: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Land each file of a stream of exports once, however often it is delivered."""
-    return start_merging(stream_writer(exports, warehouse, "export_ingest", interval), LiveBronze(warehouse).apply)
+    """Land each file of a stream of archive rows once, however often it is delivered."""
+    writer = stream_writer(exports, warehouse, "export_ingest", interval)
+    return start_merging(writer, LiveBronze(warehouse).apply_archived)
+
+
+def start_folder_ingest(export_dir: str, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Land each CSV file that arrives in a folder or below it once, whatever its size."""
+    writer = stream_writer(export_lines(file_stream(warehouse.spark), export_dir), warehouse, "folder_ingest", interval)
+    return start_merging(writer, LiveBronze(warehouse).apply_loose)
 
 
 def stream_export_ingest(spark: SparkSession, export_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -82,6 +118,6 @@ def stream_export_ingest(spark: SparkSession, export_dir: str, warehouse_dir: st
     if archive := find_archive(spark, export_dir):
         catch_up("export_ingest", start_export_ingest, {archive: EXPORT_SCHEMA}, warehouse)
     else:
-        start_export_ingest(stream_export_folder(spark, export_dir), warehouse).awaitTermination()
-        LiveBronze(warehouse).log_empty(empty_exports(spark, export_dir))
+        start_folder_ingest(export_dir, warehouse).awaitTermination()
+        LiveBronze(warehouse).log_empty(export_dir)
     return LiveBronze(warehouse).summary()

@@ -35,7 +35,8 @@ def start_compliance_exceptions(
 def stream_compliance_exceptions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report bad tax ids on sales and customer records as they arrive, and return the stored exceptions."""
     layers, warehouse = Layers.open(spark, data_dir), Warehouse(spark, warehouse_dir)
-    catch_up("compliance_exceptions", start_compliance_exceptions, landed(data_dir, SALES, CUSTOMERS), warehouse)
+    feeds = landed(spark, data_dir, SALES, CUSTOMERS)
+    catch_up("compliance_exceptions", start_compliance_exceptions, feeds, warehouse)
     return spark.read.schema(layers.gold_compliance_exceptions.schema).parquet(warehouse.location(LIVE_EXCEPTIONS))
 
 
@@ -76,7 +77,7 @@ def start_load_quality(sales: DataFrame, warehouse: Warehouse, interval: str | N
 def stream_load_quality(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Monitor the sales feed's volume and faults per region over a moving week, and return the stored counts."""
     warehouse = Warehouse(spark, warehouse_dir)
-    catch_up("load_quality", start_load_quality, landed(data_dir, SALES), warehouse)
+    catch_up("load_quality", start_load_quality, landed(spark, data_dir, SALES), warehouse)
     return live_load_quality(warehouse).read()
 
 
@@ -126,7 +127,8 @@ def start_unmastered_sales(
     def apply(label: str, batch: DataFrame) -> None:
         is_sale, mentioned = F.col("feed") == SALES.name, KeyFilter(batch, "customer_key")
         newly_known = mastered.merge(label, partial(_earlier_records, batch.where(~is_sale)), mentioned)
-        alerts.merge(label, partial(_alert_changes, batch.where(is_sale), mastered.read(mentioned), newly_known))
+        changes = partial(_alert_changes, batch.where(is_sale), mastered.read(mentioned), newly_known)
+        alerts.merge(label, changes, KeyFilter(newly_known, "customer_key"))
 
     return start_merging(stream_writer(arrivals, warehouse, "unmastered_sales", interval), apply)
 
@@ -134,5 +136,5 @@ def start_unmastered_sales(
 def stream_unmastered_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Match the sales feed with the customer feed, and return the sales still without a master record after a week."""
     warehouse = Warehouse(spark, warehouse_dir)
-    catch_up("unmastered_sales", start_unmastered_sales, landed(data_dir, SALES, CUSTOMERS), warehouse)
+    catch_up("unmastered_sales", start_unmastered_sales, landed(spark, data_dir, SALES, CUSTOMERS), warehouse)
     return live_unmastered_sales(warehouse).read()

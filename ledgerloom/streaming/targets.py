@@ -12,10 +12,10 @@ from ledgerloom.operators.joins import KeyFilter
 from ledgerloom.operators.reshaping import one_row_each
 from ledgerloom.plans import gold
 from ledgerloom.plans.layers import Layers
-from ledgerloom.plans.reps import resolve_rep_names
 from ledgerloom.plans.silver import SALE
 from ledgerloom.sources.merge_table import INSERT, UPDATE, MergeTable, as_changes, update_if
 from ledgerloom.sources.sheets import SALES
+from ledgerloom.sources.storage import stage
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.feeds import catch_up, landed, start_merging, stream_writer
 
@@ -41,8 +41,8 @@ def _deciding_copies(bookings: DataFrame, held: DataFrame | None) -> DataFrame:
     return as_changes(deciding, update_if(is_held)).drop("held_id")
 
 
-def _comparison_changes(deciding: DataFrame, targets: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The rep-months that these bookings and reversals move, with their new actual and variance."""
+def _moved_actuals(deciding: DataFrame, targets: DataFrame) -> DataFrame:
+    """By how much these bookings and reversals move the actual of each rep and month."""
     movements = deciding.select(
         one_row_each(
             ("direction", "sales_rep", "txn_date", "net_amount"),
@@ -50,7 +50,11 @@ def _comparison_changes(deciding: DataFrame, targets: DataFrame, stored: DataFra
             reversed=("reversed.sales_rep", "reversed.txn_date", -F.col("reversed.net_amount_clean")),
         )
     )
-    moved = gold.actuals_by_month(movements, resolve_rep_names(movements, targets))
+    return gold.actuals_by_month(movements, targets)
+
+
+def _comparison_changes(moved: DataFrame, targets: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rep-months whose actuals have moved, with their new actual and variance."""
     if stored is None:
         return as_changes(gold.sales_vs_target(gold.targets_long(targets), moved), INSERT)
     adjusted = (
@@ -73,7 +77,9 @@ def start_sales_vs_target(
 
     def apply(label: str, batch: DataFrame) -> None:
         deciding = copies.merge(label, partial(_deciding_copies, batch), KeyFilter(batch, "key"))
-        comparison.merge(label, partial(_comparison_changes, deciding, targets))
+        moved = stage(_moved_actuals(deciding, targets))
+        reps = KeyFilter(moved.withColumnRenamed("sales_rep_clean", "sales_rep"), F.upper("sales_rep"))
+        comparison.merge(label, partial(_comparison_changes, moved, targets), reps)
 
     return start_merging(stream_writer(_bookings(sales), warehouse, "sales_vs_target", interval), apply)
 
@@ -82,5 +88,5 @@ def stream_sales_vs_target(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Keep each rep's monthly actual and variance current as sales arrive, and return the stored comparison."""
     layers, warehouse = Layers.open(spark, data_dir), Warehouse(spark, warehouse_dir)
     start = partial(start_sales_vs_target, targets=layers.silver_targets)
-    catch_up("sales_vs_target", start, landed(data_dir, SALES), warehouse)
+    catch_up("sales_vs_target", start, landed(spark, data_dir, SALES), warehouse)
     return live_sales_vs_target(warehouse).read()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.cross_check import cross_check_sql
 from ledgerloom.sources.exports import ARCHIVE
-from ledgerloom.sources.sheets import SHEETS, Sheet
+from ledgerloom.sources.sheets import REGISTERS, SHEETS, Sheet
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
 
@@ -19,7 +19,7 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 def run_sql(name: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, typed in Spark's words, and the rows of a cross-check statement."""
     with duckdb.connect() as database:
-        for sheet in SHEETS:
+        for sheet in (*SHEETS, *REGISTERS):
             path = Path(sheet.path_in(data_dir))
             files = path / "*.parquet" if path.is_dir() else path
             if path.exists():

@@ -11,7 +11,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgerloom.sources.exports import ARCHIVE
-from ledgerloom.sources.sheets import CUSTOMERS, PRICING, SALES, SHEETS, TARGET_MONTHS, TARGETS, Sheet
+from ledgerloom.sources.sheets import (
+    CUSTOMERS,
+    PAYMENTS,
+    PRICING,
+    REFUND_REFERENCES,
+    REGISTERS,
+    SALES,
+    SHEETS,
+    TARGET_MONTHS,
+    TARGETS,
+    Sheet,
+)
 
 Record = dict[str, object]
 
@@ -68,8 +79,8 @@ def write_rows(path: Path, sheet: Sheet, records: Iterable[Record]) -> None:
 
 
 def write_sheets(folder: Path, **records: Iterable[Record]) -> str:
-    """Write all four landed sheets, given by their names; those left out are empty."""
-    for sheet in SHEETS:
+    """Write all landed sheets and registers, given by their names; those left out are empty."""
+    for sheet in (*SHEETS, *REGISTERS):
         write_rows(Path(sheet.path_in(str(folder))), sheet, records.get(sheet.name, ()))
     return str(folder)
 
@@ -83,14 +94,20 @@ def as_csv(sheet: Sheet, records: Iterable[Mapping[str, object]]) -> str:
     return text.getvalue()
 
 
-def write_exports(folder: Path, files: Sequence[tuple[str, str, str]], name: str = ARCHIVE, first_id: int = 1) -> str:
-    """Write deliveries, each a sheet, a file name and a text, as an archive. They arrive a day apart."""
+def write_exports(
+    folder: Path,
+    files: Sequence[tuple[str, str, str]],
+    name: str = ARCHIVE,
+    first_id: int = 1,
+    days: Sequence[int] = (),
+) -> str:
+    """Write deliveries, each a sheet, a file name and a text, as an archive. They arrive on ``days`` or a day apart."""
     numbers = range(first_id, first_id + len(files))
     texts = {
         column: pa.array([file[place] for file in files], pa.string())
         for place, column in enumerate(("sheet", "file_name", "csv_text"))
     }
-    arrivals = pa.array([LOADED_AT + timedelta(days=day) for day in range(len(files))], pa.timestamp("us"))
+    arrivals = pa.array([LOADED_AT + timedelta(days=day) for day in days or range(len(files))], pa.timestamp("us"))
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table({"file_id": pa.array(numbers, pa.int64()), **texts, "loaded_at": arrivals}), folder / name)
     return str(folder)
@@ -154,7 +171,7 @@ def hostile_records(seed: int = 0, sales: int = 900) -> dict[str, list[Record]]:
     names = ("Alpha Mills", "Alpha Mill", "Alpha Hills", "Álpha Mills", "Beta Works", "Bet Work", "A", "Gamma " * 50)
     numbers = ("100", " 250.005 ", "0", "-40", "+.5", "TBD", "1,000", "1" * 20)
     odd_invoices = ("TBA", "7", "9" * 18, "9" * 19)
-    return {
+    sheets = {
         SALES.name: landed(
             [
                 {
@@ -222,3 +239,22 @@ def hostile_records(seed: int = 0, sales: int = 900) -> dict[str, list[Record]]:
             ]
         ),
     }
+
+    refunds = rng.sample(sheets[SALES.name], sales // 8)
+    for refund in refunds:
+        refund["status"] = "Refunded"
+    references = [
+        {"transaction_id": refund["transaction_id"], "original_transaction_id": original["transaction_id"]}
+        for refund, original in zip(rng.choices(refunds, k=sales // 4), rng.choices(sheets[SALES.name][:40], k=sales))
+    ]
+    payments = [
+        {
+            "payment_id": key("RC", 4 * sales),
+            "customer_id": paid["customer_id"],
+            "invoice_no": rng.choice([paid["invoice_no"], paid["invoice_no"], None, "TBA"]),
+            "payment_date": sale_date(),
+            "amount": amount(),
+        }
+        for paid in rng.choices(sheets[SALES.name], k=sales)
+    ]
+    return sheets | {PAYMENTS.name: landed(payments), REFUND_REFERENCES.name: landed(references)}

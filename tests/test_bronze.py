@@ -5,9 +5,10 @@ import random
 import pytest
 
 from ledgerloom.plans import bronze
-from ledgerloom.sources.csv_files import join_lines
+from ledgerloom.sources.exports import read_exports
 from ledgerloom.sources.sheets import CUSTOMERS, PRICING, SALES, SHEETS
 from ledgerloom.sources.warehouse import Warehouse
+from ledgerloom.streaming.ingest import LiveBronze, stream_export_ingest
 from tests.comparing import archived_files, assert_same_rows, data_records, landed_rows
 from tests.made_up import as_csv, write_exports, write_loose_files
 from tests.settings import setting
@@ -66,9 +67,8 @@ def test_empty_archive_gives_empty_tables(spark, empty_dir, tmp_path):
     assert_landed(spark, empty_dir, tmp_path, [])
 
 
-@pytest.mark.parametrize(("whole_bytes", "block_bytes"), [(0, 1500), (100, 2**27), (2**25, 2**27)])
-def test_loose_files_land_alike_wherever_tasks_split_them(spark, tmp_path, monkeypatch, whole_bytes, block_bytes):
-    monkeypatch.setattr("ledgerloom.sources.exports.WHOLE_FILE_BYTES", whole_bytes)
+@pytest.mark.parametrize("block_bytes", [1500, 2**27])
+def test_loose_files_land_alike_wherever_tasks_split_them(spark, tmp_path, block_bytes):
     files = awkward_files()
     export_dir = write_loose_files(tmp_path / "in", files)
     with setting(spark, "spark.sql.files.maxPartitionBytes", block_bytes):
@@ -95,11 +95,41 @@ def test_unclosed_quote_never_stops_the_load(spark, tmp_path):
     assert account.quarantined == account.records - 1 > 0
 
 
-def test_overlong_record_stays_in_its_lines(spark, tmp_path):
-    (tmp_path / "sales.csv").write_text('header\n"short\nrecord"\n"' + "a line\n" * 20)
-    records = join_lines(spark.read.text(str(tmp_path), lineSep="\n"), max_record_bytes=50).collect()
-    assert sorted(row.record_text for row in records if not row.is_fragment) == ['"short\nrecord"', "header"]
-    assert sum(row.is_fragment for row in records) == 20
+def test_broken_quoting_splits_alike_in_the_archive_and_in_blocks(spark, tmp_path):
+    rng = random.Random(1)
+    pieces = ['"', '""', ',"', ",", "\n", "\n", "\r\n", "\r", "ab", "ab,"]
+    files = [("sales", f"{n:03} sales.csv", "".join(rng.choices(pieces, k=rng.randrange(30)))) for n in range(300)]
+    expected = read_exports(spark, write_exports(tmp_path / "archive", files)).records
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 16), setting(spark, "spark.sql.files.maxPartitionNum", 8):
+        found = read_exports(spark, write_loose_files(tmp_path / "loose", files)).records
+    assert_same_rows(found.select(expected.columns).collect(), expected.collect())
+
+
+@pytest.mark.parametrize("way", ["archive", "file", "file in blocks", "subfolder", "stream in blocks"])
+def test_long_field_and_unclosed_quote_land_alike_by_every_way(spark, tmp_path, way):
+    long_field, good = "a line\n" * 5000, "1,2,3,4,5,6,7\n"
+    text = f'{HEADER}\n"{long_field}",2,3,4,5,6,7\n1,"never closed,3\n{good * 3000}'
+    write = write_exports if way == "archive" else write_loose_files
+    write(tmp_path / ("in/day+2 100%" if way == "subfolder" else "in"), [("pricing", "pricing.csv", text)])
+    warehouse, names = Warehouse(spark, tmp_path / "out"), (bronze.bronze_table(PRICING), bronze.QUARANTINE)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 9000 if "blocks" in way else 2**27):
+        if "stream" in way:
+            stream_export_ingest(spark, str(tmp_path / "in"), warehouse.path)
+            landed, refused = (LiveBronze(warehouse).tables[name].read() for name in names)
+        else:
+            bronze.bronze_workbook_load(spark, str(tmp_path / "in"), warehouse.path)
+            landed, refused = map(warehouse.read, names)
+    expected = [(1, long_field, *"234567"), *((number, *"1234567") for number in range(3, 3003))]
+    assert_same_rows(landed.drop("file_id").collect(), expected)
+    assert refused.select("record_no", "record_text").collect() == [(2, '1,"never closed,3')]
+
+
+def test_row_ids_count_records_across_files_whatever_their_ids(spark, spread_out, tmp_path):
+    names = [[f"{file}.{record}" for record in range(file % 4)] for file in range(60)]
+    files = [("pricing", "p.csv", as_csv(PRICING, [{"product_name": name} for name in some])) for some in names]
+    bronze.bronze_workbook_load(spark, write_exports(tmp_path, files, first_id=2**63 - 61), str(tmp_path / "out"))
+    rows = bronze.read_bronze_sheet(Warehouse(spark, tmp_path / "out"), PRICING).select("row_id", "product_name")
+    assert sorted(rows.collect()) == list(enumerate((name for some in names for name in some), start=1))
 
 
 def test_folder_without_exports_is_refused(spark, tmp_path):

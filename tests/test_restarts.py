@@ -1,7 +1,10 @@
 """Incremental and streaming jobs that are fed out of order, crash at the worst moment, and run again."""
 
+import os
+import time
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,9 +13,11 @@ from pyspark.errors import StreamingQueryException
 from ledgerloom.catalog import JOBS
 from ledgerloom.incremental.customers import CurrentCustomers, customer_master_upsert, fact_late_customer_backfill
 from ledgerloom.incremental.sales import MergedSales, silver_sales_incremental
+from ledgerloom.session import run_together
 from ledgerloom.sources.exports import ARCHIVE
 from ledgerloom.sources.merge_table import MergeTable
 from ledgerloom.sources.sheets import CUSTOMERS, SALES, SHEETS, TARGETS
+from ledgerloom.sources.storage import CHECKPOINT_SETTING
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.facts import stream_fact_sales
 from ledgerloom.streaming.feeds import read_feed
@@ -20,10 +25,12 @@ from ledgerloom.streaming.ingest import stream_export_ingest
 from ledgerloom.streaming.monitoring import live_unmastered_sales, start_unmastered_sales
 from tests.comparing import assert_matches_sql, assert_same_rows, data_records, landed_rows
 from tests.made_up import (
+    LOADED_AT,
     as_csv,
     customer,
     hostile_records,
     sale,
+    target,
     write_exports,
     write_loose_files,
     write_rows,
@@ -56,8 +63,15 @@ def crash_after_merging_into(table):
         yield
 
 
-def deliver(data_dir, sheet, name, records):
-    write_rows(Path(sheet.path_in(str(data_dir)), f"{name}.parquet"), sheet, records)
+def deliver(data_dir, sheet, name, records, days_old=0):
+    path = Path(sheet.path_in(str(data_dir)), f"{name}.parquet")
+    write_rows(path, sheet, records)
+    backdate([path], days_old)
+
+
+def backdate(paths, days):
+    for path in paths:
+        os.utime(path, (time.time() - timedelta(days).total_seconds(),) * 2)
 
 
 def arrived_by(moment, sheet):
@@ -119,7 +133,7 @@ def test_stream_ignores_arrival_order_and_survives_a_crash(spark, warehouse, tmp
     deliver(data_dir, TARGETS, "all", RECORDS[TARGETS.name])
     for part in range(2):
         for sheet in (SALES, CUSTOMERS):
-            deliver(data_dir, sheet, f"part{part}", RECORDS[sheet.name][part::2])
+            deliver(data_dir, sheet, f"part{part}", RECORDS[sheet.name][part::2], days_old=30 * part)
         if part and first_table:
             with crash_after_merging_into(first_table):
                 JOBS[job](spark, data_dir, warehouse.path)
@@ -134,6 +148,36 @@ def test_stream_on_single_files_takes_only_the_rows_added_since(spark, warehouse
         assert_matches_sql(JOBS[job](spark, data_dir, warehouse.path), job, data_dir)
 
 
+def test_resumed_jobs_take_new_rows_with_an_equal_or_earlier_arrival(spark, tmp_path):
+    jobs = [job for job in JOBS if job.startswith("stream_") and job != "stream_export_ingest"]
+    jobs += ["silver_sales_incremental", "customer_master_upsert", "fact_late_customer_backfill"]
+    earlier, later = {"loaded_at": LOADED_AT - timedelta(days=400)}, {"loaded_at": datetime(2024, 11, 5)}
+    sales = [sale("T1", pan=None), sale("T2", customer_id="C2"), sale("T3", customer_id="C3"), sale("T4")]
+    new_sales = [sale("T5", pan=None, customer_id="C9"), sale("T6", gst_no=None, customer_id="C9", **earlier)]
+    new_sales += [sale("t1", row_id=-1, net_amount="7"), sale("T4", row_id=-2, invoice_no=None)]
+    new_customers = [customer("C2", **earlier), customer("C3", **later), customer("C1", risk_rating="High")]
+
+    def run(job):
+        assert_matches_sql(JOBS[job](spark, data_dir, str(tmp_path / job)), job, data_dir)
+
+    for more_sales, more_customers in (([], []), (new_sales, new_customers)):
+        records = {"sales": sales + more_sales, "customers": [customer("C1"), *more_customers]}
+        data_dir = write_sheets(tmp_path / "in", targets=[target("Asha Rao")], **records)
+        run_together(spark, [partial(run, job) for job in jobs])
+
+
+def test_resumed_ingest_takes_earlier_files_and_leaves_no_staged_rows(spark, warehouse, tmp_path):
+    def staged_folders():
+        return set(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("*/stage-*"))
+
+    files, before = [("sales", f"{name}.csv", as_csv(SALES, [sale(name)])) for name in "ABC"], staged_folders()
+    for first_id, days in ((3, [1]), (1, [0, 1, 1])):
+        write_exports(tmp_path / "in", files[first_id - 1 :], first_id=first_id, days=days)
+        summary = stream_export_ingest(spark, str(tmp_path / "in"), warehouse.path)
+    assert_same_rows(summary.collect(), [(*file[:2], 1, 1, 1, 0) for file in files])
+    assert staged_folders() == before
+
+
 def test_late_first_copy_replaces_or_withdraws_a_fact(spark, warehouse, tmp_path):
     data_dir = str(tmp_path / "in")
     deliver(data_dir, CUSTOMERS, "all", [customer("C1")])
@@ -182,6 +226,7 @@ def test_file_delivered_again_after_a_restart_is_skipped(spark, warehouse, tmp_p
             write_exports(tmp_path / "in" / ARCHIVE, files, f"day{day}.parquet", first_id=10 * day)
         else:
             write_loose_files(tmp_path / "in" / f"day {day}", files)
+        backdate([*tmp_path.rglob(f"day{day}.parquet"), *tmp_path.glob(f"in/day {day}/*")], 30 * day)
 
     sales = ("sales", "sales.csv", as_csv(SALES, [sale("T1"), sale("T2")]) + "too,short\n")
     deliver_files(1, [sales, ("customers", "customers.csv", "")])
