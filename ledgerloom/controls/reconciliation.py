@@ -1,5 +1,7 @@
 """Reconciliations: the same quantity measured in two places."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ledgerloom.operators.reshaping import one_row_each
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.reps import listings_per_rep
 from ledgerloom.plans.silver import SALE, is_valid
+from ledgerloom.session import run_together
 from ledgerloom.sources.sheets import CUSTOMERS, PRICING, SALES, TARGET_MONTHS, TARGET_PERIODS, TARGETS
 
 CHECKS = (
@@ -86,7 +89,12 @@ def require_balanced(layers: Layers) -> None:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show that no row or amount is lost or doubled between the raw, silver and gold layers."""
-    return reconcile(Layers.open(spark, data_dir))
+    layers = Layers.open(spark, data_dir)
+    # Where silver is not stored, its copies are ranked once, and gold is derived from the few columns that count.
+    counted = ("customer_id", "is_valid_pan", "is_valid_gst", "record_status")
+    sales = partial(layers.stage_columns, "silver_sales", *counted, "txn_date", "sales_rep", "net_amount_clean")
+    run_together(spark, [sales, partial(layers.stage_columns, "silver_customers", *counted)])
+    return reconcile(layers)
 
 
 def net_sales_to_actuals_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

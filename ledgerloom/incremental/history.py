@@ -1,12 +1,15 @@
 """The dated history of customers' risk, and sales seen against it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.aggregates import total_or_zero
+from ledgerloom.functions.arrays import count_below
 from ledgerloom.functions.fiscal import month_start
 from ledgerloom.operators.duplicates import first_copies
-from ledgerloom.operators.joins import look_up, union_all
+from ledgerloom.operators.joins import crowded_keys, salted_look_up
 from ledgerloom.operators.ordered import SlicedGroups
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import CUSTOMER, customer_key
@@ -52,25 +55,23 @@ def customer_risk_history(spark: SparkSession, data_dir: str, warehouse_dir: str
 def facts_with_risk_as_of(layers: Layers) -> DataFrame:
     """Each valid sale with the risk rating and KYC status on record at the end of the day of the sale.
 
-    A range join would pair each sale with all versions of its customer. Instead, versions and days
-    with sales form one timeline per customer, with one row per day. The version in force is carried
-    along it, and the sales find their day by equality.
+    A range join would pair each sale with all versions of its customer. Instead, each customer has one
+    timeline, which the calendar bounds to an entry per day, and a sale finds its day by binary search.
     """
-    changes = risk_versions(layers).select(
-        "customer_key",
-        F.to_date("valid_from").alias("txn_date"),
-        F.struct("version_no", "risk_rating", "kyc_status_clean").alias("version"),
-    )
-    sale_days = layers.cleaned_sales.select(customer_key(), "txn_date")
-    in_force = F.last("version", ignorenulls=True).over(Window.partitionBy("customer_key").orderBy("txn_date"))
-    timeline = (
-        union_all([changes, sale_days])
-        .groupBy("customer_key", "txn_date")
-        .agg(F.max("version").alias("version"))
-        .withColumn("version", in_force)
+    version = F.max(F.struct("version_no", "risk_rating", "kyc_status_clean")).alias("version")
+    timelines = (
+        risk_versions(layers)
+        .groupBy("customer_key", F.to_date("valid_from").alias("day"))
+        .agg(version)
+        .groupBy("customer_key")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "version"))).alias("timeline"))
+        .select("customer_key", F.col("timeline.day").alias("days"), F.col("timeline.version").alias("versions"))
     )
     sales = layers.sale_facts.select("transaction_id", "txn_date", customer_key(), "net_amount")
-    return look_up(sales, timeline, "customer_key", "txn_date").select(*sales.columns, "version.*")
+    crowded = crowded_keys(layers.cleaned_sales, customer_key())
+    in_force = F.get("versions", count_below(F.date_add("txn_date", 1), F.col("days"), date.max.toordinal()) - 1)
+    informed = salted_look_up(sales, timelines, "customer_key", crowded, spread_by="transaction_id")
+    return informed.withColumn("version", in_force).select(*sales.columns, "version.*")
 
 
 def sales_risk_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,16 @@
 """Properties of the physical plans that matter only at scale, and so would not show in any result."""
 
 import re
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.catalog import JOBS
 from ledgerloom.plans.layers import Layers
+from ledgerloom.plans.silver import RecordRules
+from tests.made_up import customer, sale, write_sheets
+from tests.settings import setting
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -63,3 +68,26 @@ def test_job_stays_in_the_jvm_and_forces_no_broadcast_or_cross_join(spark, sampl
     steps = operators(plan_of(JOBS[job](spark, sample_dir)))
     assert "Exchange" in steps
     assert not [step for step in steps if re.search("Python|Pandas|Arrow|Broadcast|Cartesian", step)]
+
+
+def test_reconciliation_ranks_each_sheet_once(spark, sample_dir, plan_of, monkeypatch):
+    ranked, rank = [], RecordRules.rank
+    monkeypatch.setattr(RecordRules, "rank", lambda rules, rows: ranked.append(rules.id_column) or rank(rules, rows))
+    plan = plan_of(JOBS["layer_reconciliation"](spark, sample_dir))
+    assert sorted(ranked) == ["customer_id", "transaction_id"]
+    assert not [step for step in operators(plan) if step.startswith("Window")]
+    assert plan.count("sales_transactions") == 1 and "transaction_id" not in columns_read(plan)
+
+
+def test_actuals_scan_the_sales_once(layers, plan_of):
+    assert plan_of(layers.gold_actuals_by_month).count("sales_transactions") == 1
+
+
+def test_as_of_join_spreads_a_crowded_customer_day_without_adaptive_help(spark, tmp_path):
+    sales = [sale(f"T{row}", customer_id=f"C{row if row % 3 else 0}") for row in range(9000)]
+    data_dir = write_sheets(tmp_path, sales=sales, customers=[customer("C0", loaded_at=datetime(2024, 1, 1))])
+    with setting(spark, "spark.sql.shuffle.partitions", 20), setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = JOBS["sales_risk_as_of"](spark, data_dir).select(F.spark_partition_id().alias("task"), "version_no")
+        tasks = found.groupBy("task").agg(F.count("*").alias("sales"), F.count("version_no").alias("known")).collect()
+    assert sum(task.known for task in tasks) == 3000
+    assert max(task.sales for task in tasks) < 900
