@@ -4,6 +4,9 @@ The model is a histogram-based outlier score (Goldstein and Dengel, 2012) with a
 signal, such as the discount, it counts how often each band of values occurs among comparable sales.
 A sale's surprise on a signal is the logarithm of how much rarer its band is than the commonest one,
 and its score is the sum of its surprises. It needs no labels, and each score can be explained.
+
+A sale does not count as evidence for itself, and where few sales are comparable, all sales stand in
+for them. A one-off product or branch is therefore judged against everything, and is itself a surprise.
 """
 
 import operator
@@ -21,7 +24,7 @@ from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import customer_key, product_key
 from ledgerloom.sources.storage import stage
 
-# Each signal, and the column that tells which sales are comparable on it.
+# Each signal, and the column that tells which sales are comparable on it. On 'everything' all are.
 SIGNAL_CONTEXTS = {
     "amount_for_product": "product_key",
     "price_against_list": "product_key",
@@ -29,9 +32,13 @@ SIGNAL_CONTEXTS = {
     "product_for_branch": "branch",
     "amount_for_customer": "product_key",
     "amount_against_credit_limit": "product_key",
+    "rare_product": "everything",
+    "rare_branch": "everything",
 }
 
 _DISCOUNT_BAND_WIDTH = 5
+# In each context, all sales together weigh as much as this many of its own.
+_PRIOR_SALES = 5
 
 
 def _signal_bands(layers: Layers) -> DataFrame:
@@ -53,9 +60,12 @@ def _signal_bands(layers: Layers) -> DataFrame:
         "product_for_branch": F.when(F.col("product_key").isNotNull(), F.xxhash64("product_key")),
         "amount_for_customer": F.round((doublings - usual) / 2),
         "amount_against_credit_limit": F.round((doublings - F.log2(F.col("credit_limit") + 1)) / 2),
+        "rare_product": F.xxhash64("product_key"),
+        "rare_branch": F.xxhash64("branch"),
     }
     return look_up(look_up(sales, customers, "customer_key"), layers.price_list, "product_key").select(
         *sales.drop("unit_price", "discount_pct").columns,
+        F.lit("").alias("everything"),
         *(band.cast("bigint").alias(signal) for signal, band in bands.items()),
     )
 
@@ -65,10 +75,14 @@ def _surprises(sales: DataFrame) -> DataFrame:
     observations = one_row_each(
         ("signal", "context", "band"), **{signal: (context, signal) for signal, context in SIGNAL_CONTEXTS.items()}
     )
-    counts = sales.select(observations).dropna(subset=["band"]).groupBy("signal", "context", "band").count()
-    peaks = counts.groupBy("signal", "context").agg(F.max("count").alias("peak"))
-    return look_up(counts, peaks, "signal", "context").select(
-        "signal", "context", "band", F.log(ratio("peak", "count")).alias("surprise")
+    counts = stage(sales.select(observations).dropna(subset=["band"]).groupBy("signal", "context", "band").count())
+    overall = counts.groupBy("signal", "band").agg(F.sum("count").alias("overall"))
+    signals = overall.groupBy("signal").agg(F.sum("overall").alias("sales"), F.max("overall").alias("overall_peak"))
+    weight = F.col("count") - 1 + _PRIOR_SALES * ratio("overall", "sales")
+    blended = look_up(counts, look_up(overall, signals, "signal"), "signal", "band").withColumn("weight", weight)
+    peak = F.max(F.greatest("weight", _PRIOR_SALES * ratio("overall_peak", "sales")))
+    return look_up(blended, blended.groupBy("signal", "context").agg(peak.alias("peak")), "signal", "context").select(
+        "signal", "context", "band", F.log(ratio("peak", "weight")).alias("surprise")
     )
 
 

@@ -17,7 +17,7 @@ from ledgerloom.models.sale_failure import sale_failure_model
 from ledgerloom.models.segments import customer_segments
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import customer_key
-from ledgerloom.sources.sheets import CUSTOMERS, SALES
+from ledgerloom.sources.sheets import CUSTOMERS, SALES, SHEETS
 from tests.made_up import customer, sale, write_sheets
 
 # Each model with the key of its result and a column that it must always fill.
@@ -148,3 +148,11 @@ def test_planted_oddities_are_reviewed_first_and_explained(spark, tmp_path):
     signals = {row.transaction_id: row.main_signal for row in ranked[:2]}
     assert signals["DEEP"] == "discount_for_product"
     assert signals["HUGE"].startswith("amount_for")
+
+
+def test_huge_sale_of_a_one_off_product_at_a_one_off_branch_is_reviewed_first(spark, sample_dir, tmp_path):
+    records = {sheet.name: pq.read_table(sheet.path_in(sample_dir)).to_pylist() for sheet in SHEETS}
+    odd = {"product_name": "Moon Bond", "branch": "Nowhere", "net_amount": "900000000000", "discount_pct": "95"}
+    records[SALES.name].append(sale("ODD", row_id=-1, **odd))
+    ranked = sale_anomaly_model(spark, write_sheets(tmp_path, **records))
+    assert ranked.where("transaction_id = 'ODD'").first().review_rank <= 0.001 * ranked.count()
