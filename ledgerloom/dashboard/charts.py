@@ -54,20 +54,29 @@ def sales_breakdown_sliced(
     fiscal_year: str | None = "FY2025",
     fiscal_quarter: str | None = None,
     status: str | None = "Completed",
+    month_year: str | None = None,
 ) -> DataFrame:
     """Answer one view of the bar chart: a dimension's members under the slicers, with share and rank."""
     if dimension not in DIMENSIONS:
         raise ValueError(f"Cannot break sales down by {dimension!r}; choose one of {', '.join(DIMENSIONS)}")
-    layers = Layers.open(spark, data_dir)
+    layers, slicers = Layers.open(spark, data_dir), Slicers(fiscal_year, fiscal_quarter, status, month_year)
     facts = layers.gold_fact_sales if dimension in CUSTOMER_DETAILS else layers.sale_facts
-    members = stage(breakdown(Slicers(fiscal_year, fiscal_quarter, status).apply(facts), dimension).drop("dimension"))
+    members = stage(breakdown(slicers.apply(facts), dimension).drop("dimension"))
     share = ratio("total_net_sales", members.agg(F.sum("total_net_sales")).scalar())
     return rank_descending(members.withColumn("share", share), [], "total_net_sales", "sales_rank").sort("sales_rank")
 
 
-def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give net sales per month, numbered in time order so that each fiscal year reads April to March."""
-    facts = Layers.open(spark, data_dir).sale_facts.where(F.col("txn_date").isNotNull())
+def sales_trend(
+    spark: SparkSession,
+    data_dir: str,
+    fiscal_year: str | None = None,
+    fiscal_quarter: str | None = None,
+    status: str | None = None,
+    month_year: str | None = None,
+) -> DataFrame:
+    """Give net sales per month under the slicers, numbered so that each fiscal year reads April to March."""
+    slicers = Slicers(fiscal_year, fiscal_quarter, status, month_year)
+    facts = slicers.apply(Layers.open(spark, data_dir).sale_facts).where(F.col("txn_date").isNotNull())
     monthly = facts.groupBy(fiscal.month_start("txn_date").alias("month")).agg(*sales_measures())
     # The window runs over one row per calendar month, however many sales there are.
     sort_order = F.row_number().over(Window.orderBy("month")).cast("bigint")

@@ -20,6 +20,9 @@ from ledgerloom.plans.silver import SALE
 from ledgerloom.sources.sheets import TARGET_PERIODS
 
 PERIOD_LEVELS = ("fiscal_year", "fiscal_quarter", "month_year")
+SLICERS = (*PERIOD_LEVELS, "status")
+# The slicers that can be set together: a period down to any level, with or without a status.
+SLICER_LEVELS = [(*PERIOD_LEVELS[:depth], *status) for status in ((), ("status",)) for depth in range(len(SLICERS))]
 
 
 def sales_measures() -> tuple[Column, Column]:
@@ -108,13 +111,11 @@ def kpis_by_slicer(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*sales_measures(), _flagged_facts())
         .withColumns(calendar_labels("month"))
     )
-    slicers = (*PERIOD_LEVELS, "status")
-    periods = [PERIOD_LEVELS[:depth] for depth in range(len(PERIOD_LEVELS) + 1)]
-    settings = roll_up(monthly, [*periods, *((*period, "status") for period in periods)], **_summed_again())
+    settings = roll_up(monthly, SLICER_LEVELS, **_summed_again())
     total_target = layers.gold_targets_long.agg(total("target_amount")).scalar()
     sales_exceptions = layers.gold_compliance_exceptions.where(_is_sales_exception()).agg(F.count("*")).scalar()
     return settings.where(F.col("fiscal_year").isNotNull()).select(
-        *slicers,
+        *SLICERS,
         "total_net_sales",
         "total_transactions",
         total_target.alias("total_target"),

@@ -7,30 +7,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import fiscal
+from ledgerloom.functions.aggregates import UNKNOWN
 from ledgerloom.functions.labels import STATUSES
 
+_SHAPES = {
+    "fiscal_year": "FY[0-9]{4}",
+    "fiscal_quarter": "FQ[1-4]",
+    "month_year": "(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{2}",
+    "status": "|".join([*STATUSES, UNKNOWN]),
+}
+
 
 @dataclass(frozen=True)
 class Slicers:
-    """A choice such as 'FY2025', 'FQ2' and 'Completed'. A slicer left at None lets every fact pass."""
+    """A choice such as 'FY2025', 'FQ2', 'Completed' and 'Aug-24'. A slicer left at None lets every fact pass."""
 
     fiscal_year: str | None = None
     fiscal_quarter: str | None = None
     status: str | None = None
+    month_year: str | None = None
 
     def __post_init__(self) -> None:
-        shapes = {"fiscal_year": "FY[0-9]{4}", "fiscal_quarter": "FQ[1-4]", "status": "|".join(STATUSES)}
-        for slicer, shape in shapes.items():
+        for slicer, shape in _SHAPES.items():
             choice = getattr(self, slicer)
             if choice is not None and not re.fullmatch(shape, choice):
                 raise ValueError(f"{choice!r} is not a {slicer}; it must fit {shape}")
 
     def apply(self, facts: DataFrame) -> DataFrame:
-        """The facts that pass. One without a date or status fails a slicer that is set."""
+        """The facts that pass. One without a date fails any period, and one without a status is 'Unknown'."""
         if self.fiscal_year:
             facts = facts.where(fiscal.in_fiscal_year("txn_date", self.fiscal_year))
         if self.fiscal_quarter:
             facts = facts.where(fiscal.fiscal_quarter("txn_date") == self.fiscal_quarter)
+        if self.month_year:
+            facts = facts.where(fiscal.month_label("txn_date") == self.month_year)
         if self.status:
-            facts = facts.where(F.col("status") == self.status)
+            facts = facts.where(F.col("status").isNull() if self.status == UNKNOWN else F.col("status") == self.status)
         return facts
