@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-PACKAGES = ("plans", "dashboard", "quality", "controls", "audit", "analytics", "incremental", "streaming", "models")
+PACKAGES = "plans dashboard quality controls audit analytics receivables incremental streaming models".split()
 
 
-def _jobs_of(package: str) -> Iterator[Job]:
+def jobs_of(package: str) -> Iterator[Job]:
+    """The jobs of one of the library's packages."""
     parent = import_module(f"ledgerloom.{package}")
     for found in pkgutil.iter_modules(parent.__path__, f"{parent.__name__}."):
         for name, member in vars(import_module(found.name)).items():
@@ -25,4 +26,4 @@ def _jobs_of(package: str) -> Iterator[Job]:
                     yield member
 
 
-JOBS: dict[str, Job] = {job.__name__: job for package in PACKAGES for job in _jobs_of(package)}
+JOBS: dict[str, Job] = {job.__name__: job for package in PACKAGES for job in jobs_of(package)}

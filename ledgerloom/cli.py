@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal, InvalidOperation
 
 from pyspark.errors import AnalysisException
@@ -66,12 +66,12 @@ def _shared_options() -> argparse.ArgumentParser:
     return parser
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Clean, audit and report on a sales workbook.")
     parser.add_argument("--version", action="version", version=__version__)
     commands, shared = parser.add_subparsers(dest="job", metavar="JOB", required=True), _shared_options()
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description, parents=[shared])
@@ -96,8 +96,8 @@ def write_result(result: DataFrame, folder: str, file_format: str) -> None:
         result.write.format(file_format).save(folder)
 
 
-def _run(arguments: argparse.Namespace) -> None:
-    spark, job = build_session(arguments.master, dict(arguments.conf)), JOBS[arguments.job]
+def _run(job: Job, arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master, dict(arguments.conf))
     if arguments.output and exists(spark, arguments.output):
         raise FileExistsError(f"{arguments.output} exists already")
     result = job(spark, **{parameter.name: getattr(arguments, parameter.name) for parameter in _parameters(job)})
@@ -109,13 +109,13 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job, and return the exit status: 1 if it refused its input or one of its controls failed."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerloom").setLevel(logging.INFO)
     try:
-        _run(arguments)
+        _run(jobs[arguments.job], arguments)
     except _REFUSALS as refusal:
         logger.error("%s stopped: %s", arguments.job, refusal)
         return 1

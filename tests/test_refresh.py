@@ -1,17 +1,19 @@
 """Rebuilding, resuming and publishing the warehouse, and reporting from it."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerloom.catalog import JOBS
+from ledgerloom.controls.changes import refresh_change_log
 from ledgerloom.controls.checks import ControlFailure
 from ledgerloom.controls.reconciliation import layer_reconciliation
 from ledgerloom.dashboard.kpis import dashboard_kpis
 from ledgerloom.dashboard.slicers import Slicers
-from ledgerloom.plans.layers import Layers
+from ledgerloom.plans.layers import Layers, SourceChangedError
 from ledgerloom.plans.refresh import (
     CONTROL_COLUMNS,
     GOLD_STEPS,
@@ -24,7 +26,7 @@ from ledgerloom.plans.refresh import (
 from ledgerloom.plans.tables import gold_fact_sales
 from ledgerloom.sources.sheets import CUSTOMERS, SALES, SHEETS, TARGETS, SheetSchemaError
 from ledgerloom.sources.warehouse import IncompleteTableError, Warehouse
-from tests.comparing import archived_files, assert_matches_sql, landed_rows
+from tests.comparing import archived_files, assert_matches_sql, assert_same_rows, landed_rows
 from tests.made_up import as_csv, customer, sale, target, write_loose_files, write_sheets
 
 SMALL_SALES = [sale("T1"), sale("T2", net_amount="(40)", pan="abcde1234f"), sale("t1", net_amount="7")]
@@ -42,7 +44,7 @@ def refreshed(spark, sample_dir, hostile_dir, tmp_path_factory):
     warehouse = Warehouse(spark, tmp_path_factory.mktemp("warehouse"))
     warehouse_full_refresh(spark, sample_dir, warehouse.path, database="reporting")
     spark.table("reporting.gold_fact_sales").count()
-    warehouse_full_refresh(spark, hostile_dir, warehouse.path, database="reporting")
+    warehouse_full_refresh(spark, hostile_dir, warehouse.path, database="reporting", with_calendar=True)
     return warehouse
 
 
@@ -52,12 +54,12 @@ def data_files(warehouse, table):
 
 @pytest.mark.parametrize("table", CONTROL_COLUMNS)
 def test_rerun_leaves_only_the_new_rows(refreshed, hostile_dir, table):
-    assert_matches_sql(refreshed.read(table), table, hostile_dir)
+    assert_matches_sql(refreshed.published().read(table), table, hostile_dir)
 
 
 def test_reporting_tables_are_offered_to_sql_clients(spark, refreshed, hostile_dir):
-    published = refreshed.read_log()["published"]
-    assert {"gold_fact_sales", "gold_sales_vs_target", "gold_compliance_exceptions"} <= published.keys()
+    published = refreshed.published().read_log()["published"]
+    assert list(published) == list(REPORTING_TABLES)
     for table in published:
         assert_matches_sql(spark.table(f"reporting.{table}"), table, hostile_dir)
 
@@ -83,9 +85,10 @@ def test_sliced_view_skips_rejects_and_pushes_its_slicers_into_the_scan(spark, r
 
 def test_resume_keeps_finished_tables_and_rebuilds_a_half_written_one(spark, small_dir, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "out")
-    Refresh.from_sheets(small_dir, warehouse).build(*SILVER_STEPS)
-    finished = data_files(warehouse, "silver_sales")
-    Path(warehouse.location("silver_targets"), "_complete.json").unlink()
+    stopped = Refresh.from_sheets(small_dir, warehouse)
+    stopped.build(*SILVER_STEPS)
+    finished = data_files(stopped.edition, "silver_sales")
+    Path(stopped.edition.location("silver_targets"), "_complete.json").unlink()
     with pytest.raises(IncompleteTableError):
         dashboard_kpis(spark, warehouse.path)
 
@@ -93,7 +96,7 @@ def test_resume_keeps_finished_tables_and_rebuilds_a_half_written_one(spark, sma
     resumed.build(*SILVER_STEPS, *GOLD_STEPS)
     runs = {row.table_name: row.built_in_run for row in resumed.summary().collect()}
     assert runs == {table: 1 if table.startswith("silver") else 2 for table in CONTROL_COLUMNS} | {"silver_targets": 2}
-    assert data_files(warehouse, "silver_sales") == finished
+    assert finished and data_files(resumed.edition, "silver_sales") == finished
 
 
 def test_resume_starts_over_if_the_inputs_have_changed(spark, small_dir, tmp_path):
@@ -110,6 +113,58 @@ def test_sheet_without_a_declared_column_is_refused_before_any_write(spark, smal
     with pytest.raises(SheetSchemaError, match="pan"):
         warehouse_full_refresh(spark, small_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+    for job in ("dashboard_kpis", "silver_sales_incremental", "stream_load_quality"):
+        with pytest.raises(SheetSchemaError, match="pan"):
+            JOBS[job](spark, small_dir)
+
+
+def test_readers_keep_the_published_rows_while_a_refresh_crashes_or_fails(spark, small_dir, tmp_path, monkeypatch):
+    def assert_old_rows():
+        assert spark.table("steady.gold_fact_sales").count() == 2
+        assert dashboard_kpis(spark, warehouse.path).first().total_transactions == 2
+
+    warehouse = Warehouse(spark, tmp_path / "out")
+    warehouse_full_refresh(spark, small_dir, warehouse.path, database="steady")
+    write_sheets(Path(small_dir), sales=[sale("T9")], customers=[customer("C1")] * 3)
+    with pytest.raises(SourceChangedError, match="sales_transactions"):
+        JOBS["sign_loss_impact"](spark, warehouse.path)
+
+    monkeypatch.setattr(Layers, "valid_customers", Layers.cleaned_customers)
+    Refresh.from_sheets(small_dir, warehouse).build(*SILVER_STEPS, GOLD_STEPS[0])
+    assert_old_rows()
+    with pytest.raises(ControlFailure):
+        warehouse_full_refresh(spark, small_dir, warehouse.path, database="steady", resume=True)
+    # What a crash in the middle of publishing would leave behind.
+    Path(warehouse.path, "_published", "000000002.json").write_text('{"refresh_id": ')
+    assert_old_rows()
+
+
+def test_change_log_worked_out_by_hand(spark, tmp_path):
+    late = {"loaded_at": datetime(2024, 10, 1)}
+    sales = [
+        *(sale(f"T{number}", row_id=10 + number) for number in (1, 2, 3)),
+        sale("T4", row_id=14, customer_id="C2"),
+        sale("t1", row_id=1, net_amount="70", **late),
+        sale("T2", row_id=2, invoice_no=None, **late),
+        sale("T5", row_id=15, net_amount="5", pan=None, **late),
+    ]
+    tax_ids = {"pan": "ABCDE1234F", "gst_no": "27ABCDE1234F1Z5"}
+    customers = [customer("C1", **tax_ids), customer("C2", **tax_ids, **late)]
+    data_dir = write_sheets(tmp_path / "in", sales=sales, customers=customers, targets=[target("Asha Rao")])
+    moved = ["actual_amount", "variance_amount", "variance_pct"]
+    assert_same_rows(
+        refresh_change_log(spark, data_dir, str(tmp_path / "out")).collect(),
+        [
+            ("gold_fact_sales", "T1", None, "changed", ["transaction_id", "net_amount"], 100, 70),
+            ("gold_fact_sales", "T2", None, "removed", [], 100, None),
+            ("gold_fact_sales", "T4", None, "changed", ["customer_name"], 100, 100),
+            ("gold_fact_sales", "T5", None, "added", [], None, 5),
+            ("gold_sales_vs_target", "May-24", 1, "changed", moved, 400, 275),
+            ("gold_compliance_exceptions", "Sales Transaction", 15, "added", [], None, None),
+        ],
+    )
+    earlier = Warehouse(spark, tmp_path / "out").published().record("refresh_change_log")["compared_with"]
+    assert Layers.open(spark, earlier).gold_fact_sales.count() == Layers.open(spark, earlier).raw(SALES).count() == 4
 
 
 def test_join_that_doubles_sales_is_caught_and_never_published(spark, small_dir, tmp_path, monkeypatch):
@@ -125,7 +180,7 @@ def test_join_that_doubles_sales_is_caught_and_never_published(spark, small_dir,
 def test_reconciliation_shows_later_damage_and_still_reports_every_check(spark, small_dir, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "out")
     warehouse_full_refresh(spark, small_dir, warehouse.path)
-    for file in data_files(warehouse, "silver_sales_rejects"):
+    for file in data_files(warehouse.published(), "silver_sales_rejects"):
         file.unlink()
     checks = layer_reconciliation(spark, warehouse.path).collect()
     assert len(checks) == 9
@@ -137,8 +192,8 @@ def test_exports_give_the_measures_of_their_landed_records(spark, sample_dir, tm
     records = {sheet.name: [dict(zip(sheet.fields, row[2:])) for row in landed_rows(files, sheet)] for sheet in SHEETS}
     landed_dir, warehouse = write_sheets(tmp_path / "in", **records), Warehouse(spark, tmp_path / "out")
     assert_matches_sql(workbook_to_dashboard(spark, sample_dir, warehouse.path), "dashboard_kpis", landed_dir)
-    assert list(warehouse.read_log()["published"]) == list(REPORTING_TABLES)
-    assert_matches_sql(warehouse.read("dim_date"), "dim_date", landed_dir)
+    assert list(warehouse.published().read_log()["published"]) == list(REPORTING_TABLES)
+    assert_matches_sql(warehouse.published().read("dim_date"), "dim_date", landed_dir)
 
 
 def test_options_keep_refunds_negative_and_refuse_lower_case_tax_ids(spark, tmp_path):
