@@ -5,24 +5,23 @@ holds. All holders of a link are neighbours, but their pairs are never listed, s
 any number of them.
 """
 
+import heapq
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count, islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.joins import look_up, union_all
 from ledgerloom.sources.storage import stage, stage_and_measure
 
-# A component with at most this many memberships is searched inside one task.
-SMALL_COMPONENT = 100_000
+# The most memberships that are searched together inside one task.
+BLOCK_SIZE = 100_000
 # Arrow batches of edges that a task holds in memory at a time.
 _BATCHES_PER_CHUNK = 100
-# Finding components costs about as much as this many hops.
-_HOPS_BETWEEN_SORTINGS = 4
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -93,65 +92,84 @@ def _join_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     return edges.select("node", "other", *priorities).mapInPandas(stars, "node bigint, other bigint")
 
 
-def nearest_sources(memberships: DataFrame, small_component: int = SMALL_COMPONENT) -> DataFrame:
+def nearest_sources(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``node``, ``hops`` and nearest ``source`` for every node from which a source can be reached.
 
     ``memberships`` also has the text column ``source``: a name on the rows of source nodes, else
-    null. Of equally near sources the smallest name wins. Small components are searched inside
-    tasks, all hops at once. Large ones are searched by Spark, one hop per pass. Once the search has
-    passed their hubs they fall apart, so what is left is sorted into small and large again.
+    null. Of equally near sources the smallest name wins.
+
+    Each pass searches blocks of nodes inside tasks, any number of hops deep, and then hands the
+    distances across the links between blocks. A small component is one block and takes one pass. In
+    a large one each node starts as a block, and neighbouring blocks merge after every pass, so the
+    passes over a chain grow with the logarithm of its length until the blocks are full.
     """
-    found, hops = [], 0
-    while True:
-        reachable, rows = _sort_by_size(memberships, small_component)
-        buckets = max(rows["small"] // small_component, reachable.sparkSession.sparkContext.defaultParallelism)
-        within_tasks = _search_within_tasks(reachable.where(~F.col("is_large")), buckets)
-        found.append(within_tasks.withColumn("hops", F.col("hops") + hops))
-        if not rows["large"]:
-            return union_all(found)
-
-        memberships = reachable.where("is_large").select("node", "link", "source")
-        for _ in range(_HOPS_BETWEEN_SORTINGS):
-            frontier = memberships.where(F.col("source").isNotNull())
-            found.append(frontier.select("node", F.lit(hops).alias("hops"), "source").distinct())
-            memberships, hops = stage(_advance(memberships)), hops + 1
-
-
-def _sort_by_size(memberships: DataFrame, small_component: int) -> tuple[DataFrame, dict[str, int]]:
-    """The memberships of components that have a source, with ``is_large``, and how many are small and large."""
     placed = stage(with_components(memberships, memberships))
-    sizes = (
-        placed.groupBy("component")
-        .agg((F.count("*") > small_component).alias("is_large"), F.count("source").alias("sources"))
-        .where(F.col("sources") > 0)
+    sizes = placed.groupBy("component").agg(F.count("*").alias("size"), F.count("source").alias("sources"))
+    is_whole = F.col("size") <= block_size
+    rows, measured = stage_and_measure(
+        look_up(placed, sizes.where(F.col("sources") > 0), "component", how="inner").select(
+            "node",
+            "link",
+            F.when(is_whole, F.col("component")).otherwise(F.col("node")).alias("block"),
+            is_whole.alias("is_whole"),
+            F.when(F.col("source").isNotNull(), 0).alias("hops"),
+            "source",
+        ),
+        size=F.count("*"),
     )
-    reachable = look_up(placed, sizes, "component", how="inner")
-    return stage_and_measure(reachable, small=F.count_if(~F.col("is_large")), large=F.count_if("is_large"))
-
-
-def _advance(memberships: DataFrame) -> DataFrame:
-    """One hop: the nodes that have a ``source`` leave the graph, and their neighbours inherit it."""
-    is_reached = F.col("source").isNotNull()
-    crossed = memberships.where(is_reached).groupBy("link").agg(F.min("source").alias("source"))
-    offered = look_up(memberships.where(~is_reached).drop("source"), crossed, "link")
-    return offered.withColumn("source", F.min("source").over(Window.partitionBy("node")))
-
-
-def _search_within_tasks(memberships: DataFrame, buckets: int) -> DataFrame:
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        links, holders = defaultdict(list), defaultdict(list)
-        for node, link in zip(rows["node"], rows["link"]):
+    found = []
+    for seed in count():
+        rows, measured = stage_and_measure(
+            _cross_links(stage(_search_within_blocks(rows, measured["size"] // block_size))),
+            size=F.count("*"),
+            front=F.min(F.when(F.col("is_improved"), F.col("hops"))),
+        )
+        if measured["front"] is None:
+            return union_all([*found, rows]).select("node", "hops", "source").distinct()
+        # Whatever still changes lies beyond the nearest improvement, so the nodes before it are final and leave.
+        is_final = F.col("is_whole") | F.coalesce(F.col("hops") < measured["front"], F.lit(False))
+        found.append(rows.where(is_final))
+        rows = _merge_blocks(rows.where(~is_final).drop("is_improved"), block_size, seed)
+
+
+def _cross_links(rows: DataFrame) -> DataFrame:
+    """Offer each membership the best way of its link's holders, one hop longer; ``is_improved`` where it is taken."""
+    way = F.when(F.col("hops").isNotNull(), F.struct("hops", "source"))
+    offer = F.min(way.withField("hops", F.col("hops") + 1)).alias("offer")
+    best = F.least(way, F.col("offer"))
+    offered = look_up(rows, rows.groupBy("link").agg(offer).dropna(subset=["offer"]), "link")
+    taken = {"hops": best["hops"], "source": best["source"], "is_improved": ~best.eqNullSafe(way)}
+    return offered.withColumns(taken).drop("offer")
+
+
+def _merge_blocks(rows: DataFrame, block_size: int, seed: int) -> DataFrame:
+    """Unite the blocks that have the same neighbour of lowest random priority, unless they are too large together."""
+    firsts = rows.groupBy("link").agg(F.min(_priority("block", seed)).alias("union"))
+    by_block = look_up(rows, firsts, "link").groupBy("block")
+    blocks = by_block.agg(F.min("union").alias("union"), F.count("*").alias("size"))
+    fitting = blocks.groupBy("union").agg(F.sum("size").alias("size")).where(F.col("size") <= block_size)
+    merged = look_up(rows, look_up(blocks, fitting, "union", how="left_semi").drop("size"), "block")
+    return merged.withColumn("block", F.coalesce("union", "block")).drop("union")
+
+
+def _search_within_blocks(rows: DataFrame, buckets: int) -> DataFrame:
+    """Improve ``hops`` and ``source`` as far as the links within a bucket of blocks allow, nearest nodes first."""
+
+    def search(bucket: pd.DataFrame) -> pd.DataFrame:
+        links, holders, ways = defaultdict(list), defaultdict(list), {}
+        for node, link in zip(bucket["node"], bucket["link"]):
             links[node].append(link)
             holders[link].append(node)
-        # The queue starts in order of source name and so stays in order of (hops, source).
-        sources = {(node, 0, source) for node, source in zip(rows["node"], rows["source"]) if pd.notna(source)}
-        queue = sorted(sources, key=lambda entry: entry[2])
-        reached = {node for node, _, _ in queue}
-        for node, hops, source in queue:
-            neighbours = {other for link in links[node] for other in holders.pop(link, ())} - reached
-            reached |= neighbours
-            queue.extend((other, hops + 1, source) for other in neighbours)
-        return pd.DataFrame(queue, columns=["node", "hops", "source"])
-
-    bucketed = memberships.select("node", "link", "source", F.pmod(F.xxhash64("component"), buckets).alias("bucket"))
-    return bucketed.groupBy("bucket").applyInPandas(search, "node bigint, hops int, source string")
+        reached = bucket.dropna(subset="hops")
+        queue = sorted(zip(reached["hops"], reached["source"], reached["node"]))
+        while queue:
+            hops, source, node = heapq.heappop(queue)
+            if node not in ways:
+                ways[node] = hops, source
+                for other in (other for link in links[node] for other in holders.pop(link, ())):
+                    heapq.heappush(queue, (hops + 1, source, other))
+        hops, sources = zip(*(ways.get(node, (None, None)) for node in bucket["node"]))
+        return bucket.drop(columns="bucket").assign(hops=pd.array(hops, "Int32"), source=sources)
+
+    bucket = F.pmod(F.xxhash64("block"), max(buckets, rows.sparkSession.sparkContext.defaultParallelism))
+    return rows.withColumn("bucket", bucket).groupBy("bucket").applyInPandas(search, rows.schema)

@@ -2,9 +2,11 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
+from ledgerloom.operators import graph
 from ledgerloom.operators.graph import connected_components, nearest_sources
 
 
@@ -43,8 +45,8 @@ def test_components_follow_chains_of_any_length(spark):
     assert all(len(distances_from(node, memberships)) == 1 for node in alone)
 
 
-@pytest.mark.parametrize(("chain", "small_component"), [(400, 100_000), (400, 300), (6, 50)])
-def test_nearest_source_is_found_inside_tasks_and_across_them(spark, chain, small_component):
+@pytest.mark.parametrize(("chain", "block_size"), [(400, 100_000), (400, 300), (6, 50)])
+def test_nearest_source_is_found_inside_tasks_and_across_them(spark, chain, block_size):
     memberships = made_up_graph(chain)
     nodes = sorted({node for node, _ in memberships})
     sources = {node: f"S{node % 1000:03}/{node}" for node in random.Random(0).sample(nodes, 40)}
@@ -54,5 +56,14 @@ def test_nearest_source_is_found_inside_tasks_and_across_them(spark, chain, smal
             expected[node] = min(expected.get(node, (hops, name)), (hops, name))
 
     rows = [(node, link, sources.get(node)) for node, link in memberships]
-    found = nearest_sources(spark.createDataFrame(rows, "node bigint, link string, source string"), small_component)
+    found = nearest_sources(spark.createDataFrame(rows, "node bigint, link string, source string"), block_size)
     assert sorted(found.select("node", "hops", "source").collect()) == sorted((n, *way) for n, way in expected.items())
+
+
+def test_chain_longer_than_a_block_takes_few_passes(spark, monkeypatch):
+    nodes = random.Random(0).sample(range(10**15), 1000)
+    rows = [(node, place + end, None if place else "S") for place, node in enumerate(nodes) for end in (0, 1)]
+    monkeypatch.setattr(graph, "_cross_links", passes := Mock(wraps=graph._cross_links))
+    found = nearest_sources(spark.createDataFrame(rows, "node bigint, link bigint, source string"), block_size=1000)
+    assert sorted(found.collect()) == sorted((node, hops, "S") for hops, node in enumerate(nodes))
+    assert passes.call_count <= 25
