@@ -38,9 +38,14 @@ def utf8(column: Column | str = "text") -> Column:
     return whole_text(column).cast("binary")
 
 
+def columns_of(rows: DataFrame) -> list[Column]:
+    """Every column, whatever characters its name holds."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
+
+
 def as_struct(rows: DataFrame) -> Column:
     """All columns as one value, in which no name can clash with those that an operator works with."""
-    return F.struct(*(rows[f"`{name.replace('`', '``')}`"] for name in rows.columns))
+    return F.struct(columns_of(rows))
 
 
 def with_new_text(rows: DataFrame, text: Column | str) -> DataFrame:

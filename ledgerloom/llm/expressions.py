@@ -17,13 +17,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def array_total(numbers: Column) -> Column:
     """The sum of an array of whole numbers."""
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda total, number: total + number)
-
-
-def count_below(value: Column, bounds: Column, size: int) -> Column:
-    """How many of ``size`` ascending, non-null bounds are smaller than the value, by binary search. Null gives 0."""
-    if not size:
-        return F.lit(0)
-    steps = F.lit([2**power for power in reversed(range(size.bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda seen, step: F.when(F.get(bounds, seen + step - 1) < value, seen + step).otherwise(seen)
-    )

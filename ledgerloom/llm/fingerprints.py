@@ -9,7 +9,7 @@ and between different texts the branches that differ lead to the edits.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.corpus import doc_id, whole_text
+from ledgerloom.llm.corpus import columns_of, doc_id, whole_text
 from ledgerloom.llm.expressions import array_total, let
 
 # Each kind of node is hashed behind a tag of its own, so that no text can pose as a list of hashes.
@@ -91,8 +91,7 @@ def with_trees(rows: DataFrame, **texts: Column | str) -> DataFrame:
     A generator keeps Spark from building a tree again wherever a later expression or filter uses it.
     """
     trees = F.struct(*(merkle_tree(text).alias(name) for name, text in texts.items()))
-    others = (rows[f"`{name.replace('`', '``')}`"] for name in rows.drop(*texts).columns)
-    return rows.select(*others, F.inline(F.array(trees)))
+    return rows.select(*columns_of(rows.drop(*texts)), F.inline(F.array(trees)))
 
 
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:

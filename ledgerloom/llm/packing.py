@@ -17,6 +17,7 @@ from ledgerloom.llm.batches import binary_values, flat_bytes, offsets_of
 from ledgerloom.llm.bin_packing import Pattern, plan_bins
 from ledgerloom.llm.bpe import ID_BYTES, ID_TYPE, encodable, encode_batches, load_vocabulary, token_count
 from ledgerloom.llm.corpus import as_struct
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.storage import stage
 
 CAPACITY = 1024
@@ -62,7 +63,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     stored = stage(pieces)
     # Full pieces may be most of all, so each length is ranked in slices of the hash's range.
-    slice_bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    slice_bits = (4 * shuffle_partitions(spark)).bit_length()
     order = F.xxhash64("doc_id", "piece")
     sliced = stored.select(
         as_struct(stored).alias("row"),

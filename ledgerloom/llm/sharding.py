@@ -6,13 +6,13 @@ all columns so that neighbours on it are neighbours in every column, and a shard
 
 import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.arrays import count_below
 from ledgerloom.llm.corpus import as_struct
-from ledgerloom.llm.expressions import count_below
 from ledgerloom.operators.ordered import SlicedGroups
 from ledgerloom.session import run_together
 from ledgerloom.sources.storage import exists
@@ -39,7 +39,7 @@ def assign_shards(
     if shards < 1 or not 1 <= bits <= 16 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Sharding needs a shard, a dimension, and at most 16 bits for each and 63 for all")
     spark, rows = rows.sparkSession, rows.drop("curve_index", "shard", "slot")
-    cells = run_together(spark, [lambda name=name: _cell(rows, name, bits) for name in dimensions])
+    cells = run_together(spark, [partial(_cell, rows, name, bits) for name in dimensions])
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     placed = rows.select(
         as_struct(rows).alias("row"),

@@ -21,6 +21,7 @@ from ledgerloom.llm.bpe import ID_BYTES, ID_TYPE, encodable, encode_batches, loa
 from ledgerloom.llm.token_file import TokenFile, file_content
 from ledgerloom.operators.joins import look_up
 from ledgerloom.operators.ordered import SlicedGroups
+from ledgerloom.session import shuffle_partitions
 from ledgerloom.sources.storage import exists, full_path, stage
 
 TOKENS_PER_FILE = 2**22
@@ -85,9 +86,8 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
             rows = pa.record_batch({"doc_id": doc_ids, "start": entry["start"] + offsets[:-1], "token_ids": ids})
             yield from portions([rows], "token_ids")
 
-    files = read_manifest(spark, path).select("file", "start")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(tasks).mapInArrow(read, "doc_id bigint, start bigint, token_ids binary")
+    files = read_manifest(spark, path).select("file", "start").repartition(shuffle_partitions(spark))
+    return files.mapInArrow(read, "doc_id bigint, start bigint, token_ids binary")
 
 
 def tokens_at(positions: DataFrame, path: str) -> DataFrame:
