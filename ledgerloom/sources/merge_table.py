@@ -20,9 +20,6 @@ from ledgerloom.sources.warehouse import IncompleteTableError, Warehouse
 CHANGE = "change"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
-# A smaller table is shuffled in less time than it takes to prepare a filter for it.
-MIN_FILTERED_BYTES = 128 * 2**20
-
 _SNAPSHOT = "snapshot"
 
 
@@ -93,12 +90,10 @@ class MergeTable:
         self._commit(_SNAPSHOT, as_changes(self.read().repartitionByRange(*self.key), INSERT))
 
     def read(self, among: KeyFilter | None = None) -> DataFrame:
-        """The current rows. ``among`` lets a large table leave out others, by a key that a row never changes."""
+        """The current rows. ``among`` leaves out others, by a key that a row never changes."""
         live = self._live_commits()
         if not live:
             raise IncompleteTableError(f"Nothing has been merged into {self.path}")
-        if among and size_of(self.spark, self.path) < MIN_FILTERED_BYTES:
-            among = None
         folders = self._change_folders(live)
         rows = self._scan(live[-1], [folder for folder in folders if not folder.endswith(DELETE)], among)
         # Listed apart, the superseding rows have a size of their own, and Spark broadcasts them while few.

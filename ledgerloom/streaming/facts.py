@@ -15,10 +15,11 @@ from ledgerloom.plans.silver import is_valid
 from ledgerloom.sources.loads import content_label
 from ledgerloom.sources.merge_table import CHANGE, DELETE, UPDATE, MergeTable, as_changes
 from ledgerloom.sources.sheets import SALES
-from ledgerloom.sources.storage import read_note, stage, write_note
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.feeds import catch_up, landed, start_merging, stream_writer
 
+_CUSTOMERS = "live_fact_customers"
+
 
 def live_facts(warehouse: Warehouse) -> MergeTable:
     """The stored facts, each with the ``row_id`` of the sale it came from."""
@@ -44,13 +45,15 @@ def start_fact_sales(
     return start_merging(stream_writer(sales.drop("remarks"), warehouse, "fact_sales", interval), apply)
 
 
-def _follow_master(facts: MergeTable, master: DataFrame) -> None:
-    """Correct the stored facts if the cleaned master is no longer the one that enriched them."""
-    path, current = f"{facts.warehouse.path}/_{facts.name}_master.json", {"label": f"master_{content_label(master)}"}
-    if read_note(facts.spark, path) != current:
-        if facts.labels():
-            backfill_customer_details(facts, current["label"], master, master)
-        write_note(facts.spark, path, current)
+def _current_customers(layers: Layers, warehouse: Warehouse) -> DataFrame:
+    """The stored details of the valid customers. If the master has changed, the facts and then these are renewed."""
+    master, facts = layers.cleaned_customers, live_facts(warehouse)
+    label = f"master_{content_label(master)}"
+    if warehouse.record(_CUSTOMERS).get("label") == label:
+        return warehouse.read(_CUSTOMERS)
+    if facts.labels():
+        backfill_customer_details(facts, label, master, master)
+    return warehouse.write(_CUSTOMERS, layers.valid_customers.select("customer_id", *CUSTOMER_DETAILS), label=label)
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -59,8 +62,6 @@ def stream_fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     The master is fixed during a run. Records that it has gained since the last run reach the stored facts first.
     """
     layers, warehouse = Layers.open(spark, data_dir), Warehouse(spark, warehouse_dir)
-    _follow_master(live_facts(warehouse), layers.cleaned_customers)
-    customers = stage(layers.valid_customers.select("customer_id", *CUSTOMER_DETAILS))
-    start = partial(start_fact_sales, valid_customers=customers)
+    start = partial(start_fact_sales, valid_customers=_current_customers(layers, warehouse))
     catch_up("fact_sales", start, landed(spark, data_dir, SALES), warehouse)
     return live_facts(warehouse).read().drop("row_id")

@@ -54,9 +54,9 @@ def start_merging(writer: DataStreamWriter, apply: Callable[[str, DataFrame], ob
     return writer.foreachBatch(apply_batch).start()
 
 
-def landed(spark: SparkSession, data_dir: str, *sheets: Sheet) -> dict[str, StructType]:
+def landed(spark: SparkSession, folder: str, *sheets: Sheet) -> dict[str, StructType]:
     """The paths of landed sheets with their checked schemas, as :func:`catch_up` takes them."""
-    return {sheet.path_in(data_dir): read_sheet(spark, data_dir, sheet).schema for sheet in sheets}
+    return {sheet.path_in(folder): read_sheet(spark, folder, sheet).schema for sheet in sheets}
 
 
 def catch_up(

@@ -42,12 +42,6 @@ def spread_out(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-@pytest.fixture
-def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Thin stored tables to the keys of each batch, as is otherwise done only for large ones."""
-    monkeypatch.setattr("ledgerloom.sources.merge_table.MIN_FILTERED_BYTES", 0)
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -37,8 +37,6 @@ from tests.made_up import (
     write_sheets,
 )
 
-pytestmark = pytest.mark.usefixtures("as_if_large")
-
 RECORDS = hostile_records(seed=1, sales=450)
 
 
