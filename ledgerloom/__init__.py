@@ -3,4 +3,4 @@
 Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. The README lists them.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
