@@ -31,7 +31,7 @@ ID_BYTES = ID_TYPE.itemsize
 
 # In place of the rank of the merge with the next symbol: not looked up yet, there is none, the fragment ends.
 _STALE, _NO_MERGE, _END = -1, 2**31 - 2, 2**31 - 1
-_FRAGMENTS_PER_ROUND = 2**14
+_FRAGMENTS_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -153,8 +153,8 @@ def encode_batches(
         cuts = _fragment_offsets(data, offsets, vocabulary, kinds)
         fragments = binary_values(data, cuts).dictionary_encode()
         distinct = fragments.dictionary
-        rounds = range(0, len(distinct), _FRAGMENTS_PER_ROUND)
-        parts = [_encode_fragments(distinct.slice(first, _FRAGMENTS_PER_ROUND), vocabulary) for first in rounds]
+        firsts = range(0, len(distinct), _FRAGMENTS_AT_ONCE)
+        parts = [_encode_fragments(distinct.slice(first, _FRAGMENTS_AT_ONCE), vocabulary) for first in firsts]
         packed, ends = flat_bytes(pa.concat_arrays([pa.array([], pa.binary()), *parts]).take(fragments.indices))
         ids, bounds = packed.view(ID_TYPE), ends[np.searchsorted(cuts, offsets)] // ID_BYTES
         if end_id is not None:
