@@ -91,3 +91,18 @@ def test_as_of_join_spreads_a_crowded_customer_day_without_adaptive_help(spark,
         tasks = found.groupBy("task").agg(F.count("*").alias("sales"), F.count("version_no").alias("known")).collect()
     assert sum(task.known for task in tasks) == 3000
     assert max(task.sales for task in tasks) < 900
+
+
+def test_fact_join_splits_a_crowded_customer(spark, tmp_path):
+    sales = [sale(f"T{row}", customer_id=f"C{row if row % 3 else 0}") for row in range(18_000)]
+    layers = Layers.open(spark, write_sheets(tmp_path, sales=sales, customers=[customer("C0")]))
+    # Spark's size limits, scaled down from gigabytes to these rows.
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", 30),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k"),
+    ):
+        tasks = layers.gold_fact_sales.groupBy(F.spark_partition_id())
+        matched = tasks.agg(F.count("customer_name").alias("sales"), F.max("transaction_id")).collect()
+    assert sum(task.sales for task in matched) == 6000
+    assert max(task.sales for task in matched) < 2000
