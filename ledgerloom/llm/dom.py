@@ -48,6 +48,13 @@ class Element:
     parent: int
     inside: list[str] = field(default_factory=list)
 
+    @property
+    def name(self) -> str:
+        """The tag with the id and classes, less their digits, which differ between pages of one template."""
+        if not self.attributes:
+            return self.tag
+        return self.tag + re.sub("[0-9]+", "", f"#{self.attributes.get('id', '')}.{self.attributes.get('class', '')}")
+
 
 @dataclass
 class Block:

@@ -10,7 +10,6 @@ A node is important if its pages differ there, in two ways that are both measure
 Each page then adds these up from its leaves to its root, and loses the branches of low importance.
 """
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -23,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 from ledgerloom.llm.batches import portions
 from ledgerloom.llm.corpus import whole_text
 from ledgerloom.llm.dom import FLOW, Block, Element, parse
-from ledgerloom.llm.page_roles import CONTENT, FURNITURE, UNDECLARED, declared_roles, is_hidden
+from ledgerloom.llm.page_roles import CONTENT, FURNITURE, UNDECLARED, article_span, declared_roles, is_hidden
 from ledgerloom.operators.joins import look_up
 from ledgerloom.sources.storage import stage
 
@@ -34,7 +33,6 @@ _ATTENUATION = 0.9
 # Every node is taken to have been seen on this many more pages, all different, so that few pages prove little.
 _PRIOR_PAGES = 2
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
-_DIGITS = re.compile(r"[0-9]+")
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, use_markup: bool = True) -> DataFrame:
@@ -42,7 +40,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, use_markup
 
     A branch goes if its importance is below ``threshold`` times that of the page's main node, which
     has the most important text. With ``use_markup``, text that the page declares to be furniture has
-    no importance, and a branch within declared content is held to half the threshold.
+    no importance, a branch within declared content is held to half the threshold, and small branches
+    before the title or after the article go too.
 
     Null html is empty and gives an empty text. A page without a host is a site of its own.
     Repeated rows count once in the tree, and each gets its result.
@@ -92,9 +91,7 @@ def _read(site: str, html: str) -> tuple[list[Element], list[Block], list[int]]:
     elements, blocks = parse(html.removeprefix("\N{BYTE ORDER MARK}"), is_hidden)
     nodes, siblings = [_hash(site)], Counter()
     for element in elements[1:]:
-        name = element.tag
-        if attributes := element.attributes:
-            name += _DIGITS.sub("", f"#{attributes.get('id', '')}.{attributes.get('class', '')}")
+        name = element.name
         siblings[element.parent, name] += element.tag not in FLOW
         nodes.append(_hash(f"{nodes[element.parent]}/{name}/{siblings[element.parent, name]}"))
     return elements, blocks, nodes
@@ -174,4 +171,5 @@ def _main_text(page: Mapping, threshold: float, use_markup: bool) -> str:
             holds_main[parent] |= holds_main[place]
     for place in range(1, len(elements)):
         is_kept[place] &= is_kept[elements[place].parent]
-    return " ".join(block.text for block in blocks if is_kept[block.element])
+    kept = [block for block in blocks if is_kept[block.element]]
+    return " ".join(block.text for block in (article_span(elements, kept) if use_markup else kept))

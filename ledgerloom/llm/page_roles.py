@@ -1,12 +1,13 @@
 """What a page's own markup says about its parts.
 
 Entropy cannot tell reader comments or rotating adverts from an article, as all differ from page to
-page, and it has nothing to compare on a site with one page. Declared roles fill that gap.
+page, and it has nothing to compare on a site with one page. Declared roles and position fill that gap.
 """
 
 import re
+from collections import Counter
 
-from ledgerloom.llm.dom import Block, Element
+from ledgerloom.llm.dom import FLOW, Block, Element
 
 UNDECLARED, CONTENT, FURNITURE = range(3)
 
@@ -24,6 +25,7 @@ _FURNITURE_WORDS = frozenset(
 )
 # A name with one of these words describes its element, as 'has-sidebar' does, rather than naming it.
 _MODIFIERS = frozenset("has with without no tag category".split())
+_PART_OF_BODY = FLOW | {"ul", "ol", "dl"}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -56,6 +58,31 @@ def declared_roles(elements: list[Element], blocks: list[Block]) -> list[int]:
     return roles
 
 
+def article_span(elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks from the title to the end of the last part of the article. Undeclared comments lie after it.
+
+    A *body* is a declared article, or else an element that holds paragraphs and lists. The parts of
+    the article are the longest body, those at least half as long, and those with the same path as any of these.
+    """
+    bodies, paths, known_paths = [0], [0], {}
+    for place, element in enumerate(elements[1:], start=1):
+        around = bodies[element.parent]
+        bodies.append(around if element.tag in _PART_OF_BODY or elements[around].tag == "article" else place)
+        paths.append(known_paths.setdefault((paths[element.parent], element.name), place))
+    sizes = Counter()
+    for block in blocks:
+        sizes[bodies[block.element]] += len(block.text) - block.link_chars
+    longest = max(sizes.values())
+    part_paths = {paths[body] for body, size in sizes.items() if 2 * size >= longest}
+
+    is_within = []
+    for place, element in enumerate(elements):
+        is_within.append((place in sizes and paths[place] in part_paths) or (place > 0 and is_within[element.parent]))
+    inside = [number for number, block in enumerate(blocks) if is_within[block.element]]
+    titles = (number for number in range(inside[-1] + 1) if elements[blocks[number].element].tag == "h1")
+    return blocks[min(next(titles, 0), inside[0]) : inside[-1] + 1]
+
+
 def _is_content(element: Element) -> bool:
     names = {element.tag, element.attributes.get("role"), element.attributes.get("itemprop")}
     return not names.isdisjoint(("article", "main", "articleBody"))

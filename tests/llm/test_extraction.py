@@ -81,6 +81,11 @@ def test_declared_furniture_goes_and_odd_rows_have_a_result(spark):
         (f"<h1>Title</h1><p>Body <a>link</a> text</p><ul><li><a>Elsewhere</a></ul>{furniture}", "Title Body link text"),
         (f"<form><p>Intro<article><header><h1>Title</h1></header>Body{furniture}</article></form>", "Title Body"),
         ("<div class='has-sidebar'><table><tr><td>One<td>Two</table></div>", "One Two"),
+        (
+            f"<div class=a>Offer</div><div class=b><h1>Title</h1></div><div class=c>Lead</div><div class=d><p>{line(2)}"
+            "</div><div class=d><p>End</div><div class=e><div><p>Nice post</div><div><p>Thanks</div></div>",
+            f"Title Lead {line(2)} End",
+        ),
         ("just text", "just text"),
         ("".join(f"<p>{n}</p>" for n in range(50_000)), " ".join(map(str, range(50_000)))),
         (furniture, ""),
