@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 from ledgerloom.llm.batches import portions
 from ledgerloom.llm.corpus import whole_text
 from ledgerloom.llm.dom import FLOW, Block, Element, parse
-from ledgerloom.llm.page_roles import CONTENT, FURNITURE, UNDECLARED, article_span, declared_roles, is_hidden
+from ledgerloom.llm.page_roles import CONTENT, FURNITURE, UNDECLARED, article_span, declared_roles, is_set_apart
 from ledgerloom.operators.joins import look_up
 from ledgerloom.sources.storage import stage
 
@@ -88,7 +88,7 @@ def _read(site: str, html: str) -> tuple[list[Element], list[Block], list[int]]:
     Containers are told apart by their place among like siblings. Paragraphs, headings and list
     items are not, as their number varies with the text.
     """
-    elements, blocks = parse(html.removeprefix("\N{BYTE ORDER MARK}"), is_hidden)
+    elements, blocks = parse(html.removeprefix("\N{BYTE ORDER MARK}"), is_set_apart)
     nodes, siblings = [_hash(site)], Counter()
     for element in elements[1:]:
         name = element.name

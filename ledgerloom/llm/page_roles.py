@@ -18,10 +18,11 @@ _FURNITURE_TAGS = frozenset(
 _FURNITURE_ROLES = frozenset(
     "navigation menu menubar banner contentinfo complementary search form dialog alertdialog alert".split()
 )
-_FURNITURE_WORDS = frozenset(
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo banner".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar header masthead footer sidebar widget
-    ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice
-    popup modal newsletter subscribe signup login share sharing social related comment comments replies""".split()
+    cookie cookies consent gdpr notice popup modal newsletter subscribe signup login share sharing social related
+    comment comments replies""".split()
 )
 # A name with one of these words describes its element, as 'has-sidebar' does, rather than naming it.
 _MODIFIERS = frozenset("has with without no tag category".split())
@@ -30,9 +31,9 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def is_hidden(attributes: dict[str, str]) -> bool:
-    """Whether a reader never sees the element."""
-    return "hidden" in attributes or bool("style" in attributes and _HIDING_STYLE.search(attributes["style"]))
+def is_set_apart(attributes: dict[str, str]) -> bool:
+    """Whether an inline element is no part of the text around it, being hidden or an advert."""
+    return _is_hidden(attributes) or not _name_words(attributes).isdisjoint(_ADVERT_WORDS)
 
 
 def declared_roles(elements: list[Element], blocks: list[Block]) -> list[int]:
@@ -88,14 +89,21 @@ def _is_content(element: Element) -> bool:
     return not names.isdisjoint(("article", "main", "articleBody"))
 
 
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool("style" in attributes and _HIDING_STYLE.search(attributes["style"]))
+
+
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    per_name = ({word.lower() for word in _WORD.findall(name)} for name in names)
+    return {word for words in per_name if not words & _MODIFIERS for word in words}
+
+
 def _furniture_marks(element: Element) -> set[str]:
     marks, attributes = {element.tag} & _FURNITURE_TAGS, element.attributes
     if attributes:
         marks |= {attributes.get("role", "").lower()} & _FURNITURE_ROLES
-        if is_hidden(attributes):
+        marks |= _name_words(attributes) & _FURNITURE_WORDS
+        if _is_hidden(attributes):
             marks.add("hidden")
-        for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-            words = {word.lower() for word in _WORD.findall(name)}
-            if not words & _MODIFIERS:
-                marks |= words & _FURNITURE_WORDS
     return marks

@@ -75,6 +75,7 @@ def test_declared_furniture_goes_and_odd_rows_have_a_result(spark):
     furniture = (
         "<header>Site</header><nav>Home</nav><div class='cookie-notice'>Accept</div><div id=topAd>Buy</div>"
         "<aside>More</aside><form>Search<button>Go</button></form><span style='display: none'>Unseen</span>"
+        "<span class=sponsored>Buy</span>"
         f"<section class=comments><article><p>{line(1, 300)}</article></section><footer>End</footer>"
     )
     cases = [
