@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.shingles import SIGNATURE_SIZE
 
-# Nodes are measured after every so many levels, and at most so many times.
-LEVELS_PER_PASS, PASSES = 4, 3
+# Nodes are measured after every so many levels.
+LEVELS_PER_PASS = 4
+# A pass splits documents that share up to a third of their shingles into this many parts or more.
+_PARTS_PER_PASS = 64
+_MIN_PASSES = 3
 # The share of all misses that comparing signatures before sets may cause.
 _SCREENING_SHARE = 0.001
 
@@ -37,12 +40,17 @@ def min_agreement(percent: int, recall: float) -> int:
     return sum(chance <= allowed for chance in accumulate(_agreement_chances(percent)))
 
 
-def trees_needed(percent: int, recall: float) -> int:
+def passes_needed(documents: int) -> int:
+    """How deep the trees may grow, so that a passage which all documents share still leaves small nodes."""
+    return max(_MIN_PASSES, math.ceil(math.log(max(documents, 1), _PARTS_PER_PASS)))
+
+
+def trees_needed(percent: int, recall: float, passes: int = _MIN_PASSES) -> int:
     """The number of trees with which a pair at the threshold shares a node at the deepest level with this chance.
 
     Most pairs meet in a leaf far above that level, and are missed far less often.
     """
-    parting = [1 - _survival(equal / SIGNATURE_SIZE, percent) for equal in range(SIGNATURE_SIZE + 1)]
+    parting = [1 - _survival(equal / SIGNATURE_SIZE, percent, passes) for equal in range(SIGNATURE_SIZE + 1)]
     cases, allowed = list(zip(_agreement_chances(percent), parting)), (1 - recall) * (1 - _SCREENING_SHARE)
     return next(trees for trees in count(1) if sum(chance * miss**trees for chance, miss in cases) <= allowed)
 
@@ -52,10 +60,10 @@ def _agreement_chances(percent: int) -> list[float]:
     return [math.comb(size, equal) * share**equal * (1 - share) ** (size - equal) for equal in range(size + 1)]
 
 
-def _survival(agreement: float, percent: int) -> float:
+def _survival(agreement: float, percent: int, passes: int) -> float:
     certain, extra = divmod(100 / percent, 1)
     chance = 1.0
-    for _ in range(LEVELS_PER_PASS * PASSES):
+    for _ in range(LEVELS_PER_PASS * passes):
         through_one = agreement * chance
         chance = 1 - (1 - through_one) ** certain * (1 - extra * through_one)
     return chance

@@ -1,15 +1,17 @@
 """Groups of near-duplicate documents, by a chosen-path similarity join on MinHash signatures.
 
 1. Documents with equal sets are reduced to one, which descends independent trees (see ``chosen_path``).
-2. Each is compared with its *hub*, the document that most often leads its nodes. This settles most of
-   a group of copies in linear work, and gives its members one label.
-3. A node with one label needs nothing more. One with few documents outside its main label is a
-   leaf, in which these are compared with all others. Any other node branches further. At the
-   deepest level every node is a leaf, so no document or partner is ever left out.
+2. Branching cannot part documents that meet in many trees, so they are compared once for all trees, as
+   a *circle* around the smallest of them, their *hub*. Comparing each with the few that lead its nodes
+   settles most of a circle in linear work, and gives the connected members one *label*.
+3. In a circle, only members with different labels remain to be compared, and in a node of a tree only
+   members of different circles. A node with few members outside its main group is a leaf, as is
+   every circle: these are compared with all others. Any other node branches further. At the deepest
+   level every node is a leaf, so no document or partner is ever left out.
 
 Leaves are compared in tiles of bounded size, first by signature. Pairs that pass are confirmed on full
-sets in *panels*. A pair's panel follows from the *homes* of its documents, which are bounded parts of a
-hub's followers, so it is the same in every tree and a text is sent there once. No step lists pairs.
+sets in *panels*. Between circles, a panel follows from the *homes* of the two, which are bounded parts of
+their circles, so it is the same in every tree and a text is sent there once. No step lists pairs.
 """
 
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import chosen_path
@@ -30,8 +32,10 @@ from ledgerloom.operators.joins import KeyFilter, look_up, union_all
 from ledgerloom.sources.storage import stage
 
 LEAF_SIZE = 128
-# A home has room for ``leaf_size`` documents of this many shingles, or for fewer longer ones.
+# Wherever sizes are bounded, a document with more shingles than this counts as several.
 _USUAL_SHINGLES = 2048
+# At the threshold two documents meet in as many nodes as there are trees. From this share on they are close.
+_CLOSE_SHARE = 0.2
 
 
 def near_duplicate_groups(
@@ -56,24 +60,23 @@ def near_duplicate_groups(
     distinct = stage(first_copies(linkable, "set_digest", "doc_id"))
     confirm = partial(_confirm, texts=texts, shingle_words=shingle_words, min_percent=min_percent)
 
-    members = stage(_shared_nodes(distinct, chosen_path.trees_needed(min_percent, recall), min_percent))
-    homes = _homes(members, leaf_size)
-    followers = homes.where(F.col("doc_id") != F.col("hub"))
-    hub_links = confirm(followers.select("home", F.explode(F.array("doc_id", "hub"))).toDF("panel", "doc_id"))
-    labels = hub_links.groupBy("doc_id").agg(F.min("label").alias("label"))
-    profiles = stage(
-        homes.join(labels, "doc_id", "left")
-        .select("doc_id", "home", F.coalesce("label", "doc_id").alias("label"))
-        .join(distinct.drop("set_digest"), "doc_id")
-    )
-
-    tiles = _tiles(_leaves(members, profiles, min_percent, leaf_size), leaf_size).join(profiles, "doc_id")
+    passes = chosen_path.passes_needed(distinct.count())
+    trees = chosen_path.trees_needed(min_percent, recall, passes)
+    members = stage(_shared_nodes(distinct, trees, min_percent))
+    circles = _circles(members, _CLOSE_SHARE * trees, leaf_size)
+    seated = F.explode(F.array_append("leaders", F.col("doc_id")))
+    first_links = confirm(circles.where(F.size("leaders") > 0).select("home", seated).toDF("panel", "doc_id"))
+    labels = first_links.groupBy("doc_id").agg(F.min("label").alias("label"))
+    labelled = circles.drop("leaders").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    profiles = stage(labelled.join(distinct.drop("set_digest"), "doc_id"))
+
+    tiles = _tiles(_leaves(members, profiles, min_percent, passes, leaf_size), leaf_size).join(profiles, "doc_id")
     screen = partial(_screen, agreement=chosen_path.min_agreement(min_percent, recall), min_percent=min_percent)
-    leaf_links = confirm(map_groups(tiles, "tile", screen, "panel", "doc_id"))
+    leaf_links = confirm(map_groups(tiles.drop("hub", "weight"), "tile", screen, "panel", "doc_id"))
 
     originals = distinct.select("set_digest", F.col("doc_id").alias("label"))
     copy_links = look_up(linkable.select("doc_id", "set_digest"), originals, "set_digest").drop("set_digest")
-    components = _smallest_reachable(union_all([hub_links, leaf_links, copy_links]))
+    components = _smallest_reachable(union_all([first_links, leaf_links, copy_links]))
     component = F.coalesce("component_id", "doc_id")
     return sketches.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -95,57 +98,67 @@ def _shared_nodes(distinct: DataFrame, trees: int, min_percent: int) -> DataFram
     return look_up(members, spans.where(F.col("leader") < F.col("last")).drop("last"), "node", how="inner")
 
 
-def _homes(members: DataFrame, leaf_size: int) -> DataFrame:
-    """``doc_id``, ``hub`` and ``home``."""
-    votes = members.groupBy("doc_id", "leader").agg(F.count("*").alias("votes"), F.max("n_shingles").alias("size"))
-    weight = F.greatest(F.max("size"), F.lit(_USUAL_SHINGLES))
-    hub = F.min_by("leader", F.struct(-F.col("votes"), "leader"))
-    hubs = stage(votes.groupBy("doc_id").agg(hub.alias("hub"), weight.alias("weight")))
-    parts = hubs.groupBy("hub").agg(F.ceil(F.sum("weight") / (leaf_size * _USUAL_SHINGLES)).alias("parts"))
-    home = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), "parts"))
-    return stage(look_up(hubs, parts, "hub").select("doc_id", "hub", home.alias("home")))
-
-
-def _leaves(members: DataFrame, profiles: DataFrame, min_percent: int, leaf_size: int) -> DataFrame:
-    """The members of all leaves, with ``is_main`` and the leaf's numbers of ``main`` and of ``other`` documents."""
-    members = members.select("node", "doc_id").join(profiles.select("doc_id", "label"), "doc_id")
-    leaves = []
-    for passes_left in reversed(range(chosen_path.PASSES)):
-        per_label = members.groupBy("node", "label").count()
-        nodes = per_label.groupBy("node").agg(
-            F.max_by("label", F.struct("count", "label")).alias("main_label"),
-            F.max("count").alias("main"),
-            (F.sum("count") - F.max("count")).alias("other"),
+def _circles(members: DataFrame, min_meetings: float, leaf_size: int) -> DataFrame:
+    """Per ``doc_id``: the ``leaders`` that it is close to, its ``hub``, its ``home`` and its ``weight``."""
+    met = members.groupBy("doc_id", "leader").agg(F.count("*").alias("meetings"), F.max("n_shingles").alias("size"))
+    is_close = (F.col("meetings") >= min_meetings) & (F.col("leader") != F.col("doc_id"))
+    led = met.groupBy("doc_id").agg(
+        F.collect_list(F.when(is_close, F.col("leader"))).alias("leaders"),
+        F.ceil(F.max("size") / _USUAL_SHINGLES).alias("weight"),
+    )
+    hubs = stage(led.withColumn("hub", F.coalesce(F.array_min("leaders"), "doc_id")))
+    parts = hubs.groupBy("hub").agg(F.ceil(F.sum("weight") / leaf_size).alias("parts")).where(F.col("parts") > 1)
+    return look_up(hubs, parts, "hub").withColumn("home", F.xxhash64("hub", _spread(F.col("parts")))).drop("parts")
+
+
+def _spread(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), parts)
+
+
+def _leaves(members: DataFrame, profiles: DataFrame, min_percent: int, passes: int, leaf_size: int) -> DataFrame:
+    """The members of all leaves, with their ``group``, the ``main_group``, and the weights ``main`` and ``other``."""
+    kept = ("doc_id", "weight", "is_circle", "group")
+    by_circle = profiles.withColumns({"group": F.col("hub"), "is_circle": F.lit(False)})
+    by_label = profiles.withColumns({"group": F.col("label"), "is_circle": F.lit(True), "node": F.xxhash64("hub")})
+    in_trees = members.select("node", "doc_id").join(by_circle, "doc_id")
+    members, leaves = union_all(rows.select("node", *kept) for rows in (in_trees, by_label)), []
+    for passes_left in reversed(range(passes)):
+        groups = members.groupBy("node", "group").agg(F.sum("weight").alias("weight"))
+        nodes = groups.groupBy("node").agg(
+            F.max_by("group", F.struct("weight", "group")).alias("main_group"),
+            F.max("weight").alias("main"),
+            (F.sum("weight") - F.max("weight")).alias("other"),
         )
         mixed = stage(look_up(members, nodes.where(F.col("other") > 0), "node", how="inner"))
-        branches = mixed.where(F.col("other") > leaf_size)
-        if not passes_left or branches.isEmpty():
-            return union_all([*leaves, mixed]).withColumn("is_main", F.col("label") == F.col("main_label"))
-        leaves.append(mixed.where(F.col("other") <= leaf_size))
-        signed = branches.select("node", "doc_id").join(profiles.select("doc_id", "label", "signature"), "doc_id")
+        is_leaf = F.col("is_circle") | (F.col("other") <= leaf_size)
+        if not passes_left or mixed.where(~is_leaf).isEmpty():
+            return union_all([*leaves, mixed])
+        leaves.append(mixed.where(is_leaf))
+        signed = mixed.where(~is_leaf).select("node", "doc_id").join(by_circle.select(*kept, "signature"), "doc_id")
         members = stage(chosen_path.descend(signed, min_percent))
 
 
 def _tiles(leaves: DataFrame, leaf_size: int) -> DataFrame:
-    """``tile`` and ``doc_id``. A leaf is cut into blocks, and two meet in a tile unless both are main ones."""
+    """Each member once per ``tile``. A leaf is cut into blocks, and two meet in a tile unless both are main ones."""
     other_blocks, main_blocks = F.ceil(F.col("other") / leaf_size), F.ceil(F.col("main") / leaf_size)
-    spread, is_main = F.xxhash64("doc_id"), F.col("is_main")
-    block = F.when(is_main, other_blocks + F.pmod(spread, main_blocks)).otherwise(F.pmod(spread, other_blocks))
+    is_main = F.col("group") == F.col("main_group")
+    block = F.when(is_main, other_blocks + _spread(main_blocks)).otherwise(_spread(other_blocks))
     partners = F.sequence(F.lit(0), F.when(is_main, other_blocks).otherwise(other_blocks + main_blocks) - 1)
-    met = leaves.select("node", "doc_id", block.alias("block"), F.explode(partners).alias("partner"))
+    met = leaves.select("*", block.alias("block"), F.explode(partners).alias("partner"))
     tile = F.xxhash64("node", F.least("block", "partner"), F.greatest("block", "partner"))
-    return met.where(F.col("block") != F.col("partner")).select(tile.alias("tile"), "doc_id")
+    return met.where(F.col("block") != F.col("partner")).select(tile.alias("tile"), "doc_id", "is_circle", "group")
 
 
 def _screen(tile: pa.RecordBatch, agreement: int, min_percent: int) -> Iterator[tuple[int, int]]:
-    """Seat each document in the panel of every partner with another label whom its signature and size allow."""
-    ids, homes, labels, sizes = (tile[name].to_numpy() for name in ("doc_id", "home", "label", "n_shingles"))
+    """Seat each document in the panel of every partner of another group and label whom signature and size allow."""
+    columns = ("doc_id", "home", "group", "label", "n_shingles")
+    ids, homes, groups, labels, sizes = (tile[name].to_numpy() for name in columns)
     signatures = tile["signature"].flatten().to_numpy().reshape(-1, SIGNATURE_SIZE)
     fits = 100 * np.minimum.outer(sizes, sizes) >= min_percent * np.maximum.outer(sizes, sizes)
-    one, other = np.nonzero(np.less.outer(labels, labels) & fits)
+    one, other = np.nonzero(np.less.outer(groups, groups) & np.not_equal.outer(labels, labels) & fits)
     is_close = np.count_nonzero(signatures[one] == signatures[other], axis=1) >= agreement
     one, other = one[is_close], other[is_close]
-    panels = (homes[one] + homes[other]).tolist()
+    panels = (tile["tile"].to_numpy()[one] if tile["is_circle"].true_count else homes[one] + homes[other]).tolist()
     yield from {*zip(panels, ids[one].tolist()), *zip(panels, ids[other].tolist())}
 
 

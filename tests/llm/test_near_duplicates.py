@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from ledgerloom.llm.chosen_path import min_agreement, trees_needed
+from ledgerloom.llm.chosen_path import min_agreement, passes_needed, trees_needed
 from ledgerloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from ledgerloom.llm.queries import near_duplicate_documents
 from tests.comparing import assert_same_rows
@@ -59,8 +59,9 @@ def test_query_agrees_with_all_pairs(spark, sample_dir, sample_texts):
     assert_same_rows(near_duplicate_documents(spark, sample_dir).collect(), brute_force(sample_texts.items(), 3, 85))
 
 
-def test_more_recall_and_a_lower_threshold_take_more_trees():
+def test_more_recall_more_documents_and_a_lower_threshold_take_more_trees():
     assert 1 == trees_needed(100, 0.999) < trees_needed(85, 0.9) < trees_needed(85, 0.999) < trees_needed(80, 0.999)
+    assert trees_needed(85, 0.999, passes_needed(0)) < trees_needed(85, 0.999, passes_needed(10**10))
     assert min_agreement(80, 0.999) < min_agreement(85, 0.999) < 0.7 * min_agreement(100, 0.999)
 
 
