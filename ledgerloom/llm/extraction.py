@@ -11,8 +11,8 @@ Each page then adds these up from its leaves to its root, and loses the branches
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,8 @@ from ledgerloom.operators.joins import look_up
 from ledgerloom.sources.storage import stage
 
 THRESHOLD = 0.75
+# Trees with up to this many shared nodes, of four numbers each, are sent to the pages. Larger ones are joined.
+MAX_BROADCAST_NODES = 200_000
 
 # The more styles a node has, the more its own presentation counts against its children: by one less this per style.
 _ATTENUATION = 0.9
@@ -35,7 +37,20 @@ _PRIOR_PAGES = 2
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
-def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, use_markup: bool = True) -> DataFrame:
+class _Score(NamedTuple):
+    """A node's importance. The defaults are those of a node that only one page has."""
+
+    styles: int = 1
+    presentation: float = 1.0
+    content: float = 1.0
+
+
+def extract_main_text(
+    pages: DataFrame,
+    threshold: float = THRESHOLD,
+    use_markup: bool = True,
+    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
+) -> DataFrame:
     """Per row ``page_id``, ``url`` and the ``text`` of its important blocks, in page order with single spaces.
 
     A branch goes if its importance is below ``threshold`` times that of the page's main node, which
@@ -48,17 +63,24 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD, use_markup
     """
     keyed = _keyed(pages)
     visits = _visits(keyed)
-    shared = _importance(visits).where(F.col("pages") > 1)
-    scored = look_up(visits.select("page_key", "node"), shared, "node", how="inner")
-    nodes = F.collect_list(F.struct("node", "styles", "presentation", "content")).alias("nodes")
+    shared = stage(_importance(visits).where(F.col("pages") > 1).select("node", *_Score._fields))
+    if shared.count() <= max_broadcast_nodes:
+        everywhere = _by_node(shared.collect())
+    else:
+        scored = look_up(visits.select("page_key", "node"), shared, "node", how="inner")
+        per_page = scored.groupBy("page_key").agg(F.collect_list(F.struct(shared.columns)).alias("nodes"))
+        everywhere, keyed = {}, keyed.join(per_page, "page_key", "left")
+
+    def text_of(page: dict) -> str:
+        known = everywhere or _by_node(node.values() for node in page.get("nodes") or ())
+        return _main_text(page["site"], page["html"], known, threshold, use_markup)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "html"):
-            texts = [_main_text(page, threshold, use_markup) for page in batch.to_pylist()]
-            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            texts = pa.array(map(text_of, batch.to_pylist()), pa.string())
+            yield batch.select(["page_id", "url"]).append_column("text", texts)
 
-    informed = keyed.join(scored.groupBy("page_key").agg(nodes), "page_key", "left")
-    return informed.mapInArrow(extract, "page_id bigint, url string, text string")
+    return keyed.mapInArrow(extract, "page_id bigint, url string, text string")
 
 
 def site_style_tree(pages: DataFrame) -> DataFrame:
@@ -66,6 +88,10 @@ def site_style_tree(pages: DataFrame) -> DataFrame:
     return _importance(_visits(_keyed(pages)))
 
 
+def _by_node(rows: Iterable[Sequence]) -> dict[int, _Score]:
+    return {node: _Score(*score) for node, *score in rows}
+
+
 def _keyed(pages: DataFrame) -> DataFrame:
     page_key = F.xxhash64("page_id", "url", "html")
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
@@ -140,10 +166,9 @@ def _importance(visits: DataFrame) -> DataFrame:
     return sums.select("node", "pages", "styles", presentation.alias("presentation"), content.alias("content"))
 
 
-def _main_text(page: Mapping, threshold: float, use_markup: bool) -> str:
-    elements, blocks, nodes = _read(page["site"], page["html"])
-    known = {score["node"]: score for score in page["nodes"] or ()}
-    scores = [known.get(node, {"styles": 1, "presentation": 1.0, "content": 1.0}) for node in nodes]
+def _main_text(site: str, html: str, known: Mapping[int, _Score], threshold: float, use_markup: bool) -> str:
+    elements, blocks, nodes = _read(site, html)
+    scores = [known.get(node, _Score()) for node in nodes]
     roles = declared_roles(elements, blocks) if use_markup else [UNDECLARED] * len(elements)
     blocks = [block for block in blocks if roles[block.element] != FURNITURE]
     if not blocks:
@@ -153,18 +178,18 @@ def _main_text(page: Mapping, threshold: float, use_markup: bool) -> str:
     chars, mass, node_mass = [0] * len(elements), [0.0] * len(elements), Counter()
     for block in blocks:
         place = block.element
-        weighed = scores[place]["content"] * (len(block.text) - (0 if roles[place] == CONTENT else block.link_chars))
+        weighed = scores[place].content * (len(block.text) - (0 if roles[place] == CONTENT else block.link_chars))
         chars[place] += len(block.text)
         mass[place] += weighed
         node_mass[nodes[place]] += weighed
     main = max(node_mass, key=node_mass.get)
-    bar = threshold * scores[nodes.index(main)]["content"]
+    bar = threshold * scores[nodes.index(main)].content
 
     holds_main, is_kept = [node == main for node in nodes], [True] * len(elements)
     for place in range(len(elements) - 1, 0, -1):
         if chars[place]:
-            share, parent = _ATTENUATION ** scores[place]["styles"], elements[place].parent
-            composite = (1 - share) * scores[place]["presentation"] + share * mass[place] / chars[place]
+            share, parent = _ATTENUATION ** scores[place].styles, elements[place].parent
+            composite = (1 - share) * scores[place].presentation + share * mass[place] / chars[place]
             is_kept[place] = holds_main[place] or composite >= (bar / 2 if roles[place] == CONTENT else bar)
             chars[parent] += chars[place]
             mass[parent] += composite * chars[place]

@@ -50,7 +50,8 @@ def test_any_markup_gives_a_tree(pieces):
     assert all(element.parent < place for place, element in enumerate(elements))
 
 
-def test_entropy_alone_removes_what_a_site_repeats(spark, spread_out):
+@pytest.mark.parametrize("max_nodes", [0, 1000])
+def test_entropy_alone_removes_what_a_site_repeats(spark, spread_out, max_nodes):
     def page(n):
         top, side = f"<div>{line(1)}</div>", f"<div class=x{n}><p>{line(2)}<p>{line(3 + n % 2)}<h4>Day {n}</h4></div>"
         paragraphs = [line(100 * n + k) for k in range(2 + n % 3)]
@@ -60,7 +61,7 @@ def test_entropy_alone_removes_what_a_site_repeats(spark, spread_out):
     rows = [(n, f"https://{'Big' if n % 2 else 'big'}.example/{n}", *page(n)) for n in range(1, 41)]
     # The text that the big site repeats is the article of this one.
     rows.append((99, "https://small.example/", f"<div>{line(1)}</div>", line(1)))
-    found = extract_main_text(pages(spark, [row[:3] for row in rows]), use_markup=False)
+    found = extract_main_text(pages(spark, [row[:3] for row in rows]), use_markup=False, max_broadcast_nodes=max_nodes)
     assert_same_rows(found.collect(), [(n, url, text) for n, url, _, text in rows])
 
 
