@@ -68,7 +68,7 @@ def _shared_options() -> argparse.ArgumentParser:
 
 def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="ledgerloom", description="Clean, audit and report on a sales workbook.")
+    parser = argparse.ArgumentParser(prog="ledgerloom", description="Run a job on Apache Spark.")
     parser.add_argument("--version", action="version", version=__version__)
     commands, shared = parser.add_subparsers(dest="job", metavar="JOB", required=True), _shared_options()
     for name, job in jobs.items():

@@ -47,9 +47,12 @@ def actuals_by_month(facts: DataFrame, targets: DataFrame) -> DataFrame:
         facts.where(F.col("txn_date").isNotNull())
         .groupBy("sales_rep", month_start("txn_date").alias("month"))
         .agg(F.sum("net_amount").alias("net_amount"))
+        .groupBy("sales_rep")
+        .agg(F.collect_list(F.struct("month", "net_amount")).alias("months"))
     )
     return (
         with_roster_names(per_spelling, targets)
+        .select("sales_rep_clean", F.inline("months"))
         .groupBy(F.upper("sales_rep_clean").alias("rep_key"), month_label("month").alias("period"))
         .agg(F.min("sales_rep_clean").alias("sales_rep_clean"), total("net_amount").alias("actual_amount"))
         .select("sales_rep_clean", "period", "actual_amount")

@@ -26,7 +26,7 @@ def listings_per_rep(targets: DataFrame) -> DataFrame:
 
 
 def with_roster_names(spellings: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add ``sales_rep_clean`` and ``is_matched`` to distinct rows that have a ``sales_rep``.
+    """Add ``sales_rep_clean`` and ``is_matched`` to rows that each have another ``sales_rep``.
 
     A spelling belongs to the first listed rep whose surname it ends with, ignoring case, and else
     stands for itself. Instead of trying every surname on every spelling, the few endings of a
@@ -45,6 +45,7 @@ def with_roster_names(spellings: DataFrame, targets: DataFrame) -> DataFrame:
     )
     return (
         look_up(endings, roster, "ending")
+        .where(F.col("listing").isNotNull() | (F.col("size") == 1))
         .groupBy(spellings.columns)
         .agg(F.min(F.when(F.endswith("word", "surname"), F.col("listing"))).alias("listing"))
         .select(

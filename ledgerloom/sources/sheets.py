@@ -6,15 +6,20 @@ a record is the first, and on the large sheets ``loaded_at``, the time of arriva
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from ledgerloom.sources.storage import fingerprint
+
 # The month columns of the targets sheet in fiscal order, and the period each one stands for.
 TARGET_MONTHS = tuple("apr_24 may_24 jun_24 jul_24 aug_24 sep_24 oct_24 nov_24 dec_24 jan_25 feb_25 mar_25".split())
 TARGET_PERIODS = tuple(month.capitalize().replace("_", "-") for month in TARGET_MONTHS)
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 class SheetSchemaError(ValueError):
     """A landed sheet lacks a declared column or holds it with another type."""
@@ -95,14 +100,20 @@ REGISTERS = (PAYMENTS, REFUND_REFERENCES)
 
 def read_sheet(spark: SparkSession, data_dir: str, sheet: Sheet) -> DataFrame:
     """Read the declared columns of a landed sheet. Refuse one that lacks any, which would read as all null."""
+    path = sheet.path_in(data_dir)
+    _check_columns(spark, path, sheet, fingerprint(spark, path))
+    return spark.read.schema(sheet.schema).parquet(path)
+
+
+@lru_cache
+def _check_columns(spark: SparkSession, path: str, sheet: Sheet, _state: str) -> None:
+    """This takes a Spark job, so a session repeats it only when the table's state has changed."""
     try:
-        rows = spark.read.parquet(sheet.path_in(data_dir))
+        found = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
     except AnalysisException as failure:
-        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return spark.read.schema(sheet.schema).parquet(sheet.path_in(data_dir))
-    found = {field.name.lower(): field.dataType for field in rows.schema}
+        if failure.getCondition() == _NO_FILES_YET:
+            return
+        raise
     wrong = [field.simpleString() for field in sheet.schema if found.get(field.name) != field.dataType]
     if wrong:
         raise SheetSchemaError(f"{sheet.table} lacks the declared columns {', '.join(wrong)}")
-    return rows if rows.columns == sheet.schema.names else rows.select(sheet.schema.names)
