@@ -1,9 +1,10 @@
 """Fingerprints of documents as Merkle trees over paragraphs and sections. No Python runs on executors.
 
-A paragraph is a line, and its hash is a leaf. A section ends with a blank paragraph, or with one
-of about every eighth whose hash says so; an insertion therefore moves no later section's borders.
-A section's hash covers its leaves, and the root covers the sections. Equal roots mean equal texts,
-and between different texts the branches that differ lead to the edits.
+A paragraph is a line. Its hash covers those of its sentences, the leaves, so that a text of one long
+paragraph still resembles its edits. A section ends with a blank paragraph, or with one of about every
+eighth whose hash says so; an insertion therefore moves no later section's borders. A section's hash
+covers its paragraphs, and the root covers the sections. Equal roots mean equal texts, and between
+different texts the branches that differ lead to the edits.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,9 @@ from ledgerloom.llm.corpus import columns_of, doc_id, whole_text
 from ledgerloom.llm.expressions import array_total, let
 
 # Each kind of node is hashed behind a tag of its own, so that no text can pose as a list of hashes.
-_PARAGRAPH, _SECTION, _ROOT = "paragraph:", "section:", "root:"
+_SENTENCE, _PARAGRAPH, _SECTION, _ROOT = "sentence:", "paragraph:", "section:", "root:"
 _HASH_CHARS = 64
+_AFTER_SENTENCE = "(?<=[.!?] )"
 # Hashes in hexadecimal that sort before this end a section: two first digits of sixteen.
 _SECTION_END = "2"
 
@@ -22,52 +24,56 @@ _SECTION_END = "2"
 def merkle_tree(text: Column | str) -> Column:
     """A struct of the ``root`` and the ``sections``, each with its ``hash`` and ``paragraphs``.
 
-    A paragraph has its ``hash``, its ``line`` number from 0 and its ``n_chars``. All hashes are
-    SHA-256 in hexadecimal. A null text is empty, which is one empty paragraph.
+    A paragraph has its ``hash``, its ``line`` number from 0, its ``n_chars`` and its ``sentences``.
+    All hashes are SHA-256 in hexadecimal. A null text is empty, which is one empty paragraph.
     """
 
-    def leaf(paragraph: Column, line: Column) -> Column:
-        digest = _digest(_PARAGRAPH, paragraph).alias("hash")
-        is_blank = (~paragraph.rlike(r"\S")).alias("is_blank")
-        return F.struct(digest, line.alias("line"), F.length(paragraph).alias("n_chars"), is_blank)
+    def leaf(sentence: Column) -> Column:
+        return F.struct(_digest(_SENTENCE, sentence).alias("hash"), F.length(sentence).alias("n_chars"))
+
+    def paragraph(content: Column, line: Column) -> Column:
+        facts = line.alias("line"), F.length(content).alias("n_chars"), (~content.rlike(r"\S")).alias("is_blank")
+        return let(
+            F.transform(F.split(content, _AFTER_SENTENCE), leaf),
+            lambda found: F.struct(_digest(_PARAGRAPH, found["hash"]).alias("hash"), *facts, found.alias("sentences")),
+        )
 
     def rooted(sections: Column) -> Column:
         return F.struct(_digest(_ROOT, sections["hash"]).alias("root"), sections.alias("sections"))
 
-    return let(let(F.transform(F.split(whole_text(text), "\n"), leaf), _sections), rooted)
+    return let(let(F.transform(F.split(whole_text(text), "\n"), paragraph), _sections), rooted)
 
 
 def _digest(tag: str, content: Column) -> Column:
     return F.sha2(F.concat_ws("", F.lit(tag), content), 256)
 
 
-def _sections(leaves: Column) -> Column:
-    def ends_section(leaf: Column) -> Column:
-        return leaf["is_blank"] | (leaf["hash"] < _SECTION_END) | (leaf["line"] == F.size(leaves) - 1)
+def _sections(paragraphs: Column) -> Column:
+    def ends_section(one: Column) -> Column:
+        return one["is_blank"] | (one["hash"] < _SECTION_END) | (one["line"] == F.size(paragraphs) - 1)
 
     def section(members: Column) -> Column:
-        paragraphs = F.transform(members, lambda leaf: leaf.dropFields("is_blank"))
-        return F.struct(_digest(_SECTION, members["hash"]).alias("hash"), paragraphs.alias("paragraphs"))
+        return F.struct(_digest(_SECTION, members["hash"]).alias("hash"), members.alias("paragraphs"))
 
     def cut(ends: Column) -> Column:
         def members(end: Column, number: Column) -> Column:
             first = F.coalesce(F.get(ends, number - 1) + 1, F.lit(0))
-            return F.transform(F.sequence(first, end), lambda line: leaves[line])
+            return F.transform(F.sequence(first, end), lambda line: paragraphs[line].dropFields("is_blank"))
 
         return F.transform(F.transform(ends, members), section)
 
-    return let(F.filter(leaves, ends_section)["line"], cut)
+    return let(F.filter(paragraphs, ends_section)["line"], cut)
 
 
 def likeness(tree: Column, other: Column) -> Column:
     """From 0 to 1, the weight of the nodes that two stored trees share, as a share of their mean weight.
 
-    A distinct paragraph weighs its characters, and the root weighs 1. Only equal texts reach 1,
-    and texts without a common paragraph score 0.
+    A distinct sentence weighs its characters, and the root weighs 1. Only equal texts reach 1,
+    and texts without a common sentence score 0.
     """
 
     def nodes(of: Column) -> Column:
-        leaves = F.flatten(of["sections"]["paragraphs"])
+        leaves = F.flatten(F.flatten(of["sections"]["paragraphs"])["sentences"])
         return F.array_distinct(F.transform(leaves, lambda leaf: F.concat_ws("", leaf["hash"], leaf["n_chars"])))
 
     def weight(some: Column) -> Column:

@@ -1,6 +1,7 @@
 """Merkle fingerprints, against trees built in plain Python."""
 
 import hashlib
+import re
 
 from pyspark.sql import functions as F
 
@@ -15,14 +16,15 @@ def root_of(text):
 
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        sections[-1] += (leaf := digest(f"paragraph:{paragraph}"))
-        if leaf[0] in "01" or not paragraph.strip():
+        leaves = "".join(digest(f"sentence:{sentence}") for sentence in re.split("(?<=[.!?] )", paragraph))
+        sections[-1] += (node := digest(f"paragraph:{leaves}"))
+        if node[0] in "01" or not paragraph.strip():
             sections.append("")
-    return digest("root:" + "".join(digest(f"section:{leaves}") for leaves in sections if leaves))
+    return digest("root:" + "".join(digest(f"section:{nodes}") for nodes in sections if nodes))
 
 
 def test_roots_are_those_of_plain_python_and_differ_between_texts(spark):
-    texts = [*ODD_TEXTS, "a\nb", "b\na", "a\nb\n", "ab", prose(1, 900), "\n".join(map(str, range(100_000)))]
+    texts = [*ODD_TEXTS, "a\nb", "b\na", "a\nb\n", "ab", "a. ", prose(1, 900), "\n".join(map(str, range(100_000)))]
     rows = [*enumerate(texts), (None, "ab"), (None, "ab")]
     found = fingerprint(documents(spark, rows)).select("doc_id", "tree.root").collect()
     assert_same_rows(found, [(doc_id, root_of(text)) for doc_id, text in rows])
@@ -34,6 +36,7 @@ def test_likeness_worked_out_by_hand(spark):
         (None, "", 1.0),
         ("abc\nde", "abc\nde", 1.0),
         ("abc", "abd", 0.0),
+        ("ab. cd", "ab. xyz", 2 * 4 / (7 + 8)),
         ("", "\n", 0.0),
         ("abc\nde", "abc\nxyzw", 2 * 3 / (6 + 8)),
         ("abc\nde", "de\nabc\nde", 2 * 5 / (6 + 6)),
