@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloom.functions.aggregates import or_zero
 from ledgerloom.llm import anchors
 from ledgerloom.llm.batches import binary_values, changes, flat_bytes, offsets_of, rows_within
 from ledgerloom.llm.corpus import as_struct, doc_id, utf8, with_new_text
 from ledgerloom.llm.suffix_array import WORD_BYTES, repeated_windows, starts_window
+from ledgerloom.operators.duplicates import first_copies
+from ledgerloom.operators.joins import look_up
+from ledgerloom.sources.storage import stage
 
 SHARD_BYTES = 4 * 2**20
 # How often an anchor may occur before it is popular, and before it is crowded.
@@ -34,6 +38,9 @@ _PART_BYTES = 2**16
 # The crowded windows of a shard are reduced to their first occurrences in lots of this size.
 _LOT_BYTES = 2**20
 _LAST_ID = 2**63 - 1
+# What a row takes beside its text, so that a shard of empty texts is bounded too.
+_BYTES_PER_ROW = 32
+_ROW = ["doc_id", "row_key"]
 
 # A stretch without bytes is already known to be repeated, and only passes through the sorting.
 _STRETCH_SCHEMA = "route bigint, doc_id bigint, row_key bigint, start bigint, end bigint, bytes binary"
@@ -56,37 +63,33 @@ def cut_repeats(
 
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Repeats within a
     document stay, as do those between rows with the same id. A null id comes after all others.
+    A text of any length is judged whole, other columns may have any name, and no rows give none.
     The last three parameters steer memory and balance, never the result.
     """
     if min_bytes < WORD_BYTES:
         raise ValueError(f"min_bytes must be at least {WORD_BYTES}")
-    total_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(total_bytes * anchors.anchors_per_byte(min_bytes)) // _ANCHORS_PER_BUCKET + 1
-    shard = F.pmod("row_key", F.lit(total_bytes // shard_bytes + 1))
-
-    # Every step reads all columns of the shards, so that Spark shuffles the texts once and reuses the files.
-    packed = documents.select(as_struct(documents).alias("document"), doc_id(), "text")
-    shards = packed.select(
+    rows = documents.select(as_struct(documents).alias("document"), doc_id(), "text").select(
         F.coalesce("doc_id", F.lit(_LAST_ID)).alias("doc_id"),
         F.xxhash64("doc_id", "text").alias("row_key"),
         utf8().alias("bytes"),
         F.col("document").withField("text", F.left("text", F.lit(0))).alias("document"),
-    ).withColumn("shard", shard)
-
-    take_census = partial(anchors.take_census, length=min_bytes, buckets=buckets)
-    choose_routes = partial(anchors.choose_routes, popular=popular, crowded=crowded)
-    census = _apply(shards, "shard", take_census, anchors.CENSUS_SCHEMA)
-    routes = _apply(census, "bucket", choose_routes, anchors.ROUTES_SCHEMA)
-    stretches = _apply(shards, "shard", partial(_deal, length=min_bytes, buckets=buckets), _STRETCH_SCHEMA, routes)
-    spans = (
-        stretches.repartition("route")
-        .sortWithinPartitions("route", "doc_id")
-        .mapInArrow(partial(_repeated_spans, length=min_bytes), _SPAN_SCHEMA)
     )
-    columns = StructType([shards.schema["document"], shards.schema["bytes"], *StructType.fromDDL(_RESULT_SCHEMA)])
-    cut = _apply(shards, "shard", _cut_spans, columns, spans.withColumn("shard", shard))
+    total_bytes, piled_bytes = _measure(rows)
+    cut_in_shards = partial(
+        _cut_in_shards,
+        length=min_bytes,
+        n_shards=total_bytes // shard_bytes + 1,
+        buckets=int(total_bytes * anchors.anchors_per_byte(min_bytes)) // _ANCHORS_PER_BUCKET + 1,
+        choose_routes=partial(anchors.choose_routes, popular=popular, crowded=crowded),
+    )
+    if piled_bytes <= shard_bytes:
+        cut = cut_in_shards(rows)
+    else:
+        # Repeated rows share a shard and would overfill it, so one of them is cut for all.
+        once = cut_in_shards(first_copies(rows, _ROW, "row_key")).drop("document", "bytes")
+        cut = look_up(rows, stage(once), *_ROW)
     text = F.concat("document.text", F.col("bytes").cast("string"))
-    return cut.withColumn("document", F.col("document").withField("text", text)).drop("bytes")
+    return cut.withColumn("document", F.col("document").withField("text", text)).drop(*_ROW, "bytes")
 
 
 def drop_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
@@ -98,6 +101,31 @@ def drop_repeated_passages(documents: DataFrame, min_bytes: int = 50) -> DataFra
     return with_new_text(cut.where((F.size("removed") == 0) | F.col("kept_text").rlike(r"\S")), "kept_text")
 
 
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repetitions of any one row take."""
+    size = F.length("bytes") + _BYTES_PER_ROW
+    piles = rows.groupBy("row_key").agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    return tuple(piles.agg(or_zero(F.sum("all")), or_zero(F.max(F.col("all") - F.col("one")))).first())
+
+
+def _cut_in_shards(rows: DataFrame, length: int, n_shards: int, buckets: int, choose_routes: Callable) -> DataFrame:
+    """The rows with what each loses and keeps."""
+    # Every step reads all columns of the shards, so that Spark shuffles the texts once and reuses the files.
+    shard = F.pmod("row_key", F.lit(n_shards))
+    shards = rows.withColumn("shard", shard)
+    take_census = partial(anchors.take_census, length=length, buckets=buckets)
+    census = _apply(shards, "shard", take_census, anchors.CENSUS_SCHEMA)
+    routes = _apply(census, "bucket", choose_routes, anchors.ROUTES_SCHEMA)
+    stretches = _apply(shards, "shard", partial(_deal, length=length, buckets=buckets), _STRETCH_SCHEMA, routes)
+    spans = (
+        stretches.repartition("route")
+        .sortWithinPartitions("route", "doc_id")
+        .mapInArrow(partial(_repeated_spans, length=length), _SPAN_SCHEMA)
+    )
+    columns = StructType([*rows.schema, *StructType.fromDDL(_RESULT_SCHEMA)])
+    return _apply(shards, "shard", _cut_spans, columns, spans.withColumn("shard", shard))
+
+
 def _apply(
     rows: DataFrame,
     key: str,
@@ -188,8 +216,10 @@ def _sort_in_parts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[t
 
             sizes, route = np.diff(offsets), part["route"].to_numpy()
             repeats = np.add.reduceat(is_repeat, offsets[:-1], dtype=np.int64)
-            is_needed = (route == route[-1]) & (repeats <= sizes - length)
-            carried, carried_bytes = [part.filter(is_needed)] if is_needed.any() else [], int(sizes[is_needed].sum())
+            needed = part.filter((route == route[-1]) & (repeats <= sizes - length))
+            # Copies within the first document are no repeats, but one of them is enough to judge later documents.
+            needed = needed.take(np.unique(needed["bytes"].dictionary_encode().indices, return_index=True)[1])
+            carried, carried_bytes = [needed] if needed.num_rows else [], needed["bytes"].total_values_length
 
 
 def _repeated_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -240,8 +270,7 @@ def _cut_spans(shard: pa.Table, spans: pa.Table) -> list[pa.RecordBatch]:
         kept_bytes.append(b"".join(pieces))
         kept_texts.append("".join(piece.decode(errors="ignore") for piece in pieces))
     columns = {
-        "document": shard["document"],
-        "bytes": shard["bytes"],
+        **{name: shard[name] for name in (*_ROW, "bytes", "document")},
         "removed": pa.array(removed, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))),
         "kept_bytes": pa.array(kept_bytes, pa.binary()),
         "kept_text": pa.array(kept_texts, pa.string()),

@@ -5,13 +5,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerloom.llm import repeats
 from ledgerloom.llm.queries import repeated_passages
 from ledgerloom.llm.repeats import cut_repeats, drop_repeated_passages
-from ledgerloom.llm.suffix_array import suffix_array
+from ledgerloom.llm.suffix_array import repeated_windows, suffix_array
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, prose
 
@@ -59,6 +61,35 @@ def test_removal_is_exact_on_every_route(spark, spread_out, options):
     assert_same_rows(found, brute_force(rows, options.get("min_bytes", 50)))
 
 
+def test_a_long_run_of_one_letter_is_sorted_in_small_parts(monkeypatch):
+    sizes, count = [], 20_000
+
+    def measured(data, *arguments):
+        sizes.append(len(data))
+        return repeated_windows(data, *arguments)
+
+    monkeypatch.setattr(repeats, "repeated_windows", measured)
+    windows = pa.record_batch({"route": [7] * count, "doc_id": [1] * (count - 1) + [2], "bytes": [b"a" * 50] * count})
+    marks = np.concatenate([is_repeat for _, is_repeat in repeats._sort_in_parts([windows], 50)])
+    assert np.flatnonzero(marks).tolist() == [50 * (count - 1)]
+    assert max(sizes) < 70_000
+
+
+def test_a_row_repeated_beyond_a_shard_is_cut_once_for_all(spark, monkeypatch):
+    passage, sharded, cut_in_shards = prose(0, 30), [], repeats._cut_in_shards
+
+    def counted(rows, **options):
+        sharded.append(rows.count())
+        return cut_in_shards(rows, **options)
+
+    monkeypatch.setattr(repeats, "_cut_in_shards", counted)
+    rows = [(1, passage), (2, f"{prose(1, 20)} {passage}"), (None, passage), (None, None)] * 200 + [(2, ""), (3, "x")]
+    cut = cut_repeats(documents(spark, rows), shard_bytes=10_000).collect()
+    found = [(*row.document[:2], [tuple(run) for run in row.removed], row.kept_bytes) for row in cut]
+    assert_same_rows(found, brute_force(rows))
+    assert sharded == [6]
+
+
 def test_query_agrees_with_brute_force_and_shuffles_the_texts_once(spark, sample_dir, sample_texts):
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
