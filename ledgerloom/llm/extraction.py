@@ -59,7 +59,8 @@ def extract_main_text(
     before the title or after the article go too.
 
     Null html is empty and gives an empty text. A page without a host is a site of its own.
-    Repeated rows count once in the tree, and each gets its result.
+    Repeated rows count once in the tree, and each gets its result. Bytes that are not UTF-8 are
+    read as U+FFFD. A page of any length is read whole, other columns are ignored, and no rows give none.
     """
     keyed = _keyed(pages)
     visits = _visits(keyed)
@@ -77,7 +78,7 @@ def extract_main_text(
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "html"):
-            texts = pa.array(map(text_of, batch.to_pylist()), pa.string())
+            texts = pa.array(map(text_of, batch.drop_columns("url").to_pylist()), pa.string())
             yield batch.select(["page_id", "url"]).append_column("text", texts)
 
     return keyed.mapInArrow(extract, "page_id bigint, url string, text string")
@@ -94,7 +95,7 @@ def _by_node(rows: Iterable[Sequence]) -> dict[int, _Score]:
 
 def _keyed(pages: DataFrame) -> DataFrame:
     page_key = F.xxhash64("page_id", "url", "html")
-    host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
+    host = F.nullif(F.lower(F.regexp_extract(F.make_valid_utf8("url"), _HOST, 1)), F.lit(""))
     return pages.select(
         F.col("page_id").cast("bigint"),
         "url",

@@ -115,3 +115,10 @@ def test_query_returns_the_articles_of_the_sample(spark, sample_dir):
 
     expected = map(article, pq.read_table(f"{sample_dir}/pages.parquet").to_pylist())
     assert_same_rows(page_texts(spark, sample_dir).collect(), expected)
+
+
+def test_bytes_that_are_not_utf8_stop_nothing(spark):
+    # The address and the page are corrupted on purpose for the test.
+    raw = spark.createDataFrame([(1, b"http://a\xff.example/", b"<p>x\xffy</p>")], ["page_id", "url", "html"])
+    extracted = extract_main_text(raw.selectExpr("page_id", "string(url) AS url", "string(html) AS html"))
+    assert tuple(extracted.selectExpr("binary(url)", "text").first()) == (b"http://a\xff.example/", "x\ufffdy")
