@@ -34,19 +34,21 @@ def assign_shards(
     bytes, each shard is within one row's weight of an equal share; a null weight, or one below 1,
     counts as 1. A cell of any size is cut between shards in the order of ``tie_break``, and rows
     that tie there too get neighbouring slots. Null lies in a dimension's first cell. Dimensions
-    may be of any type that has an order. ``rows`` is read several times.
+    may be of any type that has an order. Other columns are kept, and no rows give none.
+    ``rows`` is read several times.
     """
     if shards < 1 or not 1 <= bits <= 16 or not 0 < bits * len(dimensions) < 64:
         raise ValueError("Sharding needs a shard, a dimension, and at most 16 bits for each and 63 for all")
     spark, rows = rows.sparkSession, rows.drop("curve_index", "shard", "slot")
     cells = run_together(spark, [partial(_cell, rows, name, bits) for name in dimensions])
     axes = [f"axis_{number}" for number in range(len(dimensions))]
+    # The names come afterwards: as aliases, they would shadow dimensions of the same name within the cells.
     placed = rows.select(
-        as_struct(rows).alias("row"),
-        F.struct(*tie_break).alias("tie"),
-        F.greatest(F.lit(weight).cast("bigint"), F.lit(1)).alias("weight"),
-        *(cell.cast("bigint").alias(axis) for axis, cell in zip(axes, cells)),
-    )
+        as_struct(rows),
+        F.struct(*tie_break),
+        F.greatest(F.lit(weight).cast("bigint"), F.lit(1)),
+        *(cell.cast("bigint") for cell in cells),
+    ).toDF("row", "tie", "weight", *axes)
     along_curve = SlicedGroups.of(with_hilbert_index(placed, axes, bits), [], ["curve_index", "tie"])
     counted = along_curve.with_running_sums(place=F.lit(1), up_to=F.col("weight")).rows
     before = (F.col("up_to") - F.col("weight")).cast("decimal(20, 0)")

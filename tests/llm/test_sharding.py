@@ -69,3 +69,10 @@ def test_query_keeps_the_law_of_rows(spark, sample_dir, sample_texts):
     assert_same_rows([row[:4] for row in found], expected)
     sizes = shard_sizes(found)
     assert list(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= 1
+
+
+@pytest.mark.parametrize("name", ["row", "weight"])
+def test_a_dimension_may_have_the_name_of_a_working_column(spark, name):
+    rows = spark.range(40).selectExpr("id AS doc_id", f"100 - id AS {name}")
+    placed = assign_shards(rows, [name], shards=4).sort(name).collect()
+    assert [(row.shard, row.slot) for row in placed] == [divmod(place, 10) for place in range(40)]
