@@ -14,7 +14,7 @@ sets in *panels*. Between circles, a panel follows from the *homes* of the two,
 their circles, so it is the same in every tree and a text is sent there once. No step lists pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -50,11 +50,32 @@ def near_duplicate_groups(
     Documents are linked if their sets of shingles have a Jaccard similarity of ``min_percent`` or
     more. No link is false, and even one at the threshold is found with a chance of ``recall``.
     A text that is null or has no words is linked with nothing, nor is a row without an id, and both
-    are kept. Rows with the same id are one document, which any of their texts may link.
+    are kept. Rows with the same id are one document, which any of their texts may link. A text of
+    any length is compared whole, other columns are ignored, and no rows give none.
     """
     if shingle_words < 1 or not 50 <= min_percent <= 100 or not 0 < recall < 1:
         raise ValueError("Shingles need a word, min_percent must be from 50 to 100, and recall between 0 and 1")
     texts = documents.select(doc_id(), utf8().alias("bytes"))
+    link = partial(_link, shingle_words=shingle_words, min_percent=min_percent, recall=recall, leaf_size=leaf_size)
+    repeated_ids = texts.groupBy("doc_id").agg(F.count("doc_id").alias("rows")).where(F.col("rows") > 1)
+    sizes, links = link(texts) if repeated_ids.isEmpty() else _link_by_row(texts, link)
+    component = F.coalesce("component_id", "doc_id")
+    return look_up(sizes, _smallest_reachable(links), "doc_id").select(
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    )
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """The rows that :func:`near_duplicate_groups` keeps, with their own columns: the smallest id of each group."""
+    dropped = stage(near_duplicate_groups(documents, shingle_words, min_percent).where(~F.col("kept")).select("doc_id"))
+    rows = documents.select(as_struct(documents).alias("document"), doc_id())
+    return rows.join(dropped, "doc_id", "left_anti").select("document.*")
+
+
+def _link(
+    texts: DataFrame, shingle_words: int, min_percent: int, recall: float, leaf_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """For texts with unique or null ids: each one's ``n_shingles``, and links from a ``doc_id`` to a ``label``."""
     sketches = stage(texts.mapInArrow(partial(sketch, size=shingle_words), SKETCH_SCHEMA))
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     distinct = stage(first_copies(linkable, "set_digest", "doc_id"))
@@ -76,18 +97,20 @@ def near_duplicate_groups(
 
     originals = distinct.select("set_digest", F.col("doc_id").alias("label"))
     copy_links = look_up(linkable.select("doc_id", "set_digest"), originals, "set_digest").drop("set_digest")
-    components = _smallest_reachable(union_all([first_links, leaf_links, copy_links]))
-    component = F.coalesce("component_id", "doc_id")
-    return sketches.join(components, "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    return sketches.select("doc_id", "n_shingles"), union_all([first_links, leaf_links, copy_links])
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """The rows that :func:`near_duplicate_groups` keeps, with their own columns: the smallest id of each group."""
-    dropped = stage(near_duplicate_groups(documents, shingle_words, min_percent).where(~F.col("kept")).select("doc_id"))
-    rows = documents.select(as_struct(documents).alias("document"), doc_id())
-    return rows.join(dropped, "doc_id", "left_anti").select("document.*")
+def _link_by_row(texts: DataFrame, link: Callable) -> tuple[DataFrame, DataFrame]:
+    """Link the texts under numbers of their own, so that the rows of one id never gather, then restore the ids."""
+    number = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    numbered = stage(texts.withColumn("number", number))
+    ids = numbered.select("number", "doc_id").dropna()
+
+    def restored(rows: DataFrame, column: str) -> DataFrame:
+        return look_up(rows.withColumnRenamed(column, "number"), ids.toDF("number", column), "number").drop("number")
+
+    sizes, links = link(numbered.select(F.col("number").alias("doc_id"), "bytes"))
+    return restored(sizes, "doc_id"), restored(restored(links, "doc_id"), "label")
 
 
 def _shared_nodes(distinct: DataFrame, trees: int, min_percent: int) -> DataFrame:

@@ -55,6 +55,14 @@ def test_groups_are_those_of_all_pairs(spark, leaf_size):
     assert_same_rows(found.collect(), brute_force(rows, 3, 85))
 
 
+def test_an_id_on_a_third_of_the_rows_links_through_each_of_its_texts(spark):
+    rows = [(50, prose(seed, 40)) for seed in range(150)]
+    rows += [(doc_id, f"{prose(doc_id if doc_id % 9 == 0 else 1000 + doc_id, 40)} end") for doc_id in range(1, 301)]
+    found = near_duplicate_groups(documents(spark, rows), shingle_words=3, min_percent=85).collect()
+    assert_same_rows(found, brute_force(rows, 3, 85))
+    assert {row.doc_id for row in found if row.component_id == 9} == {50, *range(9, 150, 9)}
+
+
 def test_query_agrees_with_all_pairs(spark, sample_dir, sample_texts):
     assert_same_rows(near_duplicate_documents(spark, sample_dir).collect(), brute_force(sample_texts.items(), 3, 85))
 
