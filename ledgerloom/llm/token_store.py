@@ -13,6 +13,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ TOKENS_PER_FILE = 2**22
 _WRITTEN_SCHEMA = "first_doc_id bigint, part bigint, file string, n_documents bigint, n_tokens bigint"
 # Positions are matched with files in ranges of this length.
 _RANGE_TOKENS = 2**20
+# The bounds between tasks hold this much of a text, so that the rows of one id can be spread in their order.
+_BOUND_BYTES = 64
 
 
 def write_token_store(
@@ -42,8 +45,8 @@ def write_token_store(
 
     A file holds whole documents, and about ``tokens_per_file`` ids unless one document has more. A
     null or empty text is the end id alone. Null ids come first, and rows with the same id follow
-    in the order of their texts. Without rows the store has no files. Executors write through
-    Arrow, so the folder must be on a shared mount, HDFS, S3, GCS or Azure storage.
+    in the order of their texts. Other columns are ignored, and without rows the store has no files.
+    Executors write through Arrow, so the folder must be on a shared mount, HDFS, S3, GCS or Azure storage.
     """
     spark, vocabulary = documents.sparkSession, load_vocabulary(tokenizer)
     if exists(spark, path):
@@ -53,7 +56,8 @@ def write_token_store(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, location = _file_system(folder)
         file_system.create_dir(location)
-        for part, rows in enumerate(_gather(encode_batches(batches, vocabulary, end_id), tokens_per_file)):
+        contents = _gather(encode_batches(batches, vocabulary, end_id), tokens_per_file)
+        for part, rows in enumerate(contents, start=TaskContext.get().partitionId() << 32):
             packed, offsets = flat_bytes(rows["token_ids"])
             name = f"{uuid.uuid4().hex}.dac"
             with file_system.open_output_stream(f"{location}/{name}") as file:
@@ -61,7 +65,8 @@ def write_token_store(
             sizes = {"n_documents": [rows.num_rows], "n_tokens": [len(packed) // ID_BYTES]}
             yield pa.record_batch({"first_doc_id": rows["doc_id"][:1], "part": [part], "file": [name]} | sizes)
 
-    in_order = encodable(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "bytes")
+    ranges = encodable(documents).repartitionByRange("doc_id", F.substring("bytes", 1, _BOUND_BYTES))
+    in_order = ranges.sortWithinPartitions("doc_id", "bytes")
     files = SlicedGroups.of(stage(in_order.mapInArrow(write, _WRITTEN_SCHEMA)), [], ["first_doc_id", "part"])
     placed = files.with_running_sums(end=F.col("n_tokens")).rows.withColumn("start", F.col("end") - F.col("n_tokens"))
     placed.select("file", "first_doc_id", "n_documents", "start", "n_tokens").write.parquet(f"{path}/manifest")

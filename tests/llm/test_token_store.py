@@ -57,6 +57,14 @@ def test_store_gives_back_every_document_and_any_position(spark, spread_out, tmp
         write_token_store(documents(spark, rows), store)
 
 
+def test_rows_of_one_id_are_spread_over_tasks_in_the_order_of_their_texts(spark, spread_out, tmp_path, ids_of):
+    texts, store = [prose(seed, 20) for seed in range(200)], str(tmp_path / "store")
+    manifest = write_token_store(documents(spark, [(None, text) for text in texts]), store).collect()
+    assert max(file.n_documents for file in manifest) < 60
+    stored = [row.token_ids for row in sorted(read_token_store(spark, store).collect(), key=lambda row: row.start)]
+    assert stored == [packed([*ids_of(text), 0]) for text in sorted(texts)]
+
+
 def test_store_without_documents_is_empty(spark, tmp_path):
     assert write_token_store(documents(spark, []), str(tmp_path / "store")).count() == 0
     assert read_token_store(spark, str(tmp_path / "store")).collect() == []
