@@ -5,7 +5,7 @@ from these at most ``capacity`` counts, and each piece finds its place by its ra
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -53,18 +53,19 @@ def cut_into_pieces(
     return encodable(documents).mapInArrow(cut, _PIECE_SCHEMA)
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, mix_by: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
     """Give rows with ``doc_id``, ``piece`` and ``length`` a ``sequence_id`` from 0 and a gapless ``offset`` in it.
 
     Other columns are kept, and these two replaced if present. Pieces of one length take their
-    places in the order of a hash, so a sequence mixes unrelated documents and a rerun gives the
-    same result. Repeated rows each get a place. A length that is null or out of range is refused.
+    places in the order of a hash of ``mix_by``, so a sequence mixes unrelated documents and a rerun
+    gives the same result. Repeated rows each get a place, and no rows give none. A length that is
+    null or out of range is refused.
     """
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     stored = stage(pieces)
     # Full pieces may be most of all, so each length is ranked in slices of the hash's range.
     slice_bits = (4 * shuffle_partitions(spark)).bit_length()
-    order = F.xxhash64("doc_id", "piece")
+    order = F.xxhash64(*mix_by)
     sliced = stored.select(
         as_struct(stored).alias("row"),
         or_zero("length").cast("bigint").alias("length"),
@@ -94,6 +95,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
+def pack_documents(
+    documents: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None, keep_ids: bool = True
+) -> DataFrame:
+    """:func:`cut_into_pieces`, then :func:`pack`, with each piece's ``ids_crc32``. Other columns are ignored.
+
+    The checksum also mixes the pieces, so that different texts under one id, or under none, are
+    spread over all tasks and have a fixed order.
+    """
+    pieces = cut_into_pieces(documents, capacity, tokenizer).withColumn("ids_crc32", F.crc32("token_ids"))
+    return pack(pieces if keep_ids else pieces.drop("token_ids"), capacity, ("doc_id", "piece", "ids_crc32"))
+
+
 def build_sequences(placed: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` of packed pieces: ``n_tokens``, ``token_ids``, and the ``pieces`` in order.
 

@@ -111,5 +111,4 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, capacity: int = packing.CAPACITY, tokenizer: str | None = None
 ) -> DataFrame:
     """Pack the documents into training sequences, and give each piece's checksum and place."""
-    pieces = packing.cut_into_pieces(read_documents(spark, data_dir), capacity, tokenizer)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity)
+    return packing.pack_documents(read_documents(spark, data_dir), capacity, tokenizer, keep_ids=False)

@@ -9,7 +9,7 @@ from functools import cache
 import pytest
 
 from ledgerloom.llm.bin_packing import best_fit_decreasing, plan_bins, reduce_by_dominance
-from ledgerloom.llm.packing import build_sequences, cut_into_pieces, pack
+from ledgerloom.llm.packing import build_sequences, cut_into_pieces, pack, pack_documents
 from ledgerloom.llm.queries import packed_pieces
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, packed, prose
@@ -93,6 +93,13 @@ def test_sequences_hold_every_id_whatever_the_partitioning(spark, spread_out, id
         assert_same_rows(pack(pieces, 32).collect(), [(*row[:5], *row[-2:]) for row in found])
 
 
+def test_texts_without_ids_get_the_same_places_in_any_order(spark):
+    rows = [(None, prose(seed, 12)) for seed in range(60)]
+    forwards, backwards = (pack_documents(documents(spark, some), capacity=32).collect() for some in (rows, rows[::-1]))
+    assert_same_rows(forwards, backwards)
+    assert max(sequence_sizes(forwards).values()) == 32
+
+
 def test_no_pieces_give_no_rows_and_impossible_lengths_are_refused(spark):
     assert pack(cut_into_pieces(documents(spark, []))).collect() == []
     with pytest.raises(ValueError, match="from 1 to 8"):
