@@ -2,15 +2,15 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
 checkpoint folder and read again, so a lost executor costs tasks of one stage at most. All stages
-but the last return the columns that they were given. The operators state what becomes of odd rows.
+but the last return the columns that they were given, whatever their names, types and nulls.
+Every stage reads whole texts of any length, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.llm.corpus import read_documents
 from ledgerloom.llm.near_duplicates import drop_near_duplicates
-from ledgerloom.llm.packing import cut_into_pieces, pack
+from ledgerloom.llm.packing import pack_documents
 from ledgerloom.llm.quality import keep_good_documents
 from ledgerloom.llm.repeats import drop_repeated_passages
 from ledgerloom.llm.secrets import redact_secrets
@@ -18,28 +18,40 @@ from ledgerloom.sources.storage import stage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard quality policy rejects, null and empty texts among them."""
+    """Drop the documents that the standard quality policy rejects, null and empty texts among them.
+
+    Each row is judged alone, so null ids and repeated rows are treated like any other.
+    """
     return keep_good_documents(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of documents linked by 80% of their five-word shingles."""
+    """Keep the smallest id of each group of documents linked by 80% of their five-word shingles.
+
+    Rows without an id or without words are linked with nothing. Rows with the same id stay or go together.
+    """
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 50 bytes or more that an earlier document holds, and drop documents with nothing left."""
+    """Cut out passages of 50 bytes or more that an earlier document holds, and drop documents with nothing left.
+
+    Null and empty texts stay. A null id comes last, and rows with the same id take nothing from each other.
+    """
     return drop_repeated_passages(docs, min_bytes=50)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder. Every document stays."""
+    """Replace each secret by a placeholder. Every row stays, also a repeated one, and a null text stays null."""
     return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document, with its ids and their checksum, a place in a sequence of 1024 tokens."""
-    return pack(cut_into_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids")))
+    """Give each piece of each document, with its ids and their checksum, a place in a sequence of 1024 tokens.
+
+    A null or empty text is the end id alone. Rows with null or repeated ids are all packed.
+    """
+    return pack_documents(docs)
 
 
 STAGES = [
