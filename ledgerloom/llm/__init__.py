@@ -1,7 +1,10 @@
 """Preparing text for training language models: extraction, filtering, de-duplication, tokens and layout.
 
-Operators take and return DataFrames. ``queries`` applies each to a whole table, and ``stages`` chains
-five of them. Nothing else in the library depends on this package.
+Operators take and return DataFrames. ``queries`` applies each to a whole table, and ``corpus_pipeline``
+chains five of them. Nothing else in the library depends on this package.
+
+All operators read whole texts, take a null text as empty, and give no rows for an empty table. Columns
+that an operator does not name may have any name, type and nulls; it ignores them or returns them unchanged.
 """
 
 import sys

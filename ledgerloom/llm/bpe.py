@@ -101,6 +101,7 @@ def encode(documents: DataFrame, tokenizer: str | None = None, end_id: int | Non
 
     A null or empty text has no ids but that one. A special token's text becomes its id, and bytes
     that are not UTF-8 count as U+FFFD. Rows are independent, so null and repeated ids pass through.
+    A text of any length is encoded whole, other columns are ignored, and no rows give none.
     The tokenizer's file is read once and sent along, so executors need no copy of it.
     """
     vocabulary = load_vocabulary(tokenizer)

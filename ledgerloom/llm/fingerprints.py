@@ -87,7 +87,10 @@ def likeness(tree: Column, other: Column) -> Column:
 
 
 def fingerprint(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``tree`` of each row. Rows are independent, so null and repeated ids pass through."""
+    """``doc_id`` and the ``tree`` of each row's whole text, of any length. A null text is empty.
+
+    Rows are independent, so null and repeated ids pass through. Other columns are ignored, and no rows give none.
+    """
     return documents.select(doc_id(), F.explode(F.array(merkle_tree("text"))).alias("tree"))
 
 

@@ -72,6 +72,7 @@ def evaluate(documents: DataFrame) -> DataFrame:
 
     A null or empty text measures 0 throughout, and fails only for too few words. Rows are
     independent, so null and repeated ids pass through. Time per text is near linear in its length.
+    Other columns are ignored, and no rows give none.
     """
     return documents.select(doc_id(), F.inline(F.array(_ledger_entry(whole_text()))))
 

@@ -127,7 +127,8 @@ def find_secrets(versions: DataFrame, ledger_dir: str | None = None, rules: Sequ
     The result has ``document``, a struct of the row's columns such as path and version; ``blob``;
     and ``findings``, each with ``kind``, ``start`` and exclusive ``end`` in code points, in the
     order of start, then of ``rules``. Findings of different kinds may overlap. A null text is
-    empty and has none. Every row is answered, also a repeated one.
+    empty and has none. Every row is answered, also a repeated one, and no rows give none. A text
+    of any length is scanned whole, and other columns may have any name and nulls.
     """
     ledger = BlobLedger(versions.sparkSession, ledger_dir)
     ledger.update(versions, rules)

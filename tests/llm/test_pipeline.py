@@ -3,8 +3,12 @@
 import struct
 from collections import defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ledgerloom.sources.storage import stage
+from tests.comparing import assert_same_rows
 from tests.llm.made_up import CLASHING, ODD_TEXTS, documents, prose
 
 
@@ -39,6 +43,18 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, library_tokeniz
     assert {doc_id: library_tokenizer.decode(found[:-1]) for doc_id, found in ids.items()} == seen[3]
 
 
+@pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES[:-1])
+def test_each_stage_takes_odd_rows_and_columns_as_they_are(spark, name, apply):
+    sound = [(1, prose(1, 90)), (1, prose(1, 90)), (None, prose(2, 90)), (-(2**63), prose(3, 90))]
+    rows = [*sound, (None, None), *enumerate(ODD_TEXTS, start=20)]
+    extras = {"lang": F.lit(None).cast("string"), "ROW_KEY": F.lit(7), "tags": F.create_map(F.lit("a"), F.lit(1))}
+    table = documents(spark, rows).withColumns(extras)
+    kept = apply(spark, table, "")
+    assert kept.dtypes == table.dtypes
+    found = kept.select("doc_id", "text", "lang", "ROW_KEY", "tags.a").collect()
+    assert_same_rows(found, [(*row, None, 7, 1) for row in (sound if name == "quality_rules" else rows)])
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
