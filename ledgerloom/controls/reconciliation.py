@@ -1,5 +1,6 @@
 """Reconciliations: the same quantity measured in two places."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,63 +29,71 @@ BRIDGE_LINES = ("total_net_sales", "undated", "outside_target_months", "rep_with
 _Measures = dict[str, Column]
 
 
-def _measure(table: DataFrame, upstream: _Measures | None = None, downstream: _Measures | None = None) -> DataFrame:
-    """One row with what a table contributes to the named checks, in columns called ``<side>_<check>``."""
+def _sides(upstream: _Measures | None = None, downstream: _Measures | None = None) -> list[Column]:
+    """What a table contributes to the named checks, in columns called ``<side>_<check>``."""
     sides = {"upstream": upstream or {}, "downstream": downstream or {}}
-    return table.agg(*(value.alias(f"{side}_{check}") for side in sides for check, value in sides[side].items()))
+    return [value.alias(f"{side}_{check}") for side in sides for check, value in sides[side].items()]
 
 
-def reconcile(layers: Layers) -> DataFrame:
-    """Nine checks, each with its two sides measured on their own tables and whether they balance."""
+def _measure(layers: Layers, control_columns: Mapping[str, str | None]) -> DataFrame:
+    """One row per table with its sides of the checks. Those with a control column also give their totals."""
     rows, valid, flagged = F.count("*"), F.count_if(is_valid()), F.count_if(has_tax_exception())
     valid_net = F.sum(F.when(is_valid(), F.col("net_amount_clean")))
     dated_net = F.sum(F.when(F.col("txn_date").isNotNull(), F.col("net_amount")))
-    measured = union_all(
-        [
-            _measure(layers.raw(SALES), upstream={"sales_rows": rows}),
-            _measure(layers.raw(CUSTOMERS), upstream={"customer_rows": rows}),
-            _measure(layers.raw(TARGETS), upstream={"target_rows": rows}),
-            _measure(layers.raw(PRICING), upstream={"pricing_rows": rows}),
-            _measure(
-                layers.silver_sales,
-                upstream={"fact_rows": valid, "fact_net": valid_net, "exception_rows": flagged},
-                downstream={"sales_rows": valid},
-            ),
-            _measure(layers.silver_sales_rejects, downstream={"sales_rows": rows}),
-            _measure(
-                layers.silver_customers, upstream={"exception_rows": flagged}, downstream={"customer_rows": valid}
-            ),
-            _measure(layers.silver_customer_rejects, downstream={"customer_rows": rows}),
-            _measure(
-                layers.silver_targets,
-                upstream={"target_months": rows * len(TARGET_MONTHS)},
-                downstream={"target_rows": rows},
-            ),
-            _measure(layers.silver_pricing, downstream={"pricing_rows": rows}),
-            _measure(
-                layers.gold_fact_sales,
-                upstream={"actuals_net": dated_net},
-                downstream={"fact_rows": rows, "fact_net": F.sum("net_amount")},
-            ),
-            _measure(layers.gold_actuals_by_month, downstream={"actuals_net": F.sum("actual_amount")}),
-            _measure(layers.gold_sales_vs_target, downstream={"target_months": rows}),
-            _measure(layers.gold_compliance_exceptions, downstream={"exception_rows": rows}),
-        ]
-    )
+    sheets = {"sales_rows": SALES, "customer_rows": CUSTOMERS, "target_rows": TARGETS, "pricing_rows": PRICING}
+    tables = {
+        "silver_sales": _sides(
+            upstream={"fact_rows": valid, "fact_net": valid_net, "exception_rows": flagged},
+            downstream={"sales_rows": valid},
+        ),
+        "silver_sales_rejects": _sides(downstream={"sales_rows": rows}),
+        "silver_customers": _sides(upstream={"exception_rows": flagged}, downstream={"customer_rows": valid}),
+        "silver_customer_rejects": _sides(downstream={"customer_rows": rows}),
+        "silver_targets": _sides(
+            upstream={"target_months": rows * len(TARGET_MONTHS)}, downstream={"target_rows": rows}
+        ),
+        "silver_pricing": _sides(downstream={"pricing_rows": rows}),
+        "gold_fact_sales": _sides(
+            upstream={"actuals_net": dated_net}, downstream={"fact_rows": rows, "fact_net": F.sum("net_amount")}
+        ),
+        "gold_actuals_by_month": _sides(downstream={"actuals_net": F.sum("actual_amount")}),
+        "gold_sales_vs_target": _sides(downstream={"target_months": rows}),
+        "gold_compliance_exceptions": _sides(downstream={"exception_rows": rows}),
+    }
+    for table, column in control_columns.items():
+        control = total_or_zero(column) if column else F.lit(None).cast(MONEY_TOTAL)
+        totals = F.lit(table).alias("table_name"), rows.alias("row_count"), control.alias("control_total")
+        tables.setdefault(table, []).extend(totals)
+    raw = [layers.raw(sheet).agg(*_sides(upstream={check: rows})) for check, sheet in sheets.items()]
+    return union_all([*raw, *(getattr(layers, table).agg(*measures) for table, measures in tables.items())])
+
+
+def _compare(measured: DataFrame) -> DataFrame:
     checks = {check: (f"upstream_{check}", f"downstream_{check}") for check in CHECKS}
     return (
-        measured.agg(*(total_or_zero(name).alias(name) for name in measured.columns))
+        measured.agg(*(total_or_zero(side).alias(side) for sides in checks.values() for side in sides))
         .select(one_row_each(("check_name", "upstream", "downstream"), **checks))
         .withColumn("is_balanced", F.col("upstream") == F.col("downstream"))
     )
 
 
-def require_balanced(layers: Layers) -> None:
-    """Fail, naming every check that is out of balance."""
-    failed = reconcile(layers).where(~F.col("is_balanced")).collect()
+def reconcile(layers: Layers) -> DataFrame:
+    """Nine checks, each with its two sides measured on their own tables and whether they balance."""
+    return _compare(_measure(layers, {}))
+
+
+def balanced_totals(layers: Layers, control_columns: Mapping[str, str | None]) -> DataFrame:
+    """The ``row_count`` and ``control_total`` of each named table, taken in the pass that reconciles the layers.
+
+    Fails, naming every check that is out of balance.
+    """
+    measures = _measure(layers, control_columns)
+    measured = measures.sparkSession.createDataFrame(measures.toArrow())
+    failed = _compare(measured).where(~F.col("is_balanced")).collect()
     if failed:
         findings = (f"{check.check_name} ({check.upstream} against {check.downstream})" for check in failed)
         raise ControlFailure(f"The layers do not reconcile: {', '.join(sorted(findings))}")
+    return measured.dropna(subset="table_name").select("table_name", "row_count", "control_total")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.controls.reconciliation import require_balanced
+from ledgerloom.controls.reconciliation import balanced_totals
 from ledgerloom.dashboard.kpis import dashboard_measures
-from ledgerloom.functions.aggregates import total_or_zero
-from ledgerloom.functions.numbers import MONEY_TOTAL
-from ledgerloom.operators.joins import union_all
 from ledgerloom.plans.bronze import land_workbook
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import STANDARD_CLEANING, Cleaning
@@ -113,13 +110,14 @@ class Refresh:
         for step in steps:
             run_together(self.warehouse.spark, [partial(self._build_table, table) for table in step])
 
-    def publish(self, database: str | None = None) -> None:
+    def publish(self, database: str | None = None) -> DataFrame:
         """Reconcile the stored layers and, only if they balance, release them for reporting.
 
         The edition's log then names the reporting tables and their locations, and the session has a
         view of each. With ``database``, lasting views in that catalog database offer them to BI tools.
+        Returns the :meth:`summary`.
         """
-        require_balanced(self.layers)
+        summary = self.summary()
         stored = self.layers.stored
         published = {table: self.edition.location(table) for table in REPORTING_TABLES if table in stored}
         self.edition.write_log({**self.log, "tables": sorted(stored), "published": published})
@@ -128,18 +126,14 @@ class Refresh:
             stored[table].createOrReplaceTempView(table)
             if database:
                 self.edition.register(table, database)
+        return summary
 
     def summary(self) -> DataFrame:
-        """Row count, control total and completing run of each silver and gold table, as stored."""
-        return union_all(
-            self.layers.stored[table].select(
-                F.lit(table).alias("table_name"),
-                F.count("*").alias("row_count"),
-                (total_or_zero(column) if column else F.lit(None).cast(MONEY_TOTAL)).alias("control_total"),
-                F.lit(self.edition.record(table)["run"]).alias("built_in_run"),
-            )
-            for table, column in CONTROL_COLUMNS.items()
-        )
+        """Row count, control total and completing run of each silver and gold table. Fails unless they reconcile."""
+        totals = balanced_totals(self.layers, CONTROL_COLUMNS)
+        runs = [self.edition.record(table)["run"] for table in CONTROL_COLUMNS]
+        run_of = F.map_from_arrays(F.lit(list(CONTROL_COLUMNS)), F.lit(runs))
+        return totals.withColumn("built_in_run", run_of[F.col("table_name")])
 
     def _build_table(self, table: str) -> None:
         if self.edition.record(table):
@@ -170,8 +164,7 @@ def warehouse_full_refresh(
     cleaning = Cleaning(keep_sign, case_sensitive)
     refresh = Refresh.from_sheets(data_dir, Warehouse(spark, warehouse_dir), cleaning, resume)
     refresh.build(*SILVER_STEPS, *GOLD_STEPS, ["dim_date"] if with_calendar else [])
-    refresh.publish(database)
-    return refresh.summary().drop("built_in_run")
+    return refresh.publish(database).drop("built_in_run")
 
 
 def warehouse_refresh_restart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -180,8 +173,7 @@ def warehouse_refresh_restart(spark: SparkSession, data_dir: str, warehouse_dir:
     Refresh.from_sheets(data_dir, warehouse).build(*SILVER_STEPS)
     resumed = Refresh.from_sheets(data_dir, warehouse, resume=True)
     resumed.build(*SILVER_STEPS, *GOLD_STEPS)
-    resumed.publish()
-    return resumed.summary()
+    return resumed.publish()
 
 
 def workbook_to_dashboard(
