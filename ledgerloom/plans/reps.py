@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.joins import look_up
+from ledgerloom.operators.joins import KeyFilter, look_up
 
 # Names are joined on endings of at most this length; a longer surname is then compared in full.
 _ENDING_LENGTH = 24
@@ -13,6 +13,21 @@ def _last_word(name: str) -> Column:
     return F.upper(F.substring_index(name, " ", -1))
 
 
+def _with_endings(spellings: DataFrame) -> DataFrame:
+    return (
+        spellings.withColumn("word", _last_word("sales_rep"))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.length("word"), F.lit(_ENDING_LENGTH)))))
+        .withColumn("ending", F.right("word", "size"))
+    )
+
+
+def possible_listings(sales: DataFrame, targets: DataFrame) -> DataFrame:
+    """Thin the targets sheet to the reps that the spellings in a batch of sales may stand for."""
+    endings = _with_endings(sales.select("sales_rep").distinct())
+    listed = targets.withColumn("ending", F.right(_last_word("sales_rep"), F.lit(_ENDING_LENGTH)))
+    return KeyFilter(endings, F.col("ending"))(listed).drop("ending")
+
+
 def resolve_rep_names(sales: DataFrame, targets: DataFrame) -> DataFrame:
     """One row per spelling in ``sales``: ``sales_rep``, ``sales_rep_clean``, ``is_matched``, ``sale_rows``."""
     spellings = sales.where(F.col("sales_rep").isNotNull()).groupBy("sales_rep").agg(F.count("*").alias("sale_rows"))
@@ -38,13 +53,8 @@ def with_roster_names(spellings: DataFrame, targets: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("row_id", "sales_rep")).alias("listing"))
         .withColumn("ending", F.right("surname", F.lit(_ENDING_LENGTH)))
     )
-    endings = (
-        spellings.withColumn("word", _last_word("sales_rep"))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.length("word"), F.lit(_ENDING_LENGTH)))))
-        .withColumn("ending", F.right("word", "size"))
-    )
     return (
-        look_up(endings, roster, "ending")
+        look_up(_with_endings(spellings), roster, "ending")
         .where(F.col("listing").isNotNull() | (F.col("size") == 1))
         .groupBy(spellings.columns)
         .agg(F.min(F.when(F.endswith("word", "surname"), F.col("listing"))).alias("listing"))

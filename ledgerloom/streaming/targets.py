@@ -12,6 +12,7 @@ from ledgerloom.operators.joins import KeyFilter
 from ledgerloom.operators.reshaping import one_row_each
 from ledgerloom.plans import gold
 from ledgerloom.plans.layers import Layers
+from ledgerloom.plans.reps import possible_listings
 from ledgerloom.plans.silver import SALE
 from ledgerloom.sources.merge_table import INSERT, UPDATE, MergeTable, as_changes, update_if
 from ledgerloom.sources.sheets import SALES
@@ -50,7 +51,7 @@ def _moved_actuals(deciding: DataFrame, targets: DataFrame) -> DataFrame:
             reversed=("reversed.sales_rep", "reversed.txn_date", -F.col("reversed.net_amount_clean")),
         )
     )
-    return gold.actuals_by_month(movements, targets)
+    return gold.actuals_by_month(movements, possible_listings(movements, targets))
 
 
 def _comparison_changes(moved: DataFrame, targets: DataFrame, stored: DataFrame | None) -> DataFrame:
