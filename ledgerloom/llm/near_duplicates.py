@@ -12,6 +12,9 @@
 Leaves are compared in tiles of bounded size, first by signature. Pairs that pass are confirmed on full
 sets in *panels*. Between circles, a panel follows from the *homes* of the two, which are bounded parts of
 their circles, so it is the same in every tree and a text is sent there once. No step lists pairs.
+
+A document has dozens of nodes and any number of tiles. Spark takes these tables for far smaller than
+they are, so their joins are kept from being broadcast.
 """
 
 from collections.abc import Callable, Iterator
@@ -28,7 +31,7 @@ from ledgerloom.llm.corpus import as_struct, doc_id, utf8
 from ledgerloom.llm.shingles import SIGNATURE_SIZE, SKETCH_SCHEMA, linked_groups, sketch
 from ledgerloom.operators.duplicates import first_copies
 from ledgerloom.operators.graph import connected_components
-from ledgerloom.operators.joins import KeyFilter, look_up, union_all
+from ledgerloom.operators.joins import KeyFilter, look_up, shuffled, union_all
 from ledgerloom.sources.storage import stage
 
 LEAF_SIZE = 128
@@ -36,6 +39,8 @@ LEAF_SIZE = 128
 _USUAL_SHINGLES = 2048
 # At the threshold two documents meet in as many nodes as there are trees. From this share on they are close.
 _CLOSE_SHARE = 0.2
+# Up to this many seats are sent to the texts, which spares those a shuffle.
+_MAX_BROADCAST_SEATS = 100_000
 
 
 def near_duplicate_groups(
@@ -87,15 +92,16 @@ def _link(
     circles = _circles(members, _CLOSE_SHARE * trees, leaf_size)
     seated = F.explode(F.array_append("leaders", F.col("doc_id")))
     first_links = confirm(circles.where(F.size("leaders") > 0).select("home", seated).toDF("panel", "doc_id"))
-    labels = first_links.groupBy("doc_id").agg(F.min("label").alias("label"))
+    labels = shuffled(first_links.groupBy("doc_id").agg(F.min("label").alias("label")))
     labelled = circles.drop("leaders").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    profiles = stage(labelled.join(distinct.drop("set_digest"), "doc_id"))
+    profiles = stage(labelled.join(shuffled(distinct.drop("set_digest")), "doc_id"))
 
-    tiles = _tiles(_leaves(members, profiles, min_percent, passes, leaf_size), leaf_size).join(profiles, "doc_id")
+    leaves = _leaves(members, profiles, min_percent, passes, leaf_size)
+    tiles = shuffled(_tiles(leaves, leaf_size)).join(profiles, "doc_id")
     screen = partial(_screen, agreement=chosen_path.min_agreement(min_percent, recall), min_percent=min_percent)
     leaf_links = confirm(map_groups(tiles.drop("hub", "weight"), "tile", screen, "panel", "doc_id"))
 
-    originals = distinct.select("set_digest", F.col("doc_id").alias("label"))
+    originals = shuffled(distinct.select("set_digest", F.col("doc_id").alias("label")))
     copy_links = look_up(linkable.select("doc_id", "set_digest"), originals, "set_digest").drop("set_digest")
     return sketches.select("doc_id", "n_shingles"), union_all([first_links, leaf_links, copy_links])
 
@@ -118,7 +124,7 @@ def _shared_nodes(distinct: DataFrame, trees: int, min_percent: int) -> DataFram
     roots = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(trees))).alias("node")
     members = chosen_path.descend(distinct.select("doc_id", "n_shingles", "signature", roots), min_percent)
     spans = members.groupBy("node").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return look_up(members, spans.where(F.col("leader") < F.col("last")).drop("last"), "node", how="inner")
+    return look_up(shuffled(members), spans.where(F.col("leader") < F.col("last")).drop("last"), "node", how="inner")
 
 
 def _circles(members: DataFrame, min_meetings: float, leaf_size: int) -> DataFrame:
@@ -143,7 +149,7 @@ def _leaves(members: DataFrame, profiles: DataFrame, min_percent: int, passes: i
     kept = ("doc_id", "weight", "is_circle", "group")
     by_circle = profiles.withColumns({"group": F.col("hub"), "is_circle": F.lit(False)})
     by_label = profiles.withColumns({"group": F.col("label"), "is_circle": F.lit(True), "node": F.xxhash64("hub")})
-    in_trees = members.select("node", "doc_id").join(by_circle, "doc_id")
+    in_trees = shuffled(members.select("node", "doc_id")).join(by_circle, "doc_id")
     members, leaves = union_all(rows.select("node", *kept) for rows in (in_trees, by_label)), []
     for passes_left in reversed(range(passes)):
         groups = members.groupBy("node", "group").agg(F.sum("weight").alias("weight"))
@@ -152,12 +158,13 @@ def _leaves(members: DataFrame, profiles: DataFrame, min_percent: int, passes: i
             F.max("weight").alias("main"),
             (F.sum("weight") - F.max("weight")).alias("other"),
         )
-        mixed = stage(look_up(members, nodes.where(F.col("other") > 0), "node", how="inner"))
+        mixed = stage(look_up(shuffled(members), nodes.where(F.col("other") > 0), "node", how="inner"))
         is_leaf = F.col("is_circle") | (F.col("other") <= leaf_size)
         if not passes_left or mixed.where(~is_leaf).isEmpty():
             return union_all([*leaves, mixed])
         leaves.append(mixed.where(is_leaf))
-        signed = mixed.where(~is_leaf).select("node", "doc_id").join(by_circle.select(*kept, "signature"), "doc_id")
+        branching = shuffled(mixed.where(~is_leaf).select("node", "doc_id"))
+        signed = branching.join(by_circle.select(*kept, "signature"), "doc_id")
         members = stage(chosen_path.descend(signed, min_percent))
 
 
@@ -194,7 +201,8 @@ def _confirm(seats: DataFrame, texts: DataFrame, shingle_words: int, min_percent
             yield from ((ids[other], ids[first]) for other in others)
 
     seats = stage(seats.distinct())
-    seated = KeyFilter(seats, "doc_id")(texts).join(seats, "doc_id")
+    is_few = seats.count() <= _MAX_BROADCAST_SEATS
+    seated = KeyFilter(seats, "doc_id")(texts).join(F.broadcast(seats) if is_few else shuffled(seats), "doc_id")
     return stage(map_groups(seated, "panel", links, "doc_id", "label"))
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import shuffle_partitions
 
-# Up to this many rows of one or two numbers are broadcast; more are joined by a shuffle.
+# Up to this many keys are broadcast as a bitmap; more would fill it, and are joined by a shuffle alone.
 MAX_BROADCAST_KEYS = 4_000_000
+# The 64-bit words of that bitmap, and so the most rows that reach the driver for it.
+BITMAP_WORDS = 250_000
 
 _MIN_CROWDED_SHARE = 0.001
 _SALTS_PER_PARTITION = 4
@@ -46,9 +48,9 @@ def salted_look_up(rows: DataFrame, table: DataFrame, key: str, crowded: Sequenc
 class KeyFilter:
     """Thins a large table to about the rows whose key occurs in a batch, so that only these are shuffled.
 
-    The hashes of the batch's keys are broadcast, unless the batch is too large for that. If the key
-    is a column's name, its range also reaches the scan, which skips the row groups outside it.
-    Either way no matching row is lost, and the join that follows decides exactly.
+    Each of the batch's keys sets one bit in a bitmap of fixed size, which is broadcast unless the batch
+    is too large for it. If the key is a column's name, its range also reaches the scan, which skips the
+    row groups outside it. Either way no matching row is lost, and the join that follows decides exactly.
     """
 
     def __init__(self, batch: DataFrame, key: Column | str, max_keys: int = MAX_BROADCAST_KEYS) -> None:
@@ -62,10 +64,24 @@ class KeyFilter:
         rows, keyed_rows, lowest, highest = self._extent
         if isinstance(self.key, str) and keyed_rows == rows:
             table = table.where(F.col(self.key).between(lowest, highest))
-        if rows > self.max_keys:
-            return table
-        hashes = F.broadcast(self.batch.select(F.xxhash64(self.key).alias("_key_hash")))
-        return table.join(hashes, F.xxhash64(self.key) == F.col("_key_hash"), "left_semi")
+        return table if rows > self.max_keys else self._probe(table, "left_semi")
+
+    def _probe(self, table: DataFrame, how: str) -> DataFrame:
+        hashed = F.xxhash64(self.key)
+        word = F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+        bitmap = self.batch.select(word.alias("_word"), bit.alias("_bits"))
+        if self._extent[0] > BITMAP_WORDS:
+            bitmap = bitmap.groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+        return table.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join of these rows shuffle both sides, so that neither passes through the driver.
+
+    Spark sizes a side by its compressed files, and takes no account of rows that ``explode`` adds.
+    """
+    return rows.hint("merge")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

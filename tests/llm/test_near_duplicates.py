@@ -9,6 +9,7 @@ import pytest
 from ledgerloom.llm.chosen_path import min_agreement, passes_needed, trees_needed
 from ledgerloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from ledgerloom.llm.queries import near_duplicate_documents
+from tests.broadcasts import broadcast_rows
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
@@ -63,6 +64,14 @@ def test_an_id_on_a_third_of_the_rows_links_through_each_of_its_texts(spark):
     assert {row.doc_id for row in found if row.component_id == 9} == {50, *range(9, 150, 9)}
 
 
+def test_nodes_of_the_trees_never_reach_the_driver(spark):
+    rows = [(doc_id, f"{prose(doc_id // 2, 80)} end{doc_id}") for doc_id in range(200)]
+    with broadcast_rows(spark) as sizes:
+        kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(0, 200, 2))
+    assert 0 < max(sizes) <= len(rows)
+
+
 def test_query_agrees_with_all_pairs(spark, sample_dir, sample_texts):
     assert_same_rows(near_duplicate_documents(spark, sample_dir).collect(), brute_force(sample_texts.items(), 3, 85))
 

@@ -11,6 +11,7 @@ from ledgerloom.operators.joins import KeyFilter
 from ledgerloom.sources.merge_table import UPDATE, MergeTable, as_changes
 from ledgerloom.sources.storage import CHECKPOINT_SETTING, read_note, stage, work_folder
 from ledgerloom.sources.warehouse import IncompleteTableError, Warehouse
+from tests.broadcasts import broadcast_rows
 
 
 @pytest.fixture
@@ -108,6 +109,14 @@ def test_small_batch_thins_the_table_before_any_shuffle(spark, warehouse, capsys
     assert table.read(KeyFilter(spark.range(10, 21, 5), "id", max_keys=1)).count() == 11
 
 
+def test_keys_of_a_large_batch_are_broadcast_in_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("ledgerloom.operators.joins.BITMAP_WORDS", 500)
+    with broadcast_rows(spark) as sizes:
+        kept = {row.id for row in KeyFilter(spark.range(0, 30_000, 10), "id")(spark.range(30_000)).collect()}
+    assert kept >= set(range(0, 30_000, 10)) and len(kept) < 6000
+    assert 0 < max(sizes) <= 500
+
+
 def test_label_is_merged_once_and_its_changes_stay_available(spark, warehouse):
     table = MergeTable(warehouse, "merged", ["key"])
     table.merge("one", changes(spark, ("a", 1, "insert")))
