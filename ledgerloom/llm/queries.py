@@ -4,6 +4,8 @@ The results hold counts and digests in place of texts and ids, so they are small
 and to compare between runs. The operators themselves return the full outputs.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,13 @@ from ledgerloom.llm.corpus import doc_id, read_documents, read_pages, utf8
 from ledgerloom.llm.extraction import extract_main_text
 from ledgerloom.llm.near_duplicates import near_duplicate_groups
 from ledgerloom.llm.repeats import cut_repeats
-from ledgerloom.llm.secrets import find_secrets
+from ledgerloom.llm.secrets import RULES, find_secrets
 from ledgerloom.llm.sharding import assign_shards
 from ledgerloom.llm.token_store import read_token_store, write_token_store
 from ledgerloom.sources.storage import stage, work_folder
 
 BASE_SECRET_KINDS = ("assign", "access", "hex")
+REPORTED_SECRET_RULES = tuple(replace(rule, whole_match=rule.kind == "assign") for rule in RULES)
 SHARD_DIMENSIONS = ("lang", "source", "size")
 
 
@@ -34,7 +37,10 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 50) -
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """Count and list the secrets in each document. With a ledger of earlier runs, only new content is scanned."""
+    """Count and list the secrets in each document. With a ledger of earlier runs, only new content is scanned.
+
+    An assignment is listed whole, from the start of its name to the end of its value.
+    """
 
     def listed(findings: Column | str) -> Column:
         return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
@@ -42,7 +48,8 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding.kind.isin(*kinds))
 
-    return find_secrets(read_documents(spark, data_dir).select(doc_id(), "text"), ledger_dir).select(
+    documents = read_documents(spark, data_dir).select(doc_id(), "text")
+    return find_secrets(documents, ledger_dir, REPORTED_SECRET_RULES).select(
         "document.doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_SECRET_KINDS),
         F.sha2(listed(of_kind(*BASE_SECRET_KINDS)), 256).alias("base_sha256"),

@@ -80,3 +80,22 @@ def test_query_agrees_with_its_statement(spark, sample_dir):
     assert_matches_statement(result, "base_secret_counts", sample_dir)
     holders = result.where("n_assign > 0").collect()
     assert holders and all(row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest() for row in holders)
+
+
+def test_query_lists_an_assignment_from_its_name_also_after_a_scan_for_values(spark, tmp_path):
+    expected = {
+        f'😀 token = "{HEX}"': (1, 0, 1, "assign:2:43,hex:11:43"),
+        f"Secret:{ACCESS}": (1, 1, 0, "assign:0:27,access:7:27"),
+        "API_KEY:abcdef passwd='short'": (1, 0, 0, "assign:0:14"),
+        None: (0, 0, 0, ""),
+    }
+    rows, ledger = documents(spark, enumerate(expected)), BlobLedger(spark, tmp_path / "ledger")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    ledger.update(rows)
+    assert_same_rows(
+        secret_findings(spark, str(tmp_path), ledger.path).collect(),
+        [
+            (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+            for doc_id, (*counts, spans) in enumerate(expected.values())
+        ],
+    )
