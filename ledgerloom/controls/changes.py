@@ -1,11 +1,15 @@
 """The audit trail between two published refreshes."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.numbers import MONEY_TOTAL
-from ledgerloom.operators.joins import union_all
+from ledgerloom.operators.joins import KeyFilter, shuffled, union_all
 from ledgerloom.plans.refresh import GOLD_STEPS, SILVER_STEPS, Refresh
+from ledgerloom.session import run_together
+from ledgerloom.sources.storage import stage
 from ledgerloom.sources.warehouse import Warehouse
 
 
@@ -17,27 +21,43 @@ def changes_between(earlier: Warehouse, later: Warehouse) -> DataFrame:
         "gold_sales_vs_target": (F.col("period"), F.col("row_id"), F.col("actual_amount")),
         "gold_compliance_exceptions": (F.col("source_type"), F.col("row_id"), F.lit(None)),
     }
-    return union_all(
-        _changes(earlier.read(table), later.read(table), *columns).select(F.lit(table).alias("table_name"), "*")
-        for table, columns in tables.items()
-    )
+    jobs = [partial(_changes, earlier.read(table), later.read(table), *columns) for table, columns in tables.items()]
+    found = zip(tables, run_together(later.spark, jobs))
+    return union_all(changes.select(F.lit(table).alias("table_name"), "*") for table, changes in found)
+
+
+def _digest(columns: list[str]) -> Column:
+    """128 bits of a row's SHA-256. Each value follows its length, so no two different rows are spelled alike."""
+    texts = (F.col(name).cast("string") for name in columns)
+    spelled = F.concat_ws(",", *(F.concat_ws(":", F.octet_length(text), text) for text in texts))
+    return F.unhex(F.substring(F.sha2(spelled, 256), 1, 32))
 
 
 def _changes(earlier: DataFrame, later: DataFrame, key: Column, row_id: Column, amount: Column) -> DataFrame:
-    def version(rows: DataFrame, side: str) -> DataFrame:
+    """Versions are paired by their digests. Only the rows that have changed are then shuffled whole."""
+
+    def versions(content: Column) -> list[DataFrame]:
         pair = F.struct(key.alias("record_key"), row_id.cast("bigint").alias("row_id")).alias("pair")
-        return rows.select(pair, F.struct("*").alias(side), amount.cast(MONEY_TOTAL).alias(f"amount_{side}"))
+        sides = {"before": earlier, "after": later}
+        return [rows.select(pair, content.alias(side), amount.alias(f"amount_{side}")) for side, rows in sides.items()]
 
     before, after = F.col("before"), F.col("after")
-    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
-    differing = [F.when((change == "changed") & ~before[name].eqNullSafe(after[name]), name) for name in later.columns]
-    return (
-        version(earlier, "before")
-        .join(version(later, "after"), "pair", "full")
+    change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed").alias("change_type")
+    amounts = [F.col(name).cast(MONEY_TOTAL) for name in ("amount_before", "amount_after")]
+    old, new = versions(_digest(later.columns))
+    unequal = stage(old.join(new, "pair", "full").where(~before.eqNullSafe(after)).select("pair", change, *amounts))
+
+    is_changed = F.col("change_type") == "changed"
+    old, new = map(KeyFilter(unequal.where(is_changed), F.xxhash64("pair")), versions(F.struct("*")))
+    differing = [F.when(~before[name].eqNullSafe(after[name]), name) for name in later.columns]
+    changed = (
+        shuffled(old)
+        .join(new, "pair")
         .where(~before.eqNullSafe(after))
-        .withColumns({"change_type": change, "changed_columns": F.array_compact(F.array(differing))})
-        .select("pair.*", "change_type", "changed_columns", "amount_before", "amount_after")
+        .select("pair.*", change, F.array_compact(F.array(differing)).alias("changed_columns"), *amounts)
     )
+    one_sided = unequal.where(~is_changed).select("pair.*", "change_type", *amounts)
+    return changed.unionByName(one_sided.withColumn("changed_columns", F.array().cast("array<string>")))
 
 
 def refresh_change_log(

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.aggregates import or_zero
+from ledgerloom.operators.joins import KeyFilter
 from ledgerloom.session import shuffle_partitions
+from ledgerloom.sources.storage import stage
 
 # A key with fewer copies than this is never worth splitting.
 MIN_SLICE_ROWS = 10_000
@@ -53,6 +55,18 @@ def number_copies(
     )
 
 
+def number_wide_copies(rows: DataFrame, key: Column, position: str, name: str) -> DataFrame:
+    """Like :func:`number_copies`, for wide rows whose keys mostly occur once. Such rows get 1 without a shuffle.
+
+    Only hashes are shuffled to find the keys that repeat. A row wrongly taken for a copy is still numbered right.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(key))
+    repeated = stage(hashed.groupBy("_key_hash").count().where(F.col("count") > 1).drop("count"))
+    copies, singles = KeyFilter(repeated, "_key_hash").split(hashed)
+    numbered = number_copies(copies, key, position, name)
+    return numbered.unionByName(singles.withColumn(name, F.lit(1).cast("bigint"))).drop("_key_hash")
+
+
 def slice_crowded_keys(keyed: DataFrame, position: str, min_slice_rows: int) -> DataFrame | None:
     """Add ``_slice``, rising with the position on crowded keys and -1 on others. None if no key is crowded."""
     row_count = keyed.count()

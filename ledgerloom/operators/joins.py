@@ -66,6 +66,12 @@ class KeyFilter:
             table = table.where(F.col(self.key).between(lowest, highest))
         return table if rows > self.max_keys else self._probe(table, "left_semi")
 
+    def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may occur in the batch, and the others, whose key certainly doesn't."""
+        if self._extent[0] > self.max_keys:
+            return table, table.limit(0)
+        return self._probe(table, "left_semi"), self._probe(table, "left_anti")
+
     def _probe(self, table: DataFrame, how: str) -> DataFrame:
         hashed = F.xxhash64(self.key)
         word = F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS)

@@ -45,7 +45,7 @@ def with_roster_names(spellings: DataFrame, targets: DataFrame) -> DataFrame:
 
     A spelling belongs to the first listed rep whose surname it ends with, ignoring case, and else
     stands for itself. Instead of trying every surname on every spelling, the few endings of a
-    spelling are looked up among the surnames.
+    spelling are looked up among the surnames. Its other columns travel with the shortest ending only.
     """
     roster = (
         targets.where(F.col("sales_rep") != "")
@@ -53,15 +53,19 @@ def with_roster_names(spellings: DataFrame, targets: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("row_id", "sales_rep")).alias("listing"))
         .withColumn("ending", F.right("surname", F.lit(_ENDING_LENGTH)))
     )
+    row = F.when(F.col("size") == 1, F.struct(spellings.columns)).alias("row")
     return (
-        look_up(_with_endings(spellings), roster, "ending")
-        .where(F.col("listing").isNotNull() | (F.col("size") == 1))
-        .groupBy(spellings.columns)
-        .agg(F.min(F.when(F.endswith("word", "surname"), F.col("listing"))).alias("listing"))
+        look_up(_with_endings(spellings).select("sales_rep", "word", "ending", row), roster, "ending")
+        .where(F.col("listing").isNotNull() | F.col("row").isNotNull())
+        .groupBy("sales_rep")
+        .agg(
+            F.min(F.when(F.endswith("word", "surname"), F.col("listing"))).alias("listing"),
+            F.first("row", ignorenulls=True).alias("row"),
+        )
         .select(
             "sales_rep",
             F.coalesce("listing.sales_rep", "sales_rep").alias("sales_rep_clean"),
             F.col("listing").isNotNull().alias("is_matched"),
-            *spellings.drop("sales_rep").columns,
+            *(F.col("row")[name].alias(name) for name in spellings.drop("sales_rep").columns),
         )
     )

@@ -27,7 +27,7 @@ from ledgerloom.functions.numbers import (
     signed_decimal,
 )
 from ledgerloom.functions.text import digits_only, match_key, trimmed
-from ledgerloom.operators.duplicates import first_copies, number_copies
+from ledgerloom.operators.duplicates import first_copies, number_wide_copies
 from ledgerloom.sources.sheets import TARGET_MONTHS
 
 VALID = "VALID"
@@ -161,7 +161,7 @@ class RecordRules:
 
     def rank(self, rows: DataFrame) -> DataFrame:
         """Add ``dup_rank``, which numbers the copies of each id in sheet order."""
-        return number_copies(rows, self.key(), "row_id", "dup_rank")
+        return number_wide_copies(rows, self.key(), "row_id", "dup_rank")
 
     def mark(self, ranked: DataFrame) -> DataFrame:
         """Add the duplicate flag and ``record_status`` to cleaned rows that have a ``dup_rank``."""
