@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.aggregates import or_zero
 from ledgerloom.operators.duplicates import number_copies
-from ledgerloom.operators.joins import MAX_BROADCAST_KEYS, KeyFilter, look_up, union_all
+from ledgerloom.operators.joins import KeyFilter, look_up, shuffled, union_all
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import SALE
 from ledgerloom.sources.loads import LoadRegister
@@ -16,6 +16,9 @@ from ledgerloom.sources.sheets import SALES
 from ledgerloom.sources.storage import stage, stage_and_measure, temporary_stages
 from ledgerloom.sources.warehouse import Warehouse
 
+# Up to this many ranks are sent to the rows, which spares those a shuffle.
+MAX_BROADCAST_RANKS = 250_000
+
 
 class MergedSales:
     """The tables ``<name>`` and ``<name>_rejects``: silver over all loads applied so far."""
@@ -57,23 +60,20 @@ def _changes(raw: DataFrame, stored: DataFrame | None) -> DataFrame:
         return as_changes(SALE.silver(raw), INSERT)
 
     was_stored = F.col("was_stored")
-    ranks, moved = stage_and_measure(
+    ranks, counts = stage_and_measure(
         _new_ranks(raw, stored).where(F.col("dup_rank") > 1),
-        count=F.count_if(was_stored),
-        lowest=F.min(F.when(was_stored, F.col("row_id"))),
+        ranks=F.count("*"),
+        moved=F.count_if(was_stored),
     )
+    send = F.broadcast if counts["ranks"] <= MAX_BROADCAST_RANKS else shuffled
 
     cleaned = SALE.clean(raw)
-    new_rows = cleaned.join(ranks.select("row_id", "dup_rank"), "row_id", "left").fillna(1, ["dup_rank"])
+    new_rows = cleaned.join(send(ranks.select("row_id", "dup_rank")), "row_id", "left").fillna(1, ["dup_rank"])
     changes = as_changes(SALE.mark(new_rows), INSERT)
-    if not moved["count"]:
+    if not counts["moved"]:
         return changes
     new_ranks = ranks.where(was_stored).select("row_id", "dup_rank")
-    moved_rows = (
-        stored.where(F.col("row_id") >= moved["lowest"])
-        .select(*cleaned.columns)
-        .join(F.broadcast(new_ranks) if moved["count"] <= MAX_BROADCAST_KEYS else new_ranks, "row_id")
-    )
+    moved_rows = KeyFilter(new_ranks, "row_id")(stored.select(*cleaned.columns)).join(send(new_ranks), "row_id")
     return changes.unionByName(as_changes(SALE.mark(moved_rows), UPDATE))
 
 
