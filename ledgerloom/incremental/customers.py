@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.controls.checks import require_equal
-from ledgerloom.operators.joins import KeyFilter, look_up, union_all
-from ledgerloom.plans.gold import CUSTOMER_DETAILS, fact_sales
+from ledgerloom.operators.joins import KeyFilter, salted_look_up, union_all
+from ledgerloom.plans.gold import CUSTOMER_DETAILS, fact_sales, large_customers
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import CUSTOMER, customer_key
 from ledgerloom.session import run_together
@@ -89,8 +89,9 @@ def backfill_customer_details(facts: MergeTable, label: str, master: DataFrame,
     def corrections(stored: DataFrame) -> DataFrame:
         details = touched.join(valid, "customer_key", "left")
         current = stage(details.select("customer_key", F.struct(*CUSTOMER_DETAILS).alias("current")))
+        affected = KeyFilter(current, F.col("customer_key"))(stored.withColumn("customer_key", customer_key()))
         corrected = (
-            look_up(stored.withColumn("customer_key", customer_key()), current, "customer_key", how="inner")
+            salted_look_up(affected, current, "customer_key", large_customers(affected), spread_by="transaction_id")
             .where(F.struct(*CUSTOMER_DETAILS) != F.col("current"))
             .withColumns({name: F.col("current")[name] for name in CUSTOMER_DETAILS})
         )
@@ -124,7 +125,8 @@ def fact_late_customer_backfill(
     labels = run_together(spark, [partial(content_label, rows) for rows in (layers.raw(SALES), early, late)])
 
     facts = MergeTable(Warehouse(spark, warehouse_dir), "backfilled_facts", ["transaction_id"])
-    first_facts = fact_sales(layers.valid_sales, CUSTOMER.valid(early)).withColumn("first_details", details)
+    large = large_customers(layers.cleaned_sales)
+    first_facts = fact_sales(layers.valid_sales, CUSTOMER.valid(early), large).withColumn("first_details", details)
     facts.merge("_".join(["facts", *labels[:2]]), partial(_fact_changes, first_facts))
     backfill_customer_details(facts, "_".join(["details", *labels]), master, late)
     return facts.read().withColumn("was_backfilled", details != F.col("first_details")).drop("first_details")

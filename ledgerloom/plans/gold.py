@@ -1,5 +1,7 @@
 """Gold: the reporting tables, derived from silver rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from ledgerloom.functions.aggregates import or_zero, total
 from ledgerloom.functions.fiscal import calendar_labels, month_label, month_start
 from ledgerloom.functions.identifiers import exception_reason, has_tax_exception
 from ledgerloom.functions.numbers import rounded_percentage
-from ledgerloom.operators.joins import look_up
+from ledgerloom.operators.joins import crowded_keys, look_up, salted_look_up
 from ledgerloom.plans.reps import with_roster_names
 from ledgerloom.plans.silver import CUSTOMER, SALE, RecordRules, customer_key
 from ledgerloom.sources.sheets import TARGET_MONTHS, TARGET_PERIODS
@@ -27,18 +29,25 @@ def as_facts(valid_sales: DataFrame) -> DataFrame:
     return valid_sales.toDF(*(name.removesuffix("_clean") for name in valid_sales.columns))
 
 
-def with_customer_details(sales: DataFrame, valid_customers: DataFrame) -> DataFrame:
+def large_customers(sales: DataFrame) -> list[int]:
+    """The hashed keys of the customers who may have too many of these sales for one task."""
+    return crowded_keys(sales, customer_key())
+
+
+def with_customer_details(sales: DataFrame, valid_customers: DataFrame, large: Sequence[int]) -> DataFrame:
     """Add ``customer_key`` and the master's details, null where the customer has no valid record.
 
     Only valid records are matched. They are unique by key, so no sale can be counted twice.
+    The sales of the ``large`` customers are spread over all tasks.
     """
     keyed = sales.drop(*CUSTOMER_DETAILS).withColumn("customer_key", customer_key())
-    return look_up(keyed, valid_customers.select(customer_key(), *CUSTOMER_DETAILS), "customer_key")
+    details = valid_customers.select(customer_key(), *CUSTOMER_DETAILS)
+    return salted_look_up(keyed, details, "customer_key", large, spread_by="row_id")
 
 
-def fact_sales(valid_sales: DataFrame, valid_customers: DataFrame, *extra: str) -> DataFrame:
+def fact_sales(valid_sales: DataFrame, valid_customers: DataFrame, large: Sequence[int], *extra: str) -> DataFrame:
     """The fact table: each valid sale once, with its customer's details and any ``extra`` columns of the sale."""
-    return with_customer_details(as_facts(valid_sales), valid_customers).select(*FACT_COLUMNS, *extra)
+    return with_customer_details(as_facts(valid_sales), valid_customers, large).select(*FACT_COLUMNS, *extra)
 
 
 def actuals_by_month(facts: DataFrame, targets: DataFrame) -> DataFrame:

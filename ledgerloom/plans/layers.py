@@ -140,7 +140,7 @@ class Layers:
     @_table
     def gold_fact_sales(self) -> DataFrame:
         """Each valid sale with its customer's details."""
-        return gold.fact_sales(self.valid_sales, self.valid_customers)
+        return gold.fact_sales(self.valid_sales, self.valid_customers, gold.large_customers(self.cleaned_sales))
 
     @_table
     def gold_actuals_by_month(self) -> DataFrame:

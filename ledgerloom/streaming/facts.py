@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.incremental.customers import backfill_customer_details
 from ledgerloom.incremental.sales import MergedSales
 from ledgerloom.operators.joins import KeyFilter, union_all
-from ledgerloom.plans.gold import CUSTOMER_DETAILS, fact_sales
+from ledgerloom.plans.gold import CUSTOMER_DETAILS, fact_sales, large_customers
 from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import is_valid
 from ledgerloom.sources.loads import content_label
@@ -38,7 +38,8 @@ def start_fact_sales(
     def apply(label: str, batch: DataFrame) -> None:
         changes = silver.apply(label, batch)
         valid = changes.where(is_valid())
-        added = fact_sales(valid, KeyFilter(valid, F.upper("customer_id"))(valid_customers), "row_id", CHANGE)
+        buyers = KeyFilter(valid, F.upper("customer_id"))(valid_customers)
+        added = fact_sales(valid, buyers, large_customers(valid), "row_id", CHANGE)
         withdrawn = as_changes(changes.where(F.col(CHANGE) == UPDATE).select("row_id"), DELETE)
         facts.merge(label, lambda _: union_all([added, withdrawn]))
 
