@@ -14,6 +14,7 @@ from ledgerloom.plans.layers import Layers
 from ledgerloom.plans.silver import CUSTOMER, SALE
 from ledgerloom.sources.merge_table import DELETE, INSERT, UPDATE, MergeTable, as_changes, update_if
 from ledgerloom.sources.sheets import CUSTOMERS, SALES
+from ledgerloom.sources.storage import stage
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.feeds import catch_up, landed, start_merging, stream_writer
 
@@ -125,9 +126,10 @@ def start_unmastered_sales(
     mastered, alerts = MergeTable(warehouse, "live_mastered_at", ["customer_key"]), live_unmastered_sales(warehouse)
 
     def apply(label: str, batch: DataFrame) -> None:
-        is_sale, mentioned = F.col("feed") == SALES.name, KeyFilter(batch, "customer_key")
-        newly_known = mastered.merge(label, partial(_earlier_records, batch.where(~is_sale)), mentioned)
-        changes = partial(_alert_changes, batch.where(is_sale), mastered.read(mentioned), newly_known)
+        sold, records = (batch.where(F.col("feed") == sheet.name) for sheet in (SALES, CUSTOMERS))
+        newly_known = mastered.merge(label, partial(_earlier_records, records), KeyFilter(records, "customer_key"))
+        buyers = KeyFilter(stage(sold.select("customer_key").distinct()), "customer_key")
+        changes = partial(_alert_changes, sold, mastered.read(buyers), newly_known)
         alerts.merge(label, changes, KeyFilter(newly_known, "customer_key"))
 
     return start_merging(stream_writer(arrivals, warehouse, "unmastered_sales", interval), apply)
