@@ -20,21 +20,25 @@ from ledgerloom.sources.warehouse import Warehouse
 
 CHART_TABLE = "dashboard_charts"
 TREND = "trend"
+# About as many rows as one task sorts while it rolls sums up.
+ROLLED_ROWS_PER_TASK = 250_000
 
 
 def chart_rows(facts: DataFrame) -> DataFrame:
     """One row per setting, chart and member. Facts are summed per month and status, and only the sums rolled up."""
     month = month_start("txn_date")
     labels = {"month": month, "status": or_unknown("status"), TREND: F.date_format(month, "yyyy-MM")}
-    monthly = (
+    monthly = stage(
         facts.withColumns(labels)
         .unpivot(["month", "status", "net_amount"], [*DIMENSIONS, TREND], "chart", "member")
         .groupBy("month", "status", "chart", "member")
         .agg(*sales_measures())
-        .withColumns({**calendar_labels("month"), "member_key": F.upper("member")})
     )
+    # Each sum becomes one row per level, which Spark doesn't foresee when it sizes tasks.
+    tasks = monthly.count() * len(SLICER_LEVELS) // ROLLED_ROWS_PER_TASK + 1
+    by_member = monthly.withColumn("member_key", F.upper("member")).repartition(tasks, "chart", "member_key")
     members = roll_up(
-        monthly,
+        by_member.withColumns(calendar_labels("month")),
         [(*level, "chart", "member_key") for level in SLICER_LEVELS],
         member=F.min("member"),
         total_net_sales=total("total_net_sales"),
