@@ -13,7 +13,7 @@ from ledgerloom.plans.silver import SALE
 from ledgerloom.sources.loads import LoadRegister
 from ledgerloom.sources.merge_table import INSERT, UPDATE, MergeTable, as_changes
 from ledgerloom.sources.sheets import SALES
-from ledgerloom.sources.storage import stage, stage_and_measure, temporary_stages
+from ledgerloom.sources.storage import kept_on_disk, stage, stage_and_measure, temporary_stages
 from ledgerloom.sources.warehouse import Warehouse
 
 # Up to this many ranks are sent to the rows, which spares those a shuffle.
@@ -31,22 +31,24 @@ class MergedSales:
         """Merge a load of new raw rows once, and return what it changed in the clean table.
 
         Ranks only ever rise, so an updated row is always a reject and no reject is ever withdrawn.
+        Ranking takes several passes over the ids. They are kept apart, as a stream's batch is only read whole.
         """
-        changes = self.clean.merge(label, partial(_changes, raw), KeyFilter(raw, SALE.key()))
+        with kept_on_disk(raw.select("row_id", SALE.id_column)) as ids:
+            changes = self.clean.merge(label, partial(_changes, self.clean, raw, ids), KeyFilter(ids, SALE.key()))
         self.rejects.merge(label, lambda _: SALE.rejects(changes))
         return changes
 
 
-def _new_ranks(raw: DataFrame, stored: DataFrame) -> DataFrame:
+def _new_ranks(ids: DataFrame, stored: DataFrame) -> DataFrame:
     """``row_id``, ``dup_rank`` and ``was_stored`` for the load's rows and the stored copies that they push down.
 
     Stored copies that lie ahead of all arriving ones keep their ranks, so they are only counted.
     """
-    arriving, known = (rows.select(SALE.key().alias("key"), "row_id") for rows in (raw, stored))
+    arriving, known = (rows.select(SALE.key().alias("key"), "row_id") for rows in (ids, stored))
     first_arrivals = arriving.groupBy("key").agg(F.min("row_id").alias("first_arrival"))
     if_behind = F.when(F.col("row_id") > F.col("first_arrival"), F.col("row_id")).alias("row_id")
     counted = look_up(known, first_arrivals, "key", how="inner").groupBy("key", if_behind).count()
-    copies, is_ahead = stage(union_all([counted, arriving])), F.col("row_id").isNull()
+    copies, is_ahead = union_all([stage(counted), arriving]), F.col("row_id").isNull()
 
     numbered = number_copies(copies.where(~is_ahead), F.col("key"), "row_id", "place")
     return look_up(numbered, copies.where(is_ahead).select("key", F.col("count").alias("ahead")), "key").select(
@@ -54,14 +56,14 @@ def _new_ranks(raw: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _changes(raw: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _changes(table: MergeTable, raw: DataFrame, ids: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The load's rows, cleaned, and the stored rows whose rank moves. Only those are read whole."""
     if stored is None:
         return as_changes(SALE.silver(raw), INSERT)
 
     was_stored = F.col("was_stored")
     ranks, counts = stage_and_measure(
-        _new_ranks(raw, stored).where(F.col("dup_rank") > 1),
+        _new_ranks(ids, stored).where(F.col("dup_rank") > 1),
         ranks=F.count("*"),
         moved=F.count_if(was_stored),
     )
@@ -73,7 +75,7 @@ def _changes(raw: DataFrame, stored: DataFrame | None) -> DataFrame:
     if not counts["moved"]:
         return changes
     new_ranks = ranks.where(was_stored).select("row_id", "dup_rank")
-    moved_rows = KeyFilter(new_ranks, "row_id")(stored.select(*cleaned.columns)).join(send(new_ranks), "row_id")
+    moved_rows = table.read(KeyFilter(new_ranks, "row_id")).select(*cleaned.columns).join(send(new_ranks), "row_id")
     return changes.unionByName(as_changes(SALE.mark(moved_rows), UPDATE))
 
 

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -77,6 +78,19 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows at their first use in the block, and keep them on the executors' disks until it ends.
+
+    Unlike :func:`stage`, this costs nothing if they go unused. What a lost executor held is computed again.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``uri`` of each file that Spark has listed for a scan, empty ones too. The list stays in the JVM."""
     spark = scan.sparkSession

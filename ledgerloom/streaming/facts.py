@@ -15,6 +15,7 @@ from ledgerloom.plans.silver import is_valid
 from ledgerloom.sources.loads import content_label
 from ledgerloom.sources.merge_table import CHANGE, DELETE, UPDATE, MergeTable, as_changes
 from ledgerloom.sources.sheets import SALES
+from ledgerloom.sources.storage import kept_on_disk
 from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.feeds import catch_up, landed, start_merging, stream_writer
 
@@ -38,10 +39,11 @@ def start_fact_sales(
     def apply(label: str, batch: DataFrame) -> None:
         changes = silver.apply(label, batch)
         valid = changes.where(is_valid())
-        buyers = KeyFilter(valid, F.upper("customer_id"))(valid_customers)
-        added = fact_sales(valid, buyers, large_customers(valid), "row_id", CHANGE)
         withdrawn = as_changes(changes.where(F.col(CHANGE) == UPDATE).select("row_id"), DELETE)
-        facts.merge(label, lambda _: union_all([added, withdrawn]))
+        with kept_on_disk(valid.select("customer_id")) as buyer_ids:
+            buyers = KeyFilter(buyer_ids, F.upper("customer_id"))(valid_customers)
+            added = fact_sales(valid, buyers, large_customers(buyer_ids), "row_id", CHANGE)
+            facts.merge(label, lambda _: union_all([added, withdrawn]))
 
     return start_merging(stream_writer(sales.drop("remarks"), warehouse, "fact_sales", interval), apply)
 

@@ -1,11 +1,19 @@
-"""What a batch of the fact stream sends through the driver."""
+"""What a batch of the fact stream reads, keeps and broadcasts."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pytest
+
+from ledgerloom.incremental.sales import MergedSales
+from ledgerloom.sources.sheets import CUSTOMERS, SALES
+from ledgerloom.sources.storage import kept_on_disk
+from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.facts import stream_fact_sales
 from tests.broadcasts import broadcast_rows
-from tests.comparing import assert_same_rows
-from tests.made_up import customer, sale, write_sheets
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.made_up import BLANKS, customer, sale, write_rows, write_sheets
+from tests.scans import scanned_rows
 
 
 def test_batch_that_replaces_every_fact_broadcasts_neither_its_keys_nor_ranks(spark, spread_out, tmp_path, monkeypatch):
@@ -19,3 +27,32 @@ def test_batch_that_replaces_every_fact_broadcasts_neither_its_keys_nor_ranks(sp
         facts = stream_fact_sales(spark, write_sheets(tmp_path, sales=sales, customers=[customer("C1")]))
     assert_same_rows(facts.select("transaction_id", "net_amount").collect(), [(f"T{row}", 7) for row in ids])
     assert 0 < max(sizes) <= 50
+
+
+def test_batch_is_scanned_a_few_times_and_odd_rows_keep_their_ranks(spark, tmp_path):
+    data_dir, warehouse = str(tmp_path / "in"), Warehouse(spark, tmp_path / "out")
+
+    def deliver(name, sales):
+        write_rows(Path(SALES.path_in(data_dir), f"{name}.parquet"), SALES, sales)
+        return stream_fact_sales(spark, data_dir, warehouse.path)
+
+    write_rows(Path(CUSTOMERS.path_in(data_dir)), CUSTOMERS, [customer("C1"), customer(None)])
+    odd_ids = [*BLANKS, "A", " a", "B"]
+    deliver("first", [sale(key, row_id=row) for row, key in enumerate(odd_ids, 100)])
+    late = [sale(key, row_id=row, customer_id=None) for row, key in enumerate(odd_ids[:-1], 1)]
+    late += [sale(key, row_id=row) for row, key in enumerate(odd_ids, 200)]
+    late += [sale(f"T{row}", row_id=row) for row in range(1000, 3000)]
+    with scanned_rows(spark) as counts:
+        deliver("late", late)
+    # Twice as it arrived, and as clean rows once each for the rejects, the buyers and the facts.
+    assert len(late) < sum(counts) < 6 * len(late)
+
+    assert_matches_sql(deliver("empty", []), "stream_fact_sales", data_dir)
+    assert_matches_sql(MergedSales(warehouse, "live_sales").rejects.read(), "silver_sales_rejects", data_dir)
+
+
+def test_kept_rows_take_no_memory_and_are_released_after_a_failure(spark):
+    with pytest.raises(OSError, match="made-up"), kept_on_disk(spark.range(7)) as rows:
+        assert rows.storageLevel.useDisk and not rows.storageLevel.useMemory
+        raise OSError("made-up crash")
+    assert not rows.storageLevel.useDisk
