@@ -1,6 +1,7 @@
 """Finding the first copy of each key, and numbering all copies."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,13 @@ MIN_SLICE_ROWS = 10_000
 _SAMPLED_PER_SLICE = 100
 
 
+class Cuts(NamedTuple):
+    """The hashes of the crowded keys, and the positions at which their copies are cut into slices."""
+
+    crowded: list[int]
+    positions: list[int]
+
+
 def first_copies(rows: DataFrame, key: Column | str | list[str], *order: Column | str) -> DataFrame:
     """The first row of each key in the given order.
 
@@ -27,7 +35,12 @@ def first_copies(rows: DataFrame, key: Column | str | list[str], *order: Column
 
 
 def number_copies(
-    rows: DataFrame, key: Column, position: str, name: str, min_slice_rows: int = MIN_SLICE_ROWS
+    rows: DataFrame,
+    key: Column,
+    position: str,
+    name: str,
+    min_slice_rows: int = MIN_SLICE_ROWS,
+    frequent: DataFrame | None = None,
 ) -> DataFrame:
     """Add column ``name``, which numbers the rows of each non-null key from 1 by a unique numeric position.
 
@@ -35,15 +48,21 @@ def number_copies(
     therefore cut into slices of neighbouring positions. Each slice is numbered on its own and then
     shifted by the size of the slices before it. The shifts are joined on the partitioning of the
     window, so whole rows are shuffled once. The sample steers only the balance, never the result.
+
+    A caller who knows the frequent keys passes ``_key`` and position of all their rows as ``frequent``.
+    That table is then sampled and counted instead, and ``rows`` is read only once.
     """
     keyed = rows.withColumn("_key", key)
-    sliced = slice_crowded_keys(keyed, position, min_slice_rows)
+    counted = keyed if frequent is None else frequent
+    cuts = _find_cuts(counted, position, min_slice_rows)
+    sliced = slice_crowded_keys(keyed, position, min_slice_rows, cuts)
     if sliced is None:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(position)).cast("bigint"))
 
     earlier_slices = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (
-        sliced.where(F.col("_slice") >= 0)
+        slice_crowded_keys(counted, position, min_slice_rows, cuts)
+        .where(F.col("_slice") >= 0)
         .groupBy("_key", "_slice")
         .count()
         .select("_key", "_slice", F.sum("count").over(earlier_slices).alias("_shift"))
@@ -61,36 +80,57 @@ def number_wide_copies(rows: DataFrame, key: Column, position: str, name: str) -
     Only hashes are shuffled to find the keys that repeat. A row wrongly taken for a copy is still numbered right.
     """
     hashed = rows.withColumn("_key_hash", F.xxhash64(key))
-    repeated = stage(hashed.groupBy("_key_hash").count().where(F.col("count") > 1).drop("count"))
+    repeated = stage(hashed.groupBy("_key_hash").count().where(F.col("count") > 1))
     copies, singles = KeyFilter(repeated, "_key_hash").split(hashed)
-    numbered = number_copies(copies, key, position, name)
+    numbered = number_copies(copies, key, position, name, frequent=_frequent_copies(rows, key, position, repeated))
     return numbered.unionByName(singles.withColumn(name, F.lit(1).cast("bigint"))).drop("_key_hash")
 
 
-def slice_crowded_keys(keyed: DataFrame, position: str, min_slice_rows: int) -> DataFrame | None:
-    """Add ``_slice``, rising with the position on crowded keys and -1 on others. None if no key is crowded."""
+def _frequent_copies(rows: DataFrame, key: Column, position: str, repeated: DataFrame) -> DataFrame:
+    """``_key`` and position of the rows whose key may be crowded, given the ``count`` of each repeated ``_key_hash``.
+
+    A crowded key fills half a shuffle partition, so there are at most two per partition.
+    """
+    commonest = repeated.where(F.col("count") > MIN_SLICE_ROWS).sort(F.desc("count"))
+    hashes = [row["_key_hash"] for row in commonest.take(2 * shuffle_partitions(rows.sparkSession))]
+    keyed = rows.select(key.alias("_key"), position)
+    return stage(keyed.where(F.xxhash64("_key").isin(hashes))) if hashes else keyed.limit(0)
+
+
+def slice_crowded_keys(
+    keyed: DataFrame, position: str, min_slice_rows: int, cuts: Cuts | None = None
+) -> DataFrame | None:
+    """Add ``_slice``, rising with the position on crowded keys and -1 on others. None if no key is crowded.
+
+    Tables that are given the same ``cuts`` are sliced alike.
+    """
+    crowded, positions = cuts or _find_cuts(keyed, position, min_slice_rows)
+    if not crowded:
+        return None
+
+    splits = sorted({-math.inf, *map(float, positions), math.inf})
+    placed = Bucketizer(splits=splits, inputCol=position, outputCol="_slice").transform(keyed)
+    is_crowded = F.xxhash64("_key").isin(crowded)
+    return placed.withColumn("_slice", F.when(is_crowded, F.col("_slice").cast("int")).otherwise(-1))
+
+
+def _find_cuts(keyed: DataFrame, position: str, min_slice_rows: int) -> Cuts:
     row_count = keyed.count()
     slice_rows = max(min_slice_rows, row_count // (2 * shuffle_partitions(keyed.sparkSession)))
     if row_count <= slice_rows:
-        return None
+        return Cuts([], [])
 
     # The sample, the crowded keys and the cuts are all bounded by the number of partitions, not of rows.
     slices = 2 * row_count // slice_rows
-    key_hash = F.xxhash64("_key")
-    crowded, cuts = (
-        keyed.select(key_hash.alias("key_hash"), position)
+    crowded, positions = (
+        keyed.select(F.xxhash64("_key").alias("key_hash"), position)
         .sample(fraction=min(1.0, _SAMPLED_PER_SLICE / slice_rows), seed=0)
         .withColumn("copies", F.count("*").over(Window.partitionBy("key_hash")))
         .where(F.col("copies") > min(slice_rows, _SAMPLED_PER_SLICE))
         .agg(F.collect_set("key_hash"), F.percentile_approx(position, _even_shares(slices), 10 * slices))
         .first()
     )
-    if not crowded:
-        return None
-
-    splits = sorted({-math.inf, *map(float, cuts), math.inf})
-    placed = Bucketizer(splits=splits, inputCol=position, outputCol="_slice").transform(keyed)
-    return placed.withColumn("_slice", F.when(key_hash.isin(crowded), F.col("_slice").cast("int")).otherwise(-1))
+    return Cuts(crowded, positions or [])
 
 
 def _even_shares(parts: int) -> list[float]:
