dashboard_charts_by_slicer: shuffle the chart rows less often

Symptom: The chart rows, which outnumber the sales, went through six shuffles.
Evidence: On 1,000,000 sales (0.07 GB) the job wrote 618 MB of shuffle and read 670 MB. Grouping sets lost the partitioning by member (83 MB), and ranks were computed apart and joined back (231 MB).
Fix: The roll-up keeps its input's partitioning. Bars and trend are ranked together within range slices, so the rows are shuffled twice. Only one row per slice boundary is broadcast, and large ties still spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1857 -> 1516 s, shuffle 6.29 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.93 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 570 -> 438 MB; at 6 GB of input CPU 8211 -> 6134 s, shuffle 35.92 -> 25.26 GB, spill 1.60 -> 0.02 GB, read 10.93 -> 11.73 GB, longest task 64 -> 27 s, peak JVM execution memory of a task 1007 -> 638 MB; with hot keys, at 1 GB of input CPU 1877 -> 1262 s, shuffle 6.31 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.93 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 570 -> 438 MB.

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.dashboard.charts import DIMENSIONS
@@ -25,7 +25,10 @@ ROLLED_ROWS_PER_TASK = 250_000
 
 
 def chart_rows(facts: DataFrame) -> DataFrame:
-    """One row per setting, chart and member. Facts are summed per month and status, and only the sums rolled up."""
+    """One row per setting, chart and member. Facts are summed per month and status, and only the sums rolled up.
+
+    Numbering leaves each partition sorted by chart and setting, so a reader of the stored rows skips the other views.
+    """
     month = month_start("txn_date")
     labels = {"month": month, "status": or_unknown("status"), TREND: F.date_format(month, "yyyy-MM")}
     monthly = stage(
@@ -44,12 +47,23 @@ def chart_rows(facts: DataFrame) -> DataFrame:
         total_net_sales=total("total_net_sales"),
         total_transactions=F.sum("total_transactions"),
     ).dropna(subset=["fiscal_year"])
-    view, is_trend = [*SLICERS, "chart"], F.col("chart") == TREND
-    rows = stage(members.select(*view, "member", "total_net_sales", "total_transactions"))
-    # A trend has one row per calendar month, so a plain window will do. A bar chart may have any number.
-    in_time_order = F.row_number().over(Window.partitionBy(view).orderBy("member")).cast("bigint")
-    bars = rank_descending(rows.where(~is_trend), view, "total_net_sales", "sort_order")
-    return bars.unionByName(rows.where(is_trend).dropna(subset=["member"]).withColumn("sort_order", in_time_order))
+    return _with_sort_order(members.where((F.col("chart") != TREND) | F.col("member").isNotNull()))
+
+
+def _with_sort_order(members: DataFrame) -> DataFrame:
+    """Bars rank by their sales and the months of a trend by their age, so one ranking numbers both."""
+    view, is_trend, sales = ["chart", *SLICERS], F.col("chart") == TREND, F.col("total_net_sales")
+    age = -F.replace("member", F.lit("-")).try_cast("int")
+    weights = {"weight": F.when(is_trend, age).otherwise(sales), "trend_sales": F.when(is_trend, sales)}
+    rows = stage(members.withColumns(weights).select(*view, "member", "total_transactions", *weights))
+    return rank_descending(rows, view, "weight", "sort_order").select(
+        *SLICERS,
+        "chart",
+        "member",
+        F.when(is_trend, F.col("trend_sales")).otherwise(F.col("weight")).alias("total_net_sales"),
+        "total_transactions",
+        "sort_order",
+    )
 
 
 def dashboard_charts_by_slicer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -58,7 +72,7 @@ def dashboard_charts_by_slicer(spark: SparkSession, data_dir: str, warehouse_dir
     facts = Layers.open(spark, data_dir).store("gold_fact_sales", warehouse)
 
     def write_charts() -> DataFrame:
-        return warehouse.write(CHART_TABLE, chart_rows(facts).sortWithinPartitions("chart", *SLICERS))
+        return warehouse.write(CHART_TABLE, chart_rows(facts))
 
     return run_together(spark, [write_charts, partial(warehouse.write, "dim_date", fiscal_calendar(facts))])[0]
 

@@ -13,6 +13,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from ledgerloom.functions.aggregates import or_zero
 from ledgerloom.operators.joins import look_up
@@ -65,6 +66,30 @@ class SlicedGroups:
             sums[f"{name}_total"] = F.coalesce(F.col("_whole")[name], F.sum(value).over(whole_slice))
         return self._extend(handed.where("_is_cut"), sums)
 
+    def with_descending_rank(self, name: str) -> SlicedGroups:
+        """Add ``name``: 1 plus the number of the group's rows that are larger in the first column of the order.
+
+        A row is ranked within its slice, then moved down by the rows of later slices, except those it ties with.
+        """
+        value = F.col(self.order[0])
+        parts = stage(
+            self.rows.groupBy("_slice", *self.keys).agg(
+                F.count("*").alias("_size"),
+                F.when(F.count(value) == F.count("*"), F.min(value)).alias("_first"),
+                F.max(value).alias("_last"),
+            )
+        )
+        summed = SlicedGroups(parts, self.keys, ["_slice"]).with_running_sums(_up_to=F.col("_size")).rows
+        cut_groups = summed.withColumn("_later", F.col("_up_to_total") - F.col("_up_to")).where(F.col("_later") > 0)
+        handed = look_up(cut_groups, F.broadcast(self._cut_ties(parts)), "_slice")
+        tied = F.when(value.eqNullSafe(F.col("_last")), F.col("_tied_later"))
+        in_slice = F.rank().over(Window.partitionBy("_slice", *self.keys).orderBy(value.desc()))
+        shifted = self._extend(
+            handed.select("_slice", self._group().alias("_group"), "_last", "_later", "_tied_later"),
+            {name: or_zero("_later") - or_zero(tied)},
+        )
+        return replace(self, rows=shifted.rows.withColumn(name, F.col(name) + in_slice))
+
     def with_previous(self, name: str, *columns: str) -> SlicedGroups:
         """Add the struct ``name`` with these columns of the group's previous row; null on its first row."""
         return self._with_neighbour(name, F.struct(*columns), offset=1)
@@ -85,6 +110,29 @@ class SlicedGroups:
         neighbour = F.coalesce(F.lag(value, offset).over(self._within_slice()), F.col("_other._value"))
         return self._extend(handed, {name: neighbour})
 
+    def _cut_ties(self, parts: DataFrame) -> DataFrame:
+        """Each ``_slice`` that ends within a tie, with ``_tied_later``, the number of that tie's rows in later slices.
+
+        ``parts`` holds the ``_first`` and ``_last`` value of each group in each slice.
+        """
+        tie = [*self.keys, self.order[0]]
+        following = F.lead(F.struct("_slice", "_first")).over(Window.partitionBy(*self.keys).orderBy("_slice"))
+        cut = stage(
+            parts.withColumn("_next", following)
+            .where(F.col("_next").isNotNull() & F.col("_next._first").eqNullSafe(F.col("_last")))
+            .select(*self.keys, F.col("_last").alias(self.order[0]), F.array("_slice", "_next._slice").alias("_slices"))
+        )
+        slices = {number for boundary in cut.select("_slices").collect() for number in boundary["_slices"]}
+        near_cuts = self.rows.where(F.col("_slice").isin(slices))
+        later_slices = Window.partitionBy(*tie).orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            look_up(near_cuts, F.broadcast(cut.drop("_slices")), *tie, how="left_semi")
+            .groupBy("_slice", *tie)
+            .agg(F.count("*").alias("_size"))
+            .select("_slice", F.sum("_size").over(later_slices).alias("_tied_later"))
+            .dropna()
+        )
+
     def _extend(self, handed: DataFrame, columns: dict[str, Column]) -> SlicedGroups:
         joined = self.rows.withColumn("_group", self._group()).join(F.broadcast(handed), ["_slice", "_group"], "left")
         added = (column.alias(name) for name, column in columns.items())
@@ -100,12 +148,10 @@ class SlicedGroups:
 def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add column ``name``: 1 plus the number of the group's rows with a larger value, null being smallest.
 
-    Equal values are counted first, so a tie of any size is one row to the ranking. ``rows`` is read twice.
+    Equal values are ordered by the other columns, so a large tie spreads over slices too. ``rows`` is read twice.
     """
-    ties = rows.groupBy(*keys, value).count()
-    counted = SlicedGroups.of(ties, keys, [value]).with_running_sums(up_to=F.col("count")).rows
-    ranks = counted.select(*keys, value, (F.col("up_to_total") - F.col("up_to") + 1).alias(name))
-    return look_up(rows, ranks, *keys, value)
+    others = [field.name for field in rows.drop(*keys, value).schema if isinstance(field.dataType, AtomicType)]
+    return SlicedGroups.of(rows, keys, [value, *others]).with_descending_rank(name).rows.select(*rows.columns, name)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -9,14 +9,25 @@ from ledgerloom.functions.aggregates import ALL
 
 
 def roll_up(rows: DataFrame, levels: Sequence[Sequence[str]], **measures: Column) -> DataFrame:
-    """Aggregate at several levels in one pass. A text column that a level sums over reads 'ALL'."""
-    labels = list(dict.fromkeys(label for level in levels for label in level))
-    summed_over = (F.grouping(label).alias(f"_all_{label}") for label in labels)
-    totals = rows.groupingSets([list(level) for level in levels], *labels).agg(
-        *summed_over, *(measure.alias(name) for name, measure in measures.items())
+    """Aggregate at several levels in one pass. A text column that a level sums over reads 'ALL'.
+
+    Rows that are partitioned by columns of every level are summed where they lie. Grouping sets would
+    shuffle them again, as Spark forgets the partitioning there.
+    """
+
+    def shown(label: str) -> Column:
+        summed_in = [number for number, level in enumerate(levels) if label not in level]
+        if not summed_in:
+            return F.col(label)
+        return F.when(F.col("_level").isin(summed_in), ALL).otherwise(F.col(label)).alias(label)
+
+    labels = dict.fromkeys(label for level in levels for label in level)
+    return (
+        rows.withColumn("_level", F.explode(F.lit(list(range(len(levels))))))
+        .groupBy("_level", *map(shown, labels))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .drop("_level")
     )
-    shown = (F.when(F.col(f"_all_{label}") == 1, ALL).otherwise(F.col(label)).alias(label) for label in labels)
-    return totals.select(*shown, *measures)
 
 
 def one_row_each(names: Sequence[str], **cases: Sequence[Column | str]) -> Column:

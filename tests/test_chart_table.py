@@ -1,9 +1,14 @@
-"""How the chart table shares out its roll-up."""
+"""How the chart table shares out its roll-up and its ranking."""
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.dashboard import chart_table
+from ledgerloom.dashboard.kpis import SLICERS
+from ledgerloom.operators.ordered import rank_descending
 from ledgerloom.operators.reshaping import roll_up
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import sale, write_sheets
 
 
@@ -20,3 +25,42 @@ def test_tasks_are_sized_by_the_rows_that_the_roll_up_makes(spark, tmp_path, mon
     charts = chart_table.dashboard_charts_by_slicer(spark, write_sheets(tmp_path, sales=sales))
     assert charts.where("chart = 'sales_rep'").count() == 8000 <= sum(per_task)
     assert max(per_task) < 1500
+
+
+def test_roll_up_keeps_the_partitioning_and_tells_null_from_all(spark, spread_out, capsys):
+    records = [("a", None, 1), ("a", "ALL", 2), ("a", "ALL", 2), (None, "x", 8)]
+    rows = spark.createDataFrame(records, "key string, label string, n int")
+    totals = roll_up(rows.repartition(4, "key"), [["key", "label"], ["key"]], n=F.sum("n"))
+    totals.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    expected = [("a", None, 1), ("a", "ALL", 4), ("a", "ALL", 5), (None, "x", 8), (None, "ALL", 8)]
+    assert_same_rows(totals.collect(), expected)
+    assert roll_up(rows.limit(0), [["key"], []], n=F.sum("n")).collect() == []
+
+
+@pytest.mark.parametrize("keys", [["view"], []])
+def test_ranks_are_not_joined_back_and_large_ties_span_tasks(spark, spread_out, capsys, keys):
+    values = [None] * 500 + [-1] * 3 + [7] * 900 + list(range(200))
+    records = [("large", number, value) for number, value in enumerate(values)]
+    records += [(None, number, 7 if number % 9 else None) for number in range(500)] + [("twice", 1, 7)] * 2
+
+    def rank(view, value):
+        rivals = (other for group, _, other in records if other is not None and (group == view or not keys))
+        return 1 + sum(value is None or other > value for other in rivals)
+
+    rows = spark.createDataFrame(records, "view string, member int, value int")
+    ranked = rank_descending(rows, keys, "value", "rank")
+    ranked.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    tasks = ranked.rdd.glom().collect()
+    assert_same_rows([row for task in tasks for row in task], [(*row, rank(row[0], row[2])) for row in records])
+    assert sum(any(row.view == "large" and row.value == 7 for row in task) for task in tasks) > 1
+    assert rank_descending(rows.limit(0), keys, "value", "rank").collect() == []
+
+
+def test_charts_of_awkward_rows_are_stored_in_the_order_of_their_views(spark, spread_out, hostile_dir, tmp_path):
+    charts = chart_table.dashboard_charts_by_slicer(spark, hostile_dir, str(tmp_path))
+    assert_matches_sql(charts, "dashboard_charts_by_slicer", hostile_dir)
+    for file in charts.inputFiles():
+        views = [tuple(row.values()) for row in pq.read_table(file, columns=["chart", *SLICERS]).to_pylist()]
+        assert views == sorted(views)
